@@ -1,0 +1,29 @@
+"""Joining many rows to a computed table with one row per key, whose size is not known ahead."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clinicrelay.sources.storage import checkpointed
+
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Join ``rows`` to ``lookup`` without sending all rows of a hot key to one task.
+
+    The lookup is measured, and broadcast if it is small. Otherwise both sides are shuffled and
+    adaptive execution splits the hot partitions. It can do so only if each side comes straight
+    from a shuffle and not from an aggregation, which the checkpoint ensures for the lookup.
+    """
+    lookup = checkpointed(lookup)
+    size = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    strategy = "broadcast" if size <= max_broadcast_bytes else "merge"
+    return rows.join(lookup.hint(strategy), list(keys), how)

@@ -1,0 +1,131 @@
+"""Ordered calculations per key that stay parallel when one key holds much of the data.
+
+A plain window sends all rows of a key to one task. Nothing here does.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from clinicrelay.operators.lookups import join_lookup
+from clinicrelay.sources.storage import checkpointed
+
+_CHUNK = "_chunk"
+
+
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
+    """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
+
+    For a count below 1,000 Spark applies the limit before the shuffle as well (a partial
+    WindowGroupLimit), so each task passes on at most ``count`` rows of a hot key.
+    """
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, number).where(F.col(rank) <= count)
+
+
+def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each key."""
+    return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+class Running(NamedTuple):
+    """An aggregate over the rows of the same key that come before, or after, the current one."""
+
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+    looks_ahead: bool
+
+
+def _add(left: Column, right: Column) -> Column:
+    return F.zeroifnull(left) + F.zeroifnull(right)
+
+
+def sum_before(value: Column | str) -> Running:
+    """The sum over the earlier rows; 0 for the first."""
+    return Running(value, F.sum, _add, looks_ahead=False)
+
+
+def sum_after(value: Column | str) -> Running:
+    """The sum over the later rows; 0 for the last."""
+    return Running(value, F.sum, _add, looks_ahead=True)
+
+
+def max_before(value: Column | str) -> Running:
+    """The greatest earlier value. Of a struct that starts with the order, that is the previous."""
+    return Running(value, F.max, F.greatest, looks_ahead=False)
+
+
+def min_after(value: Column | str) -> Running:
+    """The least later value. Of a struct that starts with the order, that is the next."""
+    return Running(value, F.min, F.least, looks_ahead=True)
+
+
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+) -> DataFrame:
+    """Add running aggregates. Keys must not be null, and ``order`` must be unique within a key.
+
+    The rows are cut into chunks of even size along (keys, order), so a hot key spreads over many.
+    A window then runs inside each chunk, and what the key's other chunks add is carried in.
+    The cuts come from a sample; the checkpoint fixes them, even if executors are lost.
+    """
+    chunked = checkpointed(
+        rows.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id())
+    )
+    carried = {name: f"_carried_{name}" for name in columns}
+    totals = chunked.groupBy(_CHUNK, *keys).agg(
+        *[running.aggregate(running.value).alias(name) for name, running in columns.items()]
+    )
+    carries = totals.select(
+        _CHUNK,
+        *keys,
+        *[
+            _over_window(running._replace(value=name), keys, [_CHUNK]).alias(carried[name])
+            for name, running in columns.items()
+        ],
+    ).where(reduce(or_, map(F.isnotnull, carried.values())))
+    # Only a chunk's first and last key can reach beyond it, so there are at most two carries
+    # per shuffle partition, whatever the size of the data.
+    return chunked.join(F.broadcast(carries), [_CHUNK, *keys], "left").select(
+        *rows.columns,
+        *[
+            running.combine(
+                _over_window(running, [_CHUNK, *keys], order), F.col(carried[name])
+            ).alias(name)
+            for name, running in columns.items()
+        ],
+    )
+
+
+def value_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row per key and distinct value: its ``frequency`` and the rows ``below`` and ``above``."""
+    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
+    return with_running(
+        histogram, keys, [value], below=sum_before("frequency"), above=sum_after("frequency")
+    )
+
+
+def exact_percentile(value: str, percent: int) -> Column:
+    """Aggregate a distribution to the least value that ``percent`` of the rows do not exceed."""
+    reached = F.col("below") + F.col("frequency")
+    return F.min(F.when(100 * reached >= percent * (reached + F.col("above")), F.col(value)))
+
+
+def with_rank(rows: DataFrame, value: str, rank: str) -> DataFrame:
+    """Add each row's rank in the whole table: 1 plus the number of rows with a greater value."""
+    rows = checkpointed(rows)
+    ranks = value_distribution(rows.withColumn("_table", F.lit(0)), ["_table"], value)
+    return join_lookup(rows, ranks.select(value, (F.col("above") + 1).alias(rank)), [value])
+
+
+def _over_window(running: Running, keys: Sequence[str], order: Sequence[str]) -> Column:
+    direction = F.desc if running.looks_ahead else F.asc
+    window = Window.partitionBy(*keys).orderBy(*map(direction, order))
+    return running.aggregate(running.value).over(window.rowsBetween(Window.unboundedPreceding, -1))

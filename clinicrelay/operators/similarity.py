@@ -1,0 +1,57 @@
+"""Find texts within a few edits of each other, without comparing all pairs.
+
+This is the partition filter of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2012). Cut a text into
+k + 1 segments: k edits leave one of them intact and cannot move it far. An equi-join on segments
+therefore finds every match, and the edit distance is computed for those candidates only.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SEGMENT_KEY = ["_length", "_index", "_segment"]
+
+
+def near_matches(
+    probes: DataFrame, probe_text: str, listed: DataFrame, listed_text: str, max_edits: int
+) -> DataFrame:
+    """Every pair of a probe and a listed row at most ``max_edits`` apart, with its ``edits``."""
+    segments = max_edits + 1
+    indexed = (
+        listed.withColumn("_length", F.length(listed_text))
+        .withColumn("_index", F.explode(F.lit(list(range(segments)))))
+        .withColumn("_segment", _segment(listed_text, segments, shift=F.lit(0)))
+    )
+    sought = (
+        probes.withColumn("_place", F.explode(F.lit(_places(max_edits))))
+        .withColumn("_length", F.length(probe_text) - F.col("_place")[0])
+        .withColumn("_index", F.col("_place")[1])
+        .withColumn("_segment", _segment(probe_text, segments, shift=F.col("_place")[2]))
+    )
+    edits = F.levenshtein(probe_text, listed_text, max_edits)
+    return (
+        sought.join(indexed, _SEGMENT_KEY)
+        .select(*probes.columns, *listed.columns, edits.alias("edits"))
+        .where(F.col("edits") >= 0)
+        .distinct()
+    )
+
+
+def _places(max_edits: int) -> list[list[int]]:
+    """Where an intact segment can turn up: [change in length, segment index, shift].
+
+    Some intact segment has no more edits before it than its index, and the rest after it.
+    """
+    offsets = range(-max_edits, max_edits + 1)
+    return [
+        [growth, index, shift]
+        for growth in offsets
+        for index in range(max_edits + 1)
+        for shift in offsets
+        if abs(shift) <= index and abs(growth - shift) <= max_edits - index
+    ]
+
+
+def _segment(text: str, segments: int, shift: Column) -> Column:
+    start = F.floor(F.col("_index") * F.col("_length") / segments).cast("int")
+    end = F.floor((F.col("_index") + 1) * F.col("_length") / segments).cast("int")
+    return F.substring(text, start + shift + 1, end - start)

@@ -1,0 +1,52 @@
+"""Rewrite topic folders with few, well-sized files."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clinicrelay.functions.text import byte_size
+from clinicrelay.operators.lookups import join_lookup
+from clinicrelay.session import scoped_settings
+from clinicrelay.sources.folders import FAN_OUT_SETTINGS, TopicFolders
+from clinicrelay.sources.storage import checkpointed
+
+# Of message text before compression.
+TARGET_FILE_BYTES = 512 << 20
+
+
+def folder_sizes(deliveries: DataFrame) -> DataFrame:
+    """Messages, bytes and data files per topic, for rows that come straight from their folders."""
+    return deliveries.groupBy("topic").agg(
+        F.count("*").alias("messages"),
+        F.sum(byte_size("msg_value")).alias("value_bytes"),
+        F.count_distinct("_metadata.file_path").alias("files"),
+    )
+
+
+def compact(
+    spark: SparkSession,
+    source: TopicFolders,
+    target_path: str,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Copy every message into new folders, and report each topic's files before and after.
+
+    The source is only read, so an interrupted run loses nothing. The target must not exist, and
+    is complete once it holds ``_SUCCESS``. A topic gets as many files as its size calls for but
+    never more than it had, and each is written by a task of its own.
+    """
+    stored = source.read(spark)
+    before = checkpointed(folder_sizes(stored))
+    wanted = F.greatest(F.ceil(F.col("value_bytes") / target_file_bytes), F.lit(1))
+    plan = before.select("topic", F.least(wanted, "files").alias("pieces"))
+    # A row's place in its file spreads even identical rows, and is the same if a task is retried.
+    placed = stored.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    pieces = join_lookup(placed, plan, ["topic"]).repartition("topic", F.pmod("place", "pieces"))
+    with scoped_settings(spark, FAN_OUT_SETTINGS):
+        pieces.select(*stored.columns).write.partitionBy("topic").parquet(target_path)
+
+    after = folder_sizes(TopicFolders(target_path, source.schema).read(spark))
+    return (
+        after.withColumnRenamed("files", "files_after")
+        .join(before.select("topic", F.col("files").alias("files_before")), "topic")
+        .select("topic", "messages", "value_bytes", "files_before", "files_after")
+    )

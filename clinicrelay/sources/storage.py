@@ -1,0 +1,48 @@
+"""The cluster's shared folder, and listing files on whatever file system Spark is set up for."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="clinicrelay-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
+    """The folder the caller chose, or else a new one for this run under the shared folder."""
+    return chosen or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, where they outlive executors."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The paths that match a glob pattern, each with its size in bytes."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    matches = file_system.globStatus(path) or []
+    return {status.getPath().toString(): status.getLen() for status in matches}
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True if there is a file or folder at the path."""
+    return bool(file_sizes(spark, path))
