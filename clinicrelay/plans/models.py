@@ -1 +1,42 @@
-"""Jobs that learn from the feeds."""
+"""Jobs that learn from the feeds. The predictive ones return the truth beside each prediction."""
+
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clinicrelay.models.demand import demand_forecast
+from clinicrelay.models.missed_refills import refill_risks
+from clinicrelay.models.origins import proposed_destinations
+from clinicrelay.models.supply_kits import facility_groups
+from clinicrelay.operators.patients import patient_visits
+from clinicrelay.plans.inputs import YEAR_END, entries, routed_feeds
+from clinicrelay.sources.tables import read_medications
+
+
+def predict_missed_refill(
+    spark: SparkSession,
+    data_dir: str,
+    scored_from: date = date(2023, 11, 1),
+    today: date = YEAR_END.date(),
+) -> DataFrame:
+    """Score recent visits with the risk that the next refill is missed, for early follow-up."""
+    return refill_risks(patient_visits(entries(spark, data_dir), today), scored_from)
+
+
+def forecast_drug_demand(
+    spark: SparkSession, data_dir: str, first_week: date = date(2024, 1, 29), horizon_weeks: int = 4
+) -> DataFrame:
+    """Forecast each medication's weekly dispensations from a given Monday on."""
+    return demand_forecast(entries(spark, data_dir), first_week, horizon_weeks)
+
+
+def infer_missing_facility(
+    spark: SparkSession, data_dir: str, holdout_from: datetime = datetime(2024, 1, 1)
+) -> DataFrame:
+    """Propose destinations for the messages without a usable facility code."""
+    return proposed_destinations(routed_feeds(spark, data_dir), holdout_from)
+
+
+def cluster_facilities(spark: SparkSession, data_dir: str, groups: int = 4) -> DataFrame:
+    """Group the facilities by their mix of drug classes, to plan standard supply kits."""
+    return facility_groups(entries(spark, data_dir), read_medications(spark, data_dir), groups)
