@@ -42,7 +42,7 @@ _QUOTED_NUMBER = {
     DoubleType(): r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z",
 }
 # How an array or object begins once ``from_json`` has turned it into text.
-_NESTED_TEXT = r'\[|\{["}]'
+_NESTED_OPENINGS = ("[", '{"', "{}")
 
 
 def let_last_key_win(spark: SparkSession) -> None:
@@ -78,29 +78,38 @@ def json_elements(value: Column | str) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
-def read_strictly(text: Column | str, declared: StructType) -> Column:
-    """Read JSON text as a struct of the declared type; null if it is malformed or mistyped.
+def read_loosely(text: Column | str, declared: StructType) -> Column:
+    """Read JSON text as the declared struct, with its numbers as text and its types unchecked.
+
+    Declared leaves can be strings, integers, doubles or variants; a variant takes any value.
+    """
+    schema = _with_numbers_as(StringType(), declared).add(_UNREAD, StringType())
+    return F.from_json(text, schema, _STANDARD_SYNTAX)
+
+
+def if_sound(loose: Column, text: Column | str, declared: StructType) -> Column:
+    """What :func:`read_loosely` made of the text, or null if that is malformed or mistyped.
 
-    Leaves can be strings, integers, doubles or variants; a variant takes any value.
     The JSON value ``null`` is sound, and gives a struct whose fields are all null.
     """
-    with_text_leaves = _with_numbers_as(StringType(), declared).add(_UNREAD, StringType())
+    was_read = loose.isNotNull() & loose[_UNREAD].isNull()
+    texts = F.concat_ws("", *_text_leaves(loose, declared))
+    doubts = [texts.contains(opening) for opening in _NESTED_OPENINGS]
+    doubts += _number_doubts(loose, declared)
+
     exact = F.try_parse_json(text)
     has_no_fault = F.exists(F.array(exact), lambda root: F.size(type_faults(root, declared)) == 0)
     # A mistyped value that a repeated key overrides still upsets ``from_json``. The variant
     # has dropped that value, so its text reads cleanly.
-    reread = F.from_json(F.to_json(exact), with_text_leaves, _STANDARD_SYNTAX)
+    reread = read_loosely(F.to_json(exact), declared)
+    return F.when(was_read & ~_any(doubts), loose).when(
+        has_no_fault, F.when(was_read, loose).otherwise(reread)
+    )
 
-    def settle(quick: Column) -> Column:
-        was_read = quick.isNotNull() & quick[_UNREAD].isNull()
-        return (
-            F.when(was_read & ~_is_doubtful(quick, declared).eqNullSafe(True), quick)
-            .when(has_no_fault, F.when(was_read, quick).otherwise(reread))
-        )
 
-    # Transforming a one-element array names the parsed value, so that it is computed once.
-    parsed = F.transform(F.array(F.from_json(text, with_text_leaves, _STANDARD_SYNTAX)), settle)
-    return F.transform(parsed, lambda sound: _typed(sound.dropFields(_UNREAD), declared))[0]
+def with_numbers(sound: Column, declared: DataType) -> Column:
+    """Give the numbers in a sound value their types. A fraction in an integer is cut toward zero."""
+    return sound.try_cast(_with_numbers_as(DoubleType(), declared)).try_cast(declared)
 
 
 def type_faults(value: Column, declared: DataType, path: Column | None = None) -> Column:
@@ -155,26 +164,26 @@ def _holds_number(value: Column, found: Column, declared: NumericType) -> Column
     )
 
 
-def _is_doubtful(value: Column, declared: DataType) -> Column:
-    """True if a value that was read with text leaves could hide a type fault."""
+def _text_leaves(value: Column, declared: DataType) -> list[Column]:
+    """The declared strings of a value. Those inside an array come as arrays of strings."""
     if isinstance(declared, StructType):
-        texts = [value[field.name] for field in declared if field.dataType == StringType()]
-        others = [field for field in declared if field.dataType != StringType()]
-        return reduce(
-            or_,
-            [_is_doubtful(value[field.name], field.dataType) for field in others],
-            F.concat_ws("", *texts).rlike(_NESTED_TEXT),
-        )
+        return [leaf for field in declared for leaf in _text_leaves(value[field.name], field.dataType)]
+    if isinstance(declared, ArrayType):
+        return _text_leaves(value, declared.elementType)
+    return [value] if isinstance(declared, StringType) else []
+
+
+def _number_doubts(value: Column, declared: DataType) -> list[Column]:
+    """Conditions that hold if a declared number is spelled in any but the plainest way."""
+    if isinstance(declared, StructType):
+        return [test for field in declared for test in _number_doubts(value[field.name], field.dataType)]
     if isinstance(declared, ArrayType):
-        return F.exists(value, lambda element: _is_doubtful(element, declared.elementType))
-    if isinstance(declared, NumericType):
-        return ~value.rlike(_PLAIN_NUMBER[declared])
-    return F.lit(False)
+        return [F.exists(value, lambda item: _any(_number_doubts(item, declared.elementType)))]
+    return [~value.rlike(_PLAIN_NUMBER[declared])] if isinstance(declared, NumericType) else []
 
 
-def _typed(value: Column, declared: StructType) -> Column:
-    # Going through double cuts a fraction in an integer field toward zero.
-    return value.try_cast(_with_numbers_as(DoubleType(), declared)).try_cast(declared)
+def _any(conditions: list[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False)).eqNullSafe(True)
 
 
 def _with_numbers_as(leaf: DataType, declared: DataType) -> DataType:

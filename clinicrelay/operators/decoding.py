@@ -1,19 +1,19 @@
 """Turn message text into typed columns. Every stage works on tables and on streams alike."""
 
-import json
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
 from clinicrelay.functions.json import (
+    if_sound,
     json_members,
     json_type,
     let_last_key_win,
-    read_strictly,
+    read_loosely,
     type_faults,
+    with_numbers,
 )
 from clinicrelay.functions.text import is_blank
 from clinicrelay.schemas import (
@@ -25,6 +25,7 @@ from clinicrelay.schemas import (
     HEADER_KEY,
     ROUTED_MESSAGE,
 )
+from clinicrelay.session import built_once
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -33,7 +34,7 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Spark pushes a filter on an ordinary column below its projection, copying the column's
     expression into each use. It pushes nothing through a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def decode_headers(messages: DataFrame, body_keys: Sequence[str] = ()) -> DataFrame:
@@ -42,12 +43,12 @@ def decode_headers(messages: DataFrame, body_keys: Sequence[str] = ()) -> DataFr
     The status is the first that applies of empty_message, parse_error, missing_header and ok.
     Any ``body_keys`` are read in the same pass, into the variant fields of a struct ``body``.
     """
-    body = [StructField(key, VariantType()) for key in body_keys]
-    status = F.when(is_blank("msg_value"), "empty_message").otherwise(_status())
-    columns = [*messages.columns, status.alias("status"), *_header_columns()]
+    unsound = F.when(is_blank("msg_value"), "empty_message").otherwise("parse_error")
+    columns = [*messages.columns, _status(unsound), *_header_columns()]
     if body_keys:
-        columns.append(F.struct(*[f"message.{key}" for key in body_keys]).alias("body"))
-    return _with_message(messages, StructType([*ROUTED_MESSAGE, *body])).select(*columns)
+        columns.append(F.struct(*[f"_message.{key}" for key in body_keys]).alias("body"))
+    body = [StructField(key, VariantType()) for key in body_keys]
+    return _with_message(messages, *ROUTED_MESSAGE, *body).select(*columns)
 
 
 def decode_dispensations(messages: DataFrame) -> DataFrame:
@@ -58,14 +59,14 @@ def decode_dispensations(messages: DataFrame) -> DataFrame:
     """
 
     def body(key: str) -> Column:
-        return F.when(F.isnotnull(f"message.{HEADER_KEY}"), F.col(f"message.{key}"))
+        return F.when(F.isnotnull(f"_message.{HEADER_KEY}"), F.col(f"_message.{key}"))
 
-    return _with_message(messages, DISPENSATION_MESSAGE).select(
+    return _with_message(messages, *DISPENSATION_MESSAGE).select(
         *messages.columns,
-        _status().alias("status"),
+        _status(F.lit("parse_error")),
         *_header_columns(),
         *[body(key).alias(name) for key, name in DISPENSATION_FIELDS.items()],
-        body(DRUGS_KEY).cast(DECODED_DRUGS).alias("drugs"),
+        with_numbers(body(DRUGS_KEY), DECODED_DRUGS).alias("drugs"),
     )
 
 
@@ -116,24 +117,27 @@ def dispensation_faults(messages: DataFrame) -> DataFrame:
     )
 
 
-def _with_message(messages: DataFrame, declared: StructType) -> DataFrame:
+def _with_message(messages: DataFrame, *declared: StructField) -> DataFrame:
+    """Add ``_message``: a struct of the declared fields, or null unless the text is sound."""
     let_last_key_win(messages.sparkSession)
-    return with_computed(messages, "message", _message_reader(declared.json()))
+    loose, checked = _reading_steps(declared)
+    return with_computed(messages.withColumn("_loose", loose), "_message", checked)
 
 
-@cache
-def _message_reader(declared_json: str) -> Column:
-    """The reading expression is large, so it is built once per message type."""
-    return read_strictly("msg_value", StructType.fromJson(json.loads(declared_json)))
+@built_once
+def _reading_steps(fields: tuple[StructField, ...]) -> tuple[Column, Column]:
+    declared = StructType(list(fields))
+    return read_loosely("msg_value", declared), if_sound(F.col("_loose"), "msg_value", declared)
 
 
-def _status() -> Column:
+def _status(unsound: Column) -> Column:
     return (
-        F.when(F.isnull("message"), "parse_error")
-        .when(F.isnull(f"message.{HEADER_KEY}"), "missing_header")
+        F.when(F.isnull("_message"), unsound)
+        .when(F.isnull(f"_message.{HEADER_KEY}"), "missing_header")
         .otherwise("ok")
+        .alias("status")
     )
 
 
 def _header_columns() -> list[Column]:
-    return [F.col(f"message.{HEADER_KEY}.{key}").alias(name) for key, name in HEADER_FIELDS.items()]
+    return [F.col(f"_message.{HEADER_KEY}.{key}").alias(name) for key, name in HEADER_FIELDS.items()]

@@ -4,8 +4,6 @@ No stage here shuffles, and each works on streams too. The clock is an argument,
 can give the same answer as the live run did.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from clinicrelay.functions.text import is_blank
 from clinicrelay.functions.times import hours, parse_header_time
 from clinicrelay.operators.decoding import decode_dispensations, with_computed
 from clinicrelay.schemas import DELIVERY_COLUMNS
+from clinicrelay.session import built_once
 
 PRIME_TOPIC = "dispensations-prime"
 MAX_AGE_HOURS = 24
@@ -113,12 +112,12 @@ def to_prime(dispensations: DataFrame, prime_topic: str = PRIME_TOPIC) -> DataFr
     return dispensations.withColumns({"topic": F.lit(prime_topic), "reason": no_reason})
 
 
-@cache
+@built_once
 def _message_time() -> Column:
     return parse_header_time("header_timestamp")
 
 
-@cache
+@built_once
 def _faults() -> dict[str, Column]:
     return {
         "header_fault": F.when(F.col("status") != "ok", F.col("status")).otherwise(time_fault()),

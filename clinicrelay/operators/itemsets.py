@@ -1,0 +1,41 @@
+"""Frequent sets of items, grown one item at a time.
+
+MLlib's FP-growth is not used because it serialises its trees recursively: a single basket with a
+few hundred common items, such as a stock count sent as a dispensation, kills the executor.
+"""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clinicrelay.operators.lookups import sized_for_join
+from clinicrelay.sources.storage import checkpointed
+
+
+def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """Every sorted ``itemset`` that lies within at least ``min_baskets``, with its ``baskets``.
+
+    Each input row has the sorted, distinct ``items`` of a basket and the number of such ``baskets``.
+
+    A pass holds one row per frequent set and distinct tail, the items that follow the set in a
+    basket. Only frequent sets grow further, and equal tails are merged, so the work depends on
+    the variety of baskets rather than on their number. Nothing is ever grouped by a single item.
+    """
+    tails = baskets.select(F.array().cast("array<string>").alias("itemset"), "items", "baskets")
+    found = []
+    while not found or not tails.isEmpty():
+        grown = tails.select("*", F.posexplode("items").alias("index", "item")).withColumn(
+            "itemset", F.array_append("itemset", F.col("item"))
+        )
+        counts = grown.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
+        found.append(checkpointed(counts.where(F.col("baskets") >= min_baskets)))
+
+        following = F.slice("items", F.col("index") + 2, F.array_size("items"))
+        tails = checkpointed(
+            grown.where(F.col("index") + 1 < F.array_size("items"))
+            .join(sized_for_join(found[-1]), "itemset", "left_semi")
+            .groupBy("itemset", following.alias("items"))
+            .agg(F.sum("baskets").alias("baskets"))
+        )
+    return reduce(DataFrame.unionByName, found)

@@ -23,7 +23,10 @@ def join_lookup(
     adaptive execution splits the hot partitions. It can do so only if each side comes straight
     from a shuffle and not from an aggregation, which the checkpoint ensures for the lookup.
     """
-    lookup = checkpointed(lookup)
+    return rows.join(sized_for_join(checkpointed(lookup), max_broadcast_bytes), list(keys), how)
+
+
+def sized_for_join(lookup: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a checkpointed table, and mark it for a broadcast or for a shuffle accordingly."""
     size = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    strategy = "broadcast" if size <= max_broadcast_bytes else "merge"
-    return rows.join(lookup.hint(strategy), list(keys), how)
+    return lookup.hint("broadcast" if size <= max_broadcast_bytes else "merge")

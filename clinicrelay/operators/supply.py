@@ -3,7 +3,6 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from clinicrelay.functions.codes import clean_code
 from clinicrelay.functions.text import is_blank
 from clinicrelay.functions.times import month_start
 from clinicrelay.operators.decoding import drug_lines
+from clinicrelay.operators.itemsets import frequent_itemsets
 from clinicrelay.operators.ledger import stock_lines, with_medications
 from clinicrelay.operators.lookups import join_lookup
 from clinicrelay.operators.ordering import exact_percentile, top_rows, value_distribution
@@ -166,23 +166,21 @@ def regimens(
 ) -> DataFrame:
     """The sets of two or more medications that are often dispensed together.
 
-    A basket is the set of medications in one entry. FP-growth merges baskets into prefix trees
-    before it shuffles them, and never lists a basket's subsets.
+    A basket is the set of medications in one entry; entries without any are left out.
     """
-    size = F.array_size("medications")
-    baskets = checkpointed(with_medications(entries).select("medications"))
-    total, mixed = baskets.select(F.count_if(size > 0), F.count_if(size > 1)).first()
-    needed = max(min_baskets, math.ceil(total * min_support))
-    # FP-growth takes a share and rounds the count up; half a basket less is safe from float error.
-    miner = FPGrowth(itemsCol="medications", minSupport=(needed - 0.5) / max(mixed, needed))
-    mined = baskets.where((size > 1) & F.lit(mixed >= needed))
+    baskets = checkpointed(
+        with_medications(entries)
+        .groupBy(F.sort_array("medications").alias("items"))
+        .agg(F.count("*").alias("baskets"))
+    ).where(F.array_size("items") > 0)
+    total = baskets.select(F.sum("baskets")).first()[0] or 0
     return (
-        miner.fit(mined)
-        .freqItemsets.where(F.array_size("items") > 1)
+        frequent_itemsets(baskets, max(min_baskets, math.ceil(total * min_support)))
+        .where(F.array_size("itemset") > 1)
         .select(
-            F.array_join(F.sort_array("items"), "+").alias("regimen"),
-            F.array_size("items").alias("regimen_size"),
-            F.col("freq").alias("baskets"),
-            (F.col("freq") / total).alias("support"),
+            F.array_join("itemset", "+").alias("regimen"),
+            F.array_size("itemset").alias("regimen_size"),
+            "baskets",
+            (F.col("baskets") / total).alias("support"),
         )
     )

@@ -16,8 +16,12 @@ def has_statement(job: str) -> bool:
 
 
 def statement(job: str) -> str:
-    """The job's statement, together with the shared relations that it needs."""
-    query = (_SQL / f"{job}.sql").read_text(encoding="utf-8")
+    """The job's statement, ready to run."""
+    return with_shared_relations((_SQL / f"{job}.sql").read_text(encoding="utf-8"))
+
+
+def with_shared_relations(query: str) -> str:
+    """The query, preceded by the shared relations that it needs."""
     relations = ",\n".join(f"{name} AS (\n{text})" for name, text in _needed_by(query).items())
     return f"WITH {relations}\nSELECT * FROM (\n{query})" if relations else query
 

@@ -1,10 +1,14 @@
-"""Spark sessions for the command line, and settings that hold for one step only."""
+"""Spark sessions, settings that hold for one step only, and expressions kept per session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache, wraps
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+Built = TypeVar("Built")
+
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -12,7 +16,9 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+    # With a class loader per stream, every stream compiles and warms up the same code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -39,3 +45,17 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Cache a function that builds large column expressions, which takes many calls to the JVM.
+
+    A column lives in that JVM, so it is kept per Spark context.
+    """
+    cached = lru_cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def look_up(*arguments: Hashable) -> Built:
+        return cached(SparkSession.active().sparkContext, *arguments)
+
+    return look_up

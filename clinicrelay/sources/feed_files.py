@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicrelay.schemas import STORED_FEED
-from clinicrelay.sources.storage import file_sizes
+from clinicrelay.sources.storage import count_files
 from clinicrelay.sources.tables import scan_feeds
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+_MIN_FILE_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -65,13 +66,16 @@ def land(
     """
     spark = messages.sparkSession
     pattern = f"{landing_dir}/*.parquet"
-    files_before = len(file_sizes(spark, pattern))
+    files_before = count_files(spark, pattern)
+    # A file per core lets all cores work on each batch.
+    batch_rows = math.ceil(messages.count() / batches)
+    files = min(spark.sparkContext.defaultParallelism, max(batch_rows // _MIN_FILE_ROWS, 1))
     (
         messages.withColumnRenamed("source_topic", "topic")
-        .write.option("maxRecordsPerFile", math.ceil(messages.count() / batches))
+        .write.option("maxRecordsPerFile", math.ceil(batch_rows / files))
         .parquet(landing_dir, mode="append" if append else "errorifexists")
     )
-    new_files = len(file_sizes(spark, pattern)) - files_before
+    new_files = count_files(spark, pattern) - files_before
     return FeedFiles(landing_dir, _files_per_batch(new_files, batches))
 
 

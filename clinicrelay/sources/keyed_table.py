@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicrelay.sources.storage import file_sizes
@@ -21,7 +21,6 @@ _VERSION = "table_version"
 
 class _Commit(NamedTuple):
     version: int
-    is_snapshot: bool
     folder: str
 
 
@@ -50,9 +49,11 @@ class KeyedTable:
         changes = self.spark.read.schema(snapshot.schema).parquet(
             *[commit.folder for commit in commits[1:]]
         )
-        values = [name for name in snapshot.columns if name not in (*self.keys, _VERSION)]
-        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), _VERSION).alias("row"))
-        return self._overlay(snapshot.drop(_VERSION), latest.select(*self.keys, "row.*"))
+        if len(commits) > 2:
+            values = [name for name in snapshot.columns if name not in self.keys]
+            newest = [F.max_by(name, _VERSION).alias(name) for name in values]
+            changes = changes.groupBy(*self.keys).agg(*newest)
+        return self._overlay(snapshot, changes).drop(_VERSION)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace the given rows, one per key, all at once.
@@ -78,7 +79,7 @@ class KeyedTable:
         The outcome is the same in whichever order loads are merged, and however often.
         """
         if self.version() >= 0:
-            rank: Column = F.struct(*order)
+            rank = F.struct(*order)
             stored = self.read().select(*self.keys, rank.alias("stored_rank"))
             wins = rank > F.col("stored_rank") if keep_latest else rank < F.col("stored_rank")
             load = (
@@ -100,5 +101,5 @@ class KeyedTable:
             version, kind, _ = folder.rpartition("/")[2].split("-")
             if kind == "snapshot":
                 commits.clear()
-            commits.append(_Commit(int(version), kind == "snapshot", folder))
+            commits.append(_Commit(int(version), folder))
         return commits

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,12 +38,21 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     """The paths that match a glob pattern, each with its size in bytes."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    matches = file_system.globStatus(path) or []
-    return {status.getPath().toString(): status.getLen() for status in matches}
+    return {status.getPath().toString(): status.getLen() for status in _glob(spark, pattern)}
+
+
+def count_files(spark: SparkSession, pattern: str) -> int:
+    """The number of paths that match a glob pattern."""
+    return len(_glob(spark, pattern))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at the path."""
-    return bool(file_sizes(spark, path))
+    return count_files(spark, path) > 0
+
+
+def _glob(spark: SparkSession, pattern: str) -> Sequence:
+    # PySpark has no API for listing files, so this asks Hadoop's file system directly.
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return file_system.globStatus(path) or []

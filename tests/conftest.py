@@ -1,11 +1,18 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from clinicrelay.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
+# An example is a Spark job over a whole list of cases, so a few large ones go furthest.
+settings.register_profile(
+    "spark", max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,8 +24,11 @@ def spark():
             "spark.sql.shuffle.partitions": "3",
             # Keeps tiny inputs in several partitions, so that keys straddle their borders.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+            # Rows that a test builds go through real tasks.
+            "spark.sql.execution.arrow.localRelationThreshold": "0",
             # A zone with summer time, which must not show in any result.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -5,11 +5,13 @@ from collections import Counter
 
 def bag(table):
     """The rows of an Arrow table, counted, with floats cut to twelve digits."""
-    columns = [column.to_pylist() for column in table.columns]
-    return Counter(
-        tuple(f"{value + 0.0:.12g}" if isinstance(value, float) else value for value in row)
-        for row in zip(*columns)
-    )
+    return Counter(zip(*[map(_comparable, column.to_pylist()) for column in table.columns]))
+
+
+def _comparable(value):
+    if isinstance(value, float):
+        return f"{value + 0.0:.12g}"
+    return repr(value) if isinstance(value, list) else value
 
 
 def assert_same_table(actual, expected):

@@ -6,8 +6,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tests.support.messages import records
+from clinicrelay.operators.ledger import ledger_entries
+from tests.support.messages import dispensation, records
 
 FEED = pa.schema(
     {
@@ -59,11 +61,8 @@ def add_file(folder, rows, schema=FEED):
 
 def envelopes(spark, rows):
     table = pa.Table.from_pylist(rows, FEED)
-    schema = (
-        "msg_offset BIGINT, msg_partition INT, source_topic STRING, received_at TIMESTAMP_NTZ, "
-        "msg_key STRING, msg_value STRING, headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
-    )
-    return spark.createDataFrame(table, schema)
+    stored = spark.createDataFrame(table, from_arrow_schema(FEED, prefer_timestamp_ntz=True))
+    return stored.withColumnRenamed("topic", "source_topic")
 
 
 def feed(spark, values, **envelope):
@@ -71,6 +70,12 @@ def feed(spark, values, **envelope):
     return envelopes(spark, records(values, **envelope))
 
 
+def ledger_of(spark, bodies):
+    """A ledger with one entry for each set of dispensation fields."""
+    texts = [dispensation(message_id=f"d{number}", **body) for number, body in enumerate(bodies)]
+    return ledger_entries(feed(spark, texts))
+
+
 def by_offset(result):
     return sorted(result.collect(), key=lambda row: row.msg_offset)
 

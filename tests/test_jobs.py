@@ -18,3 +18,9 @@ def test_job_returns_what_its_statement_does(spark, request, name, tables):
     assert_same_table(result.toArrow(), duckdb_over(data_dir).sql(statement(name)).to_arrow_table())
     plan = physical_plan(result)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_copes_with_empty_tables(spark, empty_dir, name):
+    rows_without_input = {"freshness_window_sweep": 8}
+    assert len(JOBS[name](spark, empty_dir).collect()) == rows_without_input.get(name, 0)
