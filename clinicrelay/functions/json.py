@@ -10,6 +10,7 @@ whose leaves leave a doubt are read again as a variant, which keeps the JSON typ
 
 from collections import defaultdict
 from functools import reduce
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column, SparkSession
@@ -108,7 +109,7 @@ def if_sound(loose: Column, text: Column | str, declared: StructType) -> Column:
 
 
 def with_numbers(sound: Column, declared: DataType) -> Column:
-    """Give the numbers in a sound value their types. A fraction in an integer is cut toward zero."""
+    """Give the numbers in a sound value their types. An integer's fraction is cut toward zero."""
     return sound.try_cast(_with_numbers_as(DoubleType(), declared)).try_cast(declared)
 
 
@@ -118,20 +119,20 @@ def type_faults(value: Column, declared: DataType, path: Column | None = None) -
     Nothing inside a faulty value is examined. A fault of the root has a null path.
     """
     path = F.lit(None).cast("string") if path is None else path
-    found = json_type(value)
-    inside = F.array()
+    found, none = json_type(value), F.array()
+    # The faults inside the value, or null if it is itself of the wrong type.
     if isinstance(declared, StructType):
-        fits, inside = found == "object", _member_faults(value, declared, path)
+        inside = _member_faults(value, declared, path)
     elif isinstance(declared, ArrayType):
-        fits, inside = found == "array", _element_faults(value, declared, path)
+        inside = _element_faults(value, declared, path)
     elif isinstance(declared, NumericType):
-        fits = _holds_number(value, found, declared)
+        inside = F.when(_holds_number(value, found, declared), none)
     elif isinstance(declared, StringType):
-        fits = ~found.isin("object", "array")
+        inside = F.when(~found.isin("object", "array"), none)
     else:
-        return F.array()
+        return none
     fault = F.struct(path.alias("field_path"), found.alias("found_type"))
-    return F.when(F.is_variant_null(value), F.array()).when(fits, inside).otherwise(F.array(fault))
+    return F.when(F.is_variant_null(value), none).otherwise(F.coalesce(inside, F.array(fault)))
 
 
 def _member_faults(value: Column, declared: StructType, path: Column) -> Column:
@@ -167,7 +168,8 @@ def _holds_number(value: Column, found: Column, declared: NumericType) -> Column
 def _text_leaves(value: Column, declared: DataType) -> list[Column]:
     """The declared strings of a value. Those inside an array come as arrays of strings."""
     if isinstance(declared, StructType):
-        return [leaf for field in declared for leaf in _text_leaves(value[field.name], field.dataType)]
+        by_field = [_text_leaves(value[field.name], field.dataType) for field in declared]
+        return list(chain.from_iterable(by_field))
     if isinstance(declared, ArrayType):
         return _text_leaves(value, declared.elementType)
     return [value] if isinstance(declared, StringType) else []
@@ -176,7 +178,8 @@ def _text_leaves(value: Column, declared: DataType) -> list[Column]:
 def _number_doubts(value: Column, declared: DataType) -> list[Column]:
     """Conditions that hold if a declared number is spelled in any but the plainest way."""
     if isinstance(declared, StructType):
-        return [test for field in declared for test in _number_doubts(value[field.name], field.dataType)]
+        by_field = [_number_doubts(value[field.name], field.dataType) for field in declared]
+        return list(chain.from_iterable(by_field))
     if isinstance(declared, ArrayType):
         return [F.exists(value, lambda item: _any(_number_doubts(item, declared.elementType)))]
     return [~value.rlike(_PLAIN_NUMBER[declared])] if isinstance(declared, NumericType) else []

@@ -45,7 +45,8 @@ def _features() -> Column:
     weight = 1 / (F.count(late).over(earlier) + 1)
     misses = F.count_if(late > GRACE_DAYS).over(earlier)
     # On a log-like scale, and with coming very early no better than coming a little early.
-    tardiness = F.sum(F.when(late <= GRACE_DAYS, F.asinh(F.greatest(late, F.lit(-5))))).over(earlier)
+    lateness = F.when(late <= GRACE_DAYS, F.asinh(F.greatest(late, F.lit(-5))))
+    tardiness = F.sum(lateness).over(earlier)
     interval = F.log(F.date_diff("due_on", "dispensed_on"))
     features = (weight, misses * weight, tardiness * weight, interval)
     return array_to_vector(F.array(*map(F.zeroifnull, features)))

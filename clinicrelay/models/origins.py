@@ -55,7 +55,8 @@ def proposed_destinations(feeds: DataFrame, holdout_from: datetime) -> DataFrame
     )
     sightings = records.withColumn("clue", F.explode("clues"))
     is_training = F.col("row_kind") == "training"
-    votes = join_lookup(sightings.where(~is_training), _learn(sightings.where(is_training)), ["clue"])
+    model = _learn(sightings.where(is_training))
+    votes = join_lookup(sightings.where(~is_training), model, ["clue"])
     return _count_votes(votes)
 
 

@@ -55,7 +55,7 @@ def _class_mixes(entries: DataFrame, medications: DataFrame, min_lines: int) ->
 
 
 def _assign(mixes: DataFrame, groups: int) -> DataFrame:
-    """Add ``cluster_id`` by k-means, run until nothing moves. A start that empties a group is redone."""
+    """Add ``cluster_id`` by k-means, run until nothing moves and again if a group ends up empty."""
     groups = min(groups, mixes.select("mix").distinct().count())
     if groups < 2:
         return mixes.withColumn("cluster_id", F.lit(0))

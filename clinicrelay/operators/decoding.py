@@ -140,4 +140,5 @@ def _status(unsound: Column) -> Column:
 
 
 def _header_columns() -> list[Column]:
-    return [F.col(f"_message.{HEADER_KEY}.{key}").alias(name) for key, name in HEADER_FIELDS.items()]
+    header = f"_message.{HEADER_KEY}"
+    return [F.col(f"{header}.{key}").alias(name) for key, name in HEADER_FIELDS.items()]

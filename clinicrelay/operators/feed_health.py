@@ -87,7 +87,8 @@ def reused_ids(messages: DataFrame) -> DataFrame:
         sends.groupBy("message_id")
         .agg(
             F.count("*").alias("sends"),
-            F.count_distinct("source_topic").alias("feeds"),
+            # There are few feeds, and a second distinct count would triple the shuffle.
+            F.size(F.collect_set("source_topic")).cast("bigint").alias("feeds"),
             F.count_distinct("content").alias("variants"),
             (F.count_distinct("content") > 1).alias("is_conflict"),
             F.min("received_at").alias("first_received"),

@@ -16,7 +16,7 @@ from clinicrelay.sources.storage import checkpointed
 def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """Every sorted ``itemset`` that lies within at least ``min_baskets``, with its ``baskets``.
 
-    Each input row has the sorted, distinct ``items`` of a basket and the number of such ``baskets``.
+    An input row has a basket's sorted, distinct ``items`` and the number of such ``baskets``.
 
     A pass holds one row per frequent set and distinct tail, the items that follow the set in a
     basket. Only frequent sets grow further, and equal tails are merged, so the work depends on

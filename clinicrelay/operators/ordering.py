@@ -91,9 +91,12 @@ def with_running(
             for name, running in columns.items()
         ],
     ).where(reduce(or_, map(F.isnotnull, carried.values())))
+    # Hashing would put several chunks of a hot key into one task; this keeps one chunk per task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunked.repartitionById(tasks, _CHUNK)
     # Only a chunk's first and last key can reach beyond it, so there are at most two carries
     # per shuffle partition, whatever the size of the data.
-    return chunked.join(F.broadcast(carries), [_CHUNK, *keys], "left").select(
+    return spread.join(F.broadcast(carries), [_CHUNK, *keys], "left").select(
         *rows.columns,
         *[
             running.combine(
@@ -105,7 +108,7 @@ def with_running(
 
 
 def value_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per key and distinct value: its ``frequency`` and the rows ``below`` and ``above``."""
+    """Per key and distinct value: its ``frequency`` and the rows ``below`` and ``above`` it."""
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
     return with_running(
         histogram, keys, [value], below=sum_before("frequency"), above=sum_after("frequency")

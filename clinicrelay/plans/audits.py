@@ -22,7 +22,7 @@ def audit_cleaned_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_eligibility(
     spark: SparkSession, data_dir: str, replay_at: datetime = YEAR_END
 ) -> DataFrame:
-    """Count dispensations by outcome, as judged on arrival and as a later replay would judge them."""
+    """Count dispensations by their outcome on arrival, and by their outcome in a later replay."""
     return audits.eligibility_outcomes(dispensation_feed(spark, data_dir), moment(replay_at))
 
 

@@ -8,7 +8,7 @@ from clinicrelay.plans.inputs import routed_feeds
 from clinicrelay.schemas import DELIVERY, POSITION
 from clinicrelay.sources.folders import TopicFolders
 from clinicrelay.sources.storage import output_folder
-from clinicrelay.sources.tables import DEAD_LETTER_BACKLOG, read_facilities, scan_feeds
+from clinicrelay.sources.tables import DEAD_LETTER_BACKLOG, read_facilities, read_feeds, scan_feeds
 
 
 def unwrap_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,8 @@ def replay_dead_letters(
     ``output_dir`` delivers nothing twice, but does deliver a quarantined letter that a newer
     facility list repairs. Returns each letter's outcome as read back from the folders.
     """
-    folders = TopicFolders(output_folder(spark, output_dir, "replay"), f"{DELIVERY}, outcome STRING")
+    folder = output_folder(spark, output_dir, "replay")
+    folders = TopicFolders(folder, f"{DELIVERY}, outcome STRING")
     is_delivered = F.col("topic") != dead_letters.QUARANTINE_TOPIC
     waiting = scan_feeds(spark, data_dir, DEAD_LETTER_BACKLOG).join(
         folders.read(spark).where(is_delivered), list(POSITION), "left_anti"
@@ -48,10 +49,10 @@ def replay_dead_letters(
 def sample_dead_letters(
     spark: SparkSession, data_dir: str, per_stratum: int = 20, seed: int = 0
 ) -> DataFrame:
-    """Draw a small repeatable sample of the rejects of every feed and reason, for people to read."""
+    """Draw a small repeatable sample of each feed's rejects by reason, for people to read."""
     return dead_letters.sample_rejects(routed_feeds(spark, data_dir), per_stratum, seed)
 
 
 def dead_letter_patterns(spark: SparkSession, data_dir: str, examples: int = 3) -> DataFrame:
     """Group the stored letters into recurring kinds of breakage, with a template and examples."""
-    return dead_letters.patterns(scan_feeds(spark, data_dir, DEAD_LETTER_BACKLOG), examples)
+    return dead_letters.patterns(read_feeds(spark, data_dir, DEAD_LETTER_BACKLOG), examples)

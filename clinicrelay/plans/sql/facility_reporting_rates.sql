@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT date_trunc('month', received_at)::DATE AS month_start, list(DISTINCT facility_code) AS codes
+    SELECT date_trunc('month', received_at)::DATE AS month_start,
+        list(DISTINCT facility_code) AS codes
     FROM ledger_entries
     GROUP BY ALL
 ), expected AS (

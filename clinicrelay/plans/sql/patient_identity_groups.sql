@@ -1,5 +1,6 @@
 WITH RECURSIVE holdings AS (
-    SELECT DISTINCT patient_guid, if(regexp_matches(art_number, '[1-9]'), art_number, NULL) AS number
+    SELECT DISTINCT patient_guid,
+        if(regexp_matches(art_number, '[1-9]'), art_number, NULL) AS number
     FROM ledger_entries
     WHERE patient_guid IS NOT NULL
 ), reachable AS (

@@ -7,7 +7,8 @@ WITH standing AS (
 )
 SELECT facility_code, month_end, count(*) FILTER (due_on + 28 >= month_end) AS active,
     count(*) FILTER (due_on + 28 < month_end) AS overdue,
-    count(*) FILTER (due_on + 29 BETWEEN date_trunc('month', month_end) AND month_end) AS newly_overdue
+    count(*) FILTER (due_on + 29 BETWEEN date_trunc('month', month_end) AND month_end)
+        AS newly_overdue
 FROM standing
 WHERE facility_code IS NOT NULL AND due_on IS NOT NULL
 GROUP BY facility_code, month_end

@@ -11,5 +11,6 @@ WITH lines AS (
     GROUP BY ALL
 )
 SELECT *,
-    bool_or(candidates = 1) OVER (PARTITION BY source_topic, msg_partition, msg_offset) AS is_recovered
+    bool_or(candidates = 1) OVER (PARTITION BY source_topic, msg_partition, msg_offset)
+        AS is_recovered
 FROM matched

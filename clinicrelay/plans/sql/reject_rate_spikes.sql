@@ -12,5 +12,6 @@ WITH daily AS (
     GROUP BY ALL
 )
 SELECT *, rejected >= 3 AND baseline_messages > 0
-    AND rejected::HUGEINT * baseline_messages > 3::HUGEINT * baseline_rejected * messages AS is_spike
+    AND rejected::HUGEINT * baseline_messages > 3::HUGEINT * baseline_rejected * messages
+    AS is_spike
 FROM compared

@@ -9,5 +9,6 @@ WITH visits AS (
     GROUP BY patient_guid, dispensed_on
 )
 SELECT *, (returned_on - due_on)::INT AS days_late,
-    CASE WHEN days_late <= 28 THEN false WHEN due_on + 28 < DATE '2024-03-01' THEN true END AS missed
+    CASE WHEN days_late <= 28 THEN false WHEN due_on + 28 < DATE '2024-03-01' THEN true END
+        AS missed
 FROM visits

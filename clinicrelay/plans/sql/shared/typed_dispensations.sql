@@ -74,7 +74,8 @@ WITH opened AS (
                     'unitQuantityPerDose', 'frequency', 'unitOfMeasurement', 'medicationId']
                 IF CASE name
                     WHEN 'quantityDispensed' THEN e.quantity <> '' AND e.quantity_dispensed IS NULL
-                    WHEN 'unitQuantityPerDose' THEN e.dose <> '' AND e.unit_quantity_per_dose IS NULL
+                    WHEN 'unitQuantityPerDose'
+                        THEN e.dose <> '' AND e.unit_quantity_per_dose IS NULL
                     ELSE json_type(e.fields[name]) IN ('OBJECT', 'ARRAY')
                 END
             ] FOR e IN elements])

@@ -5,7 +5,8 @@ WITH paused AS (
     FROM typed_dispensations
     WHERE msg_key IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY site ORDER BY received_at) AS pauses
+    SELECT *,
+        count(*) FILTER (follows_pause) OVER (PARTITION BY site ORDER BY received_at) AS pauses
     FROM paused
 )
 SELECT site, min(received_at) AS session_start, max(received_at) AS session_end,

@@ -1,4 +1,5 @@
-SELECT topic, texts['patientGuid'] AS patient_guid, coalesce(message_time, received_at) AS changed_at,
+SELECT topic, texts['patientGuid'] AS patient_guid,
+    coalesce(message_time, received_at) AS changed_at,
     texts['artNumber'] AS art_number, texts['sex'] AS sex, texts['dateOfBirth'] AS date_of_birth,
     texts['careStatus'] AS care_status
 FROM routed_rows

@@ -100,7 +100,7 @@ def stream_eligible_resume(
     stop_at: datetime = datetime(2024, 2, 1),
     restart_at: datetime = datetime(2024, 2, 8, 12),
 ) -> DataFrame:
-    """Restart the prime stream after an outage; what waited is judged at the time of the restart."""
+    """Restart the prime stream after an outage, dropping what grew too old while it waited."""
     folder = output_folder(spark, output_dir, "prime-resume")
     prime = TopicFolders(f"{folder}/prime", NUMBERED_DELIVERY, fans_out=False)
     clocks = {1: arrival_clock(), 2: F.greatest(arrival_clock(), moment(restart_at))}

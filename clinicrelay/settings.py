@@ -45,7 +45,7 @@ class ServiceSettings:
     progress_dir: str | None = _setting(
         "where progress is saved; by default under the output folder or spark.checkpoint.dir"
     )
-    prime_clock: str = _setting("judge a dispensation's age by: wall or arrival", "wall")
+    prime_clock: str = _setting("the clock for a dispensation's age: wall or arrival", "wall")
     max_age_hours: int = _setting("oldest dispensation to forward", MAX_AGE_HOURS)
     trigger_interval: str = _setting("time between batches", "100 milliseconds")
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from clinicrelay.session import scoped_settings
 from clinicrelay.sources.folders import FAN_OUT_SETTINGS
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 # No job drops a row for being late, so state is never evicted and belongs on disk, not the heap.
 _STATE_ON_DISK = {
@@ -42,8 +43,7 @@ class Run:
     def start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a writer, with its progress in the subfolder ``name``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        state = {} if spark.conf.get(_STATE_PROVIDER, None) else _STATE_ON_DISK
-        with scoped_settings(spark, {**FAN_OUT_SETTINGS, **state}):
+        with scoped_settings(spark, {**FAN_OUT_SETTINGS, **_state_settings(spark)}):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.progress_dir}/{name}")
 
 
@@ -56,3 +56,14 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {} if spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_ON_DISK)
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        # Each partition commits a store of its own in every batch. On a single machine, more of
+        # them than cores only slow the stream down.
+        partitions = min(int(spark.conf.get(_PARTITIONS)), context.defaultParallelism)
+        settings[_PARTITIONS] = str(partitions)
+    return settings

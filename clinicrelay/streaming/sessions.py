@@ -73,7 +73,8 @@ def _fragments(dispensations: DataFrame) -> DataFrame:
 def _within_reach(sessions: DataFrame, spans: DataFrame) -> DataFrame:
     gap = F.make_dt_interval(mins=F.lit(MAX_GAP_MINUTES))
     reach = spans.groupBy("site").agg(
-        (F.min("session_start") - gap).alias("earliest"), (F.max("session_end") + gap).alias("latest")
+        (F.min("session_start") - gap).alias("earliest"),
+        (F.max("session_end") + gap).alias("latest"),
     )
     return (
         sessions.join(reach, "site")

@@ -9,7 +9,11 @@ from tests.support.tables import write_tables
 
 # An example is a Spark job over a whole list of cases, so a few large ones go furthest.
 settings.register_profile(
-    "spark", max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 

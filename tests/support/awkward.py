@@ -93,7 +93,8 @@ class _Maker:
         steps = [timedelta(0), timedelta(minutes=30), timedelta(hours=24), timedelta(hours=72)]
         ticks = [timedelta(0), timedelta(0), timedelta(microseconds=1), timedelta(seconds=1)]
         rng = self.rng
-        return time + rng.choice(steps) * rng.randint(-2, 2) + rng.choice(ticks) * rng.randint(-1, 1)
+        leap = rng.choice(steps) * rng.randint(-2, 2)
+        return time + leap + rng.choice(ticks) * rng.randint(-1, 1)
 
     def table(self, topics, make_value, size=1):
         rng, table, offset = self.rng, [], 2**32 - 50
@@ -180,7 +181,9 @@ class _Maker:
             "medicationId": self.numbered("M", 7, [None] * 10),
             "mslDrugId": self.numbered("W", 3),
             "quantityDispensed": self.pick([30, 28, 60, 14], [*quantities, "3.7", True, 2**31]),
-            "unitQuantityPerDose": self.pick([1.0, 2, 0.5], [0, "1.5", "", None, "1e1"] * 5 + ["1,5"]),
+            "unitQuantityPerDose": self.pick(
+                [1.0, 2, 0.5], [0, "1.5", "", None, "1e1"] * 5 + ["1,5"]
+            ),
             "frequency": self.field(["daily", " BD ", "tds", "8 Hourly", "\tod", "weekly"]),
         }
 
@@ -188,7 +191,8 @@ class _Maker:
         rng = self.rng
         day = date(2023, 2, 28) + timedelta(days=rng.randrange(13) * 30 + rng.randrange(-2, 9))
         due = day + timedelta(days=rng.choice([30, 30, 31, 32, 60, 0, -1]))
-        odd_dates = [f"{day}T08:00", f" {day}", "2023-02-30", "1899-12-31", "1900-01-01", "2099-12-31"]
+        odd_dates = [f"{day}T08:00", f" {day}", "2023-02-30"]
+        odd_dates += ["1899-12-31", "1900-01-01", "2099-12-31"]
         body = {
             "patientGuid": self.numbered("p", self.rows // 4, ["A17"]),
             "artNumber": self.pick([None, self.numbered("A", self.rows)], ["N/A", "0000", "p17"]),

@@ -52,7 +52,8 @@ def test_replays_deliver_once_and_retry_the_quarantine(spark, tmp_path):
     ]
     assert replay("first", {"B/1": "1"}) == replay("second", {"B/1": "1"}) == first
     written = TopicFolders(output).read(spark)
-    assert sorted(row.msg_value for row in written.collect()) == sorted([sound, known, unknown, "ping"])
+    values = [row.msg_value for row in written.collect()]
+    assert sorted(values) == sorted([sound, known, unknown, "ping"])
 
     later = [*first[:2], ("repaired", "h-C_m-PR", unknown), first[3]]
     assert replay("third", {"moved": "1", "C": "2"}) == later
@@ -106,7 +107,7 @@ def test_breakages_are_told_apart(spark):
 
 def test_letters_that_differ_in_details_share_a_pattern(spark):
     letters = [
-        letter(f"Bad token\n near position {n}", message(header={"sendingApplication": sender})[:-1])
+        letter(f"Bad token\n near position {n}", f'{{"msh":{{"sendingApplication":"{sender}"')
         for n, sender in enumerate(["chart/1", "chart/2", "chart/2", "desk/1"], start=8)
     ]
     found = {row.template: row for row in patterns(feed(spark, [*letters, None]), 2).collect()}

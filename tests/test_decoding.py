@@ -24,7 +24,8 @@ from tests.support.tables import by_offset, feed
 SCALARS = st.sampled_from(
     ["null", "true", "7", "-12", "9" * 45, '""', '" 8 "', '"x"', '"{}"', '"[1]"', '"\\u00e9\\n"']
 )
-VALUES = st.one_of(SCALARS, SCALARS, st.sampled_from(["{}", "[]", '{"a":1,"a":2}', "[null]", "NaN"]))
+NO_SCALARS = st.sampled_from(["{}", "[]", '{"a":1,"a":2}', "[null]", "NaN"])
+VALUES = SCALARS | NO_SCALARS
 
 
 def objects(*members):

@@ -22,7 +22,8 @@ def test_patient_counts_are_exact_while_the_sketch_has_room(spark, awkward_dir):
     seen = defaultdict(list)
     for row in dispensation_facts(dispensation_feed(spark, awkward_dir)).collect():
         if row.facility_code and row.patient_guid and row.dispensed_on:
-            for cell in product([row.facility_code, "(all)"], [f"{row.dispensed_on:%Y-%m}", "(all)"]):
+            month = f"{row.dispensed_on:%Y-%m}"
+            for cell in product([row.facility_code, "(all)"], [month, "(all)"]):
                 seen[cell].append(row.patient_guid)
     expected = [(*cell, len(guids), len(set(guids))) for cell, guids in seen.items()]
     assert sorted(approx_patients_served(spark, awkward_dir).collect()) == sorted(expected)
@@ -83,7 +84,8 @@ def assert_lists_the_hot_ones(listed, deliveries):
     counts = Counter((time.date().replace(day=1), topic) for time, topic in deliveries.collect())
     totals = Counter(month for month, _ in counts.elements())
     estimates = {row[:2]: row for row in listed.collect()}
-    assert {key for key, count in counts.items() if count >= 0.02 * totals[key[0]]} <= set(estimates)
+    hot = {key for key, count in counts.items() if count >= 0.02 * totals[key[0]]}
+    assert hot <= set(estimates)
     for key, row in estimates.items():
         assert row.month_messages == totals[row.month_start]
         assert counts[key] >= 0.015 * row.month_messages

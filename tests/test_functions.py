@@ -1,5 +1,6 @@
 import re
 from datetime import date, datetime
+from functools import partial
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -102,8 +103,8 @@ def test_leading_dates(spark):
 def test_durations_are_floored_and_ignore_summer_time(spark):
     start = moment(datetime(2023, 3, 12, 1))
     just_before, later = datetime(2023, 3, 12, 0, 59, 59, 999), datetime(2023, 3, 12, 4, 0, 0, 9)
-    check(spark, lambda end: seconds_between(start, end), {just_before: -1, later: 10800}, "timestamp_ntz")
-    check(spark, lambda end: hours_between(start, end), {just_before: -1, later: 3}, "timestamp_ntz")
+    for between, length in ((seconds_between, 10_800), (hours_between, 3)):
+        check(spark, partial(between, start), {just_before: -1, later: length}, "timestamp_ntz")
 
 
 def test_slots_ignore_summer_time(spark):

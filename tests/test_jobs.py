@@ -1,5 +1,7 @@
 """Every job against its SQL statement, on the sample tables and on deliberately awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clinicrelay.plans.catalog import all_jobs
@@ -10,17 +12,38 @@ from tests.support.tables import duckdb_over
 JOBS = all_jobs()
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected cases, run a few at a time since each is too small to keep the cores busy."""
+
+    def run(name, data_dir):
+        result = JOBS[name](spark.newSession(), data_dir)
+        return result.toArrow(), physical_plan(result)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", list(filter(has_statement, JOBS)))
-def test_job_returns_what_its_statement_does(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = JOBS[name](spark, data_dir)
-    assert_same_table(result.toArrow(), duckdb_over(data_dir).sql(statement(name)).to_arrow_table())
-    plan = physical_plan(result)
+def test_job_returns_what_its_statement_does(runs, request, name, tables):
+    result, plan = runs[name, tables].result()
+    expected = duckdb_over(request.getfixturevalue(tables)).sql(statement(name)).to_arrow_table()
+    assert_same_table(result, expected)
+    assert result.num_rows > 0
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    rows_without_input = {"freshness_window_sweep": 8}
-    assert len(JOBS[name](spark, empty_dir).collect()) == rows_without_input.get(name, 0)
+def test_job_copes_with_empty_tables(runs, name, tables):
+    result, _ = runs[name, tables].result()
+    assert result.num_rows == {"freshness_window_sweep": 8}.get(name, 0)

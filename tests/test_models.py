@@ -45,13 +45,15 @@ def test_risk_does_not_depend_on_later_visits(spark, awkward_dir):
     earlier, later = risks(date(2023, 12, 15)), risks(TODAY)
     assert earlier and earlier == pytest.approx({visit: later[visit] for visit in earlier})
     due = "SELECT patient_guid, dispensed_on FROM patient_visits WHERE due_on IS NOT NULL"
-    assert set(later) == {row for row in select(awkward_dir, due).fetchall() if row[1] >= SCORED_FROM}
+    visits = select(awkward_dir, due).fetchall()
+    assert set(later) == {visit for visit in visits if visit[1] >= SCORED_FROM}
 
 
 @pytest.mark.parametrize("days", [["2023-12-01"], ["2023-01-01", "2023-12-01"]])
 def test_risk_without_examples_or_with_one_outcome_only(spark, days):
     bodies = [
-        {"patientGuid": "p", "dispensationDate": day, "nextVisitDate": day[:-2] + "28"} for day in days
+        {"patientGuid": "p", "dispensationDate": day, "nextVisitDate": day[:-2] + "28"}
+        for day in days
     ]
     [row] = refill_risks(patient_visits(ledger_of(spark, bodies), TODAY), SCORED_FROM).collect()
     assert 0 <= row.risk <= 1
@@ -96,7 +98,7 @@ def test_steady_demand_is_forecast_to_go_on(spark, weeks_of_history):
 
 def test_proposals_beat_the_usual_destination_of_the_site(spark, sample_dir):
     by_site, holdout = defaultdict(Counter), []
-    known = routed(spark, sample_dir).dropDuplicates(["source_topic", "msg_partition", "msg_offset"])
+    known = routed(spark, sample_dir).distinct()
     for site, topic, time in known.select("msg_key", "topic", "received_at").collect():
         if time < HOLDOUT_FROM:
             by_site[site][topic] += 1
@@ -128,7 +130,8 @@ def test_every_record_without_a_usable_code_gets_a_proposal(spark, awkward_dir):
 
 def test_proposals_use_the_second_code_but_never_the_facility_code(spark):
     def sent(offset, code, mfl_code, site="shared", time=HOLDOUT_FROM):
-        return record(offset, message(code, header={"mflCode": mfl_code}), received_at=time, key=site)
+        text = message(code, header={"mflCode": mfl_code})
+        return record(offset, text, received_at=time, key=site)
 
     history = [("main", "1")] * 9 + [("annex", "2")] * 3
     training = [sent(n, *codes, time=datetime(2023, 5, 1)) for n, codes in enumerate(history)]

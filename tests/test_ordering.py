@@ -56,7 +56,8 @@ def test_running_aggregates_equal_a_plain_loop(table, rows):
     for key, step, _, *found in result:
         before = [v for k, _, v in rows[:step] if k == key and v is not None]
         after = [v for k, _, v in rows[step + 1 :] if k == key and v is not None]
-        assert found == [sum(before), sum(after), max(before, default=None), min(after, default=None)]
+        extremes = [max(before, default=None), min(after, default=None)]
+        assert found == [sum(before), sum(after), *extremes]
 
 
 def test_a_hot_key_is_spread_over_many_tasks(table):

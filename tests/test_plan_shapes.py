@@ -20,7 +20,8 @@ def forward(messages):
 
 
 def scanned_columns(result):
-    return set(re.findall(r"(\w+)#", re.search(r"FileScan parquet \[(.*?)\]", physical_plan(result))[1]))
+    scan = re.search(r"FileScan parquet \[(.*?)\]", physical_plan(result))[1]
+    return set(re.findall(r"(\w+)#", scan))
 
 
 @pytest.mark.parametrize("stage", [route, routed_messages, forward])

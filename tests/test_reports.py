@@ -20,7 +20,8 @@ def test_a_refill_is_missed_after_exactly_28_days(spark):
         ("2024-01-02", "2024-02-02", None),
     ]
     bodies = [
-        {"patientGuid": "p", "dispensationDate": day, "nextVisitDate": due} for day, due, _ in visits
+        {"patientGuid": "p", "dispensationDate": day, "nextVisitDate": due}
+        for day, due, _ in visits
     ]
     found = patients.patient_visits(ledger_of(spark, bodies), date(2024, 3, 1))
     assert [row.missed for row in sorted(found.collect())] == [missed for *_, missed in visits]
@@ -56,7 +57,8 @@ def test_gaps_of_one_offset_and_of_very_many(spark):
     last = 2**63 - 1
     rows = [record(offset, None) for offset in (0, 1, 1, 3, 5, 6, last)]
     gaps = feed_health.missing_offset_ranges(envelopes(spark, rows))
-    assert sorted(row[2:5] for row in gaps.collect()) == [(2, 2, 1), (4, 4, 1), (7, last - 1, last - 7)]
+    expected = [(2, 2, 1), (4, 4, 1), (7, last - 1, last - 7)]
+    assert sorted(row[2:5] for row in gaps.collect()) == expected
 
 
 def test_a_regimen_needs_its_share_of_all_baskets(spark):

@@ -38,7 +38,8 @@ def test_a_backfill_adds_each_missing_id_once(spark, tmp_path, output):
     for _ in range(2):
         added = backfill_stale_dispensations(spark, data_dir, output)
         assert added.select("message_id", "msg_offset", "age_hours").collect() == [("late", 2, 50)]
-        assert sorted(row.msg_offset for row in TopicFolders(output).read(spark).collect()) == [1, 2]
+        prime = TopicFolders(output).read(spark)
+        assert sorted(row.msg_offset for row in prime.collect()) == [1, 2]
 
 
 def test_stranded_messages_are_passed_on_unchanged_and_once(spark, tmp_path, output):

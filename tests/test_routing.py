@@ -79,7 +79,7 @@ def test_a_null_message_is_not_routed(spark):
 def test_folders_keep_headers_times_and_positions(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "out")
     topics = {row.topic for row in route_messages(spark, awkward_dir, output).collect()}
-    assert {folder.name for folder in Path(output).glob("topic=*")} == {f"topic={t}" for t in topics}
+    assert {folder.name.removeprefix("topic=") for folder in Path(output).glob("topic=*")} == topics
 
     kept = [*POSITION, "received_at", "headers"]
     written = TopicFolders(output).read(spark).select(*kept)

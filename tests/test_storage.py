@@ -70,7 +70,7 @@ def test_a_failed_upsert_changes_nothing_and_can_be_repeated(spark, tmp_path):
 
 @pytest.mark.parametrize(("keep_latest", "winner"), [(True, 2), (False, 1)])
 @pytest.mark.parametrize("sequence", ["xyx", "yxx"])
-def test_neither_the_order_of_loads_nor_repeats_matter(spark, tmp_path, sequence, keep_latest, winner):
+def test_loads_merge_alike_in_any_order(spark, tmp_path, sequence, keep_latest, winner):
     loads = {"x": pairs(spark, ("a", 1), ("b", 5)), "y": pairs(spark, ("a", 2), ("c", 7))}
     table = KeyedTable(spark, str(tmp_path), ["key"])
     for name in sequence:
