@@ -1,6 +1,6 @@
 """Following links over any distance, in a number of passes that grows only logarithmically.
 
-Each pass is checkpointed to the shared folder, so plans stay short and survive lost executors.
+Each pass is saved to the shared folder, so plans stay short and survive lost executors.
 """
 
 from collections.abc import Iterator
@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicrelay.sources.storage import checkpointed
+from clinicrelay.storage import checkpointed, stored
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     # Each pass doubles the distance covered, and a path that ends uses no link twice.
     for _ in range(max(reached.count() - 1, 0).bit_length()):
         onward = reached.toDF("target", "next_target", "more_hops")
-        reached = checkpointed(
+        reached = stored(
             reached.join(onward, "target", "left").select(
                 "node",
                 F.coalesce("next_target", "target").alias("target"),
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         merges.append(checkpointed(_merge_targets(edges, seed=len(merges))))
-        edges = checkpointed(_contract(edges, merges[-1]))
+        edges = stored(_contract(edges, merges[-1]))
 
     labels = merges.pop()
     for earlier in reversed(merges):

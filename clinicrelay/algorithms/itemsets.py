@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicrelay.operators.lookups import sized_for_join
-from clinicrelay.sources.storage import checkpointed
+from clinicrelay.algorithms.lookups import sized_for_join
+from clinicrelay.storage import checkpointed
 
 
 def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicrelay.sources.storage import checkpointed
+from clinicrelay.storage import checkpointed
 
 MAX_BROADCAST_BYTES = 32 << 20
 

@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicrelay.operators.lookups import join_lookup
-from clinicrelay.sources.storage import checkpointed
+from clinicrelay.algorithms.lookups import join_lookup
+from clinicrelay.storage import checkpointed
 
 _CHUNK = "_chunk"
 

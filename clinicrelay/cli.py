@@ -1,7 +1,8 @@
-"""The command line: run the service, run one job, or list the jobs."""
+"""The command line: run the service, run or list the jobs, or compact topic folders."""
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
@@ -10,7 +11,10 @@ from typing import Any
 from clinicrelay.plans.catalog import Job, all_jobs, summary
 from clinicrelay.session import build_session
 from clinicrelay.settings import ServiceSettings, SettingsError
+from clinicrelay.sources.compaction import compact
+from clinicrelay.sources.folders import TopicFolders
 from clinicrelay.streaming.launch import await_all
+from clinicrelay.streaming.relay import log_outcomes
 from clinicrelay.streaming.service import start_service
 
 _PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -41,6 +45,11 @@ def _parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
         _add_job_arguments(jobs.add_parser(name, description=inspect.getdoc(job)), job)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+
+    merge = commands.add_parser("compact", help="copy topic folders into ones with fewer files")
+    merge.set_defaults(command=_compact)
+    merge.add_argument("source", help="folder that holds the topic folders")
+    merge.add_argument("target", help="new folder to write")
     return parser
 
 
@@ -64,7 +73,17 @@ def _options(job: Job) -> list[inspect.Parameter]:
 
 def _serve(arguments: argparse.Namespace) -> None:
     settings = ServiceSettings.from_arguments(arguments)
-    await_all(start_service(build_session("clinicrelay"), settings, arguments.catch_up))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    queries = start_service(build_session("clinicrelay"), settings, arguments.catch_up)
+    await_all(queries, on_batch=log_outcomes)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    spark = build_session("clinicrelay compact")
+    every_column = spark.read.parquet(arguments.source, mergeSchema=True).schema.toDDL()
+    report = compact(spark, TopicFolders(arguments.source, every_column), arguments.target)
+    report.groupBy().sum().show()
 
 
 def _run_job(arguments: argparse.Namespace) -> None:

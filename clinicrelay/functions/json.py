@@ -26,7 +26,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from clinicrelay.functions.text import non_blank, strip_padding
+from clinicrelay.functions.text import is_blank, non_blank, padded
 
 _UNREAD = "_unread"
 _STANDARD_SYNTAX = {
@@ -36,11 +36,11 @@ _STANDARD_SYNTAX = {
 }
 
 # Spellings that fit a numeric field whether they were sent as a number or as a string.
-_PLAIN_NUMBER = {IntegerType(): r"\A\d{1,9}\z", DoubleType(): r"\A\d++(\.\d++)?\z"}
-# Everything a trimmed string may hold in a numeric field. An empty one means null.
+_PLAIN_NUMBER = {IntegerType(): r"\A-?\d{1,9}\z", DoubleType(): r"\A-?\d++(\.\d++)?\z"}
+# Everything that a string in a numeric field may hold, unless it is blank and so means null.
 _QUOTED_NUMBER = {
-    IntegerType(): r"\A[+-]?\d++\z",
-    DoubleType(): r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z",
+    IntegerType(): padded(r"[+-]?\d++"),
+    DoubleType(): padded(r"[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?"),
 }
 # How an array or object begins once ``from_json`` has turned it into text.
 _NESTED_OPENINGS = ("[", '{"', "{}")
@@ -158,9 +158,9 @@ def _element_faults(value: Column, declared: ArrayType, path: Column) -> Column:
 
 
 def _holds_number(value: Column, found: Column, declared: NumericType) -> Column:
-    content = strip_padding(value.try_cast("string"))
-    is_number = content.rlike(_QUOTED_NUMBER[declared]) & content.try_cast(declared).isNotNull()
-    return F.when(found == "string", (content == "") | is_number).otherwise(
+    content = value.try_cast("string")
+    fits = content.rlike(_QUOTED_NUMBER[declared]) & with_numbers(content, declared).isNotNull()
+    return F.when(found == "string", is_blank(content) | fits).otherwise(
         (found == "number") & value.try_cast(declared).isNotNull()
     )
 

@@ -3,16 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PADDING = "".join(chr(code) for code in range(0x21))
 
-
-def strip_padding(text: Column | str) -> Column:
-    """Remove the characters up to U+0020 from both ends."""
-    return F.btrim(text, F.lit(PADDING))
+def padded(pattern: str) -> str:
+    """A regular expression for a whole text that is the pattern with any padding around it."""
+    return rf"\A[\x00-\x20]*+{pattern}[\x00-\x20]*+\z"
 
 
 def is_blank(text: Column | str) -> Column:
-    """True for null and for text made of padding only. Never null."""
+    """True for null and for text made only of characters up to U+0020. Never null."""
     return ~F.rlike(text, F.lit(r"[^\x00-\x20]")).eqNullSafe(True)
 
 

@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clinicrelay.functions.text import padded
+
 # yyyy-MM-dd HH:mm:ss from year 1 on, with any day up to 31 and with 24:00:00 for a day's end.
-_HEADER_TIME = (
-    r"\A[\x00-\x20]*+(?!0000)\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])"
-    r" (([01]\d|2[0-3]):[0-5]\d:[0-5]\d|24:00:00)[\x00-\x20]*+\z"
+_HEADER_TIME = padded(
+    r"(?!0000)\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])"
+    r" (([01]\d|2[0-3]):[0-5]\d:[0-5]\d|24:00:00)"
 )
 _LEADING_DATE = r"\A(19|20)\d\d-\d\d-\d\d"
 

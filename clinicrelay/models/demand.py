@@ -12,8 +12,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicrelay.operators.ledger import with_medications
-from clinicrelay.sources.storage import checkpointed
+from clinicrelay.operators.ledger import named_medications
+from clinicrelay.storage import checkpointed
 
 _SHORT_MEANS_WEEKS = (1, 4)
 _LEVEL_WEEKS = 12
@@ -53,9 +53,9 @@ def _weekly_demand(
     """
     week = F.floor(F.date_diff("dispensed_on", F.lit(first_week)) / 7).cast("int")
     return (
-        with_medications(entries.where(week < horizon_weeks))
+        entries.where(week < horizon_weeks)
         .select(
-            F.explode("medications").alias("medication_id"),
+            F.explode(named_medications()).alias("medication_id"),
             F.greatest(week, F.lit(-past_weeks)).alias("week"),
         )
         .groupBy("medication_id", "week")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicrelay.operators.patients import GRACE_DAYS, visit_order
-from clinicrelay.sources.storage import checkpointed
+from clinicrelay.storage import checkpointed
 
 _RISK_WITHOUT_EVIDENCE = 0.5
 

@@ -10,12 +10,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicrelay.algorithms.lookups import join_lookup
 from clinicrelay.functions.json import json_string
 from clinicrelay.functions.times import moment
-from clinicrelay.operators.lookups import join_lookup
 from clinicrelay.operators.routing import CODE_REASONS, decide_routes
 from clinicrelay.schemas import POSITION
-from clinicrelay.sources.storage import checkpointed
+from clinicrelay.storage import checkpointed
 
 # The columns that make up each kind of clue. Site and second code together settle the sites
 # that send for a neighbour, and annexes that share a code. The last is common to all messages.

@@ -6,7 +6,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicrelay.sources.storage import checkpointed
+from clinicrelay.storage import checkpointed
 
 _MAX_STARTS = 10
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinicrelay.algorithms.ordering import with_rank
 from clinicrelay.functions.codes import clean_code, destination_name, is_valid_topic
 from clinicrelay.functions.text import is_blank
 from clinicrelay.operators.decoding import decode_headers
@@ -14,7 +15,6 @@ from clinicrelay.operators.eligibility import (
     drop_reason,
     inspect_dispensations,
 )
-from clinicrelay.operators.ordering import with_rank
 from clinicrelay.operators.routing import decide_routes, routing_outcome
 from clinicrelay.schemas import POSITION
 

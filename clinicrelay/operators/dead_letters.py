@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinicrelay.algorithms.ordering import top_rows
 from clinicrelay.functions.codes import destination_of
 from clinicrelay.functions.diagnosis import breakage, error_template
 from clinicrelay.functions.letters import is_letter, letter_error, letter_original
 from clinicrelay.operators.decoding import with_computed
 from clinicrelay.operators.facilities import by_mfl_code
-from clinicrelay.operators.ordering import top_rows
 from clinicrelay.operators.routing import CODE_REASONS, decide_routes, rejected_messages
 from clinicrelay.schemas import ARRIVAL_ORDER, DELIVERY_COLUMNS, POSITION
-from clinicrelay.sources.storage import checkpointed
+from clinicrelay.storage import checkpointed
 
 QUARANTINE_TOPIC = "quarantine"
 NOT_A_LETTER = "(not a letter)"

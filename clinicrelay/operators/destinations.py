@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinicrelay.algorithms.lookups import join_lookup
+from clinicrelay.algorithms.ordering import max_before, sum_before, with_running
 from clinicrelay.functions.codes import folded_name
 from clinicrelay.functions.text import byte_size
 from clinicrelay.functions.times import hours, hours_between
 from clinicrelay.operators.eligibility import with_message_time
-from clinicrelay.operators.lookups import join_lookup
-from clinicrelay.operators.ordering import max_before, sum_before, with_running
 from clinicrelay.schemas import ARRIVAL_ORDER, POSITION
-from clinicrelay.sources.storage import checkpointed
+from clinicrelay.storage import checkpointed
 
 
 def inventory(routed: DataFrame) -> DataFrame:

@@ -28,6 +28,9 @@ DROP_REASONS = (
     "no_medication_id",
 )
 
+_RAW_HEADER_DATE = r'"timestamp"\s*+:\s*+"[^"\d]*+(\d{4}-\d\d-\d\d)'
+_ESCAPED_ASCII = r"\\u00[0-7]"
+
 
 def wall_clock() -> Column:
     """Now, in the session's time zone. A stream reads it once per batch."""
@@ -55,6 +58,21 @@ def is_stale(clock: Column, max_age_hours: Column | int = MAX_AGE_HOURS) -> Colu
     return F.col("message_time") < clock - hours(max_age_hours)
 
 
+def possibly_fresh(
+    messages: DataFrame, clock: Column, max_age_hours: int = MAX_AGE_HOURS
+) -> DataFrame:
+    """Drop, without parsing them, the messages that cannot be fresh at ``clock``.
+
+    Most of an archive is old, and searching a text is far cheaper than parsing it. A fresh message
+    has a timestamp key with a date no more than a day before the limit, since 24:00:00 counts for
+    the next day. Only an escaped ASCII character could hide that, so texts with one are kept.
+    """
+    dates = F.regexp_extract_all("msg_value", F.lit(_RAW_HEADER_DATE))
+    earliest = F.date_sub(F.to_date(clock - hours(max_age_hours)), 1).cast("string")
+    is_obscured = F.col("msg_value").rlike(_ESCAPED_ASCII)
+    return messages.where((F.array_max(dates) >= earliest) | is_obscured)
+
+
 def has_drugs() -> Column:
     """True if the ``drugs`` list is there and has an element, be it null. Never null."""
     return F.zeroifnull(F.array_size("drugs")) > 0

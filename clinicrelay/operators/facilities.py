@@ -7,13 +7,13 @@ session's threshold, and shuffles beyond that.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicrelay.algorithms.graphs import follow_links
+from clinicrelay.algorithms.similarity import near_matches
 from clinicrelay.functions.codes import clean_code, destination_of
 from clinicrelay.functions.text import is_blank
-from clinicrelay.operators.graphs import follow_links
 from clinicrelay.operators.routing import to_destination
-from clinicrelay.operators.similarity import near_matches
 from clinicrelay.schemas import DELIVERY_COLUMNS, ENVELOPE_COLUMNS, POSITION
-from clinicrelay.sources.storage import checkpointed
+from clinicrelay.storage import checkpointed
 
 
 def by_mfl_code(facilities: DataFrame) -> DataFrame:

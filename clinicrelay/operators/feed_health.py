@@ -3,6 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinicrelay.algorithms.ordering import (
+    exact_percentile,
+    min_after,
+    value_distribution,
+    with_running,
+)
 from clinicrelay.functions.codes import clean_code
 from clinicrelay.functions.text import byte_size, digest, is_blank, non_blank
 from clinicrelay.functions.times import seconds_between
@@ -14,12 +20,6 @@ from clinicrelay.operators.decoding import (
     readable,
 )
 from clinicrelay.operators.eligibility import with_message_time
-from clinicrelay.operators.ordering import (
-    exact_percentile,
-    min_after,
-    value_distribution,
-    with_running,
-)
 from clinicrelay.schemas import ARRIVAL_ORDER, HEADER_FIELDS, POSITION
 
 NO_SENDER = "(none)"

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinicrelay.algorithms.ordering import first_row
 from clinicrelay.functions.codes import clean_code
 from clinicrelay.functions.text import is_blank, non_blank
 from clinicrelay.functions.times import hours_between, parse_leading_date
@@ -13,7 +14,6 @@ from clinicrelay.operators.decoding import (
     readable,
 )
 from clinicrelay.operators.eligibility import PRIME_TOPIC, arrival_clock, classify, to_prime
-from clinicrelay.operators.ordering import first_row
 from clinicrelay.schemas import ARRIVAL_ORDER, DELIVERY_COLUMNS, POSITION
 
 
@@ -37,10 +37,10 @@ def ledger_entries(dispensations: DataFrame) -> DataFrame:
     return first_row(identified, ["message_id"], ARRIVAL_ORDER)
 
 
-def with_medications(entries: DataFrame) -> DataFrame:
-    """Add ``medications``: the distinct non-blank medication ids of the ``drugs``, never null."""
+def named_medications() -> Column:
+    """The distinct non-blank medication ids of the ``drugs``. Never null."""
     named = F.filter("drugs.medication_id", lambda medication: ~is_blank(medication))
-    return entries.withColumn("medications", F.coalesce(F.array_distinct(named), F.array()))
+    return F.coalesce(F.array_distinct(named), F.array())
 
 
 def stock_fields() -> Column:

@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clinicrelay.operators.graphs import connected_components
-from clinicrelay.operators.lookups import join_lookup
+from clinicrelay.algorithms.graphs import connected_components
+from clinicrelay.algorithms.lookups import join_lookup
 
 # A refill counts as missed once it is more than this many days late.
 GRACE_DAYS = 28

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicrelay.operators.eligibility import with_message_time
-from clinicrelay.operators.ordering import (
+from clinicrelay.algorithms.ordering import (
     first_row,
     max_before,
     min_after,
     sum_before,
     with_running,
 )
+from clinicrelay.operators.eligibility import with_message_time
 from clinicrelay.operators.routing import routed_with_texts
 from clinicrelay.schemas import ARRIVAL_ORDER, POSITION
 

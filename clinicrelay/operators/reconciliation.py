@@ -1,13 +1,13 @@
 """Match the feeds up: prescriptions with dispensations, dispensations with acknowledgements."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinicrelay.algorithms.ordering import first_row
 from clinicrelay.functions.json import json_elements, json_string
 from clinicrelay.functions.text import is_blank
 from clinicrelay.operators.eligibility import forwarded_on_arrival
-from clinicrelay.operators.ledger import with_medications
-from clinicrelay.operators.ordering import first_row
+from clinicrelay.operators.ledger import named_medications
 from clinicrelay.operators.routing import routed_messages, routed_with_texts
 from clinicrelay.schemas import ARRIVAL_ORDER
 
@@ -36,17 +36,21 @@ def fulfilment(prescriptions: DataFrame, entries: DataFrame) -> DataFrame:
     Both sides become rows of (prescription, medication) that are counted together. With no join
     and no list per prescription, any number of refills is reduced before the shuffle.
     """
-    # The null medication stands for the message as a whole.
-    items = F.explode(F.array_append("medications", F.lit(None).cast("string")))
+
+    def items(medications: Column) -> Column:
+        """A row per medication, and one with a null medication for the message as a whole."""
+        whole = F.lit(None).cast("string")
+        return F.explode(F.array_append(medications, whole)).alias("medication_id")
+
     written = first_prescriptions(prescriptions).select(
         "prescription_uuid",
-        items.alias("medication_id"),
+        items(F.col("medications")),
         "topic",
         F.col("received_at").alias("prescribed_at"),
     )
-    dispensed = with_medications(entries.where(F.isnotnull("prescription_uuid"))).select(
+    dispensed = entries.where(F.isnotnull("prescription_uuid")).select(
         "prescription_uuid",
-        items.alias("medication_id"),
+        items(named_medications()),
         F.col("received_at").alias("dispensed_at"),
     )
     is_prescribed = F.isnotnull("medication_id") & F.isnotnull("prescribed_at")

@@ -6,15 +6,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinicrelay.algorithms.itemsets import frequent_itemsets
+from clinicrelay.algorithms.lookups import join_lookup
+from clinicrelay.algorithms.ordering import exact_percentile, top_rows, value_distribution
 from clinicrelay.functions.codes import clean_code
 from clinicrelay.functions.text import is_blank
 from clinicrelay.functions.times import month_start
 from clinicrelay.operators.decoding import drug_lines
-from clinicrelay.operators.itemsets import frequent_itemsets
-from clinicrelay.operators.ledger import stock_lines, with_medications
-from clinicrelay.operators.lookups import join_lookup
-from clinicrelay.operators.ordering import exact_percentile, top_rows, value_distribution
-from clinicrelay.sources.storage import checkpointed
+from clinicrelay.operators.ledger import named_medications, stock_fields, stock_lines
+from clinicrelay.storage import checkpointed
 
 NO_AREA = "(none)"
 ALL_AREAS = "(all)"
@@ -44,7 +44,7 @@ def monthly_consumption(entries: DataFrame) -> DataFrame:
         .rangeBetween(-2, 0)
     )
     return (
-        stock_lines(dated)
+        stock_lines(dated.withColumn("drugs", stock_fields()))
         .groupBy(*keys, "message_id", "patient_guid")
         .agg(F.sum("quantity_dispensed").alias("quantity"))
         .groupBy(*keys)
@@ -63,9 +63,9 @@ def widest_reach(
     """The medications that reach most patients in each district."""
     districts = facilities.select(clean_code("hmis_code").alias("facility_code"), "district")
     reach = (
-        with_medications(entries.where(F.isnotnull("patient_guid")))
+        entries.where(F.isnotnull("patient_guid"))
         .join(districts.dropna(), "facility_code")
-        .select("district", F.explode("medications").alias("medication_id"), "patient_guid")
+        .select("district", F.explode(named_medications()).alias("medication_id"), "patient_guid")
         .groupBy("district", "medication_id")
         .agg(F.count_distinct("patient_guid").alias("patients"))
     )
@@ -169,9 +169,9 @@ def regimens(
     A basket is the set of medications in one entry; entries without any are left out.
     """
     baskets = checkpointed(
-        with_medications(entries)
-        .groupBy(F.sort_array("medications").alias("items"))
-        .agg(F.count("*").alias("baskets"))
+        entries.groupBy(F.sort_array(named_medications()).alias("items")).agg(
+            F.count("*").alias("baskets")
+        )
     ).where(F.array_size("items") > 0)
     total = baskets.select(F.sum("baskets")).first()[0] or 0
     return (

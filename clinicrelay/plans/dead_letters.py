@@ -7,8 +7,8 @@ from clinicrelay.operators import dead_letters
 from clinicrelay.plans.inputs import routed_feeds
 from clinicrelay.schemas import DELIVERY, POSITION
 from clinicrelay.sources.folders import TopicFolders
-from clinicrelay.sources.storage import output_folder
 from clinicrelay.sources.tables import DEAD_LETTER_BACKLOG, read_facilities, read_feeds, scan_feeds
+from clinicrelay.storage import output_folder
 
 
 def unwrap_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

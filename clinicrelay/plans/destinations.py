@@ -7,8 +7,8 @@ from clinicrelay.operators.routing import decide_routes
 from clinicrelay.plans.inputs import routed, routed_feeds
 from clinicrelay.schemas import POSITION
 from clinicrelay.sources.folders import TopicFolders
-from clinicrelay.sources.storage import checkpointed, output_folder
 from clinicrelay.sources.tables import read_facilities
+from clinicrelay.storage import checkpointed, output_folder
 
 
 def destination_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,13 +16,14 @@ from clinicrelay.operators.eligibility import (
     forward_eligible,
     has_drugs,
     is_stale,
+    possibly_fresh,
     time_fault,
     with_message_time,
 )
 from clinicrelay.plans.inputs import YEAR_END, dispensation_feed
 from clinicrelay.schemas import POSITION
 from clinicrelay.sources.folders import TopicFolders
-from clinicrelay.sources.storage import output_folder
+from clinicrelay.storage import output_folder
 
 PRIME_COLUMNS = (*POSITION, "topic", "msg_key", "msg_value")
 
@@ -38,8 +39,8 @@ def filter_eligible(
 
     Returns what was written. Keys, values and transport headers are unchanged.
     """
-    classified = classify(dispensation_feed(spark, data_dir), moment(as_of), max_age_hours)
-    return _forwarded(classified, output_dir)
+    recent = possibly_fresh(dispensation_feed(spark, data_dir), moment(as_of), max_age_hours)
+    return _forwarded(classify(recent, moment(as_of), max_age_hours), output_dir)
 
 
 def sink_prime(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,8 +86,9 @@ def filter_fresh(
     max_age_hours: int = MAX_AGE_HOURS,
 ) -> DataFrame:
     """List the dispensations that are recent enough at ``as_of``, whatever their drugs."""
+    recent = possibly_fresh(dispensation_feed(spark, data_dir), moment(as_of), max_age_hours)
     return (
-        with_message_time(_readable(spark, data_dir))
+        with_message_time(decode_dispensations(recent))
         .where(~is_stale(moment(as_of), max_age_hours))
         .select(*POSITION, "message_id", "message_time")
     )

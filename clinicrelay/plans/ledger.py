@@ -16,8 +16,8 @@ from clinicrelay.plans.inputs import (
 from clinicrelay.schemas import ARRIVAL_ORDER, DELIVERY, POSITION
 from clinicrelay.sources.folders import TopicFolders
 from clinicrelay.sources.keyed_table import KeyedTable
-from clinicrelay.sources.storage import output_folder
 from clinicrelay.sources.tables import ACKS, PRESCRIPTIONS, read_feeds, read_medications
+from clinicrelay.storage import output_folder
 
 
 def dispensation_ledger(

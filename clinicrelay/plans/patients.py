@@ -15,8 +15,8 @@ from clinicrelay.plans.inputs import (
     split_by_arrival,
 )
 from clinicrelay.sources.keyed_table import KeyedTable
-from clinicrelay.sources.storage import output_folder
 from clinicrelay.sources.tables import PRESCRIPTIONS, PROFILES, read_feeds
+from clinicrelay.storage import output_folder
 
 
 def refill_gaps(spark: SparkSession, data_dir: str, today: date = YEAR_END.date()) -> DataFrame:

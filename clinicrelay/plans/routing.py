@@ -6,17 +6,12 @@ from pyspark.sql import functions as F
 from clinicrelay.functions.text import is_blank
 from clinicrelay.operators.audits import code_mapping
 from clinicrelay.operators.decoding import decode_headers, readable
-from clinicrelay.operators.routing import (
-    DEAD_LETTER_TOPIC,
-    dead_letter_table,
-    decide_routes,
-    route,
-)
+from clinicrelay.operators.routing import DEAD_LETTER_TOPIC, dead_letter_table, decide_routes, route
 from clinicrelay.plans.inputs import routed_feeds
 from clinicrelay.schemas import POSITION
 from clinicrelay.sources.folders import TopicFolders
-from clinicrelay.sources.storage import output_folder
 from clinicrelay.sources.tables import ROUTED_FEEDS, scan_feeds
+from clinicrelay.storage import output_folder
 
 ROUTED_COLUMNS = (*POSITION, "topic", "msg_key", "msg_value", "reason")
 

@@ -22,8 +22,8 @@ from clinicrelay.settings import ServiceSettings
 from clinicrelay.sources.compaction import TARGET_FILE_BYTES, compact
 from clinicrelay.sources.feed_files import FeedFiles, land, replay_tables, tables_glob
 from clinicrelay.sources.folders import TopicFolders
-from clinicrelay.sources.storage import output_folder
 from clinicrelay.sources.tables import ACKS, ALL_FEEDS, DISPENSATIONS, ROUTED_FEEDS, scan_feeds
+from clinicrelay.storage import output_folder
 from clinicrelay.streaming import acks, copies, sessions, totals
 from clinicrelay.streaming.launch import Run
 from clinicrelay.streaming.relay import start_prime, start_routing

@@ -1,6 +1,7 @@
 """The service's settings. Each can be given as an argument or in the environment."""
 
 import argparse
+import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
@@ -40,6 +41,7 @@ class ServiceSettings:
     dlq_topic: str = _setting("output for messages that cannot be routed", DEAD_LETTER_TOPIC)
     bootstrap_servers: str | None = _setting("Kafka brokers, as host:port,host:port")
     jaas_config: str | None = _setting("Kafka login; best kept off the command line", secret=True)
+    kafka_options: str | None = _setting("other connector options, as a JSON object", secret=True)
     source_path: str | None = _setting("read Parquet feeds from this folder or glob, not Kafka")
     output_dir: str | None = _setting("write topic folders here, not to Kafka")
     progress_dir: str | None = _setting(
@@ -55,6 +57,8 @@ class ServiceSettings:
             problems.append(f"PRIME_CLOCK must be one of {', '.join(CLOCKS)}")
         if self.max_age_hours < 0:
             problems.append("MAX_AGE_HOURS must not be negative")
+        if self.connector_options() is None:
+            problems.append("KAFKA_OPTIONS must be a JSON object")
         if problems:
             raise SettingsError("; ".join(problems))
 
@@ -65,6 +69,14 @@ class ServiceSettings:
             self.prescription_topic, self.patient_profile_topic, self.dispensation_ack_topic
         )
 
+    def connector_options(self) -> dict[str, str] | None:
+        """The ``kafka_options`` with their values as text; None if they are not a JSON object."""
+        try:
+            options = json.loads(self.kafka_options or "{}").items()
+        except (ValueError, AttributeError):
+            return None
+        return {key: text if isinstance(text, str) else json.dumps(text) for key, text in options}
+
     @classmethod
     def add_arguments(cls, parser: argparse.ArgumentParser, environment: Mapping[str, str]) -> None:
         """Add an option per setting. An argument beats the environment, which beats the default."""

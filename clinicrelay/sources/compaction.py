@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicrelay.algorithms.lookups import join_lookup
 from clinicrelay.functions.text import byte_size
-from clinicrelay.operators.lookups import join_lookup
 from clinicrelay.session import scoped_settings
 from clinicrelay.sources.folders import FAN_OUT_SETTINGS, TopicFolders
-from clinicrelay.sources.storage import checkpointed
+from clinicrelay.storage import checkpointed
 
 # Of message text before compression.
 TARGET_FILE_BYTES = 512 << 20

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicrelay.schemas import STORED_FEED
-from clinicrelay.sources.storage import count_files
 from clinicrelay.sources.tables import scan_feeds
+from clinicrelay.storage import count_files, scan_size
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
@@ -51,7 +51,7 @@ def replay_tables(
     files for that, in which case they are first cut up into ``landing_dir``.
     """
     feeds = scan_feeds(spark, data_dir, *tables)
-    files = len(feeds.inputFiles())
+    files, _ = scan_size(feeds)
     if files < REPLAY_BATCHES:
         return land(feeds, landing_dir)
     return FeedFiles(tables_glob(data_dir, tables), _files_per_batch(files, REPLAY_BATCHES))

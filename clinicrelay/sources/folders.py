@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from clinicrelay.algorithms.lookups import join_lookup
 from clinicrelay.schemas import DELIVERY, POSITION
 from clinicrelay.session import scoped_settings
-from clinicrelay.sources.storage import exists
+from clinicrelay.storage import exists
 
 # Writing to many topics costs time per file rather than per byte, so even small shuffle
 # partitions are worth a task each.
@@ -57,7 +58,7 @@ class TopicFolders:
         spark = deliveries.sparkSession
         if exists(spark, self.path):
             delivered = self.read(spark).select(*identity).distinct()
-            deliveries = deliveries.join(delivered, list(identity), "left_anti")
+            deliveries = join_lookup(deliveries, delivered, identity, "left_anti")
         self.append(deliveries)
 
     def stream_writer(self, deliveries: DataFrame) -> DataStreamWriter:

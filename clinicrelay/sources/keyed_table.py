@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicrelay.sources.storage import file_sizes
+from clinicrelay.storage import list_files
 
 _VERSION = "table_version"
 
@@ -96,7 +96,7 @@ class KeyedTable:
     def _live_commits(self) -> list[_Commit]:
         """The newest snapshot, followed by the changes made since."""
         commits = []
-        for marker in sorted(file_sizes(self.spark, f"{self.path}/*-*-*/_SUCCESS")):
+        for marker in list_files(self.spark, f"{self.path}/*-*-*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
             version, kind, _ = folder.rpartition("/")[2].split("-")
             if kind == "snapshot":

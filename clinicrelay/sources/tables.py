@@ -1,12 +1,11 @@
 """The stored feeds and lookup lists. Each is ``<data_dir>/<name>.parquet``, a file or a folder."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicrelay.schemas import FACILITIES, MEDICATIONS, STORED_FEED
-from clinicrelay.sources.storage import file_sizes
+from clinicrelay.storage import scan_size
 
 PRESCRIPTIONS = "prescriptions"
 PROFILES = "patient_profiles"
@@ -35,15 +34,13 @@ def read_feeds(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
     """As :func:`scan_feeds`, for jobs that go on to parse the messages.
 
     Messages compress so well that a few megabytes are seconds of parsing. Input too small to
-    give half the cores a scan task is therefore dealt out first. Larger input is not shuffled.
+    give most cores a scan task is therefore dealt out first. Larger input is not shuffled.
     """
     feeds = scan_feeds(spark, data_dir, *tables)
     cores = spark.sparkContext.defaultParallelism
-    files = feeds.inputFiles()
-    if 2 * len(files) >= cores:
-        return feeds
-    stored_bytes = sum(sum(file_sizes(spark, unquote(file)).values()) for file in files)
-    return feeds.repartition(cores) if 2 * stored_bytes < cores * _SMALLEST_SPLIT_BYTES else feeds
+    files, size = scan_size(feeds)
+    scan_tasks = max(files, size // _SMALLEST_SPLIT_BYTES)
+    return feeds.repartition(cores) if 2 * scan_tasks <= cores else feeds
 
 
 def read_facilities(spark: SparkSession, data_dir: str) -> DataFrame:

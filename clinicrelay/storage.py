@@ -36,9 +36,29 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The paths that match a glob pattern, each with its size in bytes."""
-    return {status.getPath().toString(): status.getLen() for status in _glob(spark, pattern)}
+def stored(rows: DataFrame) -> DataFrame:
+    """As :func:`checkpointed`, but as Parquet, for a table that a loop joins again and again.
+
+    A checkpoint keeps Spark's estimate of its size, and each join multiplies estimates. After some
+    passes these have millions of digits and planning stalls. Files have their true size.
+    """
+    folder = output_folder(rows.sparkSession, None, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+# PySpark has no API for listing files, so what follows asks the JVM directly.
+
+
+def scan_size(scan: DataFrame) -> tuple[int, int]:
+    """The number of files behind a plain scan and their bytes, without fetching their names."""
+    statistics = scan._jdf.queryExecution().analyzed().stats()
+    return len(scan._jdf.inputFiles()), int(statistics.sizeInBytes())
+
+
+def list_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    return sorted(status.getPath().toString() for status in _glob(spark, pattern))
 
 
 def count_files(spark: SparkSession, pattern: str) -> int:
@@ -52,7 +72,6 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def _glob(spark: SparkSession, pattern: str) -> Sequence:
-    # PySpark has no API for listing files, so this asks Hadoop's file system directly.
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return file_system.globStatus(path) or []

@@ -1,11 +1,12 @@
 """Starting streams, and waiting for them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clinicrelay.session import scoped_settings
 from clinicrelay.sources.folders import FAN_OUT_SETTINGS
@@ -17,7 +18,7 @@ _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_POLL_SECONDS = 1
+_POLL_SECONDS = 3
 
 
 class Sink(Protocol):
@@ -41,18 +42,33 @@ class Run:
     number: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        """Start a writer, with its progress in the subfolder ``name``."""
+        """Start a writer, with its progress in the subfolder ``name``, which also names it."""
+        folder = f"{self.progress_dir}/{name}"
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with scoped_settings(spark, {**FAN_OUT_SETTINGS, **_state_settings(spark)}):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.progress_dir}/{name}")
+            return writer.trigger(**trigger).queryName(folder).start(checkpointLocation=folder)
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+def await_all(
+    queries: Sequence[StreamingQuery],
+    on_batch: Callable[[StreamingQueryProgress], None] | None = None,
+) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error.
+
+    ``on_batch`` is told of each batch with input. Unlike a listener, it has heard of the last one
+    by the time this returns.
+    """
+    last_told = {query.id: -1 for query in queries}
+    running = list(queries)
     try:
-        running = list(queries)
         while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            query = running.pop(0)
+            if not query.awaitTermination(_POLL_SECONDS):
+                running.append(query)
+            for progress in query.recentProgress if on_batch else ():
+                if progress.numInputRows and progress.batchId > last_told[query.id]:
+                    last_told[query.id] = progress.batchId
+                    on_batch(progress)
     finally:
         for query in queries:
             query.stop()

@@ -4,11 +4,13 @@ Both are stateless. Each reports its outcome counts per batch in the stream's pr
 observed metrics named ``outcomes``.
 """
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clinicrelay.functions.letters import ERROR_TEXTS
 from clinicrelay.operators.eligibility import (
@@ -21,6 +23,10 @@ from clinicrelay.operators.eligibility import (
 from clinicrelay.operators.routing import DEAD_LETTER_TOPIC, route
 from clinicrelay.streaming.launch import Run, Sink
 
+_OUTCOMES = "outcomes"
+
+logger = logging.getLogger(__name__)
+
 
 def start_routing(
     feeds: DataFrame, sink: Sink, run: Run, dead_letter_topic: str = DEAD_LETTER_TOPIC
@@ -50,9 +56,17 @@ def start_delivery(deliveries: DataFrame, sink: Sink, run: Run, name: str) -> St
     return run.start(deliveries.sparkSession, sink.stream_writer(deliveries), name)
 
 
+def log_outcomes(progress: StreamingQueryProgress) -> None:
+    """Log a batch's outcome counts. Message content, which is patient data, is never logged."""
+    if _OUTCOMES in progress.observedMetrics:
+        counts = progress.observedMetrics[_OUTCOMES].asDict()
+        summary = " ".join(f"{outcome}={count}" for outcome, count in counts.items() if count)
+        logger.info("%s batch %d: %s", progress.name, progress.batchId, summary)
+
+
 def _counting_outcomes(judged: DataFrame, reasons: Iterable[str]) -> DataFrame:
     return judged.observe(
-        "outcomes",
+        _OUTCOMES,
         F.count_if(F.isnull("reason")).alias("passed"),
         *[F.count_if(F.col("reason") == reason).alias(reason) for reason in reasons],
     )

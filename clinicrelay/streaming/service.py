@@ -9,7 +9,7 @@ from clinicrelay.settings import ServiceSettings, SettingsError
 from clinicrelay.sources.feed_files import FeedFiles
 from clinicrelay.sources.folders import TopicFolders
 from clinicrelay.sources.kafka import KafkaBroker
-from clinicrelay.sources.storage import SHARED_FOLDER_SETTING
+from clinicrelay.storage import SHARED_FOLDER_SETTING
 from clinicrelay.streaming.launch import Run, await_all
 from clinicrelay.streaming.relay import start_prime, start_routing
 
@@ -23,10 +23,12 @@ def start_service(
 ) -> list[StreamingQuery]:
     """Start both streams, each from its saved progress or else from the earliest message.
 
-    With ``catch_up`` they end once all that has arrived is handled. Pass a ``broker`` to
-    connect with other client options than the default ones.
+    With ``catch_up`` they end once all that has arrived is handled. A ``broker`` takes the place
+    of the one that the settings describe.
     """
-    broker = broker or KafkaBroker(settings.bootstrap_servers, settings.jaas_config)
+    broker = broker or KafkaBroker(
+        settings.bootstrap_servers, settings.jaas_config, options=settings.connector_options()
+    )
     source = FeedFiles(settings.source_path) if settings.source_path else broker
     destinations, prime = _folders(settings.output_dir) if settings.output_dir else (broker, broker)
     interval = None if catch_up else settings.trigger_interval

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clinicrelay.functions.times import slot_start
 from clinicrelay.operators.eligibility import arrival_clock, classify
 from clinicrelay.sources.keyed_table import KeyedTable
-from clinicrelay.sources.storage import checkpointed
+from clinicrelay.storage import checkpointed
 from clinicrelay.streaming.launch import Run
 
 MAX_GAP_MINUTES = 30

@@ -25,6 +25,7 @@ FOLDERS = {"SOURCE_PATH": "in", "OUTPUT_DIR": "out"}
         (TOPICS | FOLDERS | {"DLQ_TOPIC": "a,b"}, "DLQ_TOPIC is not a valid topic name"),
         (TOPICS | FOLDERS | {"DLQ_TOPIC": "dfz-rx"}, "would loop"),
         (TOPICS | FOLDERS | {"PRIME_CLOCK": "sun"}, "PRIME_CLOCK must be"),
+        (TOPICS | FOLDERS | {"KAFKA_OPTIONS": "[1]"}, "KAFKA_OPTIONS must be a JSON object"),
         (TOPICS | FOLDERS | {"MAX_AGE_HOURS": "-1"}, "must not be negative"),
     ],
 )
@@ -35,7 +36,7 @@ def test_the_service_refuses_bad_settings(capsys, environment, complaint):
     assert complaint in capsys.readouterr().err
 
 
-def test_the_service_takes_arguments_over_the_environment_and_resumes(spark, tmp_path):
+def test_the_service_takes_arguments_over_the_environment_and_resumes(spark, tmp_path, caplog):
     source, output = tmp_path / "in", str(tmp_path / "out")
     environment = TOPICS | {"SOURCE_PATH": str(source), "DLQ_TOPIC": "overridden"}
 
@@ -57,6 +58,11 @@ def test_the_service_takes_arguments_over_the_environment_and_resumes(spark, tmp
     )
     assert serve() == [(0, "h-A_m-PR"), (2, "rejects"), (3, "dispensations-prime")]
 
+    main(["compact", f"{output}/destinations", f"{output}/compacted"])
+    compacted = spark.read.parquet(f"{output}/compacted").select("msg_offset", "topic")
+    assert sorted(compacted.collect()) == [(0, "h-A_m-PR"), (2, "rejects")]
+    assert "routing batch 0: passed=1" in caplog.text
+
 
 def test_a_job_takes_its_parameters_as_options(spark, tmp_path):
     texts = [dispensation(time="2020-01-01 10:00:00"), dispensation(time="2020-01-01 09:59:59")]

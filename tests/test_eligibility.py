@@ -7,6 +7,7 @@ from clinicrelay.operators.eligibility import (
     arrival_clock,
     classify,
     forward_eligible,
+    possibly_fresh,
 )
 from clinicrelay.sources.tables import DISPENSATIONS, scan_feeds
 from tests.support.messages import NOON, dispensation, drug, record
@@ -73,3 +74,20 @@ def test_a_later_clock_never_admits_more(spark, awkward_dir):
         for time in (datetime(2023, 6, 1), datetime(2024, 1, 1), MIDNIGHT)
     ]
     assert admitted[0] > admitted[1] > admitted[2] > set()
+
+
+def test_skipping_old_messages_unparsed_loses_no_fresh_one(spark):
+    sound = dispensation()
+    fresh = [
+        dispensation(time="2024-02-28 24:00:00"),
+        dispensation(time="2024-02-31 00:00:00"),
+        dispensation(time=f"\t {NOON}"),
+        dispensation(time=f"\x01{NOON}"),
+        dispensation(note={"timestamp": "2001-01-01 00:00:00"}),
+        sound.replace('"timestamp":', '"timestamp":"2001-01-01 00:00:00","timestamp"\n:\t'),
+        sound.replace("timestamp", "t\\u0069mestamp"),
+        sound.replace("2024-", "2024\\u002D"),
+    ]
+    old = [dispensation(time="2024-02-27 12:00:00", note="µg"), None]
+    kept = possibly_fresh(feed(spark, fresh + old), moment(MIDNIGHT))
+    assert reasons(kept, moment(MIDNIGHT)) == [None] * len(fresh)

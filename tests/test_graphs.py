@@ -2,7 +2,7 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
-from clinicrelay.operators.graphs import connected_components, follow_links
+from clinicrelay.algorithms.graphs import connected_components, follow_links
 from clinicrelay.session import scoped_settings
 
 

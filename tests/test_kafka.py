@@ -109,3 +109,14 @@ def test_both_ends_log_in_and_reading_starts_at_the_earliest_message(folder):
 def test_the_login_is_never_printed():
     settings = ServiceSettings("a", "b", "c", bootstrap_servers=SERVERS, jaas_config=LOGIN)
     assert "made-up" not in repr(settings) + repr(KafkaBroker(SERVERS, LOGIN))
+
+
+def test_connector_options_are_passed_on_as_text():
+    given = '{"startingOffsets": {"rx": {"0": 7}}, "kafka.security.protocol": "SASL_SSL"}'
+    settings = ServiceSettings(
+        "a", "b", "c", bootstrap_servers=SERVERS, jaas_config=LOGIN, kafka_options=given
+    )
+    assert settings.connector_options() == {
+        "startingOffsets": '{"rx": {"0": 7}}',
+        "kafka.security.protocol": "SASL_SSL",
+    }

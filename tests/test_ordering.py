@@ -4,8 +4,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from clinicrelay.operators.lookups import join_lookup
-from clinicrelay.operators.ordering import (
+from clinicrelay.algorithms.lookups import join_lookup
+from clinicrelay.algorithms.ordering import (
     exact_percentile,
     max_before,
     min_after,

@@ -3,7 +3,7 @@ from itertools import product
 
 import pytest
 
-from clinicrelay.operators.similarity import near_matches
+from clinicrelay.algorithms.similarity import near_matches
 
 
 def edit_distance(left, right):

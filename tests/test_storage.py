@@ -11,8 +11,8 @@ from clinicrelay.session import scoped_settings
 from clinicrelay.sources.compaction import compact
 from clinicrelay.sources.folders import TopicFolders
 from clinicrelay.sources.keyed_table import KeyedTable
-from clinicrelay.sources.storage import shared_folder
 from clinicrelay.sources.tables import ROUTED_FEEDS, scan_feeds
+from clinicrelay.storage import scan_size, shared_folder, stored
 from tests.support.compare import assert_same_rows
 from tests.support.messages import message
 from tests.support.tables import feed
@@ -39,6 +39,13 @@ def test_only_a_local_session_may_fall_back_on_a_temporary_folder():
         shared_folder(session_stub("yarn", {}))
 
 
+def test_size_estimates_do_not_pile_up_over_stored_passes(spark):
+    rows = spark.range(10)
+    for _ in range(4):
+        rows = stored(rows.join(rows, "id"))
+    assert rows.count() == 10 and scan_size(rows)[1] < 10_000
+
+
 def pairs(spark, *rows):
     return spark.createDataFrame(list(rows), "key string, value int")
 
