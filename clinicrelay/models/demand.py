@@ -1,46 +1,36 @@
 """Forecast each medication's weekly number of dispensations.
 
-One linear model serves all medications. It learns how to blend short and long trailing means, and
-how demand drifts with the horizon, from forecasts that it rehearses in the recent past. Rare
-medications thus borrow strength from common ones, and nothing is fitted per group.
+The forecast is the median of the last weeks, grown at a weekly rate. How many weeks and what rate
+are learned for all medications together, by rehearsing forecasts in the recent past: sparse demand
+calls for a long memory, and large, seasonal demand for a short one. Medians keep a campaign week
+or the start of a season from bending the result.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicrelay.operators.ledger import named_medications
 from clinicrelay.storage import checkpointed
 
-_SHORT_MEANS_WEEKS = (1, 4)
-_LEVEL_WEEKS = 12
+_MEMORIES_WEEKS = (1, 3, 6, 9, 12)
+_WEEKLY_GROWTH_RATES = tuple(step * 0.0025 for step in range(-8, 9))
 _REHEARSALS = 12
 
 
 def demand_forecast(entries: DataFrame, first_week: date, horizon_weeks: int = 4) -> DataFrame:
     """Forecast and actual demand in the weeks from ``first_week`` on, learning only from before."""
-    past_weeks = _LEVEL_WEEKS + _REHEARSALS + horizon_weeks
+    past_weeks = max(_MEMORIES_WEEKS) + _REHEARSALS + horizon_weeks
     series = checkpointed(_weekly_demand(entries, first_week, past_weeks, horizon_weeks))
     earliest = series.select(F.min(F.array_min(F.map_keys("demand")))).first()[0] or -1
-
-    # A rehearsal needs a week of history before it, and its whole horizon before week 0.
-    origins = range(max(earliest + 1, 1 - horizon_weeks - _REHEARSALS), 1 - horizon_weeks)
-    wanted = _examples(series, range(1), earliest, horizon_weeks)
-    if origins:
-        learner = LinearRegression(weightCol="weight", solver="normal", regParam=1e-3)
-        model = learner.fit(_examples(series, origins, earliest, horizon_weeks))
-        wanted = model.transform(wanted).withColumn("level", F.col("level") + F.col("prediction"))
-
-    # The median minimises the absolute error, and this is about that of a count with this mean.
-    median = F.greatest(F.floor(F.col("level") + 1 / 3), F.lit(0))
-    return wanted.select(
+    memory, growth = _best_rehearsed(series, earliest, horizon_weeks)
+    return _forecasts(series, earliest, horizon_weeks, [0], [memory], [growth]).select(
         "medication_id",
         F.date_add(F.lit(first_week), 7 * F.col("ahead")).alias("week_start"),
         "actual",
-        median.cast("double").alias("forecast"),
+        "forecast",
     )
 
 
@@ -66,33 +56,55 @@ def _weekly_demand(
     )
 
 
-def _examples(series: DataFrame, origins: range, earliest: int, horizon_weeks: int) -> DataFrame:
-    """One row per medication, origin and week ahead. Features use only weeks before the origin."""
-    origin, level = F.col("origin"), F.col("level")
+def _best_rehearsed(series: DataFrame, earliest: int, horizon_weeks: int) -> tuple[int, float]:
+    """The memory and growth rate that typically did best against repeating the last week."""
+    # A rehearsal needs a week of history before it, and its whole horizon before week 0.
+    origins = range(max(earliest + 1, 1 - horizon_weeks - _REHEARSALS), 1 - horizon_weeks)
+    if not origins:
+        return max(_MEMORIES_WEEKS), 0.0
+
+    def total_error(forecast: str) -> Column:
+        return F.sum(F.abs(F.col("actual") - F.col(forecast)))
+
+    return (
+        _forecasts(series, earliest, horizon_weeks, origins, _MEMORIES_WEEKS, _WEEKLY_GROWTH_RATES)
+        .groupBy("memory", "growth", "origin")
+        .agg((total_error("forecast") / (total_error("last_week") + 1)).alias("error"))
+        .groupBy("memory", "growth")
+        .agg(F.median("error").alias("error"))
+        .orderBy("error", F.abs("growth"), F.desc("memory"), "growth")
+        .first()[:2]
+    )
+
+
+def _forecasts(
+    series: DataFrame,
+    earliest: int,
+    horizon_weeks: int,
+    origins: Iterable[int],
+    memories: Iterable[int],
+    growth_rates: Iterable[float],
+) -> DataFrame:
+    """A forecast per medication, setting and week ahead, from the weeks before each origin."""
+    origin, memory, ahead = F.col("origin"), F.col("memory"), F.col("ahead")
+
+    def each(values: Iterable) -> Column:
+        return F.explode(F.lit(list(values)))
 
     def demand(week: Column) -> Column:
         return F.zeroifnull(F.col("demand")[week])
 
-    def trailing_mean(weeks: int) -> Column:
-        span = F.sequence(F.greatest(origin - weeks, F.lit(earliest)), origin - 1)
-        return F.aggregate(span, F.lit(0.0), lambda sum_, week: sum_ + demand(week)) / F.size(span)
-
-    features = F.array(
-        *[trailing_mean(weeks) - level for weeks in _SHORT_MEANS_WEEKS],
-        level,
-        level * F.col("ahead"),
-    )
+    remembered = F.sequence(F.greatest(origin - memory, F.lit(earliest)), origin - 1)
+    recent, middle = F.col("recent"), (F.size("recent") - 1) / 2
+    median = (recent[F.floor(middle).cast("int")] + recent[F.ceil(middle).cast("int")]) / 2
+    grown = F.col("level") * (1 + F.col("growth")) ** (F.col("level_age") + ahead)
     return (
-        series.withColumn("origin", F.explode(F.lit(list(origins))))
-        .withColumn("level", trailing_mean(_LEVEL_WEEKS))
-        .withColumn("ahead", F.explode(F.lit(list(range(horizon_weeks)))))
-        .withColumn("actual", demand(origin + F.col("ahead")))
-        .withColumns(
-            {
-                "features": array_to_vector(features),
-                "label": F.col("actual") - level,
-                # The variance of a count grows with its mean.
-                "weight": 1 / (1 + level),
-            }
-        )
+        series.withColumn("origin", each(origins))
+        .withColumn("memory", each(memories))
+        .withColumn("recent", F.sort_array(F.transform(remembered, demand)))
+        .withColumns({"level": median, "level_age": middle + 1, "last_week": demand(origin - 1)})
+        .withColumn("ahead", each(range(horizon_weeks)))
+        .withColumn("actual", demand(origin + ahead))
+        .withColumn("growth", each(growth_rates))
+        .withColumn("forecast", F.rint(grown))
     )

@@ -96,6 +96,25 @@ def test_steady_demand_is_forecast_to_go_on(spark, weeks_of_history):
     assert [row.forecast for row in demand_forecast(ledger, FIRST_WEEK).collect()] == [3] * 4
 
 
+def test_a_season_that_began_recently_is_not_taken_for_a_trend(spark):
+    def demand(medication, week):
+        in_season = medication == "seasonal" and week >= -13
+        return round((900 if in_season else 300) * 1.01**week)
+
+    weeks = [
+        (medication, FIRST_WEEK + timedelta(weeks=week), demand(medication, week))
+        for medication in ("steady", "seasonal")
+        for week in range(-40, 4)
+    ]
+    ledger = spark.createDataFrame(weeks, "medication_id string, dispensed_on date, n int").select(
+        "dispensed_on",
+        F.array(F.struct("medication_id")).alias("drugs"),
+        F.explode(F.sequence(F.lit(1), "n")),
+    )
+    for row in demand_forecast(ledger, FIRST_WEEK).collect():
+        assert row.forecast == pytest.approx(row.actual, rel=0.01)
+
+
 def test_proposals_beat_the_usual_destination_of_the_site(spark, sample_dir):
     by_site, holdout = defaultdict(Counter), []
     known = routed(spark, sample_dir).distinct()
