@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clinicrelay.functions.json import json_type
+from clinicrelay.functions.columns import let
+from clinicrelay.functions.json import json_elements, last_entries
 
 # The parts of an error text that vary between letters with one cause, and what stands for each.
 _VARYING_PARTS = (
@@ -14,9 +15,11 @@ _VARYING_PARTS = (
     (r"\s+", " "),
 )
 
-# Signs of broken syntax in a text whose sound strings have each been replaced by an S.
+# Signs of a fault in a text whose sound strings have each been replaced by an S.
 # The first that matches names the fault.
 _SYNTAX_FAULTS = {
+    "encoded_twice": r"\A\s*+S\s*+\z",
+    "bare_value": r"\A\s*+(true|false|-?\d[\d.eE+-]*+)\s*+\z",
     "not_json": r"\A\s*+[^{\[]",
     "single_quotes": r"\A[^\"]*'",
     "control_character_in_text": r'\A[^"]*+"[^"\x00-\x1f]*+[\x00-\x1f]',
@@ -37,26 +40,19 @@ def error_template(error: Column | str) -> Column:
 
 def breakage(original: Column, reason: Column) -> Column:
     """What is wrong with a message: its routing reason, with a parse error told in more detail."""
-    root = json_type(F.try_parse_json(original))
-    wrong_shape = F.create_map(
-        *(F.lit("object"), F.lit("mistyped_header")),
-        *(F.lit("array"), F.lit("wrapped_in_array")),
-        *(F.lit("string"), F.lit("encoded_twice")),
-    )
     return (
         F.when(reason.isNull(), "sound")
         .when(reason != "parse_error", reason)
-        .when(root.isNull(), _syntax_fault(original))
-        .otherwise(F.coalesce(wrong_shape[root], F.lit("bare_value")))
+        .when(last_entries(original).isNotNull(), "mistyped_header")
+        .when(json_elements(original).isNotNull(), "wrapped_in_array")
+        .otherwise(_syntax_fault(original))
     )
 
 
 def _syntax_fault(text: Column) -> Column:
     def first_sign(outline: Column) -> Column:
-        unclosed = F.regexp_count(outline, F.lit(r"[{\[]")) > F.regexp_count(
-            outline, F.lit(r"[}\]]")
-        )
+        opened, closed = (F.regexp_count(outline, F.lit(side)) for side in (r"[{\[]", r"[}\]]"))
         signs = [F.when(outline.rlike(sign), name) for name, sign in _SYNTAX_FAULTS.items()]
-        return F.coalesce(*signs, F.when(unclosed, "cut_short").otherwise("other_syntax"))
+        return F.coalesce(*signs, F.when(opened > closed, "cut_short").otherwise("other_syntax"))
 
-    return F.transform(F.array(F.regexp_replace(text, _SOUND_STRING, "$1S")), first_sign)[0]
+    return let(F.regexp_replace(text, _SOUND_STRING, "$1S"), first_sign)

@@ -1,199 +1,104 @@
-"""Strict reading of JSON messages with Spark's own parsers.
+"""JSON values of any shape, read without losing their types.
 
-The rules: only the first value in the text counts, syntax is standard JSON, unknown keys are
-ignored, the last of repeated keys wins, and one mistyped declared field spoils the message.
+Asked for text, ``from_json`` returns the same for the string ``"7"`` as for the number ``7``. So
+every string is first tagged with a leading mark. A *value* in this module is what ``from_json``
+then returns: a marked string, the JSON text of anything else, or null.
 
-``from_json`` alone is too forgiving for that (it turns an object into text) and a variant alone
-takes about twice as long. So every message is read once with text leaves, and only those few
-whose leaves leave a doubt are read again as a variant, which keeps the JSON types.
+Variants would keep types too, but a single message can stop a job that uses them: deep nesting
+overflows the stack, and half a surrogate pair in a key raises an error.
 """
 
-from collections import defaultdict
-from functools import reduce
-from itertools import chain
-from operator import or_
+from collections.abc import Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DoubleType,
-    IntegerType,
-    NumericType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-from clinicrelay.functions.text import is_blank, non_blank, padded
-
-_UNREAD = "_unread"
+from pyspark.sql.types import DataType, StringType, StructField, StructType
+
+from clinicrelay.functions.columns import let, look_up
+from clinicrelay.functions.text import non_blank
+
+# A field of this name is filled if the text could not be read as the struct asked for.
+UNREAD = "_unread"
+
 _STANDARD_SYNTAX = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _UNREAD,
+    "columnNameOfCorruptRecord": UNREAD,
 }
+_MARK = "~"
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+# A value that starts in any other way is a number.
+_TYPE_BY_START = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
-# Spellings that fit a numeric field whether they were sent as a number or as a string.
-_PLAIN_NUMBER = {IntegerType(): r"\A-?\d{1,9}\z", DoubleType(): r"\A-?\d++(\.\d++)?\z"}
-# Everything that a string in a numeric field may hold, unless it is blank and so means null.
-_QUOTED_NUMBER = {
-    IntegerType(): padded(r"[+-]?\d++"),
-    DoubleType(): padded(r"[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?"),
-}
-# How an array or object begins once ``from_json`` has turned it into text.
-_NESTED_OPENINGS = ("[", '{"', "{}")
 
+def read_json(text: Column | str, schema: DataType | str) -> Column:
+    """``from_json`` with standard syntax only. Text after the first value is ignored."""
+    return F.from_json(text, schema, _STANDARD_SYNTAX)
 
-def let_last_key_win(spark: SparkSession) -> None:
-    """Make variants keep the last of repeated keys. By default Spark refuses such objects.
 
-    The setting is read when a query runs, so it has to stay set on the session.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def tagged(text: Column | str) -> Column:
+    """JSON text with its strings marked, ready to be taken apart into values."""
+    return F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
 
 
-def json_type(value: Column | str) -> Column:
-    """The type of a variant: string, number, boolean, null, object or array."""
-    by_sql_type = F.expr(
-        "map('ST', 'string', 'BI', 'number', 'DE', 'number', 'DO', 'number', "
-        "'BO', 'boolean', 'VO', 'null', 'OB', 'object', 'AR', 'array')"
-    )
-    return by_sql_type[F.substring(F.schema_of_variant(value), 1, 2)]
+def json_type(value: Column) -> Column:
+    """One of string, number, boolean, null, object and array."""
+    by_start = look_up(_TYPE_BY_START, F.substring(value, 1, 1))
+    return F.when(value.isNull(), "null").otherwise(F.coalesce(by_start, F.lit("number")))
 
 
-def json_string(value: Column | str) -> Column:
-    """The content of a variant that is a non-blank JSON string; null for anything else."""
-    content = F.try_variant_get(value, "$", "string")
-    return F.when(F.schema_of_variant(value) == "STRING", non_blank(content))
+def json_string(value: Column) -> Column:
+    """The content of a string; null for any other value."""
+    return F.when(value.startswith(_MARK), _unmarked(value))
 
 
-def json_members(value: Column | str) -> Column:
-    """The members of a variant as a map; null unless it is an object."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+def non_blank_string(value: Column) -> Column:
+    """The content of a string that is not blank; null for any other value."""
+    return non_blank(json_string(value))
 
 
-def json_elements(value: Column | str) -> Column:
-    """The elements of a variant as an array; null unless it is an array."""
-    return F.try_variant_get(value, "$", "array<variant>")
+def json_text(value: Column) -> Column:
+    """The value as plain JSON text."""
+    quoted = F.btrim(F.to_json(F.array(_unmarked(value))), F.lit("[]"))
+    untagged = F.regexp_replace(value, f'"{_MARK}?{_REST_OF_STRING}', '"$1')
+    return F.when(value.startswith(_MARK), quoted).otherwise(F.coalesce(untagged, F.lit("null")))
 
 
-def read_loosely(text: Column | str, declared: StructType) -> Column:
-    """Read JSON text as the declared struct, with its numbers as text and its types unchecked.
+def json_fields(value: Column, keys: Sequence[str]) -> Column:
+    """The values that an object has for the keys, as a struct. Anything else has only nulls."""
 
-    Declared leaves can be strings, integers, doubles or variants; a variant takes any value.
-    """
-    schema = _with_numbers_as(StringType(), declared).add(_UNREAD, StringType())
-    return F.from_json(text, schema, _STANDARD_SYNTAX)
+    def struct_of(prefix: str) -> StructType:
+        return StructType([StructField(prefix + key, StringType()) for key in keys])
+
+    return read_json(value, struct_of(_MARK)).cast(struct_of(""))
+
+
+def json_members(value: Column) -> Column:
+    """An object's (key, value) pairs, with the last of repeated keys; null for anything else."""
+
+    def member(entry: Column) -> Column:
+        return F.struct(_unmarked(entry["key"]).alias("key"), entry["value"].alias("value"))
+
+    return F.transform(last_entries(value), member)
+
+
+def json_elements(value: Column) -> Column:
+    """An array's values; null for anything else."""
+    return read_json(value, "array<string>")
+
+
+def last_entries(text: Column | str) -> Column:
+    """An object's entries as ``from_json`` reads them, but only the last of each key."""
+
+    def ranked(entry: Column, place: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), -place, entry.alias("entry"))
+
+    def first_of_each_key(rows: Column) -> Column:
+        return F.filter(rows, lambda row, i: ~row["key"].eqNullSafe(F.get(rows, i - 1)["key"]))
 
+    entries = F.map_entries(read_json(text, "map<string,string>"))
+    return let(F.sort_array(F.transform(entries, ranked)), first_of_each_key)["entry"]
 
-def if_sound(loose: Column, text: Column | str, declared: StructType) -> Column:
-    """What :func:`read_loosely` made of the text, or null if that is malformed or mistyped.
 
-    The JSON value ``null`` is sound, and gives a struct whose fields are all null.
-    """
-    was_read = loose.isNotNull() & loose[_UNREAD].isNull()
-    texts = F.concat_ws("", *_text_leaves(loose, declared))
-    doubts = [texts.contains(opening) for opening in _NESTED_OPENINGS]
-    doubts += _number_doubts(loose, declared)
-
-    exact = F.try_parse_json(text)
-    has_no_fault = F.exists(F.array(exact), lambda root: F.size(type_faults(root, declared)) == 0)
-    # A mistyped value that a repeated key overrides still upsets ``from_json``. The variant
-    # has dropped that value, so its text reads cleanly.
-    reread = read_loosely(F.to_json(exact), declared)
-    return F.when(was_read & ~_any(doubts), loose).when(
-        has_no_fault, F.when(was_read, loose).otherwise(reread)
-    )
-
-
-def with_numbers(sound: Column, declared: DataType) -> Column:
-    """Give the numbers in a sound value their types. An integer's fraction is cut toward zero."""
-    return sound.try_cast(_with_numbers_as(DoubleType(), declared)).try_cast(declared)
-
-
-def type_faults(value: Column, declared: DataType, path: Column | None = None) -> Column:
-    """All places where a variant breaks its declared type, as (field_path, found_type) structs.
-
-    Nothing inside a faulty value is examined. A fault of the root has a null path.
-    """
-    path = F.lit(None).cast("string") if path is None else path
-    found, none = json_type(value), F.array()
-    # The faults inside the value, or null if it is itself of the wrong type.
-    if isinstance(declared, StructType):
-        inside = _member_faults(value, declared, path)
-    elif isinstance(declared, ArrayType):
-        inside = _element_faults(value, declared, path)
-    elif isinstance(declared, NumericType):
-        inside = F.when(_holds_number(value, found, declared), none)
-    elif isinstance(declared, StringType):
-        inside = F.when(~found.isin("object", "array"), none)
-    else:
-        return none
-    fault = F.struct(path.alias("field_path"), found.alias("found_type"))
-    return F.when(F.is_variant_null(value), none).otherwise(F.coalesce(inside, F.array(fault)))
-
-
-def _member_faults(value: Column, declared: StructType, path: Column) -> Column:
-    keys_by_type = defaultdict(list)
-    for field in declared:
-        keys_by_type[field.dataType].append(field.name)
-
-    def faults(key: Column, member: Column) -> Column:
-        found = F.array()
-        for data_type, keys in keys_by_type.items():
-            own = type_faults(member, data_type, F.concat_ws(".", path, key))
-            found = F.when(key.isin(keys), own).otherwise(found)
-        return found
-
-    return F.flatten(F.map_values(F.transform_values(json_members(value), faults)))
-
-
-def _element_faults(value: Column, declared: ArrayType, path: Column) -> Column:
-    def faults(element: Column) -> Column:
-        return type_faults(element, declared.elementType, F.concat(path, F.lit("[]")))
-
-    return F.flatten(F.transform(json_elements(value), faults))
-
-
-def _holds_number(value: Column, found: Column, declared: NumericType) -> Column:
-    content = value.try_cast("string")
-    fits = content.rlike(_QUOTED_NUMBER[declared]) & with_numbers(content, declared).isNotNull()
-    return F.when(found == "string", is_blank(content) | fits).otherwise(
-        (found == "number") & value.try_cast(declared).isNotNull()
-    )
-
-
-def _text_leaves(value: Column, declared: DataType) -> list[Column]:
-    """The declared strings of a value. Those inside an array come as arrays of strings."""
-    if isinstance(declared, StructType):
-        by_field = [_text_leaves(value[field.name], field.dataType) for field in declared]
-        return list(chain.from_iterable(by_field))
-    if isinstance(declared, ArrayType):
-        return _text_leaves(value, declared.elementType)
-    return [value] if isinstance(declared, StringType) else []
-
-
-def _number_doubts(value: Column, declared: DataType) -> list[Column]:
-    """Conditions that hold if a declared number is spelled in any but the plainest way."""
-    if isinstance(declared, StructType):
-        by_field = [_number_doubts(value[field.name], field.dataType) for field in declared]
-        return list(chain.from_iterable(by_field))
-    if isinstance(declared, ArrayType):
-        return [F.exists(value, lambda item: _any(_number_doubts(item, declared.elementType)))]
-    return [~value.rlike(_PLAIN_NUMBER[declared])] if isinstance(declared, NumericType) else []
-
-
-def _any(conditions: list[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False)).eqNullSafe(True)
-
-
-def _with_numbers_as(leaf: DataType, declared: DataType) -> DataType:
-    if isinstance(declared, StructType):
-        return StructType(
-            [StructField(field.name, _with_numbers_as(leaf, field.dataType)) for field in declared]
-        )
-    if isinstance(declared, ArrayType):
-        return ArrayType(_with_numbers_as(leaf, declared.elementType))
-    return leaf if isinstance(declared, NumericType) else declared
+def _unmarked(string: Column) -> Column:
+    return F.substr(string, F.lit(len(_MARK) + 1))

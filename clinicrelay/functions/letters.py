@@ -7,6 +7,8 @@ valid JSON. It is therefore written by formatting and read by matching, never by
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clinicrelay.functions.columns import look_up
+
 # The wire format of a letter, and the pattern that takes one apart again.
 LETTER_FORMAT = '{"error":"%s","originalMessage":%s}'
 LETTER_PATTERN = r'(?s)\A\{"error":"([^"]*)","originalMessage":(.*)\}\z'
@@ -24,13 +26,12 @@ ERROR_TEXTS = {
 
 def error_text(reason: Column, raw_code: Column, destination: Column) -> Column:
     """The sentence that explains a routing reason; null for a null reason."""
-    texts = F.create_map(*[F.lit(text) for entry in ERROR_TEXTS.items() for text in entry])
     offender = (
         F.when(reason == "invalid_code", raw_code)
         .when(reason == "invalid_destination", destination)
         .otherwise("")
     )
-    return F.concat(texts[reason], offender)
+    return F.concat(look_up(ERROR_TEXTS, reason), offender)
 
 
 def wrap_letter(error: Column | str, original: Column | str) -> Column:

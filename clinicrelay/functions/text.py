@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clinicrelay.functions.columns import as_column
+
 
 def padded(pattern: str) -> str:
     """A regular expression for a whole text that is the pattern with any padding around it."""
@@ -16,7 +18,7 @@ def is_blank(text: Column | str) -> Column:
 
 def non_blank(text: Column | str) -> Column:
     """The text untrimmed, or null if it is blank."""
-    return F.when(~is_blank(text), F.col(text) if isinstance(text, str) else text)
+    return F.when(~is_blank(text), as_column(text))
 
 
 def digest(text: Column | str) -> Column:

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicrelay.algorithms.lookups import join_lookup
-from clinicrelay.functions.json import json_string
+from clinicrelay.functions.columns import commonest
+from clinicrelay.functions.json import non_blank_string
 from clinicrelay.functions.times import moment
+from clinicrelay.operators.decoding import with_body
 from clinicrelay.operators.routing import CODE_REASONS, decide_routes
 from clinicrelay.schemas import POSITION
 from clinicrelay.storage import checkpointed
@@ -42,9 +44,9 @@ def proposed_destinations(feeds: DataFrame, holdout_from: datetime) -> DataFrame
     )
     clues = [F.xxhash64(F.lit(kind), *columns) for kind, columns in enumerate(_CLUES)]
     records = checkpointed(
-        decide_routes(feeds, ["clinicianId"])
+        with_body(decide_routes(feeds), "clinicianId")
         .where(is_routed | F.col("reason").isin(*CODE_REASONS))
-        .withColumn("clinician_id", json_string("body.clinicianId"))
+        .withColumn("clinician_id", non_blank_string(F.col("body.clinicianId")))
         .select(
             *POSITION,
             row_kind.alias("row_kind"),
@@ -62,13 +64,12 @@ def proposed_destinations(feeds: DataFrame, holdout_from: datetime) -> DataFrame
 
 def _learn(sightings: DataFrame) -> DataFrame:
     """Per clue, its commonest destination and the ``belief`` that the next message goes there."""
-    commonest = F.min(F.struct(-F.col("count"), "actual_topic"))["actual_topic"]
     return (
         sightings.groupBy("clue", "actual_topic")
         .count()
         .groupBy("clue")
         .agg(
-            commonest.alias("proposed_topic"),
+            commonest("actual_topic", "count").alias("proposed_topic"),
             (F.max("count") / (F.sum("count") + 0.5)).alias("belief"),
         )
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clinicrelay.algorithms.ordering import with_rank
 from clinicrelay.functions.codes import clean_code, destination_name, is_valid_topic
+from clinicrelay.functions.columns import commonest, sum_where
 from clinicrelay.functions.text import is_blank
 from clinicrelay.operators.decoding import decode_headers
 from clinicrelay.operators.eligibility import (
@@ -75,12 +76,7 @@ def eligibility_outcomes(dispensations: DataFrame, replay_clock: Column) -> Data
         .count()
         .unpivot("count", list(clocks), "clock", "outcome")
         .groupBy("outcome")
-        .agg(
-            *[
-                F.sum(F.when(F.col("clock") == name, F.col("count")).otherwise(0)).alias(name)
-                for name in clocks
-            ]
-        )
+        .agg(*[sum_where(F.col("clock") == name, "count").alias(name) for name in clocks])
     )
 
 
@@ -126,16 +122,14 @@ def daily_balance(fates: DataFrame) -> DataFrame:
 
 def site_losses(fates: DataFrame) -> DataFrame:
     """Rank sending sites by their share of lost messages, each with its commonest reason."""
-    is_lost = F.isnotnull("reason")
-    commonest = F.min(F.when(is_lost, F.struct(-F.col("count"), "reason")))
     sites = (
         fates.groupBy(F.coalesce("msg_key", F.lit(NO_SITE)).alias("site"), "reason")
         .count()
         .groupBy("site")
         .agg(
             F.sum("count").alias("messages"),
-            F.sum(F.when(is_lost, F.col("count")).otherwise(0)).alias("lost"),
-            commonest["reason"].alias("top_reason"),
+            sum_where(F.isnotnull("reason"), "count").alias("lost"),
+            commonest("reason", "count").alias("top_reason"),
         )
         .withColumn("loss_rate", F.col("lost") / F.col("messages"))
     )

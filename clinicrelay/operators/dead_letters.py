@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clinicrelay.algorithms.ordering import top_rows
 from clinicrelay.functions.codes import destination_of
+from clinicrelay.functions.columns import commonest
 from clinicrelay.functions.diagnosis import breakage, error_template
 from clinicrelay.functions.letters import is_letter, letter_error, letter_original
 from clinicrelay.operators.decoding import with_computed
@@ -108,7 +109,6 @@ def patterns(letters: DataFrame, examples: int = 3) -> DataFrame:
         )
         .distinct()
     )
-    busiest = F.min(F.when(F.isnotnull("sender"), F.struct(-F.col("letters"), "sender")))
     totals = (
         described.groupBy(*pattern, "sender")
         .agg(
@@ -122,7 +122,7 @@ def patterns(letters: DataFrame, examples: int = 3) -> DataFrame:
             F.min("first_received").alias("first_received"),
             F.max("last_received").alias("last_received"),
             F.count("sender").alias("senders"),
-            busiest["sender"].alias("top_sender"),
+            commonest("sender", "letters").alias("top_sender"),
         )
         .withColumn("share", F.col("letters") / described.select(F.count("*")).scalar())
     )

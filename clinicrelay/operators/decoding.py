@@ -1,21 +1,19 @@
 """Turn message text into typed columns. Every stage works on tables and on streams alike."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StructField, StructType
 
 from clinicrelay.functions.json import (
-    if_sound,
+    json_fields,
     json_members,
+    json_string,
+    json_text,
     json_type,
-    let_last_key_win,
-    read_loosely,
-    type_faults,
-    with_numbers,
+    tagged,
 )
 from clinicrelay.functions.text import is_blank
+from clinicrelay.functions.validation import if_sound, read_loosely, type_faults, with_numbers
 from clinicrelay.schemas import (
     DECODED_DRUGS,
     DISPENSATION_FIELDS,
@@ -37,18 +35,20 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def decode_headers(messages: DataFrame, body_keys: Sequence[str] = ()) -> DataFrame:
+def decode_headers(messages: DataFrame) -> DataFrame:
     """Add ``status`` and the seven header columns, which are null unless the status is ok.
 
     The status is the first that applies of empty_message, parse_error, missing_header and ok.
-    Any ``body_keys`` are read in the same pass, into the variant fields of a struct ``body``.
     """
     unsound = F.when(is_blank("msg_value"), "empty_message").otherwise("parse_error")
-    columns = [*messages.columns, _status(unsound), *_header_columns()]
-    if body_keys:
-        columns.append(F.struct(*[f"_message.{key}" for key in body_keys]).alias("body"))
-    body = [StructField(key, VariantType()) for key in body_keys]
-    return _with_message(messages, *ROUTED_MESSAGE, *body).select(*columns)
+    return _with_message(messages, *ROUTED_MESSAGE).select(
+        *messages.columns, _status(unsound), *_header_columns()
+    )
+
+
+def with_body(messages: DataFrame, *keys: str) -> DataFrame:
+    """Add ``body``: a struct of the JSON values, of whatever type, of some top-level keys."""
+    return with_computed(messages, "body", json_fields(tagged("msg_value"), keys))
 
 
 def decode_dispensations(messages: DataFrame) -> DataFrame:
@@ -88,38 +88,31 @@ def drug_lines(dispensations: DataFrame) -> DataFrame:
 
 def extra_fields(messages: DataFrame) -> DataFrame:
     """One row per sound message and top-level key other than the header, with type and value."""
-    sound = decode_headers(messages).where(F.col("status").isin("ok", "missing_header"))
-    members = F.explode(json_members(F.try_parse_json("msg_value"))).alias("field_name", "value")
+    value = F.col("value")
     return (
-        sound.select(*messages.columns, members)
-        .where(F.col("field_name") != HEADER_KEY)
-        .withColumn("json_type", json_type("value"))
-        .withColumns(
-            {
-                "string_value": F.when(
-                    F.col("json_type") == "string", F.col("value").cast("string")
-                ),
-                "value_json": F.to_json("value"),
-            }
+        decode_headers(messages)
+        .where(F.col("status").isin("ok", "missing_header"))
+        .select(*messages.columns, F.inline(json_members(tagged("msg_value"))))
+        .where(F.col("key") != HEADER_KEY)
+        .select(
+            *messages.columns,
+            F.col("key").alias("field_name"),
+            json_type(value).alias("json_type"),
+            json_string(value).alias("string_value"),
+            json_text(value).alias("value_json"),
         )
-        .drop("value")
     )
 
 
 def dispensation_faults(messages: DataFrame) -> DataFrame:
     """One row per well-formed dispensation and distinct (field_path, found_type) that spoils it."""
     spoiled = decode_dispensations(messages).where(F.col("status") == "parse_error")
-    faults = F.array_distinct(type_faults(F.col("root"), DISPENSATION_MESSAGE))
-    return (
-        with_computed(spoiled, "root", F.try_parse_json("msg_value"))
-        .select(*messages.columns, F.inline(faults))
-        .where(F.isnotnull("field_path"))
-    )
+    faults = F.array_distinct(type_faults("msg_value", DISPENSATION_MESSAGE))
+    return spoiled.select(*messages.columns, F.inline(faults))
 
 
 def _with_message(messages: DataFrame, *declared: StructField) -> DataFrame:
     """Add ``_message``: a struct of the declared fields, or null unless the text is sound."""
-    let_last_key_win(messages.sparkSession)
     loose, checked = _reading_steps(declared)
     return with_computed(messages.withColumn("_loose", loose), "_message", checked)
 

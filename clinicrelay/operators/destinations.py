@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clinicrelay.algorithms.lookups import join_lookup
 from clinicrelay.algorithms.ordering import max_before, sum_before, with_running
 from clinicrelay.functions.codes import folded_name
+from clinicrelay.functions.columns import commonest
 from clinicrelay.functions.text import byte_size
 from clinicrelay.functions.times import hours, hours_between
 from clinicrelay.operators.eligibility import with_message_time
@@ -41,7 +42,7 @@ def collisions(routed: DataFrame) -> DataFrame:
         spellings.groupBy("topic")
         .agg(
             F.count("*").alias("spellings"),
-            F.min(F.struct(-F.col("messages"), "raw_code"))["raw_code"].alias("main_code"),
+            commonest("raw_code", "messages").alias("main_code"),
         )
         .where(F.col("spellings") > 1)
     )

@@ -10,6 +10,7 @@ from clinicrelay.algorithms.ordering import (
     with_running,
 )
 from clinicrelay.functions.codes import clean_code
+from clinicrelay.functions.columns import sum_where
 from clinicrelay.functions.text import byte_size, digest, is_blank, non_blank
 from clinicrelay.functions.times import seconds_between
 from clinicrelay.operators.decoding import (
@@ -103,10 +104,6 @@ def header_profile(messages: DataFrame) -> DataFrame:
     sender = F.coalesce(non_blank("sending_application"), F.lit(NO_SENDER)).alias("sender")
     fields = [F.col(name).alias(key) for key, name in HEADER_FIELDS.items()]
     is_null, is_filled = F.isnull("value"), ~is_blank("value")
-
-    def rows_where(condition):
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     return (
         readable(decode_headers(messages))
         .select(sender, *fields)
@@ -115,9 +112,9 @@ def header_profile(messages: DataFrame) -> DataFrame:
         .count()
         .groupBy("sender", "field_name")
         .agg(
-            rows_where(is_null).alias("null_values"),
-            rows_where(~is_null & ~is_filled).alias("blank_values"),
-            rows_where(is_filled).alias("filled_values"),
+            sum_where(is_null, "count").alias("null_values"),
+            sum_where(~is_null & ~is_filled, "count").alias("blank_values"),
+            sum_where(is_filled, "count").alias("filled_values"),
             F.count_if(is_filled).alias("distinct_values"),
         )
     )
@@ -163,17 +160,13 @@ def arrival_lags(dispensations: DataFrame) -> DataFrame:
         .select(clean_code("hmis_code").alias("facility_code"), "lag")
         .where(F.isnotnull("facility_code"))
     )
-
-    def rows_where(condition):
-        return F.sum(F.when(condition, F.col("frequency")).otherwise(0))
-
     return (
         value_distribution(lags, ["facility_code"], "lag")
         .groupBy("facility_code")
         .agg(
             F.sum("frequency").alias("messages"),
-            rows_where(F.col("lag") < 0).alias("ahead"),
-            rows_where(F.col("lag") > SECONDS_PER_DAY).alias("over_one_day"),
+            sum_where(F.col("lag") < 0, "frequency").alias("ahead"),
+            sum_where(F.col("lag") > SECONDS_PER_DAY, "frequency").alias("over_one_day"),
             exact_percentile("lag", 50).alias("median_lag"),
             exact_percentile("lag", 95).alias("p95_lag"),
             F.max("lag").alias("max_lag"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clinicrelay.algorithms.ordering import first_row
 from clinicrelay.functions.codes import clean_code
+from clinicrelay.functions.columns import sum_where
 from clinicrelay.functions.text import is_blank, non_blank
 from clinicrelay.functions.times import hours_between, parse_leading_date
 from clinicrelay.operators.decoding import (
@@ -117,7 +118,6 @@ def unreported_stock(dispensations: DataFrame) -> DataFrame:
             F.every(F.isnotnull("reason")).alias("is_dropped"),
         )
     )
-    dropped_quantity = F.when(F.col("is_dropped"), F.col("quantity_dispensed")).otherwise(0)
     return (
         stock_lines(entries)
         .groupBy("medication_id")
@@ -125,7 +125,7 @@ def unreported_stock(dispensations: DataFrame) -> DataFrame:
             F.count("*").alias("drug_lines"),
             F.sum("quantity_dispensed").alias("quantity"),
             F.count_if("is_dropped").alias("dropped_lines"),
-            F.sum(dropped_quantity).alias("dropped_quantity"),
+            sum_where(F.col("is_dropped"), "quantity_dispensed").alias("dropped_quantity"),
         )
         .withColumn("dropped_share", F.col("dropped_quantity") / F.col("quantity"))
     )

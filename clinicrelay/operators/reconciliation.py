@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicrelay.algorithms.ordering import first_row
-from clinicrelay.functions.json import json_elements, json_string
+from clinicrelay.functions.json import json_elements, json_fields, non_blank_string
 from clinicrelay.functions.text import is_blank
+from clinicrelay.operators.decoding import with_body
 from clinicrelay.operators.eligibility import forwarded_on_arrival
 from clinicrelay.operators.ledger import named_medications
 from clinicrelay.operators.routing import routed_messages, routed_with_texts
@@ -14,17 +15,17 @@ from clinicrelay.schemas import ARRIVAL_ORDER
 
 def first_prescriptions(messages: DataFrame) -> DataFrame:
     """The first routed message of each prescription, with the ``medications`` it prescribes."""
-    medication_ids = F.transform(
-        json_elements("body.prescribedDrugs"),
-        lambda drug: json_string(F.try_variant_get(drug, "$.medicationId", "variant")),
+    ids = F.transform(
+        json_elements(F.col("body.prescribedDrugs")),
+        lambda drug: json_fields(drug, ["medicationId"])["medicationId"],
     )
-    prescriptions = routed_messages(messages, ["prescriptionUuid", "prescribedDrugs"]).select(
-        json_string("body.prescriptionUuid").alias("prescription_uuid"),
+    medications = F.array_distinct(F.array_compact(F.transform(ids, non_blank_string)))
+    bodies = with_body(routed_messages(messages), "prescriptionUuid", "prescribedDrugs")
+    prescriptions = bodies.select(
+        non_blank_string(F.col("body.prescriptionUuid")).alias("prescription_uuid"),
         "topic",
         *ARRIVAL_ORDER,
-        F.coalesce(F.array_distinct(F.array_compact(medication_ids)), F.array()).alias(
-            "medications"
-        ),
+        F.coalesce(medications, F.array()).alias("medications"),
     )
     identified = prescriptions.where(F.isnotnull("prescription_uuid"))
     return first_row(identified, ["prescription_uuid"], ARRIVAL_ORDER)

@@ -1,15 +1,15 @@
 """Decide where each message goes. No stage here shuffles, and each works on streams too."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicrelay.functions.codes import clean_code, destination_name, is_valid_topic
-from clinicrelay.functions.json import json_string
+from clinicrelay.functions.json import non_blank_string
 from clinicrelay.functions.letters import error_text, wrap_letter
 from clinicrelay.functions.text import is_blank
-from clinicrelay.operators.decoding import decode_headers, with_computed
+from clinicrelay.operators.decoding import decode_headers, with_body, with_computed
 from clinicrelay.schemas import DELIVERY_COLUMNS, POSITION
 
 DEAD_LETTER_TOPIC = "dead-letter"
@@ -18,7 +18,7 @@ DEAD_LETTER_TOPIC = "dead-letter"
 CODE_REASONS = ("missing_code", "invalid_code", "invalid_destination")
 
 
-def decide_routes(messages: DataFrame, body_keys: Sequence[str] = ()) -> DataFrame:
+def decide_routes(messages: DataFrame) -> DataFrame:
     """Add the decoded header, the cleaned ``code``, its ``destination`` and a ``reason``.
 
     The reason is the first check that fails, or null for a message that can be routed. Only the
@@ -31,22 +31,22 @@ def decide_routes(messages: DataFrame, body_keys: Sequence[str] = ()) -> DataFra
         .when(~is_valid_topic("destination"), "invalid_destination")
     )
     return (
-        with_computed(decode_headers(messages, body_keys), "code", clean_code("hmis_code"))
+        with_computed(decode_headers(messages), "code", clean_code("hmis_code"))
         .withColumn("destination", destination_name("code"))
         .withColumn("reason", reason)
     )
 
 
-def routed_messages(messages: DataFrame, body_keys: Sequence[str] = ()) -> DataFrame:
+def routed_messages(messages: DataFrame) -> DataFrame:
     """The decisions for the messages that can be routed, with the destination as ``topic``."""
-    routed = decide_routes(messages, body_keys).where(F.isnull("reason"))
+    routed = decide_routes(messages).where(F.isnull("reason"))
     return routed.drop("status", "reason").withColumnRenamed("destination", "topic")
 
 
 def routed_with_texts(messages: DataFrame, columns_by_key: Mapping[str, str]) -> DataFrame:
     """The routed messages with top-level body keys as columns: a non-blank string, or else null."""
-    texts = {name: json_string(f"body.{key}") for key, name in columns_by_key.items()}
-    return routed_messages(messages, list(columns_by_key)).withColumns(texts).drop("body")
+    texts = {name: non_blank_string(F.col("body")[key]) for key, name in columns_by_key.items()}
+    return with_body(routed_messages(messages), *columns_by_key).withColumns(texts).drop("body")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from clinicrelay.algorithms.itemsets import frequent_itemsets
 from clinicrelay.algorithms.lookups import join_lookup
 from clinicrelay.algorithms.ordering import exact_percentile, top_rows, value_distribution
 from clinicrelay.functions.codes import clean_code
+from clinicrelay.functions.columns import look_up
 from clinicrelay.functions.text import is_blank
 from clinicrelay.functions.times import month_start
 from clinicrelay.operators.decoding import drug_lines
@@ -110,9 +111,8 @@ def reporting_rates(entries: DataFrame, facilities: DataFrame) -> DataFrame:
 
 def shortfalls(entries: DataFrame) -> DataFrame:
     """The drug lines whose quantity, taken as directed, runs out before the next visit."""
-    doses = F.create_map(*[F.lit(item) for entry in DOSES_PER_DAY.items() for item in entry])
     dose = F.col("unit_quantity_per_dose")
-    daily_use = dose * doses[F.lower(F.trim("frequency"))]
+    daily_use = dose * look_up(DOSES_PER_DAY, F.lower(F.trim("frequency")))
     return (
         drug_lines(entries)
         .where((F.col("quantity_dispensed") > 0) & (dose > 0) & (dose < math.inf))

@@ -12,6 +12,7 @@ from clinicrelay.operators.decoding import (
     decode_headers,
     dispensation_faults,
     drug_lines,
+    extra_fields,
 )
 from clinicrelay.plans.decoding import capture_extra_fields
 from clinicrelay.schemas import DISPENSATION_FIELDS, DRUG_FIELDS, HEADER_FIELDS, POSITION
@@ -126,6 +127,12 @@ def test_deep_nesting_never_stops_the_job(spark):
     assert [row.status for row in rows] == ["ok", "parse_error"]
 
 
+def test_half_a_surrogate_pair_becomes_a_question_mark(spark):
+    text = r'{"whole":"\uD83D\ude00","half":"\ude00\ud83d\n\ud83d\ude00","none":"\\ud83d"}'
+    fields = extra_fields(feed(spark, [text])).select("field_name", "string_value")
+    assert dict(fields.collect()) == {"whole": "😀", "half": "??\n😀", "none": r"\ud83d"}
+
+
 def test_all_faults_are_found_but_none_inside_a_faulty_value(spark):
     texts = [
         dispensation(

@@ -28,8 +28,7 @@ def scanned_columns(result):
 def test_the_core_stages_parse_once_without_shuffle_or_python(spark, sample_dir, stage):
     plan = physical_plan(stage(scan_feeds(spark, sample_dir, DISPENSATIONS)))
     assert plan.count("FileScan") == 1
-    # One for every message, and one in the branch for repeated keys.
-    assert plan.count("from_json(") == 2
+    assert len(re.findall(r"from_json\([^#]*msg_value#", plan)) == 1
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
