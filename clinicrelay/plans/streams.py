@@ -1,7 +1,7 @@
 """Jobs that replay stored feeds through the streams, and return what the streams wrote.
 
-They rebuild a stream's output from the archive, or rehearse a restart. Each needs a new
-``output_dir``. For live input, start the streams of :mod:`clinicrelay.streaming` directly.
+They rebuild a stream's output from the archive, or rehearse a restart. Except for the service,
+each needs a new ``output_dir``. For live input, start the streams of :mod:`clinicrelay.streaming`.
 """
 
 from collections.abc import Iterator, Sequence
@@ -33,7 +33,10 @@ _BATCHES_PER_RUN = 2
 
 
 def run_service(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run routing and prime forwarding side by side, and count what went from where to where."""
+    """Run routing and prime forwarding side by side, and count what went from where to where.
+
+    This is the ``serve`` command on stored tables. Run into the same folder again, it resumes.
+    """
     folder = output_folder(spark, output_dir, "service")
     catch_up_service(spark, _replay_settings(tables_glob(data_dir, ALL_FEEDS), folder))
     return _traffic(read_service_output(spark, folder), "source_topic", "topic")
@@ -176,7 +179,7 @@ def _run(folder: str, number: int | None = None) -> Run:
 
 
 def _replayed(spark: SparkSession, data_dir: str, tables: Sequence[str], folder: str) -> DataFrame:
-    return replay_tables(spark, data_dir, tables, f"{folder}/landing/{tables[0]}").stream(spark)
+    return replay_tables(spark, data_dir, tables, f"{folder}/landing/{tables[0]}")
 
 
 def _two_runs(

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicrelay.schemas import STORED_FEED
+from clinicrelay.sources.files import count_paths, leaves_cores_idle, scanned_files
 from clinicrelay.sources.tables import scan_feeds
-from clinicrelay.storage import count_files, scan_size
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
@@ -44,17 +44,19 @@ def tables_glob(data_dir: str, tables: Sequence[str]) -> str:
 
 def replay_tables(
     spark: SparkSession, data_dir: str, tables: Sequence[str], landing_dir: str
-) -> FeedFiles:
-    """Offer stored tables as a stream of several batches.
+) -> DataFrame:
+    """Read stored tables as a stream of several batches.
 
     A batch is made of whole files. The tables are read where they lie unless they have too few
     files for that, in which case they are first cut up into ``landing_dir``.
     """
     feeds = scan_feeds(spark, data_dir, *tables)
-    files, _ = scan_size(feeds)
+    files = scanned_files(feeds)
     if files < REPLAY_BATCHES:
-        return land(feeds, landing_dir)
-    return FeedFiles(tables_glob(data_dir, tables), _files_per_batch(files, REPLAY_BATCHES))
+        return land(feeds, landing_dir).stream(spark)
+    in_place = FeedFiles(tables_glob(data_dir, tables), _files_per_batch(files, REPLAY_BATCHES))
+    stream, cores = in_place.stream(spark), spark.sparkContext.defaultParallelism
+    return stream.repartition(cores) if leaves_cores_idle(feeds, REPLAY_BATCHES) else stream
 
 
 def land(
@@ -66,7 +68,7 @@ def land(
     """
     spark = messages.sparkSession
     pattern = f"{landing_dir}/*.parquet"
-    files_before = count_files(spark, pattern)
+    files_before = count_paths(spark, pattern)
     # A file per core lets all cores work on each batch.
     batch_rows = math.ceil(messages.count() / batches)
     files = min(spark.sparkContext.defaultParallelism, max(batch_rows // _MIN_FILE_ROWS, 1))
@@ -75,7 +77,7 @@ def land(
         .write.option("maxRecordsPerFile", math.ceil(batch_rows / files))
         .parquet(landing_dir, mode="append" if append else "errorifexists")
     )
-    new_files = count_files(spark, pattern) - files_before
+    new_files = count_paths(spark, pattern) - files_before
     return FeedFiles(landing_dir, _files_per_batch(new_files, batches))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from clinicrelay.algorithms.lookups import join_lookup
 from clinicrelay.schemas import DELIVERY, POSITION
 from clinicrelay.session import scoped_settings
-from clinicrelay.storage import exists
+from clinicrelay.sources.files import exists
 
 # Writing to many topics costs time per file rather than per byte, so even small shuffle
 # partitions are worth a task each.

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicrelay.storage import list_files
+from clinicrelay.sources.files import exists, paths_from_last
 
 _VERSION = "table_version"
 
@@ -96,10 +96,10 @@ class KeyedTable:
     def _live_commits(self) -> list[_Commit]:
         """The newest snapshot, followed by the changes made since."""
         commits = []
-        for marker in list_files(self.spark, f"{self.path}/*-*-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            version, kind, _ = folder.rpartition("/")[2].split("-")
-            if kind == "snapshot":
-                commits.clear()
-            commits.append(_Commit(int(version), folder))
+        for folder in paths_from_last(self.spark, f"{self.path}/[0-9]*-*-*"):
+            if exists(self.spark, f"{folder}/_SUCCESS"):
+                version, kind, _ = folder.rpartition("/")[2].split("-")
+                commits.insert(0, _Commit(int(version), folder))
+                if kind == "snapshot":
+                    break
         return commits

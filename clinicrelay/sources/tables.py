@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicrelay.schemas import FACILITIES, MEDICATIONS, STORED_FEED
-from clinicrelay.storage import scan_size
+from clinicrelay.sources.files import leaves_cores_idle
 
 PRESCRIPTIONS = "prescriptions"
 PROFILES = "patient_profiles"
@@ -15,9 +15,6 @@ DEAD_LETTER_BACKLOG = "dead_letter_backlog"
 ROUTED_FEEDS = (PRESCRIPTIONS, PROFILES, ACKS)
 ALL_FEEDS = (*ROUTED_FEEDS, DISPENSATIONS)
 
-# By default Spark makes no scan task smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def table_paths(data_dir: str, tables: Sequence[str]) -> list[str]:
     """Where the named tables are stored."""
@@ -33,14 +30,12 @@ def scan_feeds(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
 def read_feeds(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
     """As :func:`scan_feeds`, for jobs that go on to parse the messages.
 
-    Messages compress so well that a few megabytes are seconds of parsing. Input too small to
-    give most cores a scan task is therefore dealt out first. Larger input is not shuffled.
+    Messages compress so well that a few megabytes are seconds of parsing. Input that splits into
+    too few scan tasks is therefore dealt out to all cores first. Other input is not shuffled.
     """
     feeds = scan_feeds(spark, data_dir, *tables)
     cores = spark.sparkContext.defaultParallelism
-    files, size = scan_size(feeds)
-    scan_tasks = max(files, size // _SMALLEST_SPLIT_BYTES)
-    return feeds.repartition(cores) if 2 * scan_tasks <= cores else feeds
+    return feeds.repartition(cores) if leaves_cores_idle(feeds) else feeds
 
 
 def read_facilities(spark: SparkSession, data_dir: str) -> DataFrame:

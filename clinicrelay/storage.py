@@ -1,8 +1,7 @@
-"""The cluster's shared folder, and listing files on whatever file system Spark is set up for."""
+"""The cluster's shared folder, where outputs and intermediate results outlive executors."""
 
 import tempfile
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,33 +44,3 @@ def stored(rows: DataFrame) -> DataFrame:
     folder = output_folder(rows.sparkSession, None, "pass")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-# PySpark has no API for listing files, so what follows asks the JVM directly.
-
-
-def scan_size(scan: DataFrame) -> tuple[int, int]:
-    """The number of files behind a plain scan and their bytes, without fetching their names."""
-    statistics = scan._jdf.queryExecution().analyzed().stats()
-    return len(scan._jdf.inputFiles()), int(statistics.sizeInBytes())
-
-
-def list_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in order."""
-    return sorted(status.getPath().toString() for status in _glob(spark, pattern))
-
-
-def count_files(spark: SparkSession, pattern: str) -> int:
-    """The number of paths that match a glob pattern."""
-    return len(_glob(spark, pattern))
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """True if there is a file or folder at the path."""
-    return count_files(spark, path) > 0
-
-
-def _glob(spark: SparkSession, pattern: str) -> Sequence:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return file_system.globStatus(path) or []

@@ -1,7 +1,10 @@
 """What keeps the jobs fast on large input: one parse, no needless shuffle, narrow scans."""
 
+import random
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from clinicrelay.operators.eligibility import arrival_clock, classify, forward_eligible
@@ -13,6 +16,8 @@ from clinicrelay.plans.feeds import scan_routing_feeds
 from clinicrelay.plans.inputs import YEAR_END, dispensation_feed, split_by_arrival
 from clinicrelay.sources.tables import DISPENSATIONS, read_feeds, scan_feeds
 from tests.support.compare import physical_plan
+from tests.support.messages import records
+from tests.support.tables import FEED
 
 
 def forward(messages):
@@ -52,3 +57,15 @@ def test_the_ledger_drops_copies_before_its_only_shuffle(spark, sample_dir):
 def test_only_input_too_small_to_keep_the_cores_busy_is_dealt_out(spark, sample_dir, awkward_dir):
     assert "Exchange" in physical_plan(read_feeds(spark, sample_dir, DISPENSATIONS))
     assert "Exchange" not in physical_plan(read_feeds(spark, awkward_dir, DISPENSATIONS))
+
+
+@pytest.mark.parametrize(("rows_per_group", "is_dealt_out"), [(100, True), (10, False)])
+def test_a_file_that_cannot_split_is_dealt_out(spark, tmp_path, rows_per_group, is_dealt_out):
+    noise = random.Random(0)
+    rows = records(noise.randbytes(100_000).hex() for _ in range(100))
+    data_dir = tmp_path / "with space"
+    data_dir.mkdir()
+    table = pa.Table.from_pylist(rows, FEED)
+    pq.write_table(table, data_dir / "dispensations.parquet", row_group_size=rows_per_group)
+    plan = physical_plan(read_feeds(spark, str(data_dir), DISPENSATIONS))
+    assert ("Exchange" in plan) == is_dealt_out

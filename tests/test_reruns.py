@@ -6,11 +6,12 @@ from clinicrelay.operators.ledger import ledger_entries
 from clinicrelay.plans.destinations import redirect_closed_facilities
 from clinicrelay.plans.inputs import dispensation_feed
 from clinicrelay.plans.ledger import backfill_stale_dispensations, dispensation_ledger
+from clinicrelay.plans.streams import run_service
 from clinicrelay.sources.folders import TopicFolders
 from clinicrelay.sources.keyed_table import KeyedTable
 from tests.support.compare import assert_same_rows
-from tests.support.messages import dispensation, message, records
-from tests.support.tables import write_tables
+from tests.support.messages import dispensation, message, record, records
+from tests.support.tables import add_file, write_tables
 
 
 @pytest.fixture
@@ -56,3 +57,13 @@ def test_stranded_messages_are_passed_on_unchanged_and_once(spark, tmp_path, out
         assert sorted(written.collect()) == [
             ("h-c_1_m-PR", "h-c_1_m-PR", text) for text in (texts[0], texts[0], texts[1])
         ]
+
+
+def test_the_service_resumes_both_streams(spark, tmp_path, output):
+    data_dir = write_tables(tmp_path / "tables")
+    for offset in (1, 2):
+        for topic in ("prescriptions", "dispensations"):
+            arrived = [record(offset, dispensation(), topic)]
+            add_file(tmp_path / "tables" / f"{topic}.parquet", arrived)
+        traffic = run_service(spark, data_dir, output).select("topic", "messages")
+        assert dict(traffic.collect()) == {"h-5001_m-PR": offset, "dispensations-prime": offset}

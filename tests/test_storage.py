@@ -9,10 +9,11 @@ from clinicrelay.operators.routing import route
 from clinicrelay.plans.streams import compact_destination_folders
 from clinicrelay.session import scoped_settings
 from clinicrelay.sources.compaction import compact
+from clinicrelay.sources.files import scanned_bytes
 from clinicrelay.sources.folders import TopicFolders
 from clinicrelay.sources.keyed_table import KeyedTable
 from clinicrelay.sources.tables import ROUTED_FEEDS, scan_feeds
-from clinicrelay.storage import scan_size, shared_folder, stored
+from clinicrelay.storage import shared_folder, stored
 from tests.support.compare import assert_same_rows
 from tests.support.messages import message
 from tests.support.tables import feed
@@ -43,7 +44,7 @@ def test_size_estimates_do_not_pile_up_over_stored_passes(spark):
     rows = spark.range(10)
     for _ in range(4):
         rows = stored(rows.join(rows, "id"))
-    assert rows.count() == 10 and scan_size(rows)[1] < 10_000
+    assert rows.count() == 10 and scanned_bytes(rows) < 10_000
 
 
 def pairs(spark, *rows):

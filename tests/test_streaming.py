@@ -108,7 +108,7 @@ def test_one_failing_stream_stops_the_other(spark, inbox, output, tmp_path):
 
 @pytest.mark.parametrize("tables", [ROUTED_FEEDS, [DISPENSATIONS]])
 def test_stored_tables_replay_whole_in_several_batches(spark, sample_dir, output, run, tables):
-    stream = replay_tables(spark, sample_dir, tables, output).stream(spark)
+    stream = replay_tables(spark, sample_dir, tables, output)
     query = run.start(spark, stream.writeStream.format("noop"), "replay")
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
