@@ -81,8 +81,9 @@ def _serve(arguments: argparse.Namespace) -> None:
 
 def _compact(arguments: argparse.Namespace) -> None:
     spark = build_session("clinicrelay compact")
-    every_column = spark.read.parquet(arguments.source, mergeSchema=True).schema.toDDL()
-    report = compact(spark, TopicFolders(arguments.source, every_column), arguments.target)
+    columns = spark.read.parquet(arguments.source, mergeSchema=True).drop("topic").schema.toDDL()
+    source = TopicFolders(arguments.source, f"{columns}, topic STRING")
+    report = compact(spark, source, arguments.target)
     report.groupBy().sum().show()
 
 

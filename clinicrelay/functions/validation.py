@@ -66,8 +66,9 @@ def if_sound(loose: Column, text: Column | str, declared: StructType) -> Column:
 
     def checked(doubtful: Column) -> Column:
         has_no_fault = F.size(type_faults(doubtful, declared)) == 0
+        message = F.when(was_read, loose).otherwise(_read_by_key(doubtful, declared))
         return F.when(doubtful.rlike(_NULL_ROOT), loose).when(
-            has_no_fault, F.when(was_read, loose).otherwise(_read_by_key(doubtful, declared))
+            has_no_fault, let(message, lambda sound: _unquoted_numbers(sound, declared))
         )
 
     return F.when(was_read & ~_any(doubts), loose).otherwise(let(text, checked))
@@ -125,7 +126,7 @@ def _element_faults(value: Column, declared: ArrayType, path: Column) -> Column:
 def _holds_number(value: Column, declared: NumericType) -> Column:
     content = json_string(value)
     quoted = content.rlike(_QUOTED_NUMBER[declared]) & with_numbers(content, declared).isNotNull()
-    bare = with_numbers(value, declared).isNotNull()
+    bare = with_numbers(_unquoted_numbers(value, declared), declared).isNotNull()
     return F.when(content.isNull(), bare).otherwise(is_blank(content) | quoted)
 
 
@@ -143,6 +144,20 @@ def _read_by_key(text: Column, declared: StructType) -> Column:
     return let(F.map_from_entries(last_entries(text)), read)
 
 
+def _unquoted_numbers(value: Column, declared: DataType) -> Column:
+    """Undo that Spark turns a number too large for a double into "Infinity", quotes included."""
+    if isinstance(declared, ArrayType):
+        return F.transform(value, lambda item: _unquoted_numbers(item, declared.elementType))
+    if isinstance(declared, NumericType):
+        return F.btrim(value, F.lit('"'))
+    mended = value
+    for field in declared:
+        if _with_numbers_as(StringType(), field.dataType) != field.dataType:
+            numbers = _unquoted_numbers(value[field.name], field.dataType)
+            mended = mended.withField(field.name, numbers)
+    return mended
+
+
 def _text_leaves(value: Column, declared: DataType) -> list[Column]:
     """The declared strings of a value. Those inside an array come as arrays of strings."""
     if isinstance(declared, StructType):

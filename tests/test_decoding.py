@@ -110,6 +110,14 @@ def test_numbers_in_drug_lines(spark, key, accepted, refused):
     assert numbers == [number for _, number in accepted]
 
 
+def test_a_number_too_large_for_a_double_is_an_infinite_dose_but_no_quantity(spark):
+    lines = ['{"unitQuantityPerDose":-1e999},null', '{"quantityDispensed":1e999}']
+    texts = [f'{{"msh":{{}},"dispensedDrugs":[{line}]}}' for line in lines]
+    dose, quantity = by_offset(decode_dispensations(feed(spark, texts)))
+    assert (dose.drugs[0].unit_quantity_per_dose, dose.drugs[1]) == (float("-inf"), None)
+    assert quantity.status == "parse_error"
+
+
 def test_a_long_message_is_read_to_its_end(spark):
     sound = json.dumps({"notes": "x" * 2_000_000, "msh": {"hmisCode": "A"}})
     decoded = decode_headers(feed(spark, [sound, sound[:-1]])).drop("msg_value")

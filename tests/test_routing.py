@@ -28,6 +28,7 @@ REJECTS = {
     "empty_message": [None, "", " \t\x01"],
     "parse_error": [
         '{"msh":',
+        "nullable",
         '[{"msh":{"hmisCode":"A"}}]',
         "{'msh':{'hmisCode':'A'}}",
         '{"msh":"x"}',
@@ -35,7 +36,7 @@ REJECTS = {
         '{"msh":{"hmisCode":"A","messageId":[1]}}',
         '{"msh":{"hmisCode":"A"},"x":NaN}',
     ],
-    "missing_header": ["null", '{"msh":null}', '{"MSH":{"hmisCode":"A"}}'],
+    "missing_header": ["null", "null x", '{"msh":null}', '{"MSH":{"hmisCode":"A"}}'],
     "missing_code": ['{"msh":{}}', '{"msh":{"mflCode":"7"},"hmisCode":"A"}', message("  ")],
     "invalid_code": [message("#?!"), message("\xa0")],
     "invalid_destination": [message("A" * 243)],
