@@ -145,8 +145,11 @@ def stream_ack_matching(
     folder = output_folder(spark, output_dir, "ack-matching")
     dispensations = _replayed(spark, data_dir, [DISPENSATIONS], folder)
     answers = _replayed(spark, data_dir, [ACKS], folder)
-    pairs_dir = f"{folder}/pairs"
-    acks.start_ack_matching(dispensations, answers, pairs_dir, _run(folder)).awaitTermination()
+    splits = acks.measure_splits(
+        scan_feeds(spark, data_dir, DISPENSATIONS), scan_feeds(spark, data_dir, ACKS)
+    )
+    pairs_dir, run = f"{folder}/pairs", _run(folder)
+    acks.start_ack_matching(dispensations, answers, pairs_dir, run, splits).awaitTermination()
     return acks.read_pairs(spark, pairs_dir)
 
 

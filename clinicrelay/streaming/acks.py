@@ -1,9 +1,13 @@
 """Match forwarded dispensations with their acknowledgements as both arrive."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clinicrelay.functions.columns import look_up
 from clinicrelay.functions.times import hours, seconds_between
 from clinicrelay.operators.reconciliation import acknowledgements, awaiting_answer
 from clinicrelay.schemas import POSITION
@@ -12,6 +16,8 @@ from clinicrelay.streaming.launch import Run
 
 MAX_WAIT_HOURS = 24
 
+_SAMPLED_PER_PART = 200
+_MAX_PARTS = 1024
 _ACK_COLUMNS = {
     "source_topic": "ack_topic",
     "msg_partition": "ack_partition",
@@ -24,30 +30,70 @@ _PAIR = (
 )
 
 
+@dataclass(frozen=True)
+class Splits:
+    """Into how many parts to split the rows of very frequent message ids, on each side.
+
+    Splitting changes which task finds a pair, never the pairs. It must stay the same for as long
+    as the stream's saved progress is used.
+    """
+
+    dispensations: Mapping[str, int] = field(default_factory=dict)
+    acks: Mapping[str, int] = field(default_factory=dict)
+
+
+NO_SPLITS = Splits()
+
+
+def measure_splits(
+    dispensations: DataFrame, acks: DataFrame, rows_per_part: int = 50_000, max_ids: int = 100
+) -> Splits:
+    """Estimate from stored feeds which ids need splitting, by parsing a small sample of them."""
+    share = min(_SAMPLED_PER_PART / rows_per_part, 1.0)
+
+    def parts_by_id(sample: DataFrame) -> dict[str, int]:
+        parts = F.least(F.ceil(F.count("*") / share / rows_per_part), F.lit(_MAX_PARTS))
+        needed = sample.distinct().groupBy("message_id").agg(parts.alias("parts"))
+        return dict(needed.where(F.col("parts") > 1).orderBy(F.desc("parts")).take(max_ids))
+
+    return Splits(
+        parts_by_id(awaiting_answer(dispensations.sample(share, seed=0))),
+        parts_by_id(acknowledgements(acks.sample(share, seed=0))),
+    )
+
+
 def answered_pairs(
-    dispensations: DataFrame, acks: DataFrame, max_wait_hours: int = MAX_WAIT_HOURS
+    dispensations: DataFrame,
+    acks: DataFrame,
+    splits: Splits = NO_SPLITS,
+    max_wait_hours: int = MAX_WAIT_HOURS,
 ) -> DataFrame:
     """Each forwarded record with each acknowledgement of its id that came within the wait.
 
     Neither side has a watermark, so no pair is lost when one side is read late. The join key
-    includes a period as long as the wait, which spreads a placeholder id over many tasks and
-    compares it only with what is near in time.
+    includes a period as long as the wait, so that an id is compared only with what is near in
+    time. A row of a split id goes to one part of its own side, and to every part of the other.
     """
 
     def period(time: str) -> Column:
         return F.floor((F.unix_date(F.to_date(time)) * 24 + F.hour(time)) / max_wait_hours)
 
-    sent = drop_copies(awaiting_answer(dispensations), POSITION).withColumn(
-        "period", F.explode(F.array(period("received_at"), period("received_at") + 1))
+    sent = (
+        drop_copies(awaiting_answer(dispensations), POSITION)
+        .withColumn("sent_part", _one_part(splits.dispensations))
+        .withColumn("ack_part", _every_part(splits.acks))
+        .withColumn("period", F.explode(F.array(period("received_at"), period("received_at") + 1)))
     )
     answers = (
         drop_copies(acknowledgements(acks), POSITION)
+        .withColumn("sent_part", _every_part(splits.dispensations))
+        .withColumn("ack_part", _one_part(splits.acks))
+        .withColumn("period", period("received_at"))
         .withColumnsRenamed({**_ACK_COLUMNS, "received_at": "answered_at"})
-        .withColumn("period", period("answered_at"))
     )
     sent_at, answered_at = F.col("received_at"), F.col("answered_at")
     return (
-        sent.join(answers, ["message_id", "period"])
+        sent.join(answers, ["message_id", "period", "sent_part", "ack_part"])
         .where(answered_at.between(sent_at, sent_at + hours(max_wait_hours)))
         .select(
             *POSITION,
@@ -60,13 +106,27 @@ def answered_pairs(
 
 
 def start_ack_matching(
-    dispensations: DataFrame, acks: DataFrame, pairs_dir: str, run: Run
+    dispensations: DataFrame, acks: DataFrame, pairs_dir: str, run: Run, splits: Splits = NO_SPLITS
 ) -> StreamingQuery:
     """Append the pairs to a folder as soon as both of their sides have arrived."""
-    writer = answered_pairs(dispensations, acks).writeStream.format("parquet")
+    writer = answered_pairs(dispensations, acks, splits).writeStream.format("parquet")
     return run.start(dispensations.sparkSession, writer.option("path", pairs_dir), "ack-matching")
 
 
 def read_pairs(spark: SparkSession, pairs_dir: str) -> DataFrame:
     """The pairs found so far."""
     return spark.read.schema(_PAIR).parquet(pairs_dir)
+
+
+def _part_count(parts_by_id: Mapping[str, int]) -> Column:
+    if not parts_by_id:
+        return F.lit(1)
+    return F.coalesce(look_up(parts_by_id, F.col("message_id")), F.lit(1))
+
+
+def _one_part(parts_by_id: Mapping[str, int]) -> Column:
+    return F.pmod(F.xxhash64(*POSITION), _part_count(parts_by_id)).cast("int")
+
+
+def _every_part(parts_by_id: Mapping[str, int]) -> Column:
+    return F.explode(F.sequence(F.lit(0), _part_count(parts_by_id) - 1))

@@ -12,7 +12,7 @@ from clinicrelay.streaming import acks, copies, sessions, totals
 from clinicrelay.streaming.launch import Run, await_all
 from clinicrelay.streaming.relay import start_prime, start_routing
 from tests.support.messages import NOON, dispensation, message, record
-from tests.support.tables import add_file
+from tests.support.tables import add_file, envelopes
 
 LONG_AGO = NOON - timedelta(days=300)
 
@@ -170,3 +170,26 @@ def test_an_answer_is_matched_however_late_its_dispensation_is_read(
     acks.start_ack_matching(inbox.stream(), answers.stream(3), output, run).awaitTermination()
     pairs = acks.read_pairs(spark, output).select("ack_offset", "wait_seconds", "status")
     assert pairs.collect() == [(0, 86_400, "accepted")]
+
+
+def test_splitting_frequent_ids_finds_every_pair_once(spark, inbox, output, run, tmp_path):
+    sent_ids = ["sent often"] * 60 + ["both"] * 25 + ["answered often", "rare"]
+    answered_ids = ["answered often"] * 60 + ["both"] * 35 + ["sent often", "rare"]
+    answers = Inbox(spark, tmp_path / "answers")
+    sent = inbox.receive(*[dispensation(message_id=name) for name in sent_ids])
+    answered = answers.receive(*[message(originalMessageId=name) for name in answered_ids])
+
+    splits = acks.measure_splits(envelopes(spark, sent), envelopes(spark, answered), 10)
+    assert splits == acks.Splits({"sent often": 6, "both": 3}, {"answered often": 6, "both": 4})
+    query = acks.start_ack_matching(inbox.stream(), answers.stream(), output, run, splits)
+    query.awaitTermination()
+
+    pairs = acks.read_pairs(spark, output)
+    assert sorted(pairs.select("msg_offset", "ack_offset").collect()) == [
+        (offset, ack_offset)
+        for offset, name in enumerate(sent_ids)
+        for ack_offset, answer in enumerate(answered_ids)
+        if name == answer
+    ]
+    written_by = pairs.where("message_id = 'sent often'").select("_metadata.file_name")
+    assert written_by.distinct().count() > 1
