@@ -10,7 +10,8 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at the path."""
-    return count_paths(spark, path) > 0
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(_hadoop_settings(spark)).exists(place)
 
 
 def count_paths(spark: SparkSession, pattern: str) -> int:
