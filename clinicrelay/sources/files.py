@@ -1,11 +1,13 @@
 """Look at files on any file system that Spark can reach. PySpark has no API for it; Hadoop has."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-# By default Spark makes no scan task smaller than this.
+# By default Spark cuts files into one split per core, within these limits.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_LARGEST_SPLIT_BYTES = 128 << 20
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -37,16 +39,20 @@ def scanned_bytes(scan: DataFrame) -> int:
 def leaves_cores_idle(scan: DataFrame, batches: int = 1) -> bool:
     """True if a plain Parquet scan, read in so many batches, has work for half the cores at most.
 
-    A task reads whole row groups, and several megabytes. Only a few files' footers are ever opened.
+    That happens if the files are small, if they have few row groups, or if a run of near-equal rows
+    compresses into one split. Only a few files' footers are ever opened.
     """
     spark = scan.sparkSession
-    few = batches * spark.sparkContext.defaultParallelism // 2
-    if scanned_files(scan) > few:
+    tasks = batches * spark.sparkContext.defaultParallelism
+    if 2 * scanned_files(scan) > tasks:
         return False
-    return (
-        scanned_bytes(scan) <= few * _SMALLEST_SPLIT_BYTES
-        or sum(_row_groups(spark, uri) for uri in scan.inputFiles()) <= few
-    )
+    even_split = scanned_bytes(scan) // tasks
+    split_bytes = min(max(even_split, _SMALLEST_SPLIT_BYTES), _LARGEST_SPLIT_BYTES)
+    rows_by_split = Counter()
+    for uri in scan.inputFiles():
+        for start, rows in _row_groups(spark, uri):
+            rows_by_split[uri, start // split_bytes] += rows
+    return 2 * rows_by_split.total() <= tasks * max(rows_by_split.values(), default=0)
 
 
 def _glob(spark: SparkSession, pattern: str) -> Sequence:
@@ -54,13 +60,14 @@ def _glob(spark: SparkSession, pattern: str) -> Sequence:
     return path.getFileSystem(_hadoop_settings(spark)).globStatus(path) or []
 
 
-def _row_groups(spark: SparkSession, uri: str) -> int:
+def _row_groups(spark: SparkSession, uri: str) -> list[tuple[int, int]]:
+    """The first byte and the number of rows of each row group in a Parquet file."""
     path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
     parquet = spark._jvm.org.apache.parquet.hadoop
     file = parquet.util.HadoopInputFile.fromPath(path, _hadoop_settings(spark))
     reader = parquet.ParquetFileReader.open(file)
     try:
-        return reader.getRowGroups().size()
+        return [(group.getStartingPos(), group.getRowCount()) for group in reader.getRowGroups()]
     finally:
         reader.close()
 

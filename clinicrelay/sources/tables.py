@@ -30,8 +30,8 @@ def scan_feeds(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
 def read_feeds(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
     """As :func:`scan_feeds`, for jobs that go on to parse the messages.
 
-    Messages compress so well that a few megabytes are seconds of parsing. Input that splits into
-    too few scan tasks is therefore dealt out to all cores first. Other input is not shuffled.
+    Messages compress so well that a few megabytes are seconds of parsing. Input that would leave
+    most cores idle is therefore dealt out to all of them first. Other input is not shuffled.
     """
     feeds = scan_feeds(spark, data_dir, *tables)
     cores = spark.sparkContext.defaultParallelism

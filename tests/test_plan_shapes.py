@@ -59,10 +59,14 @@ def test_only_input_too_small_to_keep_the_cores_busy_is_dealt_out(spark, sample_
     assert "Exchange" not in physical_plan(read_feeds(spark, awkward_dir, DISPENSATIONS))
 
 
-@pytest.mark.parametrize(("rows_per_group", "is_dealt_out"), [(100, True), (10, False)])
-def test_a_file_that_cannot_split_is_dealt_out(spark, tmp_path, rows_per_group, is_dealt_out):
+@pytest.mark.parametrize(
+    ("rows_per_group", "copies", "is_dealt_out"), [(100, 0, True), (10, 0, False), (10, 300, True)]
+)
+def test_a_file_that_splits_badly_is_dealt_out(
+    spark, tmp_path, rows_per_group, copies, is_dealt_out
+):
     noise = random.Random(0)
-    rows = records(noise.randbytes(100_000).hex() for _ in range(100))
+    rows = records([noise.randbytes(100_000).hex() for _ in range(100)] + ["copy"] * copies)
     data_dir = tmp_path / "with space"
     data_dir.mkdir()
     table = pa.Table.from_pylist(rows, FEED)
