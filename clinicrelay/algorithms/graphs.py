@@ -1,8 +1,10 @@
 """Following links over any distance, in a number of passes that grows only logarithmically.
 
-Each pass is saved to the shared folder, so plans stay short and survive lost executors.
+Each pass is saved to the shared folder, so plans stay short and survive lost executors. The passes
+are removed once the result is saved.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicrelay.storage import checkpointed, stored
+from clinicrelay.storage import scratch_tables, stored
+
+EDGES_PER_TASK = 200_000
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -20,72 +24,75 @@ def follow_links(links: DataFrame) -> DataFrame:
     Returns (node, target, hops). The target is the first node without a link. If there is none,
     because the path enters a loop, it is some node of the loop.
     """
-    reached = checkpointed(links.select("node", "target", F.lit(1).cast("bigint").alias("hops")))
-    # Each pass doubles the distance covered, and a path that ends uses no link twice.
-    for _ in range(max(reached.count() - 1, 0).bit_length()):
-        onward = reached.toDF("target", "next_target", "more_hops")
-        reached = stored(
-            reached.join(onward, "target", "left").select(
-                "node",
-                F.coalesce("next_target", "target").alias("target"),
-                (F.col("hops") + F.zeroifnull("more_hops")).alias("hops"),
+    with scratch_tables(links.sparkSession) as keep:
+        reached = keep(links.select("node", "target", F.lit(1).cast("bigint").alias("hops")))
+        # Each pass doubles the distance covered, and a path that ends uses no link twice.
+        for _ in range(max(reached.count() - 1, 0).bit_length()):
+            onward = reached.toDF("target", "next_target", "more_hops")
+            reached = keep(
+                reached.join(onward, "target", "left").select(
+                    "node",
+                    F.coalesce("next_target", "target").alias("target"),
+                    (F.col("hops") + F.zeroifnull("more_hops")).alias("hops"),
+                )
             )
-        )
-    return reached
+        return stored(reached)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label the nodes of undirected (left, right) edges between texts: (node, component).
 
-    The label is an arbitrary node of the component. Each pass merges every node into a connected
-    one of lower random priority, which shrinks the graph by a constant factor even if it is one
-    long chain (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    No step gathers a node's neighbours: a hub costs a partial aggregation and a skew join.
+    The label is an arbitrary node of the component. Each pass deals the edges out in portions of
+    ``edges_per_task`` and merges every node into a connected one of lower random priority, which
+    shrinks the graph by a constant factor even if it is one long chain (Boegeholz, Brand and
+    Todor, "In-database connected component analysis", 2020). The pass with one portion is the
+    last. No step gathers a node's neighbours: a hub costs a partial aggregation and a skew join.
     """
-    edges = checkpointed(edges.select("left", "right"))
-    merges = []
-    while not merges or not edges.isEmpty():
-        merges.append(checkpointed(_merge_targets(edges, seed=len(merges))))
-        edges = stored(_contract(edges, merges[-1]))
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = checkpointed(
-            earlier.join(labels.toDF("component", "final"), "component", "left").select(
+    with scratch_tables(edges.sparkSession) as keep:
+        edges = keep(edges.select("left", "right"))
+        merges = []
+        while (portions := math.ceil(edges.count() / edges_per_task)) > 1:
+            roots = _roots_within(edges.repartition(portions), seed=len(merges))
+            lowest = F.min(F.struct("priority", "component"))["component"]
+            merges.append(keep(roots.groupBy("node").agg(lowest.alias("component"))))
+            edges = keep(_contract(edges, merges[-1]))
+
+        labels = _roots_within(edges.coalesce(1), seed=len(merges)).select("node", "component")
+        for earlier in reversed(merges):
+            later = keep(labels).toDF("component", "final")
+            labels = earlier.join(later, "component", "left").select(
                 "node", F.coalesce("final", "component").alias("component")
             )
-        )
-    return labels
+        return stored(labels)
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the lowest-priority node that any one Arrow batch of edges connects it to."""
+def _roots_within(portions: DataFrame, seed: int) -> DataFrame:
+    """For each partition and node, the lowest-priority node that its edges connect the node to."""
 
     # Nested, so that it is sent to the executors by value and they need not have this package.
-    def roots_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = pa.Table.from_struct_array(pa.chunked_array(batch.columns))
-            distinct = ends.group_by(["node", "priority"], use_threads=False).aggregate([])
-            nodes = distinct.sort_by([("priority", "ascending"), ("node", "ascending")])
-            left, right = pc.index_in(ends["node"], nodes["node"]).to_numpy().reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (root[left] != root[right]).any():
-                low, high = np.sort([root[left], root[right]], axis=0)
-                np.minimum.at(root, high, low)
-                while (root != root[root]).any():
-                    root = root[root]
-            roots = nodes.take(root).rename_columns(["root", "priority"])
-            yield from roots.append_column("node", nodes["node"]).to_batches()
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = [side for column in zip(*(batch.columns for batch in batches)) for side in column]
+        if not sides:
+            return
+        ends = pa.Table.from_struct_array(pa.chunked_array(sides))
+        distinct = ends.group_by(["node", "priority"], use_threads=False).aggregate([])
+        nodes = distinct.sort_by([("priority", "ascending"), ("node", "ascending")])
+        left, right = pc.index_in(ends["node"], nodes["node"]).to_numpy().reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[left] != root[right]).any():
+            low, high = np.sort([root[left], root[right]], axis=0)
+            np.minimum.at(root, high, low)
+            while (root != root[root]).any():
+                root = root[root]
+        roots = nodes.take(root).rename_columns(["component", "priority"])
+        yield from roots.append_column("node", nodes["node"]).to_batches()
 
     def ranked(end: str) -> Column:
         priority = F.xxhash64(F.lit(seed), end)
         return F.struct(F.col(end).alias("node"), priority.alias("priority")).alias(end)
 
-    return (
-        edges.select(ranked("left"), ranked("right"))
-        .mapInArrow(roots_within, "root STRING, priority BIGINT, node STRING")
-        .groupBy("node")
-        .agg(F.min(F.struct("priority", "root"))["root"].alias("component"))
+    return portions.select(ranked("left"), ranked("right")).mapInArrow(
+        find_roots, "component STRING, priority BIGINT, node STRING"
     )
 
 

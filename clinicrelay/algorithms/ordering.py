@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicrelay.algorithms.lookups import join_lookup
+from clinicrelay.functions.columns import spare_name
 from clinicrelay.storage import checkpointed
 
 _CHUNK = "_chunk"
@@ -31,7 +32,8 @@ def top_rows(
 
 def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key."""
-    return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
+    rank = spare_name(rows, "rank")
+    return top_rows(rows, keys, order, 1, rank).drop(rank)
 
 
 class Running(NamedTuple):

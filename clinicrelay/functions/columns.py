@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,3 +29,12 @@ def sum_where(condition: Column, value: Column | str) -> Column:
 def commonest(value: str, count: str) -> Column:
     """Among counted rows, the non-null value with the greatest count. The least wins a tie."""
     return F.min(F.when(F.isnotnull(value), F.struct(-F.col(count), value)))[value]
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the table's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    name = f"_{name}"
+    while name in taken:
+        name = f"_{name}"
+    return name

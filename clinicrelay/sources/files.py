@@ -1,5 +1,6 @@
 """Look at files on any file system that Spark can reach. PySpark has no API for it; Hadoop has."""
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -10,10 +11,29 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 _LARGEST_SPLIT_BYTES = 128 << 20
 
 
+class OwnFolder:
+    """A folder that this run makes under a new, random name. No other kind can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._system, self._place = _locate(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._system.delete(self._place, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at the path."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(_hadoop_settings(spark)).exists(place)
+    system, place = _locate(spark, path)
+    return system.exists(place)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, with the file system and working folder that Spark would assume."""
+    system, place = _locate(spark, path)
+    return system.makeQualified(place).toUri().toASCIIString()
 
 
 def count_paths(spark: SparkSession, pattern: str) -> int:
@@ -56,8 +76,13 @@ def leaves_cores_idle(scan: DataFrame, batches: int = 1) -> bool:
 
 
 def _glob(spark: SparkSession, pattern: str) -> Sequence:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return path.getFileSystem(_hadoop_settings(spark)).globStatus(path) or []
+    system, place = _locate(spark, pattern)
+    return system.globStatus(place) or []
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(_hadoop_settings(spark)), place
 
 
 def _row_groups(spark: SparkSession, uri: str) -> list[tuple[int, int]]:

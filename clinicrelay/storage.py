@@ -2,11 +2,24 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinicrelay.session import scoped_settings
+from clinicrelay.sources.files import OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_INTERMEDIATE_WRITE = {
+    # Once a table is written, nothing reads the shuffle files behind it again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split a hot join key even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -16,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="clinicrelay-")
     if not context.getCheckpointDir():
@@ -36,11 +49,29 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """As :func:`checkpointed`, but as Parquet, for a table that a loop joins again and again.
+    """As :func:`checkpointed`, but as Parquet, for a table that is large or is joined again.
 
     A checkpoint keeps Spark's estimate of its size, and each join multiplies estimates. After some
     passes these have millions of digits and planning stalls. Files have their true size.
     """
-    folder = output_folder(rows.sparkSession, None, "pass")
-    rows.write.parquet(folder)
+    return _written(rows, output_folder(rows.sparkSession, None, "result"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like :func:`stored` whose tables are removed when the block ends.
+
+    Whatever leaves the block must therefore be collected, checkpointed or stored first.
+    """
+    folder = OwnFolder(spark, shared_folder(spark), "pass")
+    numbers = count()
+    try:
+        yield lambda rows: _written(rows, f"{folder.path}/{next(numbers)}")
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    with scoped_settings(rows.sparkSession, _INTERMEDIATE_WRITE):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
