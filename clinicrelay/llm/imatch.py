@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinicrelay.functions.columns import let
 from clinicrelay.llm.arrays import (
     GOLDEN,
     Ragged,
@@ -89,18 +90,20 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     Subsets thin out geometrically, so texts of similarity J agree on about -8 ln(1 - J) signatures
     that hold terms, however long they are. Equal fingerprints give 1, and no agreement gives 0.
     """
-    sides = [F.to_binary(side, F.lit("utf-8")) for side in (one, other)]
 
-    def agreement(start: Column) -> Column:
-        left, right = (F.substring(side, start, _DIGITS) for side in sides)
-        return F.when(F.greatest(left, right) != F.lit(_NO_TERMS), left == right)
+    def signatures(digits: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.lit(SIGNATURES * _DIGITS), F.lit(_DIGITS))
+        return F.transform(starts, lambda start: F.substring(digits, start, _DIGITS))
 
     def saturated(verdicts: Column) -> Column:
         return 1 - F.exp(-F.size(verdicts) / _THINNING)
 
-    starts = F.sequence(F.lit(1), F.lit(SIGNATURES * _DIGITS), F.lit(_DIGITS))
-    agrees = F.transform(starts, agreement)
-    return saturated(F.filter(agrees, lambda same: same)) / saturated(F.array_compact(agrees))
+    def estimate(agrees: Column) -> Column:
+        return saturated(F.filter(agrees, lambda same: same)) / saturated(F.array_compact(agrees))
+
+    sides = [let(F.to_binary(side, F.lit("utf-8")), signatures) for side in (one, other)]
+    agrees = F.zip_with(*sides, lambda a, b: F.when(F.greatest(a, b) != F.lit(_NO_TERMS), a == b))
+    return let(agrees, estimate)
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
