@@ -2,18 +2,20 @@
 
 Kim, "Convolutional neural networks for sentence classification", 2014: filters of several widths
 slide over word embeddings, each keeps its strongest response, and a logistic layer weighs these.
-There is no vocabulary. A word's embedding is three rows of one table, chosen by its hash, so two
-words that share a row still differ in the others.
+There is no vocabulary. A hash picks three rows of one table, so two words that share a row still
+differ in the others. A word's embedding adds the rows of its stem to its own, which lets the
+network know forms of a word that it has never seen.
 """
 
 import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from clinicrelay.llm.arrays import Ragged, tally
+from clinicrelay.llm.arrays import Ragged, hash_spans, mix, tally
 from clinicrelay.llm.training import Adam, sigmoid
-from clinicrelay.llm.words import shingles
+from clinicrelay.llm.words import shingles, split_words
 
 WIDTHS = (1, 2, 3)
 _FILTERS_PER_WIDTH = 8
@@ -22,7 +24,10 @@ _WORD_SIZE = _ROWS_PER_WORD * _ROW_SIZE
 _SPAN = max(WIDTHS)
 # All filters are stored at the greatest width. This marks the weights within a filter's own.
 _IN_WIDTH = np.repeat(WIDTHS, _FILTERS_PER_WIDTH)[:, None] * _WORD_SIZE > range(_SPAN * _WORD_SIZE)
-# The hash 0 pads the end of a text. It leads to row 0, which stays zero.
+# A word is encoded in 64 bits: some hash all of it, and the others its first bytes, the stem.
+_WHOLE, _STEM = np.uint64(2**64 - 2**24), np.uint64(2**24 - 1)
+_STEM_BYTES = 4
+# The code 0 pads the end of a text. It leads to row 0, which stays zero.
 _PADDING = np.zeros(_SPAN, np.uint64)
 
 _WORDS_AT_ONCE = 4096
@@ -42,27 +47,27 @@ class ConvNet:
     output_bias: np.ndarray
 
     def scores(self, words: Ragged) -> np.ndarray:
-        """The probability of label 1 for each row of word hashes."""
+        """The probability of label 1 for each row of encoded words."""
         return self.forward(np.stack([self.pool(text) for text in words]))[2]
 
     def pool(self, words: np.ndarray) -> np.ndarray:
         """For each filter, the embedding rows of the window that it responds to most strongly."""
-        rows = _embedding_rows(np.concatenate([words, _PADDING]))
+        rows = _embedding_rows(np.concatenate([words, _PADDING]) & np.uint64([[_WHOLE], [_STEM]]))
         strongest, best = np.full(len(self.filters), -np.inf), np.zeros(len(self.filters), int)
         for start in range(0, len(words) + 1, _WORDS_AT_ONCE):
-            part = rows[start : start + _WORDS_AT_ONCE + _SPAN - 1]
-            vectors = self.embeddings.take(part, axis=0).reshape(len(part), _WORD_SIZE)
-            count = len(part) - _SPAN + 1
+            part = rows[:, start : start + _WORDS_AT_ONCE + _SPAN - 1]
+            vectors = np.add(*self.embeddings.take(part, axis=0)).reshape(-1, _WORD_SIZE)
+            count = len(vectors) - _SPAN + 1
             windows = np.concatenate([vectors[k : k + count] for k in range(_SPAN)], axis=1)
             responses = self.filters @ windows.T
             peak = responses.max(axis=1)
             best = np.where(peak > strongest, start + responses.argmax(axis=1), best)
             strongest = np.maximum(strongest, peak)
-        return rows[best[:, None] + np.arange(_SPAN)]
+        return rows[:, best[:, None] + np.arange(_SPAN)]
 
     def forward(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pooled windows of some texts as vectors, the filters' outputs, and the scores."""
-        windows = self.embeddings[pooled].reshape(len(pooled), *self.filters.shape)
+        windows = self.embeddings[pooled].sum(axis=1).reshape(len(pooled), *self.filters.shape)
         hidden = np.maximum((windows * self.filters).sum(axis=2) + self.filter_bias, 0)
         return windows, hidden, sigmoid((hidden * self.output).sum(axis=1) + self.output_bias)
 
@@ -71,8 +76,9 @@ class ConvNet:
         windows, hidden, scores = self.forward(pooled)
         by_score = (scores - labels) / len(labels)
         by_filter = by_score[:, None] * self.output * (hidden > 0)
+        by_window = by_filter[:, None, :, None] * self.filters
         return [
-            (by_filter[:, :, None] * self.filters).reshape(*pooled.shape, _ROW_SIZE),
+            by_window.repeat(2, axis=1).reshape(*pooled.shape, _ROW_SIZE),
             (by_filter[:, :, None] * windows).sum(axis=0) * _IN_WIDTH,
             by_filter.sum(axis=0),
             by_score @ hidden,
@@ -80,6 +86,16 @@ class ConvNet:
         ]
 
 
+def encode_words(texts: pa.Array) -> Ragged:
+    """The words of each text as the network takes them."""
+
+    def encode(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        stems = hash_spans(data, starts, np.minimum(ends, starts + _STEM_BYTES))
+        return hash_spans(data, starts, ends) & _WHOLE | stems & _STEM
+
+    return split_words(texts, encode)
+
+
 def fit_convnet(words: Ragged, labels: np.ndarray, seed: int = 0) -> ConvNet:
     """Train all layers by mini-batch descent. Without any example, every score is near 0."""
     random = np.random.default_rng(seed)
@@ -98,9 +114,10 @@ def fit_convnet(words: Ragged, labels: np.ndarray, seed: int = 0) -> ConvNet:
     return net
 
 
-def _embedding_rows(words: np.ndarray) -> np.ndarray:
-    shifted = [words >> _ROW_BITS * row for row in range(_ROWS_PER_WORD)]
-    return (np.stack(shifted, axis=1) & ((1 << _ROW_BITS) - 1)).view(np.int64)
+def _embedding_rows(terms: np.ndarray) -> np.ndarray:
+    hashes = mix(terms)
+    shifted = [hashes >> _ROW_BITS * row for row in range(_ROWS_PER_WORD)]
+    return (np.stack(shifted, axis=-1) & ((1 << _ROW_BITS) - 1)).view(np.int64)
 
 
 def _one_per_family(words: Ragged, labels: np.ndarray) -> np.ndarray:
@@ -118,8 +135,11 @@ def _initial(
     hit on the few telling words of a long text, and would learn its rare words by heart instead.
     """
     embeddings = np.zeros((1 << _ROW_BITS, _ROW_SIZE), np.float32)
-    terms, evidence = _telling_words(words, labels, examples)
-    np.maximum.at(embeddings[:, 0], _embedding_rows(terms), evidence[:, None])
+    seen = tally(words)[0]
+    seen = seen.where(np.isin(seen.owners(), examples))
+    for part in (_WHOLE, _STEM):
+        terms, evidence = _telling_terms(seen.values & part, labels[seen.owners()] == 1)
+        np.maximum.at(embeddings[:, 0], _embedding_rows(terms), evidence[:, None])
     filters = random.normal(0, 0.05, _IN_WIDTH.shape)
     filters[:, ::_ROW_SIZE] += 1 / _ROWS_PER_WORD
     count = len(filters)
@@ -127,16 +147,12 @@ def _initial(
     return ConvNet(embeddings, filters, np.full(count, 0.1), np.full(count, 0.3), np.array([-5.0]))
 
 
-def _telling_words(
-    words: Ragged, labels: np.ndarray, examples: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The words that go with label 1 beyond chance (by a G-test), and how purely, from 0 to 1."""
-    distinct = tally(words)[0]
-    distinct = distinct.where(np.isin(distinct.owners(), examples))
-    terms, hits = np.unique(distinct.values[labels[distinct.owners()] == 1], return_counts=True)
-    vocabulary, holders = np.unique(distinct.values, return_counts=True)
+def _telling_terms(seen: np.ndarray, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms whose sightings are marked beyond chance (by a G-test), and how purely, 0 to 1."""
+    terms, hits = np.unique(seen[marked], return_counts=True)
+    vocabulary, holders = np.unique(seen, return_counts=True)
     holders = holders[np.searchsorted(vocabulary, terms)]
-    usual, share = (hits.sum() + 1) / (len(distinct.values) + 2), hits / holders
+    usual, share = (hits.sum() + 1) / (len(seen) + 2), hits / holders
     surprise = hits * np.log(share / usual)
     surprise += (holders - hits) * np.log(np.maximum(1 - share, 1e-12) / (1 - usual))
     telling = (share > usual) & (surprise > np.log1p(len(vocabulary)))

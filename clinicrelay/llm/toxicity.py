@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from clinicrelay.algorithms.lookups import sized_for_join
 from clinicrelay.algorithms.ordering import first_row
 from clinicrelay.functions.columns import spare_name
-from clinicrelay.llm.convnet import ConvNet, fit_convnet
+from clinicrelay.llm.convnet import ConvNet, encode_words, fit_convnet
 from clinicrelay.llm.frames import over_texts, text_of
 from clinicrelay.llm.training import SampleBound, labelled_sample, usable_labels
-from clinicrelay.llm.words import split_words
 from clinicrelay.storage import stored
 
 DEFAULT_THRESHOLD = 0.3
@@ -51,7 +50,7 @@ def fit_toxicity(
     known = usable_labels(labels, id_col, label_col)
     set_aside = F.pmod(F.hash(text_of(text_col)), F.lit(_FOLDS)) == 0
     texts, marks = labelled_sample(docs.where(~set_aside), known, bound, id_col, text_col)
-    weights = vars(fit_convnet(split_words(texts), marks))
+    weights = vars(fit_convnet(encode_words(texts), marks))
     network = docs.sparkSession.sparkContext.broadcast(weights)
 
     unseen = docs.where(set_aside).select(id_col, text_col, lang_col).toDF("id", "text", "language")
@@ -122,6 +121,6 @@ def drop_toxic(
 
 def _score(network: Broadcast[dict], text_col: str) -> Column:
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array(ConvNet(**network.value).scores(split_words(texts)), pa.float64())
+        return pa.array(ConvNet(**network.value).scores(encode_words(texts)), pa.float64())
 
     return over_texts(scores, "double")(text_col)

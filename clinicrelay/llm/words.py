@@ -5,6 +5,7 @@ written without spaces, each character is a word. Words and shingles are held as
 """
 
 import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -74,13 +75,13 @@ def word_spans(text: Ragged, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray) -> Ragged:
-    """The words of each text, in order."""
+def split_words(texts: pa.Array | pa.ChunkedArray, encode: Callable = hash_spans) -> Ragged:
+    """The words of each text, in order, as ``encode(bytes, starts, ends)`` hashes them."""
     hashes, lengths = [], []
     for rows in slices(texts):
         text = from_binary(pc.utf8_lower(texts[rows]))
         starts, ends = word_spans(text, character_kinds(text.values))
-        hashes.append(hash_spans(text.values, starts, ends))
+        hashes.append(encode(text.values, starts, ends))
         lengths.append(np.diff(np.searchsorted(starts, text.offsets)))
     return Ragged(np.concatenate(hashes), offsets_of(np.concatenate(lengths)))
 
