@@ -53,6 +53,8 @@ _FURNITURE_WORDS = set(
     "newsletter notice pager pagination popup promo related replies reply search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
+# Words in a class or id that name an article, whose header is then not the site's.
+_STORY_WORDS = set("article entry post story".split())
 # Words by which a class name describes a page's layout or topic, such as "has-sidebar".
 _QUALIFIERS = set("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -139,7 +141,9 @@ class _Element:
     furniture: int = 0
     # Whether it is furniture only by a name or as a form, and so may turn out to wrap the page.
     doubtful: bool = False
+    in_story: bool = False
     in_byline: bool = False
+    in_link: bool = False
 
 
 @dataclass
@@ -185,10 +189,10 @@ class _LineReader(HTMLParser):
         elif tag == "br":
             self._line.pieces.append(" ")
         self._line.tags += 1
-        self._line.links += tag == "a"
         if tag not in _VOID:
             self._stack.append(self._element(tag, {key: value or "" for key, value in attributes}))
             self._open[tag] += 1
+            self._line.links += tag == "a" and self._stack[-1].in_link
 
     def handle_endtag(self, tag: str) -> None:
         self._line.tags += 1
@@ -208,7 +212,7 @@ class _LineReader(HTMLParser):
         if element.unseen or element.furniture > block.furniture:
             return
         line.pieces.append(data)
-        if self._open["a"] and block.tag not in _HEADINGS:
+        if element.in_link and block.tag not in _HEADINGS:
             line.linked += len(" ".join(data.split()))
         if line.container is None:
             line.container = element.container
@@ -217,14 +221,17 @@ class _LineReader(HTMLParser):
 
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         parent = self._stack[-1]
-        names = _name_words(attributes) if not self._open["pre"] + self._open["code"] else set()
+        # The names of the whole page, and those that colour code listings, say nothing of parts.
+        is_nameless = tag in ("html", "body", "main") or self._open["pre"] or self._open["code"]
+        names = set() if is_nameless else _name_words(attributes)
         declared = _declared_part(tag, attributes)
-        is_header = tag == "header" or "header" in names
+        in_story = parent.in_story or bool(declared or names & _STORY_WORDS)
+        is_header = tag == "header" or ("header" in names and tag not in _HEADINGS)
         # An article's own header holds its title, beside a byline that is not part of the text.
-        own_header = is_header and bool(parent.container.declared)
+        own_header = is_header and in_story
         certain = tag in _FURNITURE and not own_header
         named = bool(names & _FURNITURE_WORDS) or (is_header and not own_header)
-        doubtful = not certain and (tag == "form" or named) and tag not in ("html", "body", "main")
+        doubtful = not certain and (tag == "form" or named)
 
         container = parent.container
         if declared and container.declared != "article":
@@ -239,7 +246,9 @@ class _LineReader(HTMLParser):
             unseen=parent.unseen or tag in _UNSEEN or _is_hidden(attributes),
             furniture=parent.furniture + (certain or doubtful),
             doubtful=doubtful,
+            in_story=in_story,
             in_byline=parent.in_byline or own_header,
+            in_link=parent.in_link or (tag == "a" and "href" in attributes),
         )
 
     def _close_from(self, depth: int) -> None:

@@ -24,6 +24,8 @@ LAYOUTS = {
         <div class=sidebar><p>{NOISE}</p></div></div>""",
     "nameless": f"""<div><div>Welcome</div>{MENU}</div><div><h1>Title</h1>{BODY}</div>
         <div>{MENU}</div><div><span><b>All</b> <i>rights</i> <u>kept</u></span></div>""",
+    "blog": f"""<a name=top><div id=header><h1>Site</h1></div><div class=post>
+        <div class=post-header><h1>Title</h1>3 May</div><div class=post-body>{BODY}</div></div>""",
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<tr><td>{MENU}<td>Imprint</table>",
     "wrapped in a form": f"<form>{MENU}<div><h1>Title</h1><div>{BODY}</div></div>{MENU}</form>",
     "wrapped by a layout": f"""<div class=sidebar-right><main><h1>Title</h1>{BODY}{MENU}</main>
