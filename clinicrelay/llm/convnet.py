@@ -72,7 +72,7 @@ class ConvNet:
         return windows, hidden, sigmoid((hidden * self.output).sum(axis=1) + self.output_bias)
 
     def gradients(self, pooled: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """Of the mean log loss: by each pooled embedding row, then by the other weights in order."""
+        """Of the mean log loss: by each pooled embedding row, then by each further layer."""
         windows, hidden, scores = self.forward(pooled)
         by_score = (scores - labels) / len(labels)
         by_filter = by_score[:, None] * self.output * (hidden > 0)
@@ -121,7 +121,7 @@ def _embedding_rows(terms: np.ndarray) -> np.ndarray:
 
 
 def _one_per_family(words: Ragged, labels: np.ndarray) -> np.ndarray:
-    """One text per label and least shingle. Near copies would make their rare words look telling."""
+    """One text per label and least shingle. Near copies would make rare words look telling."""
     least = np.uint64([row.min(initial=2**64 - 1) for row in shingles(words, 5)])
     return np.unique(least ^ labels.astype(np.uint64), return_index=True)[1]
 

@@ -31,7 +31,8 @@ class ChainField:
         own, forward, backward = self._messages(chains)
         later = np.flatnonzero(ranks(chains.lengths()))
         before, after = forward[later - 1], backward[later]
-        pairs = np.stack([0 * after, after, before, before + after]) + self.transitions.reshape(4, 1)
+        pairs = np.stack([0 * after, after, before, before + after])
+        pairs += self.transitions.reshape(4, 1)
         pairs = np.exp(pairs - pairs.max(axis=0))
         expected = (pairs / pairs.sum(axis=0)).sum(axis=1)
         observed = np.bincount(2 * labels[later - 1] + labels[later], minlength=4)

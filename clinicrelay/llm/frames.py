@@ -26,7 +26,7 @@ def row_key(id_col: str, text_col: str) -> Column:
 
 
 def over_texts(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """Make a column function of ``compute(texts, *others)``, which gets a slice of rows at a time."""
+    """Make a column function of ``compute(texts, *others)``, which is given slices of rows."""
 
     def sliced(*columns: pa.Array) -> pa.Array:
         parts = [compute(*(column[rows] for column in columns)) for rows in slices(columns[0])]

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from clinicrelay.functions.columns import let
 from clinicrelay.llm.arrays import (
     GOLDEN,
-    Ragged,
     find,
     from_binary,
     hash_spans,

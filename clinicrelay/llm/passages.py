@@ -113,7 +113,7 @@ def split_chunks(text: Ragged, horizon: int) -> Chunks:
 
 
 def _gear_hashes(data: np.ndarray, origins: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The value of ``hash = 2 * hash + GEAR[byte]`` over the bytes from each origin to its place."""
+    """The value of ``hash = 2 * hash + GEAR[byte]`` from each origin up to its place."""
     rolling = np.zeros(len(data) + 1, np.uint16)
     rolling[1:] = GEAR.take(data)
     for covered in (1, 2, 4, 8):
@@ -137,7 +137,9 @@ def _repeated_chunks(docs: DataFrame, horizon: int, id_col: str, text_col: str)
     with scratch_tables(docs.sparkSession) as keep:
         chunked = keep(texts.where(F.col("id").isNotNull()).mapInArrow(explode, schema))
         chunks = chunked.select("id", F.explode("digests").alias("digest"))
-        holders = chunks.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        holders = chunks.groupBy("digest").agg(
+            F.min("id").alias("first"), F.max("id").alias("last")
+        )
         # Written out, so that both sides come from plain shuffles and Spark can split a hot digest.
         shared = keep(holders.where(F.col("first") < F.col("last")).drop("last"))
         later = chunks.join(shared, "digest").where(F.col("id") > F.col("first"))
