@@ -1,8 +1,9 @@
 """JSON values of any shape, read without losing their types.
 
 Asked for text, ``from_json`` returns the same for the string ``"7"`` as for the number ``7``. So
-every string is first tagged with a leading mark. A *value* in this module is what ``from_json``
-then returns: a marked string, the JSON text of anything else, or null.
+every string but the keys is first tagged with a leading mark. A *value* in this module is what
+``from_json`` then returns: a marked string, the JSON text of anything else, or null. That text has
+passed through a double, unless numbers were turned into strings with a mark of their own too.
 
 Variants would keep types too, but a single message can stop a job that uses them: deep nesting
 overflows the stack, and half a surrogate pair in a key raises an error.
@@ -25,8 +26,9 @@ _STANDARD_SYNTAX = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": UNREAD,
 }
-_MARK = "~"
-_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+_MARK, _NUMBER_MARK = "~", "#"
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"?+'
+_KEY = rf'"{_REST_OF_STRING}(?=\s*+:)'
 # A value that starts in any other way is a number.
 _TYPE_BY_START = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
@@ -38,7 +40,19 @@ def read_json(text: Column | str, schema: DataType | str) -> Column:
 
 def tagged(text: Column | str) -> Column:
     """JSON text with its strings marked, ready to be taken apart into values."""
-    return F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
+    next_string = _skipping('[^"]++', _KEY) + f'"({_REST_OF_STRING})'
+    return F.regexp_replace(text, next_string, f'$1"{_MARK}$2')
+
+
+def tagged_exactly(text: Column | str) -> Column:
+    """As :func:`tagged`, but numbers keep their digits. The text must be well-formed."""
+    next_number = _skipping(r'[^"\d-]++', f'"{_REST_OF_STRING}') + r"([\d.eE+-]++)"
+    return F.regexp_replace(tagged(text), next_number, f'$1"{_NUMBER_MARK}$2"')
+
+
+def scalar_text(value: Column) -> Column:
+    """The content of a string, or the text of a number or boolean."""
+    return F.coalesce(json_string(value), value)
 
 
 def json_type(value: Column) -> Column:
@@ -60,26 +74,24 @@ def non_blank_string(value: Column) -> Column:
 def json_text(value: Column) -> Column:
     """The value as plain JSON text."""
     quoted = F.btrim(F.to_json(F.array(_unmarked(value))), F.lit("[]"))
-    untagged = F.regexp_replace(value, f'"{_MARK}?{_REST_OF_STRING}', '"$1')
-    return F.when(value.startswith(_MARK), quoted).otherwise(F.coalesce(untagged, F.lit("null")))
+    number = _skipping('[^"]++', _KEY, f'"{_MARK}{_REST_OF_STRING}') + f'"{_NUMBER_MARK}([^"]*+)"'
+    string = _skipping('[^"]++', _KEY) + f'"{_MARK}?({_REST_OF_STRING})'
+    untagged = F.regexp_replace(F.regexp_replace(value, number, "$1$2"), string, '$1"$2')
+    return (
+        F.when(value.startswith(_MARK), quoted)
+        .when(value.startswith(_NUMBER_MARK), _unmarked(value))
+        .otherwise(F.coalesce(untagged, F.lit("null")))
+    )
 
 
 def json_fields(value: Column, keys: Sequence[str]) -> Column:
     """The values that an object has for the keys, as a struct. Anything else has only nulls."""
+    return read_json(value, StructType([StructField(key, StringType()) for key in keys]))
 
-    def struct_of(prefix: str) -> StructType:
-        return StructType([StructField(prefix + key, StringType()) for key in keys])
-
-    return read_json(value, struct_of(_MARK)).cast(struct_of(""))
 
-
-def json_members(value: Column) -> Column:
-    """An object's (key, value) pairs, with the last of repeated keys; null for anything else."""
-
-    def member(entry: Column) -> Column:
-        return F.struct(_unmarked(entry["key"]).alias("key"), entry["value"].alias("value"))
-
-    return F.transform(last_entries(value), member)
+def json_members(value: Column | str) -> Column:
+    """An object's (key, value) pairs in text order, repeated keys included; else null."""
+    return F.map_entries(read_json(value, "map<string,string>"))
 
 
 def json_elements(value: Column) -> Column:
@@ -88,7 +100,7 @@ def json_elements(value: Column) -> Column:
 
 
 def last_entries(text: Column | str) -> Column:
-    """An object's entries as ``from_json`` reads them, but only the last of each key."""
+    """As :func:`json_members`, but only the last of each key, in the order of the keys."""
 
     def ranked(entry: Column, place: Column) -> Column:
         return F.struct(entry["key"].alias("key"), -place, entry.alias("entry"))
@@ -96,8 +108,12 @@ def last_entries(text: Column | str) -> Column:
     def first_of_each_key(rows: Column) -> Column:
         return F.filter(rows, lambda row, i: ~row["key"].eqNullSafe(F.get(rows, i - 1)["key"]))
 
-    entries = F.map_entries(read_json(text, "map<string,string>"))
-    return let(F.sort_array(F.transform(entries, ranked)), first_of_each_key)["entry"]
+    return let(F.sort_array(F.transform(json_members(text), ranked)), first_of_each_key)["entry"]
+
+
+def _skipping(*patterns: str) -> str:
+    """A group of all that these patterns match from where the last match ended."""
+    return rf"\G((?:{'|'.join(patterns)})*+)"
 
 
 def _unmarked(string: Column) -> Column:

@@ -1,15 +1,16 @@
 """Read JSON messages against a declared struct, strictly.
 
-Only the first value in the text counts, unknown keys are ignored, the last of repeated keys wins,
-and one mistyped declared field spoils the message. Leaves can be strings, integers or doubles.
+Only the first value in the text counts, unknown keys are ignored, and the last of repeated keys
+wins. One mistyped declared field spoils the message, even if its key is repeated later. Leaves can
+be strings, integers or doubles.
 
 Checking the type of every field would triple the cost of a message. So each is read once with its
-leaves as text, and only the few whose leaves leave a doubt are checked field by field.
+leaves as text, and only the few whose text leaves a doubt are checked field by field.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
-from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column
@@ -32,20 +33,22 @@ from clinicrelay.functions.json import (
     json_members,
     json_string,
     json_type,
-    last_entries,
     read_json,
     tagged,
 )
-from clinicrelay.functions.text import is_blank, padded
+from clinicrelay.functions.text import padded
 
-# How an array or object begins once it has been turned into text.
-_NESTED_OPENINGS = ("[", '{"', "{}")
 # Spellings that fit a numeric field whether they were sent as a number or as a string.
-_PLAIN_NUMBER = {IntegerType(): r"\A-?\d{1,9}\z", DoubleType(): r"\A-?\d++(\.\d++)?\z"}
-# Everything that a string in a numeric field may hold, unless it is blank and so means null.
+_PLAIN_NUMBER = {IntegerType(): r"-?\d{1,9}", DoubleType(): r"-?\d{1,99}(?:\.\d++)?"}
+# An escaped letter, by which a key could hide from a search of the text.
+_ESCAPED_LETTER = r"\\u00[4-7]"
+# The strings that mean null in a numeric field, and those that mean a double which is not finite.
+_QUOTED_NULL = padded("(null)?")
+_NOT_FINITE = r"\A(NaN|-?Infinity|-?INF)\z"
+# Everything else that a string in a numeric field may hold.
 _QUOTED_NUMBER = {
     IntegerType(): padded(r"[+-]?\d++"),
-    DoubleType(): padded(r"[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?"),
+    DoubleType(): padded(r"[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?") + f"|{_NOT_FINITE}",
 }
 _NULL_ROOT = r"\A[ \t\r\n]*+null\b"
 
@@ -61,17 +64,14 @@ def if_sound(loose: Column, text: Column | str, declared: StructType) -> Column:
     The JSON value ``null`` is sound, and gives a struct whose fields are all null.
     """
     was_read = loose.isNotNull() & loose[UNREAD].isNull()
-    texts = F.concat_ws("", *_text_leaves(loose, declared))
-    doubts = [*map(texts.contains, _NESTED_OPENINGS), *_number_doubts(loose, declared)]
 
     def checked(doubtful: Column) -> Column:
         has_no_fault = F.size(type_faults(doubtful, declared)) == 0
-        message = F.when(was_read, loose).otherwise(_read_by_key(doubtful, declared))
         return F.when(doubtful.rlike(_NULL_ROOT), loose).when(
-            has_no_fault, let(message, lambda sound: _unquoted_numbers(sound, declared))
+            was_read & has_no_fault, _unquoted_numbers(loose, declared)
         )
 
-    return F.when(was_read & ~_any(doubts), loose).otherwise(let(text, checked))
+    return F.when(was_read & ~_is_doubtful(text, declared), loose).otherwise(let(text, checked))
 
 
 def with_numbers(sound: Column, declared: DataType) -> Column:
@@ -82,7 +82,8 @@ def with_numbers(sound: Column, declared: DataType) -> Column:
 def type_faults(text: Column | str, declared: StructType) -> Column:
     """All places where an object breaks the declared types, as (field_path, found_type) structs.
 
-    Nothing inside a faulty value is examined. Null unless the text is a well-formed object.
+    They are in text order. Nothing inside a faulty value is examined. Null unless the text is a
+    well-formed object.
     """
     return _member_faults(tagged(text), declared, F.lit(None).cast("string"))
 
@@ -127,21 +128,7 @@ def _holds_number(value: Column, declared: NumericType) -> Column:
     content = json_string(value)
     quoted = content.rlike(_QUOTED_NUMBER[declared]) & with_numbers(content, declared).isNotNull()
     bare = with_numbers(_unquoted_numbers(value, declared), declared).isNotNull()
-    return F.when(content.isNull(), bare).otherwise(is_blank(content) | quoted)
-
-
-def _read_by_key(text: Column, declared: StructType) -> Column:
-    """As :func:`read_loosely`, which gives up on a mistyped value that a later key overrides."""
-
-    def read(members: Column) -> Column:
-        def field_value(field: StructField) -> Column:
-            schema, member = _with_numbers_as(StringType(), field.dataType), members[field.name]
-            return member if schema == StringType() else read_json(member, schema)
-
-        fields = [field_value(field).alias(field.name) for field in declared]
-        return F.struct(*fields, F.lit(None).cast("string").alias(UNREAD))
-
-    return let(F.map_from_entries(last_entries(text)), read)
+    return F.when(content.isNull(), bare).otherwise(content.rlike(_QUOTED_NULL) | quoted)
 
 
 def _unquoted_numbers(value: Column, declared: DataType) -> Column:
@@ -158,28 +145,27 @@ def _unquoted_numbers(value: Column, declared: DataType) -> Column:
     return mended
 
 
-def _text_leaves(value: Column, declared: DataType) -> list[Column]:
-    """The declared strings of a value. Those inside an array come as arrays of strings."""
-    if isinstance(declared, StructType):
-        by_field = [_text_leaves(value[field.name], field.dataType) for field in declared]
-        return list(chain.from_iterable(by_field))
-    if isinstance(declared, ArrayType):
-        return _text_leaves(value, declared.elementType)
-    return [value] if isinstance(declared, StringType) else []
+def _is_doubtful(text: Column | str, declared: StructType) -> Column:
+    """False if the text shows that no occurrence of a declared leaf's key has a mistyped value."""
+    leaves = set(_leaves(declared))
+    text_keys = "|".join(sorted(f'"{key}"' for key, kind in leaves if kind == StringType()))
+    patterns = [rf'"(?=\s*+:\s*+[\[{{])(?<={text_keys})', _ESCAPED_LETTER]
+    patterns += sorted(
+        rf'"{key}"\s*+:\s*+(?!null|("?){_PLAIN_NUMBER[kind]}\1\s*+[,}}])'
+        for key, kind in leaves
+        if kind in _PLAIN_NUMBER
+    )
+    return reduce(or_, [F.rlike(text, F.lit(pattern)) for pattern in patterns])
 
 
-def _number_doubts(value: Column, declared: DataType) -> list[Column]:
-    """Conditions that hold if a declared number is spelled in any but the plainest way."""
+def _leaves(declared: DataType, key: str = "") -> Iterator[tuple[str, DataType]]:
     if isinstance(declared, StructType):
-        by_field = [_number_doubts(value[field.name], field.dataType) for field in declared]
-        return list(chain.from_iterable(by_field))
-    if isinstance(declared, ArrayType):
-        return [F.exists(value, lambda item: _any(_number_doubts(item, declared.elementType)))]
-    return [~value.rlike(_PLAIN_NUMBER[declared])] if isinstance(declared, NumericType) else []
-
-
-def _any(conditions: list[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False)).eqNullSafe(True)
+        for field in declared:
+            yield from _leaves(field.dataType, field.name)
+    elif isinstance(declared, ArrayType):
+        yield from _leaves(declared.elementType, key)
+    else:
+        yield key, declared
 
 
 def _with_numbers_as(leaf: DataType, declared: DataType) -> DataType:

@@ -7,27 +7,25 @@ strongly the more often and the more reliably it pointed there.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicrelay.algorithms.lookups import join_lookup
-from clinicrelay.functions.columns import commonest
+from clinicrelay.algorithms.lookups import sized_for_join
+from clinicrelay.functions.columns import commonest, let
 from clinicrelay.functions.json import non_blank_string
 from clinicrelay.functions.times import moment
-from clinicrelay.operators.decoding import with_body
 from clinicrelay.operators.routing import CODE_REASONS, decide_routes
 from clinicrelay.schemas import POSITION
 from clinicrelay.storage import checkpointed
 
 # The columns that make up each kind of clue. Site and second code together settle the sites
-# that send for a neighbour, and annexes that share a code. The last is common to all messages.
-_CLUES = (
-    ("msg_key", "mfl_code"),
-    ("msg_key",),
-    ("mfl_code",),
-    ("clinician_id",),
-    (),
-)
+# that send for a neighbour, and annexes that share a code.
+_CLUES = {
+    "site_and_code": ("msg_key", "mfl_code"),
+    "site": ("msg_key",),
+    "second_code": ("mfl_code",),
+    "clinician": ("clinician_id",),
+}
 
 
 def proposed_destinations(feeds: DataFrame, holdout_from: datetime) -> DataFrame:
@@ -42,53 +40,54 @@ def proposed_destinations(feeds: DataFrame, holdout_from: datetime) -> DataFrame
         .when(F.col("received_at") >= moment(holdout_from), "holdout")
         .otherwise("training")
     )
-    clues = [F.xxhash64(F.lit(kind), *columns) for kind, columns in enumerate(_CLUES)]
+    clues = [F.xxhash64(F.lit(kind), *columns).alias(kind) for kind, columns in _CLUES.items()]
     records = checkpointed(
-        with_body(decide_routes(feeds), "clinicianId")
+        decide_routes(feeds, "clinicianId")
         .where(is_routed | F.col("reason").isin(*CODE_REASONS))
         .withColumn("clinician_id", non_blank_string(F.col("body.clinicianId")))
         .select(
             *POSITION,
             row_kind.alias("row_kind"),
             F.when(is_routed, F.col("destination")).alias("actual_topic"),
-            F.array(*clues).alias("clues"),
+            *clues,
         )
         .distinct()
     )
-    sightings = records.withColumn("clue", F.explode("clues"))
     is_training = F.col("row_kind") == "training"
-    model = _learn(sightings.where(is_training))
-    votes = join_lookup(sightings.where(~is_training), model, ["clue"])
-    return _count_votes(votes)
-
-
-def _learn(sightings: DataFrame) -> DataFrame:
-    """Per clue, its commonest destination and the ``belief`` that the next message goes there."""
-    return (
-        sightings.groupBy("clue", "actual_topic")
-        .count()
-        .groupBy("clue")
-        .agg(
-            commonest("actual_topic", "count").alias("proposed_topic"),
-            (F.max("count") / (F.sum("count") + 0.5)).alias("belief"),
-        )
-    )
+    sightings = records.where(is_training).unpivot("actual_topic", list(_CLUES), "kind", "clue")
+    model = checkpointed(_learn(sightings, "kind", "clue"))
+    # Without any clue, a message goes where most messages do.
+    prior = _learn(records.where(is_training)).scalar()
 
+    voted = records.where(~is_training).withColumn("prior", prior)
+    for kind in _CLUES:
+        lookup = model.where(F.col("kind") == kind).drop("kind").toDF(kind, f"by_{kind}")
+        voted = voted.join(sized_for_join(lookup), kind, "left")
+    votes = F.array_compact(F.array("prior", *[f"by_{kind}" for kind in _CLUES]))
+    proposal = F.inline(F.array(let(votes, _count)))
+    return voted.select(*POSITION, "row_kind", "actual_topic", proposal)
 
-def _count_votes(votes: DataFrame) -> DataFrame:
-    """The winner per record. Its confidence is its best belief, less the share of dissent."""
-    record = [*POSITION, "row_kind", "actual_topic"]
-    # Decimal weights add up to the same total in any order, so a tie is always settled alike.
-    weight = (-F.log1p(-F.col("belief"))).cast("decimal(18,15)")
-    winner = F.max(F.struct("weight", "belief", "proposed_topic"))
-    share = winner["weight"].cast("double") / F.sum("weight").cast("double")
-    return (
-        votes.repartition(*POSITION)
-        .groupBy(*record, "proposed_topic")
-        .agg(F.sum(weight).alias("weight"), F.max("belief").alias("belief"))
-        .groupBy(*record)
-        .agg(
-            winner["proposed_topic"].alias("proposed_topic"),
-            F.zeroifnull(winner["belief"] * share).alias("confidence"),
-        )
-    )
+
+def _learn(sightings: DataFrame, *clue: str) -> DataFrame:
+    """Per clue a ``vote``: its commonest destination, and the belief that the next goes there."""
+    belief = F.max("count") / (F.sum("count") + 0.5)
+    vote = F.struct(commonest("actual_topic", "count").alias("topic"), belief.alias("belief"))
+    return sightings.groupBy(*clue, "actual_topic").count().groupBy(*clue).agg(vote.alias("vote"))
+
+
+def _count(votes: Column) -> Column:
+    """The winner of one record's votes. Its confidence is its best belief, less the dissent."""
+
+    def weight_of(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0.0), lambda total, vote: total - F.log1p(-vote["belief"]))
+
+    def with_support(vote: Column) -> Column:
+        support = weight_of(F.filter(votes, lambda other: other["topic"] == vote["topic"]))
+        confidence = vote["belief"] * F.try_divide(support, weight_of(votes))
+        return F.struct(support, confidence.alias("confidence"), vote["topic"].alias("topic"))
+
+    def proposal(winner: Column) -> Column:
+        confidence = F.zeroifnull(winner["confidence"]).alias("confidence")
+        return F.struct(winner["topic"].alias("proposed_topic"), confidence)
+
+    return let(F.array_max(F.transform(votes, with_support)), proposal)

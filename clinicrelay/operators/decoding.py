@@ -1,16 +1,19 @@
 """Turn message text into typed columns. Every stage works on tables and on streams alike."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clinicrelay.functions.json import (
-    json_fields,
-    json_members,
     json_string,
     json_text,
     json_type,
+    last_entries,
+    scalar_text,
     tagged,
+    tagged_exactly,
 )
 from clinicrelay.functions.text import is_blank
 from clinicrelay.functions.validation import if_sound, read_loosely, type_faults, with_numbers
@@ -35,22 +38,21 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def decode_headers(messages: DataFrame) -> DataFrame:
+def decode_headers(messages: DataFrame, *body_keys: str) -> DataFrame:
     """Add ``status`` and the seven header columns, which are null unless the status is ok.
 
     The status is the first that applies of empty_message, parse_error, missing_header and ok.
+    Given ``body_keys``, the same parse also adds ``body``: a struct of the JSON values, of whatever
+    type, of these top-level keys.
     """
     unsound = F.when(is_blank("msg_value"), "empty_message").otherwise("parse_error")
-    return _with_message(messages, *ROUTED_MESSAGE).select(
-        *messages.columns, _status(unsound), *_header_columns()
+    body = F.struct(*[f"_message.{key}" for key in body_keys]).alias("body")
+    columns = [*_header_columns(scalar_text), body] if body_keys else _header_columns()
+    return _with_message(messages, ROUTED_MESSAGE, body_keys).select(
+        *messages.columns, _status(unsound), *columns
     )
 
 
-def with_body(messages: DataFrame, *keys: str) -> DataFrame:
-    """Add ``body``: a struct of the JSON values, of whatever type, of some top-level keys."""
-    return with_computed(messages, "body", json_fields(tagged("msg_value"), keys))
-
-
 def decode_dispensations(messages: DataFrame) -> DataFrame:
     """Add ``status``, the header and body columns and the typed ``drugs`` list.
 
@@ -61,7 +63,7 @@ def decode_dispensations(messages: DataFrame) -> DataFrame:
     def body(key: str) -> Column:
         return F.when(F.isnotnull(f"_message.{HEADER_KEY}"), F.col(f"_message.{key}"))
 
-    return _with_message(messages, *DISPENSATION_MESSAGE).select(
+    return _with_message(messages, DISPENSATION_MESSAGE).select(
         *messages.columns,
         _status(F.lit("parse_error")),
         *_header_columns(),
@@ -92,7 +94,7 @@ def extra_fields(messages: DataFrame) -> DataFrame:
     return (
         decode_headers(messages)
         .where(F.col("status").isin("ok", "missing_header"))
-        .select(*messages.columns, F.inline(json_members(tagged("msg_value"))))
+        .select(*messages.columns, F.inline(last_entries(tagged_exactly("msg_value"))))
         .where(F.col("key") != HEADER_KEY)
         .select(
             *messages.columns,
@@ -111,16 +113,21 @@ def dispensation_faults(messages: DataFrame) -> DataFrame:
     return spoiled.select(*messages.columns, F.inline(faults))
 
 
-def _with_message(messages: DataFrame, *declared: StructField) -> DataFrame:
+def _with_message(
+    messages: DataFrame, declared: StructType, body_keys: tuple[str, ...] = ()
+) -> DataFrame:
     """Add ``_message``: a struct of the declared fields, or null unless the text is sound."""
-    loose, checked = _reading_steps(declared)
+    loose, checked = _reading_steps(tuple(declared), body_keys)
     return with_computed(messages.withColumn("_loose", loose), "_message", checked)
 
 
 @built_once
-def _reading_steps(fields: tuple[StructField, ...]) -> tuple[Column, Column]:
-    declared = StructType(list(fields))
-    return read_loosely("msg_value", declared), if_sound(F.col("_loose"), "msg_value", declared)
+def _reading_steps(
+    fields: tuple[StructField, ...], body_keys: tuple[str, ...]
+) -> tuple[Column, Column]:
+    wanted = StructType([*fields, *(StructField(key, StringType()) for key in body_keys)])
+    loose = read_loosely(tagged("msg_value") if body_keys else "msg_value", wanted)
+    return loose, if_sound(F.col("_loose"), "msg_value", StructType(list(fields)))
 
 
 def _status(unsound: Column) -> Column:
@@ -132,6 +139,6 @@ def _status(unsound: Column) -> Column:
     )
 
 
-def _header_columns() -> list[Column]:
+def _header_columns(read: Callable[[Column], Column] = lambda text: text) -> list[Column]:
     header = f"_message.{HEADER_KEY}"
-    return [F.col(f"{header}.{key}").alias(name) for key, name in HEADER_FIELDS.items()]
+    return [read(F.col(f"{header}.{key}")).alias(name) for key, name in HEADER_FIELDS.items()]

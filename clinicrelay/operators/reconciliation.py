@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from clinicrelay.algorithms.ordering import first_row
 from clinicrelay.functions.json import json_elements, json_fields, non_blank_string
 from clinicrelay.functions.text import is_blank
-from clinicrelay.operators.decoding import with_body
 from clinicrelay.operators.eligibility import forwarded_on_arrival
 from clinicrelay.operators.ledger import named_medications
 from clinicrelay.operators.routing import routed_messages, routed_with_texts
@@ -20,7 +19,7 @@ def first_prescriptions(messages: DataFrame) -> DataFrame:
         lambda drug: json_fields(drug, ["medicationId"])["medicationId"],
     )
     medications = F.array_distinct(F.array_compact(F.transform(ids, non_blank_string)))
-    bodies = with_body(routed_messages(messages), "prescriptionUuid", "prescribedDrugs")
+    bodies = routed_messages(messages, "prescriptionUuid", "prescribedDrugs")
     prescriptions = bodies.select(
         non_blank_string(F.col("body.prescriptionUuid")).alias("prescription_uuid"),
         "topic",

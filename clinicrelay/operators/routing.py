@@ -9,7 +9,7 @@ from clinicrelay.functions.codes import clean_code, destination_name, is_valid_t
 from clinicrelay.functions.json import non_blank_string
 from clinicrelay.functions.letters import error_text, wrap_letter
 from clinicrelay.functions.text import is_blank
-from clinicrelay.operators.decoding import decode_headers, with_body, with_computed
+from clinicrelay.operators.decoding import decode_headers, with_computed
 from clinicrelay.schemas import DELIVERY_COLUMNS, POSITION
 
 DEAD_LETTER_TOPIC = "dead-letter"
@@ -18,11 +18,12 @@ DEAD_LETTER_TOPIC = "dead-letter"
 CODE_REASONS = ("missing_code", "invalid_code", "invalid_destination")
 
 
-def decide_routes(messages: DataFrame) -> DataFrame:
+def decide_routes(messages: DataFrame, *body_keys: str) -> DataFrame:
     """Add the decoded header, the cleaned ``code``, its ``destination`` and a ``reason``.
 
     The reason is the first check that fails, or null for a message that can be routed. Only the
-    header's facility code decides: feed, key and age play no part.
+    header's facility code decides: feed, key and age play no part. For ``body_keys`` see
+    :func:`clinicrelay.operators.decoding.decode_headers`.
     """
     reason = (
         F.when(F.col("status") != "ok", F.col("status"))
@@ -31,22 +32,22 @@ def decide_routes(messages: DataFrame) -> DataFrame:
         .when(~is_valid_topic("destination"), "invalid_destination")
     )
     return (
-        with_computed(decode_headers(messages), "code", clean_code("hmis_code"))
+        with_computed(decode_headers(messages, *body_keys), "code", clean_code("hmis_code"))
         .withColumn("destination", destination_name("code"))
         .withColumn("reason", reason)
     )
 
 
-def routed_messages(messages: DataFrame) -> DataFrame:
+def routed_messages(messages: DataFrame, *body_keys: str) -> DataFrame:
     """The decisions for the messages that can be routed, with the destination as ``topic``."""
-    routed = decide_routes(messages).where(F.isnull("reason"))
+    routed = decide_routes(messages, *body_keys).where(F.isnull("reason"))
     return routed.drop("status", "reason").withColumnRenamed("destination", "topic")
 
 
 def routed_with_texts(messages: DataFrame, columns_by_key: Mapping[str, str]) -> DataFrame:
     """The routed messages with top-level body keys as columns: a non-blank string, or else null."""
     texts = {name: non_blank_string(F.col("body")[key]) for key, name in columns_by_key.items()}
-    return with_body(routed_messages(messages), *columns_by_key).withColumns(texts).drop("body")
+    return routed_messages(messages, *columns_by_key).withColumns(texts).drop("body")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
@@ -55,18 +56,20 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 
 def route(messages: DataFrame, dead_letter_topic: str = DEAD_LETTER_TOPIC) -> DataFrame:
-    """One delivery per message: unchanged to its facility, or as a letter to the dead letters.
+    """One delivery per message: unchanged to its facility, or as a letter to the dead letters."""
+    return address(decide_routes(messages), dead_letter_topic)
+
+
+def address(decided: DataFrame, dead_letter_topic: str = DEAD_LETTER_TOPIC) -> DataFrame:
+    """Turn routing decisions into deliveries.
 
     The new topic is also the key, which keeps a destination in one broker partition, in order.
     """
     is_routed = F.isnull("reason")
     topic = F.when(is_routed, F.col("destination")).otherwise(dead_letter_topic)
     value = F.when(is_routed, F.col("msg_value")).otherwise(wrap_letter(_error(), "msg_value"))
-    return (
-        decide_routes(messages)
-        .withColumns({"topic": topic, "msg_key": topic, "msg_value": value})
-        .select(*DELIVERY_COLUMNS)
-    )
+    addressed = decided.withColumns({"topic": topic, "msg_key": topic, "msg_value": value})
+    return addressed.select(*DELIVERY_COLUMNS)
 
 
 def to_destination(messages: DataFrame, topic_column: str) -> DataFrame:

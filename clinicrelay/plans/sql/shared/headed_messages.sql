@@ -8,16 +8,19 @@ WITH listed AS (
     ) AS msh
     FROM listed
 ), typed AS (
-    SELECT *, CASE
-        WHEN json_type(body['msh']) NOT IN ('OBJECT', 'NULL')
-            THEN [{'path': 'msh', 'found': json_type(body['msh'])}]
-        ELSE [
-            {'path': 'msh.' || name, 'found': json_type(msh[name])}
-            FOR name IN ['timestamp', 'sendingApplication', 'receivingApplication', 'messageId',
-                'hmisCode', 'mflCode', 'messageType']
-            IF json_type(msh[name]) IN ('OBJECT', 'ARRAY')
-        ]
-    END AS header_faults
+    SELECT *, flatten([
+        CASE
+            WHEN json_type(member.value) NOT IN ('OBJECT', 'NULL')
+                THEN [{'path': 'msh', 'found': json_type(member.value)}]
+            ELSE [
+                {'path': 'msh.' || field[1], 'found': field[2]}
+                FOR field IN list_zip(json_keys(member.value), json_type(member.value, '$.*'))
+                IF field[2] IN ('OBJECT', 'ARRAY') AND field[1] IN ('timestamp',
+                    'sendingApplication', 'receivingApplication', 'messageId', 'hmisCode',
+                    'mflCode', 'messageType')
+            ]
+        END FOR member IN occurrences IF member.name = 'msh'
+    ]) AS header_faults
     FROM opened
 ), judged AS (
     SELECT *, CASE

@@ -37,5 +37,6 @@ WITH texts AS (
     FROM checked
 )
 SELECT * EXCLUDE (names, members),
+    [{'name': name, 'value': members[i]} FOR name, i IN names] AS occurrences,
     map_from_entries([(name, members[i]) FOR name, i IN names IF name NOT IN names[i + 1:]]) AS body
 FROM listed

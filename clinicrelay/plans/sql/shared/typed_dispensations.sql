@@ -9,41 +9,33 @@ WITH opened AS (
     ] AS elements
     FROM headed_messages
     WHERE feed = 'dispensations'
-), spelled AS (
-    SELECT * REPLACE ([
-        struct_insert(e,
-            quantity := regexp_replace(
-                e.fields['quantityDispensed'] ->> '$', '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
-            dose := regexp_replace(
-                e.fields['unitQuantityPerDose'] ->> '$', '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
-        ) FOR e IN elements
-    ] AS elements)
+), drug_lists AS (
+    SELECT *, [member.value FOR member IN occurrences IF member.name = 'dispensedDrugs'] AS lists
     FROM opened
-), converted AS (
-    SELECT * REPLACE ([
-        struct_insert(e,
-            quantity_dispensed := CASE
-                WHEN json_type(e.fields['quantityDispensed']) = 'DOUBLE'
-                    OR regexp_full_match(e.quantity, '[+-]?\d+')
-                THEN try_cast(trunc(try_cast(e.quantity AS DOUBLE)) AS INT)
-            END,
-            unit_quantity_per_dose := CASE
-                WHEN regexp_full_match(e.dose, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-                THEN try_cast(e.dose AS DOUBLE)
-            END
-        ) FOR e IN elements
-    ] AS elements)
-    FROM spelled
+), every_drug AS (
+    SELECT *, flatten([json_extract(list, '$[*]') FOR list IN lists]) AS all_elements
+    FROM drug_lists
+), every_field AS (
+    SELECT *, flatten([[
+        {
+            'name': field[1], 'kind': json_type(field[2]), 'text': field[2] ->> '$',
+            'trimmed': regexp_replace(field[2] ->> '$', '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+        } FOR field IN list_zip(json_keys(drug), json_extract(drug, '$.*'))
+    ] FOR drug IN all_elements]) AS all_fields
+    FROM every_drug
 ), typed AS (
-    SELECT * EXCLUDE (elements),
+    SELECT * EXCLUDE (elements, lists, all_elements, all_fields),
         CASE WHEN json_type(body['dispensedDrugs']) = 'ARRAY' THEN [
             {
                 'line_number': i::INT,
                 'is_null_line': e.kind = 'NULL',
                 'msl_drug_id': e.fields['mslDrugId'] ->> '$',
-                'quantity_dispensed': e.quantity_dispensed,
+                'quantity_dispensed': try_cast(trunc(try_cast(regexp_replace(
+                    e.fields['quantityDispensed'] ->> '$', '[\x00-\x20]', '', 'g'
+                ) AS DOUBLE)) AS INT),
                 'dose_strength': e.fields['doseStrength'] ->> '$',
-                'unit_quantity_per_dose': e.unit_quantity_per_dose,
+                'unit_quantity_per_dose': try_cast(regexp_replace(
+                    e.fields['unitQuantityPerDose'] ->> '$', '[\x00-\x20]', '', 'g') AS DOUBLE),
                 'frequency': e.fields['frequency'] ->> '$',
                 'unit_of_measurement': e.fields['unitOfMeasurement'] ->> '$',
                 'medication_id': e.fields['medicationId'] ->> '$',
@@ -54,33 +46,35 @@ WITH opened AS (
         list_concat(
             header_faults,
             [
-                {'path': name, 'found': json_type(body[name])}
-                FOR name IN ['patientGuid', 'artNumber', 'hmisCode', 'nextVisitDate',
-                    'transactionTime', 'dispensationDate', 'clinician', 'clinicianId',
-                    'prescriptionUuid']
-                IF json_type(body[name]) IN ('OBJECT', 'ARRAY')
+                {'path': member.name, 'found': json_type(member.value)} FOR member IN occurrences
+                IF json_type(member.value) IN ('OBJECT', 'ARRAY') AND member.name IN ('patientGuid',
+                    'artNumber', 'hmisCode', 'nextVisitDate', 'transactionTime', 'dispensationDate',
+                    'clinician', 'clinicianId', 'prescriptionUuid')
             ],
             [
-                {'path': 'dispensedDrugs', 'found': kind}
-                FOR kind IN [json_type(body['dispensedDrugs'])] IF kind NOT IN ('ARRAY', 'NULL')
+                {'path': 'dispensedDrugs', 'found': json_type(list)}
+                FOR list IN lists IF json_type(list) NOT IN ('ARRAY', 'NULL')
             ],
             [
-                {'path': 'dispensedDrugs[]', 'found': e.kind}
-                FOR e IN elements IF e.kind NOT IN ('OBJECT', 'NULL')
+                {'path': 'dispensedDrugs[]', 'found': json_type(drug)}
+                FOR drug IN all_elements IF json_type(drug) NOT IN ('OBJECT', 'NULL')
             ],
-            flatten([[
-                {'path': 'dispensedDrugs[].' || name, 'found': json_type(e.fields[name])}
-                FOR name IN ['mslDrugId', 'quantityDispensed', 'doseStrength',
-                    'unitQuantityPerDose', 'frequency', 'unitOfMeasurement', 'medicationId']
-                IF CASE name
-                    WHEN 'quantityDispensed' THEN e.quantity <> '' AND e.quantity_dispensed IS NULL
-                    WHEN 'unitQuantityPerDose'
-                        THEN e.dose <> '' AND e.unit_quantity_per_dose IS NULL
-                    ELSE json_type(e.fields[name]) IN ('OBJECT', 'ARRAY')
+            [
+                {'path': 'dispensedDrugs[].' || f.name, 'found': f.kind} FOR f IN all_fields
+                IF CASE
+                    WHEN f.name IN ('mslDrugId', 'doseStrength', 'frequency', 'unitOfMeasurement',
+                        'medicationId') THEN f.kind IN ('OBJECT', 'ARRAY')
+                    WHEN f.kind = 'NULL' OR f.trimmed IN ('', 'null') THEN false
+                    WHEN f.name = 'quantityDispensed'
+                        THEN NOT (f.kind = 'DOUBLE' OR regexp_full_match(f.trimmed, '[+-]?\d+'))
+                            OR try_cast(trunc(try_cast(f.trimmed AS DOUBLE)) AS INT) IS NULL
+                    WHEN f.name = 'unitQuantityPerDose'
+                        THEN NOT regexp_full_match(f.text, 'NaN|-?Infinity|-?INF') AND NOT
+                            regexp_full_match(f.trimmed, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                 END
-            ] FOR e IN elements])
+            ]
         ) AS faults
-    FROM converted
+    FROM every_field
 ), inspected AS (
     SELECT *,
         CASE

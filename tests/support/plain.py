@@ -20,11 +20,23 @@ TYPE_NAMES = {
 }
 
 
-def first_value(text):
+class Members(dict):
+    """A JSON object that also remembers the values which a repeated key overrode."""
+
+    def __init__(self, pairs=()):
+        super().__init__(pairs)
+        self.pairs = pairs
+
+    def read(self, key, convert):
+        return [None, *(convert(value) for name, value in self.pairs if name == key)][-1]
+
+
+def first_value(text, **options):
     def refuse(constant):
         raise ValueError(constant)
 
-    return json.JSONDecoder(parse_constant=refuse).raw_decode((text or "").lstrip(" \t\r\n"))[0]
+    decoder = json.JSONDecoder(parse_constant=refuse, **options)
+    return decoder.raw_decode((text or "").lstrip(" \t\r\n"))[0]
 
 
 def header(text):
@@ -32,11 +44,10 @@ def header(text):
     if not (text or "").strip(PADDING):
         return "empty_message", None
     try:
-        msh = _object(first_value(text)).get("msh")
-        fields = [_text(_object(msh).get(key)) for key in HEADER.split()]
+        fields = _root(text).read("msh", _header)
     except ValueError:
         return "parse_error", None
-    return ("missing_header", None) if msh is None else ("ok", fields)
+    return ("missing_header", None) if fields is None else ("ok", fields)
 
 
 def dispensation(text):
@@ -44,11 +55,10 @@ def dispensation(text):
     status, fields = header(text)
     if status in ("empty_message", "parse_error"):
         return "parse_error", None
-    root = _object(first_value(text))
+    root = _root(text)
     try:
-        body = [_text(root.get(key)) for key in BODY.split()]
-        drugs = _expect(root.get("dispensedDrugs"), list)
-        drugs = drugs and [None if drug is None else _drug(_object(drug)) for drug in drugs]
+        body = [root.read(key, _text) for key in BODY.split()]
+        drugs = root.read("dispensedDrugs", _drugs)
     except (ValueError, OverflowError):
         return "parse_error", None
     return status, fields and [*fields, *body, drugs]
@@ -60,8 +70,14 @@ def _expect(value, *types):
     return value
 
 
-def _object(value):
-    return _expect(value, dict) or {}
+def _root(text):
+    return _expect(first_value(text, object_pairs_hook=Members), Members) or Members()
+
+
+def _header(msh):
+    if _expect(msh, Members) is None:
+        return None
+    return [msh.read(key, _text) for key in HEADER.split()]
 
 
 def _text(value):
@@ -71,22 +87,38 @@ def _text(value):
 
 def _number(value, convert, pattern):
     if isinstance(_expect(value, str, int, float), str):
-        value = value.strip(PADDING) or None
+        value = None if value.strip(PADDING) in ("", "null") else value.strip(PADDING)
         if value and not re.fullmatch(pattern, value, re.ASCII):
             raise ValueError(value)
     return None if value is None else convert(value)
 
 
-def _drug(drug):
-    quantity = _number(drug.get("quantityDispensed"), int, r"[+-]?\d+")
+def _quantity(value):
+    quantity = _number(value, int, r"[+-]?\d+")
     if not -(2**31) <= (quantity or 0) < 2**31:
         raise ValueError(quantity)
+    return quantity
+
+
+def _dose(value):
+    if value in ("NaN", "Infinity", "-Infinity", "INF", "-INF"):
+        return float(value)
+    return _number(value, float, r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
+
+
+def _drugs(drugs):
+    return _expect(drugs, list) and [_drug(drug) for drug in drugs]
+
+
+def _drug(drug):
+    if _expect(drug, Members) is None:
+        return None
     return (
-        _text(drug.get("mslDrugId")),
-        quantity,
-        _text(drug.get("doseStrength")),
-        _number(drug.get("unitQuantityPerDose"), float, r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"),
-        _text(drug.get("frequency")),
-        _text(drug.get("unitOfMeasurement")),
-        _text(drug.get("medicationId")),
+        drug.read("mslDrugId", _text),
+        drug.read("quantityDispensed", _quantity),
+        drug.read("doseStrength", _text),
+        drug.read("unitQuantityPerDose", _dose),
+        drug.read("frequency", _text),
+        drug.read("unitOfMeasurement", _text),
+        drug.read("medicationId", _text),
     )

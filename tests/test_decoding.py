@@ -1,7 +1,9 @@
 """The messages here are made up, and most are damaged on purpose."""
 
 import json
+import math
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from hypothesis import given
@@ -19,6 +21,7 @@ from clinicrelay.schemas import DISPENSATION_FIELDS, DRUG_FIELDS, HEADER_FIELDS,
 from clinicrelay.sources.tables import ROUTED_FEEDS, scan_feeds
 from tests.support import plain
 from tests.support.awkward import awkward_tables
+from tests.support.compare import assert_same_rows
 from tests.support.messages import dispensation, drug, message
 from tests.support.tables import by_offset, feed
 
@@ -95,8 +98,8 @@ def test_a_message_damaged_at_any_place_decodes_as_in_plain_python(spark):
         ),
         (
             "unitQuantityPerDose",
-            [("1.5", 1.5), (2, 2.0), (" -.5e1\n", -5.0), (1e-7, 1e-7), ("", None)],
-            ["1,5", "1.5d", "NaN", "inf", ".", False, {}],
+            [("1.5", 1.5), (2, 2.0), (" -.5e1\n", -5.0), (1e-7, 1e-7), ("", None), ("null", None)],
+            ["1,5", "1.5d", " NaN", "+INF", "NULL", "inf", ".", False, {}],
         ),
     ],
 )
@@ -118,6 +121,42 @@ def test_a_number_too_large_for_a_double_is_an_infinite_dose_but_no_quantity(spa
     assert quantity.status == "parse_error"
 
 
+def test_doses_that_are_spelled_as_not_finite(spark):
+    drugs = [{"unitQuantityPerDose": dose} for dose in ("NaN", "Infinity", "-Infinity", "-INF")]
+    row = decode_dispensations(feed(spark, [dispensation(dispensedDrugs=drugs)])).first()
+    undefined, *infinite = [line.unit_quantity_per_dose for line in row.drugs]
+    assert math.isnan(undefined) and infinite == [math.inf, -math.inf, -math.inf]
+
+
+def test_a_mistyped_value_spoils_the_message_even_if_its_key_is_repeated(spark):
+    texts = [
+        '{"msh":"x","msh":{}}',
+        '{"msh":{"hmisCode":[],"hmisCode":"A"}}',
+        '{"msh":{"hmis\\u0043ode" : {}},"msh":{}}',
+        '{"msh":{},"dispensedDrugs":[{"quantityDispensed":"1,5"}],"dispensedDrugs":null}',
+        '{"msh":{"hmisCode":1,"hmisCode":"A"},"other":{"hmisCode":[]}}',
+    ]
+    statuses = [row.status for row in by_offset(decode_dispensations(feed(spark, texts)))]
+    assert statuses == ["parse_error"] * 4 + ["ok"]
+
+
+def test_extra_fields_keep_every_digit_every_mark_and_the_longest_key(spark):
+    numbers = "1e400, 1e-400, 9007199254740993.0, -0.10"
+    nested = '{"#1": [%s, "#2", "~", "a\\":"], "~k": {"1": true}}' % numbers
+    values = dict(zip("abcd", numbers.split(", ")), nested=nested) | {"k" * 50_000: '"#3"'}
+    text = "{" + ",".join(f'"{key}" : {value}' for key, value in values.items()) + "} 1"
+    fields = extra_fields(feed(spark, [text])).collect()
+    assert {row.field_name: json.loads(row.value_json, parse_float=Decimal) for row in fields} == {
+        key: json.loads(value, parse_float=Decimal) for key, value in values.items()
+    }
+    assert Counter(row.json_type for row in fields) == {"number": 4, "object": 1, "string": 1}
+
+
+def test_reading_body_keys_along_changes_no_header(spark):
+    messages = feed(spark, [row["msg_value"] for row in awkward_tables(seed=3)["prescriptions"]])
+    assert_same_rows(decode_headers(messages, "patientGuid"), decode_headers(messages))
+
+
 def test_a_long_message_is_read_to_its_end(spark):
     sound = json.dumps({"notes": "x" * 2_000_000, "msh": {"hmisCode": "A"}})
     decoded = decode_headers(feed(spark, [sound, sound[:-1]])).drop("msg_value")
