@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicrelay.algorithms.lookups import sized_for_join
+from clinicrelay.algorithms.lookups import join_lookup, sized_for_join
 from clinicrelay.storage import checkpointed
 
 
@@ -22,6 +22,7 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     basket. Only frequent sets grow further, and equal tails are merged, so the work depends on
     the variety of baskets rather than on their number. Nothing is ever grouped by a single item.
     """
+    baskets = _without_rare_items(baskets, min_baskets)
     tails = baskets.select(F.array().cast("array<string>").alias("itemset"), "items", "baskets")
     found = []
     while not found or not tails.isEmpty():
@@ -39,3 +40,16 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
             .agg(F.sum("baskets").alias("baskets"))
         )
     return reduce(DataFrame.unionByName, found)
+
+
+def _without_rare_items(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """No frequent set holds a rare item, so none needs to be paired with anything."""
+    basket = F.unhex(F.sha2(F.to_json("items"), 256)).alias("basket")
+    lines = checkpointed(baskets.select(basket, F.explode("items").alias("item"), "baskets"))
+    counts = lines.groupBy("item").agg(F.sum("baskets").alias("baskets"))
+    frequent = counts.where(F.col("baskets") >= min_baskets).select("item")
+    # Equal baskets may come in several rows, each of which adds its number to every item.
+    items = F.sort_array(F.collect_set("item"))
+    number = (F.sum("baskets") / F.size(items)).cast("bigint")
+    kept = join_lookup(lines, frequent, ["item"], "left_semi").groupBy("basket")
+    return checkpointed(kept.agg(items.alias("items"), number.alias("baskets")))

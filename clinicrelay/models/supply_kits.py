@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clinicrelay.storage import checkpointed
 
 _MAX_STARTS = 10
+_MAX_ITERATIONS = 300
 
 
 def facility_groups(
@@ -55,13 +56,14 @@ def _class_mixes(entries: DataFrame, medications: DataFrame, min_lines: int) ->
 
 
 def _assign(mixes: DataFrame, groups: int) -> DataFrame:
-    """Add ``cluster_id`` by k-means, run until nothing moves and again if a group ends up empty."""
+    """Add ``cluster_id`` by k-means, started anew until it settles with no group empty."""
     groups = min(groups, mixes.select("mix").distinct().count())
     if groups < 2:
         return mixes.withColumn("cluster_id", F.lit(0))
     for seed in range(_MAX_STARTS):
-        learner = KMeans(k=groups, seed=seed, maxIter=300, tol=1e-9, predictionCol="cluster_id")
-        model = learner.fit(mixes)
-        if sum(size > 0 for size in model.summary.clusterSizes) == groups:
-            break
-    return model.transform(mixes)
+        learner = KMeans(k=groups, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-9)
+        model = learner.setPredictionCol("cluster_id").fit(mixes)
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        if filled == groups and model.summary.numIter < _MAX_ITERATIONS:
+            return model.transform(mixes)
+    raise RuntimeError(f"k-means did not settle on {groups} groups in {_MAX_STARTS} starts")

@@ -31,11 +31,11 @@ def patients_served(facts: DataFrame, log2_sketch_size: int = 14) -> DataFrame:
         )
     )
     patients = F.theta_sketch_estimate(F.theta_union_agg("sketch", log2_sketch_size))
-    return (
-        cells.cube(*keys)
-        .agg(F.sum("messages").alias("messages"), patients.alias("patients"))
-        .fillna(ALL, keys)
-    )
+    totals = [F.sum("messages").alias("messages"), patients.alias("patients")]
+    parts = cells.groupingSets([keys, keys[:1], keys[1:]], *keys).agg(*totals)
+    # Unlike a grouping set, a plain aggregate has its row even if nothing qualifies.
+    overall = cells.agg(*totals).fillna(0)
+    return parts.unionByName(overall, allowMissingColumns=True).fillna(ALL, keys)
 
 
 def lag_percentiles(messages: DataFrame, accuracy: int = 2_000) -> DataFrame:

@@ -45,19 +45,16 @@ def patient_visits(entries: DataFrame, today: date) -> DataFrame:
 
 def care_census(visits: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """Each facility's active and overdue patients at the end of every month in the range."""
-    months = F.sequence(
-        F.trunc(F.lit(first_month), "month"), F.lit(last_month), F.expr("INTERVAL 1 MONTH")
-    )
+    # A visit is the latest at the end of its own month, and of each before that of the return.
+    since = F.trunc(F.greatest("dispensed_on", F.lit(first_month)), "month")
+    until = F.trunc(F.least(F.add_months("returned_on", -1), F.lit(last_month)), "month")
+    months = F.when(since <= until, F.sequence(since, until, F.expr("INTERVAL 1 MONTH")))
     month_end = F.col("month_end")
-    is_latest_visit = (F.col("dispensed_on") <= month_end) & (
-        F.isnull("returned_on") | (F.col("returned_on") > month_end)
-    )
     overdue_from = F.date_add("due_on", GRACE_DAYS + 1)
     return (
         visits.dropna(subset=["facility_code", "due_on"])
         .withColumn("month", F.explode(months))
         .withColumn("month_end", F.last_day("month"))
-        .where(is_latest_visit)
         .groupBy("facility_code", "month_end")
         .agg(
             F.count_if(overdue_from > month_end).alias("active"),

@@ -3,7 +3,6 @@ from collections import defaultdict
 from itertools import pairwise
 
 from clinicrelay.algorithms.graphs import connected_components, follow_links
-from clinicrelay.session import scoped_settings
 
 
 def test_links_are_followed_to_their_ends(spark):
@@ -26,9 +25,8 @@ def test_components_of_a_long_chain_a_hub_and_odd_names(spark):
         *[("alone", "alone"), ("a\x00b", ""), ("a\x00c", "\U0001f600"), ("a\x00b", "")],
     ]
     rng.shuffle(edges)
-    # Small batches leave most of the work to the passes between them.
-    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
-        labels = connected_components(spark.createDataFrame(edges, "left string, right string"))
+    # Small portions leave most of the work to the passes between them.
+    labels = connected_components(spark.createDataFrame(edges, "left string, right string"), 40)
     components = defaultdict(list)
     for row in labels.collect():
         components[row.component].append(row.node)

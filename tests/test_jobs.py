@@ -46,4 +46,5 @@ def test_job_returns_what_its_statement_does(runs, request, name, tables):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_copes_with_empty_tables(runs, name, tables):
     result, _ = runs[name, tables].result()
-    assert result.num_rows == {"freshness_window_sweep": 8}.get(name, 0)
+    rows_even_so = {"freshness_window_sweep": 8, "approx_patients_served": 1}
+    assert result.num_rows == rows_even_so.get(name, 0)
