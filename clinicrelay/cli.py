@@ -1,17 +1,16 @@
-"""The command line: run the service, run or list the jobs, or compact topic folders."""
+"""The command line: run the service, run or list the jobs, or look after topic folders."""
 
 import argparse
 import inspect
 import logging
 import os
-from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, date, datetime, timedelta
 from typing import Any
 
 from clinicrelay.plans.catalog import Job, all_jobs, summary
 from clinicrelay.session import build_session
 from clinicrelay.settings import ServiceSettings, SettingsError
-from clinicrelay.sources.compaction import compact
 from clinicrelay.sources.folders import TopicFolders
 from clinicrelay.streaming.launch import await_all
 from clinicrelay.streaming.relay import log_outcomes
@@ -46,10 +45,17 @@ def _parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
 
-    merge = commands.add_parser("compact", help="copy topic folders into ones with fewer files")
-    merge.set_defaults(command=_compact)
-    merge.add_argument("source", help="folder that holds the topic folders")
-    merge.add_argument("target", help="new folder to write")
+    def upkeep(name: str, command: Callable, purpose: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=purpose)
+        subparser.set_defaults(command=command)
+        subparser.add_argument("output_dir", help="folder that holds the topic folders")
+        return subparser
+
+    upkeep("compact", _compact, "merge each topic's files")
+    upkeep("unused", _list_unused, "list the files that earlier runs wrote and nobody reads")
+    expire = upkeep("expire", _expire, "take out the messages that are past their retention")
+    expire.add_argument("--retention-days", type=int, required=True)
+    expire.add_argument("--as-of", type=datetime.fromisoformat, help="in UTC; default: now")
     return parser
 
 
@@ -58,12 +64,12 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("data_dir", help="folder of the stored tables")
     parser.add_argument("--save", metavar="DIR", help="write the result to this new Parquet folder")
     for option in _options(job):
-        parser.add_argument(
-            "--" + option.name.replace("_", "-"),
-            type=_PARSERS.get(option.annotation, str),
-            default=option.default,
-            help="default: %(default)s",
-        )
+        flag = "--" + option.name.replace("_", "-")
+        if option.annotation is bool:
+            parser.add_argument(flag, action="store_true")
+        else:
+            parse = _PARSERS.get(option.annotation, str)
+            parser.add_argument(flag, type=parse, default=option.default, help="[%(default)s]")
 
 
 def _options(job: Job) -> list[inspect.Parameter]:
@@ -81,10 +87,20 @@ def _serve(arguments: argparse.Namespace) -> None:
 
 def _compact(arguments: argparse.Namespace) -> None:
     spark = build_session("clinicrelay compact")
-    columns = spark.read.parquet(arguments.source, mergeSchema=True).drop("topic").schema.toDDL()
-    source = TopicFolders(arguments.source, f"{columns}, topic STRING")
-    report = compact(spark, source, arguments.target)
-    report.groupBy().sum().show()
+    TopicFolders(arguments.output_dir).compact(spark).groupBy().sum().show()
+
+
+def _expire(arguments: argparse.Namespace) -> None:
+    spark = build_session("clinicrelay expire")
+    as_of = arguments.as_of or datetime.now(UTC).replace(tzinfo=None)
+    retention = timedelta(days=arguments.retention_days)
+    TopicFolders(arguments.output_dir).expire(spark, as_of, retention).groupBy().sum().show()
+
+
+def _list_unused(arguments: argparse.Namespace) -> None:
+    files = TopicFolders(arguments.output_dir).unused_files(build_session("clinicrelay unused"))
+    for file in files.toLocalIterator():
+        print(file.path)
 
 
 def _run_job(arguments: argparse.Namespace) -> None:

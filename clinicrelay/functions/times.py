@@ -73,3 +73,9 @@ def utc_time(instant: Column | str) -> Column:
     """What a clock in UTC shows at an instant."""
     microsecond = F.expr("INTERVAL '0.000001' SECOND")
     return moment(datetime(1970, 1, 1)) + microsecond * F.unix_micros(instant)
+
+
+def epoch_millis(time: str) -> Column:
+    """The milliseconds from 1970 to what a clock in UTC shows, rounded down."""
+    seconds = (F.col(time) - moment(datetime(1970, 1, 1))).cast("decimal(20,6)")
+    return F.floor(seconds * 1000).cast("bigint")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinicrelay.algorithms.lookups import join_lookup
 from clinicrelay.algorithms.ordering import top_rows
 from clinicrelay.functions.codes import destination_of
 from clinicrelay.functions.columns import commonest
@@ -64,7 +65,7 @@ def replay(letters: DataFrame, facilities: DataFrame) -> DataFrame:
                 "reason": F.when(outcome == "rejected", F.col("reason")),
             }
         )
-        .select(*DELIVERY_COLUMNS, "outcome")
+        .select(*DELIVERY_COLUMNS, "outcome", F.lit("replay").alias("delivered_by"))
     )
 
 
@@ -72,18 +73,17 @@ def sample_rejects(feeds: DataFrame, per_stratum: int = 20, seed: int = 0) -> Da
     """A uniform sample of the rejected records of each feed and reason.
 
     Records are drawn by a hash of their position, so the order and split of the input play no part.
+    Only positions are counted and drawn; a second scan then fetches the few texts that were drawn.
     """
     stratum = ["source_topic", "reason"]
-    rejects = checkpointed(
-        rejected_messages(feeds)
-        .select(*POSITION, "reason", F.col("msg_value").alias("original"))
-        .dropDuplicates(POSITION)
-    )
+    rejects = checkpointed(rejected_messages(feeds).select(*POSITION, "reason").distinct())
     sizes = rejects.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
+    drawn = top_rows(rejects, stratum, _draw_order(seed), per_stratum, "pick").join(sizes, stratum)
+    texts = feeds.select(*POSITION, F.col("msg_value").alias("original"))
     return (
-        top_rows(rejects, stratum, _draw_order(seed), per_stratum, "pick")
-        .join(sizes, stratum)
+        join_lookup(texts, drawn, POSITION, "inner")
         .select(*stratum, "pick", "stratum_size", "msg_partition", "msg_offset", "original")
+        .distinct()
     )
 
 

@@ -89,7 +89,8 @@ def addressed_to_closed(routed: DataFrame, facilities: DataFrame) -> DataFrame:
     """The routed messages whose destination is that of a closed facility."""
     closed = facilities.where(F.isnotnull("successor_code"))
     topics = closed.select(destination_of("hmis_code").alias("topic"))
-    return routed.join(topics, "topic", "left_semi").select(*ENVELOPE_COLUMNS, "topic")
+    messages = routed.select(*ENVELOPE_COLUMNS, "message_id", "topic")
+    return messages.join(topics, "topic", "left_semi")
 
 
 def redirect(stranded: DataFrame, succession: DataFrame) -> DataFrame:
@@ -102,7 +103,8 @@ def redirect(stranded: DataFrame, succession: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
     )
-    return to_destination(stranded.join(moves, "topic"), "final_topic").select(*DELIVERY_COLUMNS)
+    passed_on = to_destination(stranded.join(moves, "topic"), "final_topic")
+    return passed_on.select(*DELIVERY_COLUMNS, F.lit("redirect").alias("delivered_by"))
 
 
 def with_stranded_counts(succession: DataFrame, stranded: DataFrame) -> DataFrame:

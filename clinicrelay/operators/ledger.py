@@ -8,12 +8,7 @@ from clinicrelay.functions.codes import clean_code
 from clinicrelay.functions.columns import sum_where
 from clinicrelay.functions.text import is_blank, non_blank
 from clinicrelay.functions.times import hours_between, parse_leading_date
-from clinicrelay.operators.decoding import (
-    decode_dispensations,
-    decode_headers,
-    drug_lines,
-    readable,
-)
+from clinicrelay.operators.decoding import decode_dispensations, drug_lines, readable
 from clinicrelay.operators.eligibility import PRIME_TOPIC, arrival_clock, classify, to_prime
 from clinicrelay.schemas import ARRIVAL_ORDER, DELIVERY_COLUMNS, POSITION
 
@@ -54,26 +49,28 @@ def stock_lines(entries: DataFrame) -> DataFrame:
     return drug_lines(entries).where(~is_blank("medication_id") & (F.col("quantity_dispensed") > 0))
 
 
-def late_but_sound(
-    dispensations: DataFrame, delivered: DataFrame, prime_topic: str = PRIME_TOPIC
-) -> DataFrame:
-    """Deliveries of the dispensations whose only fault was their age, one per message id.
+def sound_dispensations(dispensations: DataFrame, prime_topic: str = PRIME_TOPIC) -> DataFrame:
+    """Deliveries of the dispensations that on arrival had no fault but perhaps their age.
 
-    Ids found in the ``delivered`` messages are left out. Adds ``message_id`` and ``age_hours``.
+    ``age_hours`` is set for those that were too old, and null for those that were forwarded.
     """
-    candidates = classify(dispensations, arrival_clock()).where(
-        (F.col("reason") == "stale") & F.isnull("drug_fault") & ~is_blank("message_id")
-    )
-    delivered_ids = decode_headers(delivered.select("msg_value")).select("message_id").distinct()
     age = hours_between(F.col("message_time"), F.col("received_at"))
     return (
-        first_row(candidates, ["message_id"], ARRIVAL_ORDER)
-        .join(delivered_ids, "message_id", "left_anti")
+        classify(dispensations, arrival_clock())
+        .where(F.isnull("header_fault") & F.isnull("drug_fault"))
+        .withColumn("age_hours", F.when(F.col("reason") == "stale", age))
         .transform(to_prime, prime_topic)
-        .select(*DELIVERY_COLUMNS, "message_id", age.alias("age_hours"))
+        .select(*DELIVERY_COLUMNS, "age_hours")
     )
 
 
+def late_but_sound(sound: DataFrame) -> DataFrame:
+    """Of the sound dispensations that were too old, the first to arrive with each message id."""
+    late = sound.where(F.isnotnull("age_hours") & ~is_blank("message_id"))
+    first = first_row(late, ["message_id"], ARRIVAL_ORDER)
+    return first.withColumn("delivered_by", F.lit("backfill"))
+
+
 def recovered_medications(dispensations: DataFrame, medications: DataFrame) -> DataFrame:
     """The lines of messages that named no medication, with the id their warehouse code implies."""
     by_warehouse_code = (

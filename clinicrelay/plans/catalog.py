@@ -17,6 +17,7 @@ from clinicrelay.plans import (
     models,
     patients,
     routing,
+    service,
     streams,
     supply,
 )
@@ -28,6 +29,7 @@ JOB_MODULES = (
     decoding,
     routing,
     eligibility,
+    service,
     streams,
     audits,
     destinations,

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicrelay.operators import dead_letters
-from clinicrelay.plans.inputs import routed_feeds
-from clinicrelay.schemas import DELIVERY, POSITION
+from clinicrelay.operators import dead_letters, tracing
+from clinicrelay.plans.inputs import dispensation_feed, routed_feeds
+from clinicrelay.schemas import POSITION
 from clinicrelay.sources.folders import TopicFolders
 from clinicrelay.sources.tables import DEAD_LETTER_BACKLOG, read_facilities, read_feeds, scan_feeds
 from clinicrelay.storage import output_folder
@@ -22,20 +22,19 @@ def replay_dead_letters(
 ) -> DataFrame:
     """Route the stored letters again, repairing unusable facility codes from the facility list.
 
-    What still cannot be delivered goes to a quarantine folder. Another replay into the same
-    ``output_dir`` delivers nothing twice, but does deliver a quarantined letter that a newer
-    facility list repairs. Returns each letter's outcome as read back from the folders.
+    ``output_dir`` can be the service's own. What still cannot be delivered goes to a quarantine
+    folder there. Another replay delivers nothing twice, but does deliver a quarantined letter that
+    a newer facility list repairs. Returns each letter's outcome as read back from the folders.
     """
-    folder = output_folder(spark, output_dir, "replay")
-    folders = TopicFolders(folder, f"{DELIVERY}, outcome STRING")
+    folders = TopicFolders(output_folder(spark, output_dir, "replay"))
+    backlog = scan_feeds(spark, data_dir, DEAD_LETTER_BACKLOG)
+    is_replayed = F.col("delivered_by") == "replay"
     is_delivered = F.col("topic") != dead_letters.QUARANTINE_TOPIC
-    waiting = scan_feeds(spark, data_dir, DEAD_LETTER_BACKLOG).join(
-        folders.read(spark).where(is_delivered), list(POSITION), "left_anti"
-    )
-    replayed = dead_letters.replay(waiting, read_facilities(spark, data_dir))
-    folders.append_missing(replayed, ["topic", *POSITION])
+    done = folders.read(spark).where(is_replayed & is_delivered)
+    waiting = backlog.join(done, list(POSITION), "left_anti")
+    folders.append_missing(dead_letters.replay(waiting, read_facilities(spark, data_dir)))
 
-    written = folders.read(spark)
+    written = folders.read(spark).where(is_replayed).join(backlog, list(POSITION), "left_semi")
     delivered = written.where(is_delivered)
     held_back = written.where(~is_delivered).join(delivered, list(POSITION), "left_anti")
     return delivered.unionByName(held_back).select(
@@ -56,3 +55,8 @@ def sample_dead_letters(
 def dead_letter_patterns(spark: SparkSession, data_dir: str, examples: int = 3) -> DataFrame:
     """Group the stored letters into recurring kinds of breakage, with a template and examples."""
     return dead_letters.patterns(read_feeds(spark, data_dir, DEAD_LETTER_BACKLOG), examples)
+
+
+def diagnose_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each unparsable message of the four feeds what is wrong with it, and where."""
+    return tracing.parse_errors(routed_feeds(spark, data_dir), dispensation_feed(spark, data_dir))

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from clinicrelay.operators import destinations, estimates, facilities
 from clinicrelay.operators.routing import decide_routes
 from clinicrelay.plans.inputs import routed, routed_feeds
-from clinicrelay.schemas import POSITION
 from clinicrelay.sources.folders import TopicFolders
 from clinicrelay.sources.tables import read_facilities
 from clinicrelay.storage import checkpointed, output_folder
@@ -61,11 +60,11 @@ def redirect_closed_facilities(
     """Pass the messages for closed facilities on to whichever open facility took over.
 
     Returns each closed facility with where its successors lead and how many messages it still
-    gets. A second run into the same folder passes on only what is new.
+    gets. ``output_dir`` can be the service's own, and a second run passes on only what is new.
     """
     listed = read_facilities(spark, data_dir)
     succession = facilities.successions(listed)
     stranded = checkpointed(facilities.addressed_to_closed(routed(spark, data_dir), listed))
     folders = TopicFolders(output_folder(spark, output_dir, "redirected"))
-    folders.append_missing(facilities.redirect(stranded, succession), ["topic", *POSITION])
+    folders.append_missing(facilities.redirect(stranded, succession))
     return facilities.with_stranded_counts(succession, stranded)

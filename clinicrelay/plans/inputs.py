@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clinicrelay.functions.times import moment
 from clinicrelay.operators.ledger import ledger_entries
 from clinicrelay.operators.routing import routed_messages
+from clinicrelay.sources.keyed_table import KeyedTable
 from clinicrelay.sources.tables import DISPENSATIONS, ROUTED_FEEDS, read_feeds
 
 # Reports cover March 2023 to February 2024 unless a job is given other dates.
@@ -31,11 +32,18 @@ def routed(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed_messages(routed_feeds(spark, data_dir))
 
 
-def entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dispensation once."""
+def entries(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Each dispensation once: from the stored ledger if one is named, else parsed from the feed."""
+    if ledger_dir:
+        return stored_ledger(spark, ledger_dir).read()
     return ledger_entries(dispensation_feed(spark, data_dir))
 
 
+def stored_ledger(spark: SparkSession, ledger_dir: str) -> KeyedTable:
+    """The table that the job ``dispensation_ledger`` keeps."""
+    return KeyedTable(spark, ledger_dir, ["message_id"])
+
+
 def split_by_arrival(messages: DataFrame, time: datetime) -> tuple[DataFrame, DataFrame]:
     """The messages received before a time, and the rest. Both filters reach the Parquet scan."""
     is_early = F.col("received_at") < moment(time)

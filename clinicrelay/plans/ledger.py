@@ -5,19 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicrelay.operators import ledger, reconciliation
-from clinicrelay.operators.eligibility import arrival_clock, classify, forward_eligible
+from clinicrelay.operators import ledger, reconciliation, repairs
+from clinicrelay.operators.eligibility import PRIME_TOPIC
 from clinicrelay.plans.inputs import (
     LAST_QUARTER_START,
     dispensation_feed,
     entries,
     split_by_arrival,
+    stored_ledger,
 )
-from clinicrelay.schemas import ARRIVAL_ORDER, DELIVERY, POSITION
+from clinicrelay.schemas import ARRIVAL_ORDER, POSITION
 from clinicrelay.sources.folders import TopicFolders
-from clinicrelay.sources.keyed_table import KeyedTable
 from clinicrelay.sources.tables import ACKS, PRESCRIPTIONS, read_feeds, read_medications
-from clinicrelay.storage import output_folder
+from clinicrelay.storage import output_folder, scratch_tables
 
 
 def dispensation_ledger(
@@ -31,7 +31,7 @@ def dispensation_ledger(
     Recent messages are loaded first, so that the table is of use early; the history follows and
     replaces any entry of which it has an earlier copy. The table also holds the drug lines.
     """
-    table = KeyedTable(spark, output_folder(spark, output_dir, "ledger"), ["message_id"])
+    table = stored_ledger(spark, output_folder(spark, output_dir, "ledger"))
     history, recent = split_by_arrival(dispensation_feed(spark, data_dir), recent_from)
     for load in (recent, history):
         table.merge(ledger.ledger_entries(load), ARRIVAL_ORDER, keep_latest=False)
@@ -53,20 +53,20 @@ def backfill_stale_dispensations(
 ) -> DataFrame:
     """Add the dispensations that were dropped only for arriving late to a prime folder.
 
-    The folder first gets any forwarded messages that it lacks. Only ids that it does not hold
-    then are backfilled, so a second run adds nothing. Returns all backfilled messages.
+    ``output_dir`` can be the service's own. A new folder first gets the forwarded messages. Only
+    ids that the prime topic does not hold are backfilled, so a second run adds nothing. Returns all
+    backfilled messages.
     """
-    prime = TopicFolders(
-        output_folder(spark, output_dir, "prime"),
-        f"{DELIVERY}, message_id STRING, age_hours BIGINT",
-        fans_out=False,
-    )
-    feed = dispensation_feed(spark, data_dir)
-    prime.append_missing(forward_eligible(classify(feed, arrival_clock())))
-    prime.append(ledger.late_but_sound(feed, prime.read(spark)))
+    folders = TopicFolders(output_folder(spark, output_dir, "prime"), fans_out=False)
+    sound = ledger.sound_dispensations(dispensation_feed(spark, data_dir))
+    with scratch_tables(spark) as keep:
+        if folders.is_new(spark):
+            sound = keep(sound)
+            folders.append(sound.where(F.isnull("age_hours")))
+        repairs.backfill(folders, sound)
     return (
-        prime.read(spark)
-        .where(F.isnotnull("age_hours"))
+        folders.read(spark)
+        .where((F.col("topic") == PRIME_TOPIC) & (F.col("delivered_by") == "backfill"))
         .select("message_id", *POSITION, "msg_key", "msg_value", "age_hours")
     )
 
@@ -83,10 +83,12 @@ def dropped_drug_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.unreported_stock(dispensation_feed(spark, data_dir))
 
 
-def prescription_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+def prescription_fulfilment(
+    spark: SparkSession, data_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Tell for each prescription whether it was filled fully, partly or not at all, and when."""
     return reconciliation.fulfilment(
-        read_feeds(spark, data_dir, PRESCRIPTIONS), entries(spark, data_dir)
+        read_feeds(spark, data_dir, PRESCRIPTIONS), entries(spark, data_dir, ledger_dir)
     )
 
 

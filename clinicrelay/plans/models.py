@@ -18,16 +18,21 @@ def predict_missed_refill(
     data_dir: str,
     scored_from: date = date(2023, 11, 1),
     today: date = YEAR_END.date(),
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Score recent visits with the risk that the next refill is missed, for early follow-up."""
-    return refill_risks(patient_visits(entries(spark, data_dir), today), scored_from)
+    return refill_risks(patient_visits(entries(spark, data_dir, ledger_dir), today), scored_from)
 
 
 def forecast_drug_demand(
-    spark: SparkSession, data_dir: str, first_week: date = date(2024, 1, 29), horizon_weeks: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    first_week: date = date(2024, 1, 29),
+    horizon_weeks: int = 4,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Forecast each medication's weekly dispensations from a given Monday on."""
-    return demand_forecast(entries(spark, data_dir), first_week, horizon_weeks)
+    return demand_forecast(entries(spark, data_dir, ledger_dir), first_week, horizon_weeks)
 
 
 def infer_missing_facility(
@@ -37,6 +42,9 @@ def infer_missing_facility(
     return proposed_destinations(routed_feeds(spark, data_dir), holdout_from)
 
 
-def cluster_facilities(spark: SparkSession, data_dir: str, groups: int = 4) -> DataFrame:
+def cluster_facilities(
+    spark: SparkSession, data_dir: str, groups: int = 4, ledger_dir: str | None = None
+) -> DataFrame:
     """Group the facilities by their mix of drug classes, to plan standard supply kits."""
-    return facility_groups(entries(spark, data_dir), read_medications(spark, data_dir), groups)
+    medications = read_medications(spark, data_dir)
+    return facility_groups(entries(spark, data_dir, ledger_dir), medications, groups)

@@ -19,9 +19,11 @@ from clinicrelay.sources.tables import PRESCRIPTIONS, PROFILES, read_feeds
 from clinicrelay.storage import output_folder
 
 
-def refill_gaps(spark: SparkSession, data_dir: str, today: date = YEAR_END.date()) -> DataFrame:
+def refill_gaps(
+    spark: SparkSession, data_dir: str, today: date = YEAR_END.date(), ledger_dir: str | None = None
+) -> DataFrame:
     """Pair each visit with the patient's next one, and tell whether the refill was missed."""
-    return patients.patient_visits(entries(spark, data_dir), today)
+    return patients.patient_visits(entries(spark, data_dir, ledger_dir), today)
 
 
 def patients_in_care(
@@ -29,22 +31,26 @@ def patients_in_care(
     data_dir: str,
     first_month: date = YEAR_START.date(),
     today: date = YEAR_END.date(),
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Count each facility's active and overdue patients at the end of every finished month."""
     last_month = today.replace(day=1) - timedelta(days=1)
-    return patients.care_census(refill_gaps(spark, data_dir, today), first_month, last_month)
+    visits = refill_gaps(spark, data_dir, today, ledger_dir)
+    return patients.care_census(visits, first_month, last_month)
 
 
 def patient_transfers(
-    spark: SparkSession, data_dir: str, today: date = YEAR_END.date()
+    spark: SparkSession, data_dir: str, today: date = YEAR_END.date(), ledger_dir: str | None = None
 ) -> DataFrame:
     """Count the moves of patients between facilities, as seen from where they collect drugs."""
-    return patients.transfers(refill_gaps(spark, data_dir, today))
+    return patients.transfers(refill_gaps(spark, data_dir, today, ledger_dir))
 
 
-def patient_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_identity_groups(
+    spark: SparkSession, data_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Link the patient ids that belong to one person, through shared treatment numbers."""
-    return patients.identity_groups(entries(spark, data_dir))
+    return patients.identity_groups(entries(spark, data_dir, ledger_dir))
 
 
 def approx_patients_served(spark: SparkSession, data_dir: str) -> DataFrame:

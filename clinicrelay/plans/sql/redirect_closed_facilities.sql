@@ -1,22 +1,4 @@
-WITH RECURSIVE walks AS (
-    SELECT hmis_code, successor_code AS reached, [hmis_code] AS passed
-    FROM facilities
-    WHERE successor_code IS NOT NULL
-    UNION ALL
-    SELECT w.hmis_code, f.successor_code, list_append(w.passed, w.reached)
-    FROM walks w JOIN facilities f ON f.hmis_code = w.reached
-    WHERE f.successor_code IS NOT NULL AND NOT list_contains(w.passed, w.reached)
-), ends AS (
-    SELECT *, CASE
-        WHEN list_contains(passed, reached) THEN 'loop'
-        WHEN reached IN (SELECT hmis_code FROM facilities) THEN 'resolved'
-        ELSE 'dangling'
-    END AS status
-    FROM walks
-    QUALIFY len(passed) = max(len(passed)) OVER (PARTITION BY hmis_code)
-)
-SELECT hmis_code, status, if(status = 'resolved', reached, NULL) AS final_code,
-    if(status = 'resolved', len(passed), NULL)::INT AS hops, coalesce(n, 0) AS messages
-FROM ends
+SELECT hmis_code, status, final_code, hops, coalesce(n, 0) AS messages
+FROM facility_successions
 JOIN listed_facilities USING (hmis_code)
 LEFT JOIN (SELECT code, count(*) AS n FROM routed_rows GROUP BY code) USING (code)

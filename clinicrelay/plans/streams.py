@@ -1,58 +1,27 @@
 """Jobs that replay stored feeds through the streams, and return what the streams wrote.
 
-They rebuild a stream's output from the archive, or rehearse a restart. Except for the service,
-each needs a new ``output_dir``. For live input, start the streams of :mod:`clinicrelay.streaming`.
+They rebuild a stream's output from the archive, or rehearse a restart. Run into the same
+``output_dir`` again, each resumes. For live input, see :mod:`clinicrelay.streaming`.
 """
 
-from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicrelay.functions.text import byte_size
 from clinicrelay.functions.times import moment
 from clinicrelay.operators.eligibility import arrival_clock
 from clinicrelay.plans.eligibility import PRIME_COLUMNS
-from clinicrelay.plans.feeds import ROUTED_TOPICS
-from clinicrelay.plans.inputs import LAST_QUARTER_START, split_by_arrival
+from clinicrelay.plans.inputs import LAST_QUARTER_START
+from clinicrelay.plans.replays import replayed, run_in, two_runs
 from clinicrelay.plans.routing import ROUTED_COLUMNS
-from clinicrelay.schemas import NUMBERED_DELIVERY
-from clinicrelay.settings import ServiceSettings
-from clinicrelay.sources.compaction import TARGET_FILE_BYTES, compact
-from clinicrelay.sources.feed_files import FeedFiles, land, replay_tables, tables_glob
+from clinicrelay.sources.feed_files import tables_in_place
 from clinicrelay.sources.folders import TopicFolders
-from clinicrelay.sources.tables import ACKS, ALL_FEEDS, DISPENSATIONS, ROUTED_FEEDS, scan_feeds
+from clinicrelay.sources.shared_table import TARGET_FILE_BYTES
+from clinicrelay.sources.tables import ACKS, DISPENSATIONS, ROUTED_FEEDS
 from clinicrelay.storage import output_folder
 from clinicrelay.streaming import acks, copies, sessions, totals
-from clinicrelay.streaming.launch import Run
 from clinicrelay.streaming.relay import start_prime, start_routing
-from clinicrelay.streaming.service import catch_up_service, read_service_output
-
-_BATCHES_PER_RUN = 2
-
-
-def run_service(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run routing and prime forwarding side by side, and count what went from where to where.
-
-    This is the ``serve`` command on stored tables. Run into the same folder again, it resumes.
-    """
-    folder = output_folder(spark, output_dir, "service")
-    catch_up_service(spark, _replay_settings(tables_glob(data_dir, ALL_FEEDS), folder))
-    return _traffic(read_service_output(spark, folder), "source_topic", "topic")
-
-
-def stream_resume(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    stop_at: datetime = LAST_QUARTER_START,
-) -> DataFrame:
-    """Stop and restart the whole service, and count what each run delivered from each feed."""
-    folder = output_folder(spark, output_dir, "service-resume")
-    for run, files in _two_runs(spark, data_dir, ALL_FEEDS, folder, stop_at):
-        catch_up_service(spark, _replay_settings(files.path, folder), run.number)
-    return _traffic(read_service_output(spark, folder), "run_number", "source_topic")
 
 
 def stream_routing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,8 +38,8 @@ def stream_routing_resume(
 ) -> DataFrame:
     """Stop the routing stream and restart it; each message is delivered by one of the two runs."""
     folder = output_folder(spark, output_dir, "routing-resume")
-    destinations = TopicFolders(f"{folder}/destinations", NUMBERED_DELIVERY)
-    for run, files in _two_runs(spark, data_dir, ROUTED_FEEDS, folder, stop_at):
+    destinations = TopicFolders(folder)
+    for run, files in two_runs(spark, data_dir, ROUTED_FEEDS, folder, stop_at):
         start_routing(files.stream(spark), destinations, run).awaitTermination()
     return destinations.read(spark).select(*ROUTED_COLUMNS, "run_number")
 
@@ -83,16 +52,17 @@ def compact_destination_folders(
 ) -> DataFrame:
     """Stream the feeds to their folders, then merge the small files that this leaves in each."""
     folder = output_folder(spark, output_dir, "compaction")
-    streamed = _stream_to_destinations(spark, data_dir, folder)
-    return compact(spark, streamed, f"{folder}/compacted", target_file_bytes)
+    return _stream_to_destinations(spark, data_dir, folder).compact(spark, target_file_bytes)
 
 
-def stream_eligible(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_eligible(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, in_place: bool = False
+) -> DataFrame:
     """Forward eligible dispensations as a stream, judging each at the time it arrived."""
     folder = output_folder(spark, output_dir, "prime")
-    prime = TopicFolders(f"{folder}/prime", fans_out=False)
-    dispensations = _replayed(spark, data_dir, [DISPENSATIONS], folder)
-    start_prime(dispensations, prime, _run(folder), arrival_clock()).awaitTermination()
+    prime = TopicFolders(folder, fans_out=False)
+    dispensations = replayed(spark, data_dir, DISPENSATIONS, folder, in_place)
+    start_prime(dispensations, prime, run_in(folder), arrival_clock()).awaitTermination()
     return prime.read(spark).select(*PRIME_COLUMNS)
 
 
@@ -105,9 +75,9 @@ def stream_eligible_resume(
 ) -> DataFrame:
     """Restart the prime stream after an outage, dropping what grew too old while it waited."""
     folder = output_folder(spark, output_dir, "prime-resume")
-    prime = TopicFolders(f"{folder}/prime", NUMBERED_DELIVERY, fans_out=False)
+    prime = TopicFolders(folder, fans_out=False)
     clocks = {1: arrival_clock(), 2: F.greatest(arrival_clock(), moment(restart_at))}
-    for run, files in _two_runs(spark, data_dir, [DISPENSATIONS], folder, stop_at):
+    for run, files in two_runs(spark, data_dir, [DISPENSATIONS], folder, stop_at):
         start_prime(files.stream(spark), prime, run, clocks[run.number]).awaitTermination()
     return prime.read(spark).select(*PRIME_COLUMNS, "run_number")
 
@@ -120,11 +90,9 @@ def stream_drop_resends(
 ) -> DataFrame:
     """Route the feeds as a stream that delivers each distinct text once, even across a restart."""
     folder = output_folder(spark, output_dir, "drop-resends")
-    destinations = TopicFolders(f"{folder}/destinations", copies.FIRST_SEND)
-    log_dir = f"{folder}/first-sends"
-    for run, files in _two_runs(spark, data_dir, ROUTED_FEEDS, folder, stop_at):
-        copies.start_first_sends(files.stream(spark), log_dir, run).awaitTermination()
-        copies.start_log_delivery(spark, log_dir, destinations, run).awaitTermination()
+    destinations = TopicFolders(folder)
+    for run, files in two_runs(spark, data_dir, ROUTED_FEEDS, folder, stop_at):
+        copies.start_first_sends(files.stream(spark), destinations, run).awaitTermination()
     return destinations.read(spark).select("msg_value", "topic", "message_id")
 
 
@@ -133,34 +101,30 @@ def stream_outcome_windows(
 ) -> DataFrame:
     """Keep a table of hourly routing outcomes per feed up to date from the stream."""
     folder = output_folder(spark, output_dir, "hourly-outcomes")
-    feeds = _replayed(spark, data_dir, ROUTED_FEEDS, folder)
-    totals.start_hourly_outcomes(feeds, f"{folder}/table", _run(folder)).awaitTermination()
+    feeds = _routed_stream(spark, data_dir)
+    totals.start_hourly_outcomes(feeds, f"{folder}/table", run_in(folder)).awaitTermination()
     return totals.read_hourly_outcomes(spark, f"{folder}/table")
 
 
 def stream_ack_matching(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, in_place: bool = False
 ) -> DataFrame:
     """Pair forwarded dispensations with the acknowledgements that follow within a day."""
     folder = output_folder(spark, output_dir, "ack-matching")
-    dispensations = _replayed(spark, data_dir, [DISPENSATIONS], folder)
-    answers = _replayed(spark, data_dir, [ACKS], folder)
-    splits = acks.measure_splits(
-        scan_feeds(spark, data_dir, DISPENSATIONS), scan_feeds(spark, data_dir, ACKS)
-    )
-    pairs_dir, run = f"{folder}/pairs", _run(folder)
-    acks.start_ack_matching(dispensations, answers, pairs_dir, run, splits).awaitTermination()
-    return acks.read_pairs(spark, pairs_dir)
+    dispensations = replayed(spark, data_dir, DISPENSATIONS, folder, in_place)
+    answers = replayed(spark, data_dir, ACKS, folder, in_place)
+    acks.start_ack_matching(dispensations, answers, folder, run_in(folder)).awaitTermination()
+    return acks.read_pairs(spark, folder)
 
 
 def stream_upload_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, in_place: bool = False
 ) -> DataFrame:
     """Group each site's dispensations into sessions without a pause of over half an hour."""
     folder = output_folder(spark, output_dir, "upload-sessions")
-    dispensations = _replayed(spark, data_dir, [DISPENSATIONS], folder)
+    dispensations = replayed(spark, data_dir, DISPENSATIONS, folder, in_place)
     table_dir = f"{folder}/table"
-    sessions.start_upload_sessions(dispensations, table_dir, _run(folder)).awaitTermination()
+    sessions.start_upload_sessions(dispensations, table_dir, run_in(folder)).awaitTermination()
     return sessions.read_upload_sessions(spark, table_dir)
 
 
@@ -172,43 +136,16 @@ def stream_stock_totals(
 ) -> DataFrame:
     """Keep running totals of forwarded stock per facility and medication, across a restart."""
     folder = output_folder(spark, output_dir, "stock-totals")
-    for run, files in _two_runs(spark, data_dir, [DISPENSATIONS], folder, stop_at):
+    for run, files in two_runs(spark, data_dir, [DISPENSATIONS], folder, stop_at):
         totals.start_stock_totals(files.stream(spark), f"{folder}/table", run).awaitTermination()
     return totals.read_stock_totals(spark, f"{folder}/table")
 
 
-def _run(folder: str, number: int | None = None) -> Run:
-    return Run(f"{folder}/progress", number=number)
-
-
-def _replayed(spark: SparkSession, data_dir: str, tables: Sequence[str], folder: str) -> DataFrame:
-    return replay_tables(spark, data_dir, tables, f"{folder}/landing/{tables[0]}")
-
-
-def _two_runs(
-    spark: SparkSession, data_dir: str, tables: Sequence[str], folder: str, stop_at: datetime
-) -> Iterator[tuple[Run, FeedFiles]]:
-    """Two runs on one source. What came from ``stop_at`` on arrives only after the first."""
-    arrivals = split_by_arrival(scan_feeds(spark, data_dir, *tables), stop_at)
-    for number, messages in enumerate(arrivals, start=1):
-        files = land(messages, f"{folder}/landing", _BATCHES_PER_RUN, append=number > 1)
-        yield _run(folder, number), files
+def _routed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables_in_place(spark, data_dir, ROUTED_FEEDS).stream(spark)
 
 
 def _stream_to_destinations(spark: SparkSession, data_dir: str, folder: str) -> TopicFolders:
-    destinations = TopicFolders(f"{folder}/destinations")
-    feeds = _replayed(spark, data_dir, ROUTED_FEEDS, folder)
-    start_routing(feeds, destinations, _run(folder)).awaitTermination()
+    destinations = TopicFolders(folder)
+    start_routing(_routed_stream(spark, data_dir), destinations, run_in(folder)).awaitTermination()
     return destinations
-
-
-def _replay_settings(source_path: str, output_dir: str) -> ServiceSettings:
-    return ServiceSettings(
-        *ROUTED_TOPICS, source_path=source_path, output_dir=output_dir, prime_clock="arrival"
-    )
-
-
-def _traffic(deliveries: DataFrame, *keys: str) -> DataFrame:
-    return deliveries.groupBy(*keys).agg(
-        F.count("*").alias("messages"), F.sum(byte_size("msg_value")).alias("value_bytes")
-    )

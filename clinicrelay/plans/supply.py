@@ -7,38 +7,49 @@ from clinicrelay.plans.inputs import entries
 from clinicrelay.sources.tables import read_facilities, read_medications
 
 
-def monthly_drug_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_drug_consumption(
+    spark: SparkSession, data_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Report each facility's monthly use of each medication, with its three-month average."""
-    return supply.monthly_consumption(entries(spark, data_dir))
+    return supply.monthly_consumption(entries(spark, data_dir, ledger_dir))
 
 
 def top_medications_by_district(
-    spark: SparkSession, data_dir: str, per_district: int = 5
+    spark: SparkSession, data_dir: str, per_district: int = 5, ledger_dir: str | None = None
 ) -> DataFrame:
     """List the medications that reach most patients in each district."""
     return supply.widest_reach(
-        entries(spark, data_dir),
+        entries(spark, data_dir, ledger_dir),
         read_facilities(spark, data_dir),
         read_medications(spark, data_dir),
         per_district,
     )
 
 
-def facility_reporting_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def facility_reporting_rates(
+    spark: SparkSession, data_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Report the monthly share of open facilities that sent dispensations, at three area levels."""
-    return supply.reporting_rates(entries(spark, data_dir), read_facilities(spark, data_dir))
+    facilities = read_facilities(spark, data_dir)
+    return supply.reporting_rates(entries(spark, data_dir, ledger_dir), facilities)
 
 
-def supply_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+def supply_shortfalls(
+    spark: SparkSession, data_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Find the dispensed drugs that run out before the next visit, which hints at stock-outs."""
-    return supply.shortfalls(entries(spark, data_dir))
+    return supply.shortfalls(entries(spark, data_dir, ledger_dir))
 
 
-def unusual_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_quantities(
+    spark: SparkSession, data_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Flag the quantities that are impossible or far above a medication's usual range."""
-    return supply.quantity_outliers(entries(spark, data_dir))
+    return supply.quantity_outliers(entries(spark, data_dir, ledger_dir))
 
 
-def frequent_regimens(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_regimens(
+    spark: SparkSession, data_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Find the sets of medications that are dispensed, and so must be stocked, together."""
-    return supply.regimens(entries(spark, data_dir))
+    return supply.regimens(entries(spark, data_dir, ledger_dir))

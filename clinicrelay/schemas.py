@@ -22,14 +22,26 @@ STORED_FEED = f"topic STRING, {_RECORD}"
 ENVELOPE = f"source_topic STRING, {_RECORD}"
 
 # A message on its way out. The reason is set on dead letters only.
-DELIVERY = f"{ENVELOPE}, reason STRING, topic STRING"
-NUMBERED_DELIVERY = f"{DELIVERY}, run_number INT"
+DELIVERY = f"{ENVELOPE}, message_id STRING, reason STRING, topic STRING"
+# In topic folders, a stream may add the number of its run. A repair job adds its name, and how a
+# letter came to be delivered or how late a dispensation was.
+STORED_DELIVERY = (
+    f"{DELIVERY}, run_number INT, delivered_by STRING, outcome STRING, age_hours BIGINT"
+)
+
+# What the service keeps of its input, and of its verdicts. A feed is the name of a stored table.
+ARCHIVED_MESSAGE = f"{ENVELOPE}, feed STRING, received_on DATE"
+TRACE_EVENT = (
+    "source_topic STRING, msg_partition INT, msg_offset BIGINT, received_at TIMESTAMP_NTZ, "
+    "event STRING, reason STRING, breakage STRING, message_id STRING, raw_code STRING, "
+    "code STRING, month_start DATE"
+)
 
 # A position names one record. A record can be stored more than once, as identical rows.
 POSITION = ("source_topic", "msg_partition", "msg_offset")
 ARRIVAL_ORDER = ("received_at", *POSITION)
 ENVELOPE_COLUMNS = (*POSITION, "received_at", "msg_key", "msg_value", "headers")
-DELIVERY_COLUMNS = (*ENVELOPE_COLUMNS, "reason", "topic")
+DELIVERY_COLUMNS = (*ENVELOPE_COLUMNS, "message_id", "reason", "topic")
 
 FACILITIES = (
     "hmis_code STRING, mfl_code STRING, facility_name STRING, facility_type STRING, "

@@ -42,14 +42,20 @@ class ServiceSettings:
     bootstrap_servers: str | None = _setting("Kafka brokers, as host:port,host:port")
     jaas_config: str | None = _setting("Kafka login; best kept off the command line", secret=True)
     kafka_options: str | None = _setting("other connector options, as a JSON object", secret=True)
+    group_id_prefix: str = _setting("how the names of Kafka consumer groups start", "clinicrelay")
+    time_header: str | None = _setting("name of a Kafka header for the source record's time")
     source_path: str | None = _setting("read Parquet feeds from this folder or glob, not Kafka")
     output_dir: str | None = _setting("write topic folders here, not to Kafka")
+    trace_dir: str | None = _setting("record here what is dropped, dead-lettered or cleaned")
+    archive_dir: str | None = _setting("store every message that is read here, untouched")
     progress_dir: str | None = _setting(
         "where progress is saved; by default under the output folder or spark.checkpoint.dir"
     )
     prime_clock: str = _setting("the clock for a dispensation's age: wall or arrival", "wall")
     max_age_hours: int = _setting("oldest dispensation to forward", MAX_AGE_HOURS)
-    trigger_interval: str = _setting("time between batches", "100 milliseconds")
+    trigger_interval: str | None = _setting(
+        "time between batches; by default 100 milliseconds, or 1 minute if files are written"
+    )
 
     def __post_init__(self) -> None:
         problems = self._topic_problems() + self._endpoint_problems()
@@ -69,6 +75,12 @@ class ServiceSettings:
             self.prescription_topic, self.patient_profile_topic, self.dispensation_ack_topic
         )
 
+    @property
+    def batch_interval(self) -> str:
+        """The time between batches. Each leaves a file in every folder that it writes to."""
+        writes_files = self.output_dir or self.trace_dir or self.archive_dir
+        return self.trigger_interval or ("1 minute" if writes_files else "100 milliseconds")
+
     def connector_options(self) -> dict[str, str] | None:
         """The ``kafka_options`` with their values as text; None if they are not a JSON object."""
         try:

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicrelay.schemas import STORED_FEED
-from clinicrelay.sources.files import count_paths, leaves_cores_idle, scanned_files
-from clinicrelay.sources.tables import scan_feeds
+from clinicrelay.sources.files import OwnFolder, count_paths, exists, scanned_files
+from clinicrelay.sources.tables import dealt_out, scan_feeds
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-_MIN_FILE_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -30,7 +29,7 @@ class FeedFiles:
             # By default a file is skipped if it is a week older than the newest one.
             maxFileAge="36500d",
         )
-        return reader.parquet(self.path).withColumnRenamed("topic", "source_topic")
+        return dealt_out(reader.parquet(self.path).withColumnRenamed("topic", "source_topic"))
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """The messages of exactly these topics. The filter reaches the Parquet scan."""
@@ -42,43 +41,29 @@ def tables_glob(data_dir: str, tables: Sequence[str]) -> str:
     return f"{data_dir}/{{{','.join(tables)}}}.parquet"
 
 
-def replay_tables(
-    spark: SparkSession, data_dir: str, tables: Sequence[str], landing_dir: str
-) -> DataFrame:
-    """Read stored tables as a stream of several batches.
-
-    A batch is made of whole files. The tables are read where they lie unless they have too few
-    files for that, in which case they are first cut up into ``landing_dir``.
-    """
-    feeds = scan_feeds(spark, data_dir, *tables)
-    files = scanned_files(feeds)
-    if files < REPLAY_BATCHES:
-        return land(feeds, landing_dir).stream(spark)
-    in_place = FeedFiles(tables_glob(data_dir, tables), _files_per_batch(files, REPLAY_BATCHES))
-    stream, cores = in_place.stream(spark), spark.sparkContext.defaultParallelism
-    return stream.repartition(cores) if leaves_cores_idle(feeds, REPLAY_BATCHES) else stream
+def tables_in_place(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> FeedFiles:
+    """Stored tables where they lie, to be read in a few batches of whole files."""
+    files = scanned_files(scan_feeds(spark, data_dir, *tables))
+    return FeedFiles(tables_glob(data_dir, tables), _files_per_batch(files, REPLAY_BATCHES))
 
 
 def land(
-    messages: DataFrame, landing_dir: str, batches: int = REPLAY_BATCHES, append: bool = False
+    messages: DataFrame, landing_dir: str, load: int = 1, batches: int = REPLAY_BATCHES
 ) -> FeedFiles:
-    """Write messages, unchanged, to a folder for a stream to read in about so many batches.
+    """Copy a load of messages to a landing folder, cut up for a stream to read in so many batches.
 
-    The folder must be new unless ``append`` is set.
+    The load appears all at once, and one of that number that has landed before is not copied again.
     """
-    spark = messages.sparkSession
-    pattern = f"{landing_dir}/*.parquet"
-    files_before = count_paths(spark, pattern)
-    # A file per core lets all cores work on each batch.
-    batch_rows = math.ceil(messages.count() / batches)
-    files = min(spark.sparkContext.defaultParallelism, max(batch_rows // _MIN_FILE_ROWS, 1))
-    (
-        messages.withColumnRenamed("source_topic", "topic")
-        .write.option("maxRecordsPerFile", math.ceil(batch_rows / files))
-        .parquet(landing_dir, mode="append" if append else "errorifexists")
-    )
-    new_files = count_paths(spark, pattern) - files_before
-    return FeedFiles(landing_dir, _files_per_batch(new_files, batches))
+    spark, folder = messages.sparkSession, f"{landing_dir}/load-{load}"
+    if not exists(spark, folder):
+        draft = OwnFolder(spark, landing_dir, "draft")
+        writer = messages.withColumnRenamed("source_topic", "topic").write
+        writer.option("maxRecordsPerFile", math.ceil(messages.count() / batches))
+        writer.parquet(draft.path)
+        if not draft.publish(folder):
+            draft.remove()
+    files = count_paths(spark, f"{folder}/*.parquet")
+    return FeedFiles(f"{landing_dir}/load-*", _files_per_batch(files, batches))
 
 
 def _files_per_batch(files: int, batches: int) -> int:

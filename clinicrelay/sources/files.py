@@ -1,28 +1,83 @@
-"""Look at files on any file system that Spark can reach. PySpark has no API for it; Hadoop has."""
+"""Handle files on any file system that Spark can reach. PySpark has no API for it; Hadoop has."""
 
 import uuid
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-# By default Spark cuts files into one split per core, within these limits.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_LARGEST_SPLIT_BYTES = 128 << 20
-
 
 class OwnFolder:
-    """A folder that this run makes under a new, random name. No other kind can be removed."""
+    """A folder that this run makes under a new, random name.
+
+    It is the only thing the library ever removes: the folder, and the files that were moved out of
+    it. Nothing that was there before the run, or that another run wrote, can be reached from here.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.name = f"{label}-{uuid.uuid4().hex}"
-        self.path = f"{parent}/{self.name}"
+        self.id = uuid.uuid4().hex
+        self.path = f"{parent}/{label}-{self.id}"
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system, self._place = _locate(spark, self.path)
+        self._moved_out = []
+
+    def write_text(self, name: str, text: str) -> None:
+        """Put a small file into the folder."""
+        stream = self._system.create(self._new_path(self._place, name))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def publish(self, target: str) -> bool:
+        """Rename the folder, all at once. False if the target is taken."""
+        place = self._new_path(target)
+        if self._system.exists(place) or not self._system.rename(self._place, place):
+            return False
+        # Had another run taken the target meanwhile, this folder would now lie inside that one.
+        inside = self._new_path(place, self._place.getName())
+        won = not self._system.exists(inside)
+        self._place = place if won else inside
+        self.path = self._place.toString()
+        return won
+
+    def spread_into(self, target: str) -> int:
+        """Move the files of each subfolder to its namesake under the target, and count them.
+
+        Their new names start with this folder's ``id``.
+        """
+        system, root = self._system, self._new_path(target)
+        for subfolder in self._children(self._place):
+            if (name := subfolder.getName()).startswith(("_", ".")):
+                continue
+            # Making a folder is far slower than moving an empty one, so one that is missing is
+            # made of the subfolder itself.
+            parked = [
+                self._move(file, self._place, f"{self.id}-{number}.parquet")
+                for number, file in enumerate(self._children(subfolder))
+            ]
+            home = self._new_path(root, name)
+            if not system.exists(home):
+                system.rename(subfolder, home)
+            self._moved_out += [self._move(file, home, file.getName()) for file in parked]
+        system.delete(self._place, True)
+        return len(self._moved_out)
 
     def remove(self) -> None:
-        """Remove the folder with all that was written to it."""
+        """Remove all that was written to the folder."""
+        while self._moved_out:
+            self._system.delete(self._moved_out.pop(), False)
         self._system.delete(self._place, True)
 
+    def _children(self, place) -> list:
+        statuses = self._system.listStatus(place)
+        return [statuses[index].getPath() for index in range(len(statuses))]
+
+    def _move(self, file, folder, name: str):
+        moved = self._new_path(folder, name)
+        if not self._system.rename(file, moved):
+            raise OSError(f"Could not move {file} to {moved}")
+        return moved
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at the path."""
@@ -36,6 +91,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(place).toUri().toASCIIString()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, place = _locate(spark, path)
+    stream = system.open(place)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def count_paths(spark: SparkSession, pattern: str) -> int:
     """The number of paths that match a glob pattern."""
     return len(_glob(spark, pattern))
@@ -51,30 +116,6 @@ def scanned_files(scan: DataFrame) -> int:
     return len(scan._jdf.inputFiles())
 
 
-def scanned_bytes(scan: DataFrame) -> int:
-    """The size of the files behind a plain scan."""
-    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-
-
-def leaves_cores_idle(scan: DataFrame, batches: int = 1) -> bool:
-    """True if a plain Parquet scan, read in so many batches, has work for half the cores at most.
-
-    That happens if the files are small, if they have few row groups, or if a run of near-equal rows
-    compresses into one split. Only a few files' footers are ever opened.
-    """
-    spark = scan.sparkSession
-    tasks = batches * spark.sparkContext.defaultParallelism
-    if 2 * scanned_files(scan) > tasks:
-        return False
-    even_split = scanned_bytes(scan) // tasks
-    split_bytes = min(max(even_split, _SMALLEST_SPLIT_BYTES), _LARGEST_SPLIT_BYTES)
-    rows_by_split = Counter()
-    for uri in scan.inputFiles():
-        for start, rows in _row_groups(spark, uri):
-            rows_by_split[uri, start // split_bytes] += rows
-    return 2 * rows_by_split.total() <= tasks * max(rows_by_split.values(), default=0)
-
-
 def _glob(spark: SparkSession, pattern: str) -> Sequence:
     system, place = _locate(spark, pattern)
     return system.globStatus(place) or []
@@ -82,20 +123,4 @@ def _glob(spark: SparkSession, pattern: str) -> Sequence:
 
 def _locate(spark: SparkSession, path: str) -> tuple:
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(_hadoop_settings(spark)), place
-
-
-def _row_groups(spark: SparkSession, uri: str) -> list[tuple[int, int]]:
-    """The first byte and the number of rows of each row group in a Parquet file."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    file = parquet.util.HadoopInputFile.fromPath(path, _hadoop_settings(spark))
-    reader = parquet.ParquetFileReader.open(file)
-    try:
-        return [(group.getStartingPos(), group.getRowCount()) for group in reader.getRowGroups()]
-    finally:
-        reader.close()
-
-
-def _hadoop_settings(spark: SparkSession):
-    return spark._jsparkSession.sessionState().newHadoopConf()
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), place

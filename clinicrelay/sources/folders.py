@@ -2,73 +2,65 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clinicrelay.algorithms.lookups import join_lookup
-from clinicrelay.schemas import DELIVERY, POSITION
-from clinicrelay.session import scoped_settings
-from clinicrelay.sources.files import exists
-
-# Writing to many topics costs time per file rather than per byte, so even small shuffle
-# partitions are worth a task each.
-FAN_OUT_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+from clinicrelay.algorithms.lookups import sized_for_join
+from clinicrelay.functions.text import byte_size
+from clinicrelay.functions.times import moment
+from clinicrelay.schemas import POSITION, STORED_DELIVERY
+from clinicrelay.sources.shared_table import TARGET_FILE_BYTES, SharedTable
+from clinicrelay.storage import scratch_tables, stored
 
 
 @dataclass(frozen=True)
-class TopicFolders:
-    """A set of topic folders, written by batch jobs or by one stream but not by both.
-
-    ``fans_out`` says that rows go to many topics. They are then brought together by topic before
-    they are written, or every task would leave a file in every folder. The rebalance that does
-    so splits a busy topic over as many tasks as its size calls for.
-    """
-
-    path: str
-    schema: str = DELIVERY
-    fans_out: bool = True
+class TopicFolders(SharedTable):
+    """A set of topic folders. The service's streams and the repair jobs all write to the same."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Everything delivered so far. A filter on ``topic`` opens that topic's files only."""
-        if not exists(spark, self.path):
-            return spark.createDataFrame([], self.schema).limit(0)
-        # Spark would otherwise start a listing task for every single folder.
-        listing_tasks = str(spark.sparkContext.defaultParallelism)
-        with scoped_settings(
-            spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-        ):
-            return spark.read.schema(self.schema).parquet(self.path)
+    schema: str = STORED_DELIVERY
+    partition: str = "topic"
 
-    def write(self, deliveries: DataFrame) -> None:
-        """Create the folders. Refuses an existing path rather than deliver twice or delete."""
-        self._save(deliveries, "errorifexists")
+    def append_missing(
+        self, deliveries: DataFrame, identity: Sequence[str] = ("topic", *POSITION)
+    ) -> None:
+        """Add the rows whose identity is not there yet, so that a rerun delivers nothing twice."""
+        spark, keys = deliveries.sparkSession, list(identity)
+        if self.is_new(spark):
+            self.append(deliveries)
+            return
+        with scratch_tables(spark) as keep:
+            wanted = keep(deliveries)
+            # Usually few are wanted. The folders' identities are then scanned but not shuffled.
+            among_wanted = sized_for_join(wanted.select(*keys))
+            present = self.read(spark).select(*keys).join(among_wanted, keys, "left_semi")
+            self.append(wanted.join(keep(present.distinct()), keys, "left_anti"))
 
-    def append(self, deliveries: DataFrame) -> None:
-        """Add rows to the folders, creating them if need be."""
-        if exists(deliveries.sparkSession, f"{self.path}/_spark_metadata"):
-            raise ValueError(
-                f"{self.path} belongs to a stream, and readers would not see files added to it. "
-                "Compact it into a new folder first."
-            )
-        self._save(deliveries, "append")
+    def compact(self, spark: SparkSession, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+        """Merge each topic's files in place: (topic, messages, value_bytes, files before, after).
 
-    def append_missing(self, deliveries: DataFrame, identity: Sequence[str] = POSITION) -> None:
-        """Add the rows whose identity is not there yet, so that a rerun delivers nothing twice."""
-        spark = deliveries.sparkSession
-        if exists(spark, self.path):
-            delivered = self.read(spark).select(*identity).distinct()
-            deliveries = join_lookup(deliveries, delivered, identity, "left_anti")
-        self.append(deliveries)
+        No message changes. An interrupted run can be repeated, and streams carry on afterwards.
+        """
+        segments = self.segments(spark)
+        files = F.count_distinct("_metadata.file_name" if segments else "topic")
+        by_topic = self.read(spark, segments).groupBy("topic")
+        before = stored(by_topic.agg(files.alias("files_before")))
+        self.rewrite(spark, segments, target_file_bytes=target_file_bytes)
+        after = self.read(spark).groupBy("topic").agg(*traffic(), files.alias("files_after"))
+        return after.join(before, "topic", "left").select(
+            "topic", "messages", "value_bytes", "files_before", "files_after"
+        )
 
-    def stream_writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        """A writer that logs the files of each batch, so that readers see every row just once."""
-        writer = self._grouped(deliveries).writeStream
-        return writer.format("parquet").partitionBy("topic").option("path", self.path)
+    def expire(self, spark: SparkSession, as_of: datetime, retention: timedelta) -> DataFrame:
+        """Delete the messages received before ``as_of - retention``: (topic, expired) per topic."""
+        is_expired = F.col("received_at") < moment(as_of - retention)
+        counts = self.read(spark).groupBy("topic").agg(F.count_if(is_expired).alias("expired"))
+        counts = stored(counts)
+        self.delete(spark, is_expired)
+        return counts
 
-    def _save(self, deliveries: DataFrame, mode: str) -> None:
-        with scoped_settings(deliveries.sparkSession, FAN_OUT_SETTINGS):
-            self._grouped(deliveries).write.partitionBy("topic").parquet(self.path, mode=mode)
 
-    def _grouped(self, deliveries: DataFrame) -> DataFrame:
-        return deliveries.hint("rebalance", "topic") if self.fans_out else deliveries
+def traffic() -> list[Column]:
+    """Aggregate deliveries to their number and the UTF-8 size of their values."""
+    return [F.count("*").alias("messages"), F.sum(byte_size("msg_value")).alias("value_bytes")]

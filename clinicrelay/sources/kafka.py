@@ -6,11 +6,13 @@ Needs Spark's Kafka connector (``spark-sql-kafka-0-10``) on the class path.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from clinicrelay.functions.times import utc_time
+from clinicrelay.functions.times import epoch_millis, utc_time
+from clinicrelay.sources.shared_table import Batch
+
+TIME_HEADER = "source-timestamp"
 
 # Client settings: how to log in, and how reads and writes are batched.
 LOGIN_OPTIONS = {
@@ -47,14 +49,23 @@ def from_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_records(deliveries: DataFrame) -> DataFrame:
-    """Deliveries as broker records, each addressed to its own topic, with its transport headers."""
-    return deliveries.select(
-        "topic",
+def record_columns(time_header: str | None = None) -> list[Column]:
+    """A delivery as a broker record: its topic, key, value and those headers that have a key.
+
+    Spark cannot set a record's own time. A ``time_header`` carries that of the source record
+    instead, as milliseconds since 1970 in decimal digits.
+    """
+    headers = F.filter("headers", lambda header: header["key"].isNotNull())
+    if time_header:
+        millis = epoch_millis("received_at").cast("string").cast("binary")
+        stamp = F.struct(F.lit(time_header).alias("key"), millis.alias("value"))
+        headers = F.concat(F.coalesce(headers, F.array()), F.array(stamp))
+    return [
+        F.col("topic"),
         F.col("msg_key").cast("binary").alias("key"),
         F.col("msg_value").cast("binary").alias("value"),
-        "headers",
-    )
+        headers.alias("headers"),
+    ]
 
 
 @dataclass(frozen=True)
@@ -64,7 +75,8 @@ class KafkaBroker:
     A task reads one source partition and nothing on the way to the sink shuffles, so each
     partition's messages are sent in their order. Delivery is at least once.
 
-    ``options`` override any connector option, such as ``kafka.security.protocol``.
+    The consumer groups' names start with ``group_id_prefix``, which a broker's access rules can
+    refer to. ``options`` override any connector option, such as ``kafka.security.protocol``.
     """
 
     bootstrap_servers: str
@@ -72,12 +84,15 @@ class KafkaBroker:
     max_records_per_batch: int = 10_000_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "kafka"
+    group_id_prefix: str = "clinicrelay"
+    time_header: str | None = None
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """The topics as one stream of envelopes, from the earliest message on the first start."""
         reading = {
             **CONSUMER_OPTIONS,
             "subscribe": ",".join(topics),
+            "groupIdPrefix": self.group_id_prefix,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
             "maxOffsetsPerTrigger": str(self.max_records_per_batch),
@@ -85,10 +100,10 @@ class KafkaBroker:
         reader = spark.readStream.format(self.connector).options(**self._all_options(reading))
         return from_records(reader.load())
 
-    def stream_writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        """A writer that sends each delivery to the topic it names."""
-        writer = to_records(deliveries).writeStream.format(self.connector)
-        return writer.options(**self._all_options(PRODUCER_OPTIONS))
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Send each delivery to the topic it names. A batch that is handled twice is sent twice."""
+        writer = rows.select(*record_columns(self.time_header)).write.format(self.connector)
+        writer.options(**self._all_options(PRODUCER_OPTIONS)).save(mode="append")
 
     def _all_options(self, own: Mapping[str, str]) -> dict[str, str]:
         return {

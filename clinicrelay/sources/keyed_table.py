@@ -3,10 +3,11 @@
 An upsert writes only the changed rows, to a new numbered folder, so its cost does not grow with
 the table. A folder counts once Spark has marked it with ``_SUCCESS``: an interrupted write
 changes nothing. Now and then the changes are folded into a new snapshot to keep reads cheap.
-Nothing is deleted; folders numbered below the newest snapshot are safe to expire.
+A fold removes the folders of this run that the fold before it superseded, which leaves readers time
+to finish. Folders of earlier runs that are numbered below the newest snapshot are safe to expire.
 """
 
-import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,10 +15,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicrelay.sources.files import exists, paths_from_last
+from clinicrelay.sources.files import OwnFolder, exists, paths_from_last
 
 _VERSION = "table_version"
 
+# What this run has written to each table, by version, and so may remove.
+_own_folders: dict[str, dict[int, OwnFolder]] = defaultdict(dict)
+
 
 class _Commit(NamedTuple):
     version: int
@@ -69,9 +73,16 @@ class KeyedTable:
         if must_fold:
             rows = self._overlay(self.read(), rows)
         kind = "snapshot" if must_fold or not commits else "changes"
-        folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
+        folder = OwnFolder(self.spark, self.path, f"{version:010d}-{kind}")
         writer = rows.withColumn(_VERSION, F.lit(version).cast("bigint")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder.path)
+
+        own = _own_folders[self.path]
+        own[version] = folder
+        if must_fold:
+            for superseded in [number for number in own if number < commits[0].version]:
+                own.pop(superseded).remove()
 
     def merge(self, load: DataFrame, order: Sequence[str], keep_latest: bool) -> None:
         """Upsert the rows of a load, one per key, that are new or beat the stored row in ``order``.

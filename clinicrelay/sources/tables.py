@@ -1,11 +1,26 @@
-"""The stored feeds and lookup lists. Each is ``<data_dir>/<name>.parquet``, a file or a folder."""
+"""The stored feeds and lookup lists.
+
+In a data folder, each is ``<name>.parquet``, a file or a folder. The archive that the service keeps
+can stand in for the four feeds.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clinicrelay.schemas import (
+    ARCHIVED_MESSAGE,
+    ENVELOPE_COLUMNS,
+    FACILITIES,
+    MEDICATIONS,
+    STORED_FEED,
+    TRACE_EVENT,
+)
+from clinicrelay.sources.files import exists
+from clinicrelay.sources.shared_table import SharedTable
 
-from clinicrelay.schemas import FACILITIES, MEDICATIONS, STORED_FEED
-from clinicrelay.sources.files import leaves_cores_idle
+PARSE_TASKS_SETTING = "spark.clinicrelay.parseTasks"
 
 PRESCRIPTIONS = "prescriptions"
 PROFILES = "patient_profiles"
@@ -23,19 +38,42 @@ def table_paths(data_dir: str, tables: Sequence[str]) -> list[str]:
 
 def scan_feeds(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
     """Read feed tables as one, in a single scan. Repeats stay, and rows keep their feed's name."""
+    archive = feed_archive(data_dir)
+    if set(tables) <= set(ALL_FEEDS) and exists(spark, archive.path):
+        return archive.read(spark).where(F.col("feed").isin(*tables)).select(*ENVELOPE_COLUMNS)
     stored = spark.read.schema(STORED_FEED).parquet(*table_paths(data_dir, tables))
     return stored.withColumnRenamed("topic", "source_topic")
 
 
 def read_feeds(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
-    """As :func:`scan_feeds`, for jobs that go on to parse the messages.
+    """As :func:`scan_feeds`, for jobs that go on to parse the messages."""
+    return dealt_out(scan_feeds(spark, data_dir, *tables))
+
 
-    Messages compress so well that a few megabytes are seconds of parsing. Input that would leave
-    most cores idle is therefore dealt out to all of them first. Other input is not shuffled.
+def dealt_out(messages: DataFrame) -> DataFrame:
+    """Shuffle messages to ``spark.clinicrelay.parseTasks`` tasks if the user has set that.
+
+    It pays for a few small files, which hold seconds of parsing but cannot be split. By default
+    messages are parsed where they are read.
     """
-    feeds = scan_feeds(spark, data_dir, *tables)
-    cores = spark.sparkContext.defaultParallelism
-    return feeds.repartition(cores) if leaves_cores_idle(feeds) else feeds
+    tasks = messages.sparkSession.conf.get(PARSE_TASKS_SETTING, None)
+    return messages.repartition(int(tasks)) if tasks else messages
+
+
+def feed_archive(archive_dir: str) -> SharedTable:
+    """Every message that the service has read, by day of arrival."""
+    return SharedTable(f"{archive_dir}/archived_feeds", ARCHIVED_MESSAGE, "received_on")
+
+
+def archived(messages: DataFrame, feed: Column) -> DataFrame:
+    """Messages as the archive holds them."""
+    day = F.to_date("received_at").alias("received_on")
+    return messages.select(*ENVELOPE_COLUMNS, feed.alias("feed"), day)
+
+
+def service_trace(trace_dir: str) -> SharedTable:
+    """What the service has dropped, dead-lettered or cleaned, by month of arrival."""
+    return SharedTable(trace_dir, TRACE_EVENT, "month_start")
 
 
 def read_facilities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,132 +1,108 @@
-"""Match forwarded dispensations with their acknowledgements as both arrive."""
+"""Match forwarded dispensations with their acknowledgements as both arrive.
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+The stream has no state in Spark. Each record is kept once, as a narrow row in a table partitioned
+by week, and a batch joins its new records with those of the other side from the days around them.
+That is a plain batch join, whose hot ids Spark splits anew each time, so nothing that is saved
+depends on which ids are frequent.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clinicrelay.functions.columns import look_up
 from clinicrelay.functions.times import hours, seconds_between
 from clinicrelay.operators.reconciliation import acknowledgements, awaiting_answer
 from clinicrelay.schemas import POSITION
-from clinicrelay.streaming.copies import drop_copies
+from clinicrelay.sources.shared_table import Batch, SharedTable
+from clinicrelay.storage import scratch_tables
 from clinicrelay.streaming.launch import Run
 
 MAX_WAIT_HOURS = 24
 
-_SAMPLED_PER_PART = 200
-_MAX_PARTS = 1024
 _ACK_COLUMNS = {
     "source_topic": "ack_topic",
     "msg_partition": "ack_partition",
     "msg_offset": "ack_offset",
 }
+_POSITION = "source_topic STRING, msg_partition INT, msg_offset BIGINT"
+_SEEN = (
+    f"{_POSITION}, received_at TIMESTAMP_NTZ, message_id STRING, status STRING, is_ack BOOLEAN, "
+    "day DATE, week DATE"
+)
 _PAIR = (
-    "source_topic STRING, msg_partition INT, msg_offset BIGINT, "
-    "ack_topic STRING, ack_partition INT, ack_offset BIGINT, "
-    "message_id STRING, wait_seconds BIGINT, status STRING"
+    f"{_POSITION}, ack_topic STRING, ack_partition INT, ack_offset BIGINT, "
+    "message_id STRING, wait_seconds BIGINT, status STRING, week DATE"
 )
 
 
-@dataclass(frozen=True)
-class Splits:
-    """Into how many parts to split the rows of very frequent message ids, on each side.
-
-    Splitting changes which task finds a pair, never the pairs. It must stay the same for as long
-    as the stream's saved progress is used.
-    """
-
-    dispensations: Mapping[str, int] = field(default_factory=dict)
-    acks: Mapping[str, int] = field(default_factory=dict)
-
-
-NO_SPLITS = Splits()
-
-
-def measure_splits(
-    dispensations: DataFrame, acks: DataFrame, rows_per_part: int = 50_000, max_ids: int = 100
-) -> Splits:
-    """Estimate from stored feeds which ids need splitting, by parsing a small sample of them."""
-    share = min(_SAMPLED_PER_PART / rows_per_part, 1.0)
-
-    def parts_by_id(sample: DataFrame) -> dict[str, int]:
-        parts = F.least(F.ceil(F.count("*") / share / rows_per_part), F.lit(_MAX_PARTS))
-        needed = sample.distinct().groupBy("message_id").agg(parts.alias("parts"))
-        return dict(needed.where(F.col("parts") > 1).orderBy(F.desc("parts")).take(max_ids))
-
-    return Splits(
-        parts_by_id(awaiting_answer(dispensations.sample(share, seed=0))),
-        parts_by_id(acknowledgements(acks.sample(share, seed=0))),
+def start_ack_matching(
+    dispensations: DataFrame, acks: DataFrame, folder: str, run: Run
+) -> StreamingQuery:
+    """Append each pair to a folder as soon as both of its sides have arrived, however late."""
+    seen, pairs = SharedTable(f"{folder}/seen", _SEEN, "week"), _pair_table(folder)
+
+    def match(arrived: DataFrame, batch: Batch) -> None:
+        with scratch_tables(arrived.sparkSession) as keep:
+            arrived = keep(arrived.distinct())
+            # One value per calendar day in the batch.
+            days = arrived.select(F.collect_set("day")).first()[0]
+            known = _around(seen.read(arrived.sparkSession), days)
+            new = keep(arrived.join(known, ["is_ack", *POSITION], "left_anti"))
+            found = answered_pairs(new, new.unionByName(known)).union(answered_pairs(known, new))
+            # In this order, a batch that is handled again after a crash still finds its rows new.
+            pairs.append(found, batch)
+            seen.append(new, batch)
+
+    sides = awaiting_answer(dispensations).withColumn("is_ack", F.lit(False))
+    answers = acknowledgements(acks).withColumn("is_ack", F.lit(True))
+    day = F.to_date("received_at")
+    dated = sides.unionByName(answers, allowMissingColumns=True).withColumns(
+        {"day": day, "week": F.trunc(day, "week")}
     )
+    return run.start_batches(dated, match, "ack-matching")
 
 
-def answered_pairs(
-    dispensations: DataFrame,
-    acks: DataFrame,
-    splits: Splits = NO_SPLITS,
-    max_wait_hours: int = MAX_WAIT_HOURS,
-) -> DataFrame:
-    """Each forwarded record with each acknowledgement of its id that came within the wait.
+def read_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs found so far."""
+    return _pair_table(folder).read(spark).drop("week")
 
-    Neither side has a watermark, so no pair is lost when one side is read late. The join key
-    includes a period as long as the wait, so that an id is compared only with what is near in
-    time. A row of a split id goes to one part of its own side, and to every part of the other.
-    """
 
-    def period(time: str) -> Column:
-        return F.floor((F.unix_date(F.to_date(time)) * 24 + F.hour(time)) / max_wait_hours)
+def answered_pairs(askers: DataFrame, answerers: DataFrame) -> DataFrame:
+    """Each dispensation of one set of records with each timely acknowledgement of the other.
 
-    sent = (
-        drop_copies(awaiting_answer(dispensations), POSITION)
-        .withColumn("sent_part", _one_part(splits.dispensations))
-        .withColumn("ack_part", _every_part(splits.acks))
-        .withColumn("period", F.explode(F.array(period("received_at"), period("received_at") + 1)))
-    )
-    answers = (
-        drop_copies(acknowledgements(acks), POSITION)
-        .withColumn("sent_part", _every_part(splits.dispensations))
-        .withColumn("ack_part", _one_part(splits.acks))
-        .withColumn("period", period("received_at"))
-        .withColumnsRenamed({**_ACK_COLUMNS, "received_at": "answered_at"})
-    )
+    The join key includes the day, so that an id is compared only with what is near in time.
+    """
+    same_or_next_day = F.explode(F.array("day", F.date_add("day", 1)))
+    sent = askers.where(~F.col("is_ack")).drop("status").withColumn("day", same_or_next_day)
+    renamed = {**_ACK_COLUMNS, "received_at": "answered_at"}
+    answers = answerers.where("is_ack").drop("week").withColumnsRenamed(renamed)
     sent_at, answered_at = F.col("received_at"), F.col("answered_at")
     return (
-        sent.join(answers, ["message_id", "period", "sent_part", "ack_part"])
-        .where(answered_at.between(sent_at, sent_at + hours(max_wait_hours)))
+        sent.join(answers, ["message_id", "day"])
+        .where(answered_at.between(sent_at, sent_at + hours(MAX_WAIT_HOURS)))
         .select(
             *POSITION,
             *_ACK_COLUMNS.values(),
             "message_id",
             seconds_between(sent_at, answered_at).alias("wait_seconds"),
             "status",
+            "week",
         )
     )
 
 
-def start_ack_matching(
-    dispensations: DataFrame, acks: DataFrame, pairs_dir: str, run: Run, splits: Splits = NO_SPLITS
-) -> StreamingQuery:
-    """Append the pairs to a folder as soon as both of their sides have arrived."""
-    writer = answered_pairs(dispensations, acks, splits).writeStream.format("parquet")
-    return run.start(dispensations.sparkSession, writer.option("path", pairs_dir), "ack-matching")
-
-
-def read_pairs(spark: SparkSession, pairs_dir: str) -> DataFrame:
-    """The pairs found so far."""
-    return spark.read.schema(_PAIR).parquet(pairs_dir)
-
-
-def _part_count(parts_by_id: Mapping[str, int]) -> Column:
-    if not parts_by_id:
-        return F.lit(1)
-    return F.coalesce(look_up(parts_by_id, F.col("message_id")), F.lit(1))
+def _pair_table(folder: str) -> SharedTable:
+    return SharedTable(f"{folder}/pairs", _PAIR, "week")
 
 
-def _one_part(parts_by_id: Mapping[str, int]) -> Column:
-    return F.pmod(F.xxhash64(*POSITION), _part_count(parts_by_id)).cast("int")
+def _around(records: DataFrame, days: list[date]) -> DataFrame:
+    """The records within a day of any of the days. Both filters reach the scan."""
+    near = {day + timedelta(step) for day in days for step in (-1, 0, 1)}
+    weeks = {day - timedelta(day.weekday()) for day in near}
 
+    def among(column: str, dates: set[date]) -> str:
+        return f"{column} IN ({', '.join(f'DATE {str(day)!r}' for day in dates) or 'NULL'})"
 
-def _every_part(parts_by_id: Mapping[str, int]) -> Column:
-    return F.explode(F.sequence(F.lit(0), _part_count(parts_by_id) - 1))
+    return records.where(among("week", weeks)).where(among("day", near))

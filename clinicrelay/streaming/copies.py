@@ -1,51 +1,39 @@
 """Deliver each message once, however often and however much later it is sent again."""
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinicrelay.functions.text import digest
 from clinicrelay.operators.routing import routed_messages, to_destination
-from clinicrelay.schemas import DELIVERY, DELIVERY_COLUMNS
+from clinicrelay.schemas import DELIVERY_COLUMNS
 from clinicrelay.streaming.launch import Run, Sink
-from clinicrelay.streaming.relay import start_delivery
-
-FIRST_SEND = f"{DELIVERY}, message_id STRING"
 
 
-def drop_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
+def drop_copies(stream: DataFrame, identity: str) -> DataFrame:
     """Keep the first row seen of each identity. State holds the identities only, and for ever.
 
     On a stream, ``dropDuplicates`` shuffles every copy to the one task that owns its identity.
-    Copies are therefore first dropped within each Arrow batch, where they are read.
+    Copies are therefore first dropped within each Arrow batch, where they are read. Only the
+    identities go to Python for that.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.select(identity).append_column("row", pa.array(np.arange(len(batch))))
-            groups = pa.table(keys).group_by(list(identity), use_threads=False)
-            yield batch.take(groups.aggregate([("row", "min")])["row_min"].to_numpy())
+    @F.arrow_udf("boolean")
+    def is_first(identities: pa.Array) -> pa.Array:
+        codes = identities.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        first = np.zeros(len(codes), bool)
+        first[np.unique(codes, return_index=True)[1]] = True
+        return pa.array(first)
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(identity))
+    return stream.where(is_first.asNondeterministic()(identity)).dropDuplicates([identity])
 
 
-def start_first_sends(feeds: DataFrame, log_dir: str, run: Run) -> StreamingQuery:
-    """Append each routable message to a log when its exact text is seen for the first time."""
+def start_first_sends(feeds: DataFrame, sink: Sink, run: Run) -> StreamingQuery:
+    """Deliver each routable message when its exact text is seen for the first time."""
     deliveries = to_destination(routed_messages(feeds), "topic").select(
-        *DELIVERY_COLUMNS, "message_id", digest("msg_value").alias("content")
+        *DELIVERY_COLUMNS, digest("msg_value").alias("content")
     )
-    writer = drop_copies(deliveries, ["content"]).drop("content").writeStream.format("parquet")
-    return run.start(feeds.sparkSession, writer.option("path", log_dir), "first-sends")
-
-
-def start_log_delivery(spark: SparkSession, log_dir: str, sink: Sink, run: Run) -> StreamingQuery:
-    """Deliver the log of first sends.
-
-    This is a stream of its own because Spark splits a busy destination over several tasks only
-    in a stream without state.
-    """
-    log = spark.readStream.schema(FIRST_SEND).parquet(log_dir)
-    return start_delivery(log, sink, run, "log-delivery")
+    first_sends = drop_copies(deliveries, "content").drop("content")
+    return run.start_batches(first_sends, sink.append, "first-sends")

@@ -9,9 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clinicrelay.session import scoped_settings
-from clinicrelay.sources.folders import FAN_OUT_SETTINGS
+from clinicrelay.sources.shared_table import Batch
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 # No job drops a row for being late, so state is never evicted and belongs on disk, not the heap.
 _STATE_ON_DISK = {
@@ -24,7 +23,7 @@ _POLL_SECONDS = 3
 class Sink(Protocol):
     """Where deliveries go: topic folders or a broker."""
 
-    def stream_writer(self, deliveries: DataFrame) -> DataStreamWriter: ...
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None: ...
 
 
 @dataclass(frozen=True)
@@ -45,9 +44,21 @@ class Run:
         """Start a writer, with its progress in the subfolder ``name``, which also names it."""
         folder = f"{self.progress_dir}/{name}"
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with scoped_settings(spark, {**FAN_OUT_SETTINGS, **_state_settings(spark)}):
+        has_own_store = spark.conf.get(_STATE_PROVIDER, None)
+        with scoped_settings(spark, {} if has_own_store else _STATE_ON_DISK):
             return writer.trigger(**trigger).queryName(folder).start(checkpointLocation=folder)
 
+    def start_batches(
+        self, stream: DataFrame, handle: Callable[[DataFrame, Batch], None], name: str
+    ) -> StreamingQuery:
+        """Start handing each batch to a function. After a crash it gets the last one again."""
+
+        def identified(rows: DataFrame, number: int) -> None:
+            stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            handle(rows, Batch(stream_id, number))
+
+        return self.start(stream.sparkSession, stream.writeStream.foreachBatch(identified), name)
+
 
 def await_all(
     queries: Sequence[StreamingQuery],
@@ -72,14 +83,3 @@ def await_all(
     finally:
         for query in queries:
             query.stop()
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    settings = {} if spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_ON_DISK)
-    context = spark.sparkContext
-    if context.master.startswith("local"):
-        # Each partition commits a store of its own in every batch. On a single machine, more of
-        # them than cores only slow the stream down.
-        partitions = min(int(spark.conf.get(_PARTITIONS)), context.defaultParallelism)
-        settings[_PARTITIONS] = str(partitions)
-    return settings

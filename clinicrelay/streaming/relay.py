@@ -5,7 +5,8 @@ observed metrics named ``outcomes``.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,20 +21,46 @@ from clinicrelay.operators.eligibility import (
     classify,
     forward_eligible,
 )
-from clinicrelay.operators.routing import DEAD_LETTER_TOPIC, route
+from clinicrelay.operators.routing import DEAD_LETTER_TOPIC, address, decide_routes
+from clinicrelay.operators.tracing import dispensation_events, routing_events
+from clinicrelay.schemas import ENVELOPE_COLUMNS
+from clinicrelay.sources.shared_table import Batch
+from clinicrelay.sources.tables import archived, feed_archive, service_trace
 from clinicrelay.streaming.launch import Run, Sink
 
 _OUTCOMES = "outcomes"
+_JUDGED = (*ENVELOPE_COLUMNS, "message_id", "reason")
+
+Stage = Callable[[DataFrame], DataFrame]
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Records:
+    """What a stream keeps beside its deliveries, which are the same with or without.
+
+    The trace gets a row for each message that is dropped or dead-lettered and for each facility
+    code that is cleaned. The archive gets every message that is read, untouched; ``feed_of`` gives
+    the stored table that a message would belong to.
+    """
+
+    trace_dir: str | None = None
+    archive_dir: str | None = None
+    feed_of: Column | None = None
+
+
 def start_routing(
-    feeds: DataFrame, sink: Sink, run: Run, dead_letter_topic: str = DEAD_LETTER_TOPIC
+    feeds: DataFrame,
+    sink: Sink,
+    run: Run,
+    dead_letter_topic: str = DEAD_LETTER_TOPIC,
+    records: Records = Records(),
 ) -> StreamingQuery:
     """Send each message of a stream to its facility's destination, or to the dead letters."""
-    deliveries = _counting_outcomes(route(feeds, dead_letter_topic), ERROR_TEXTS)
-    return start_delivery(deliveries, sink, run, "routing")
+    decided = decide_routes(feeds).select(*_JUDGED, "hmis_code", "code", "destination")
+    handle = _handler(sink, run, records, lambda r: address(r, dead_letter_topic), routing_events)
+    return run.start_batches(_counting_outcomes(decided, ERROR_TEXTS), handle, "routing")
 
 
 def start_prime(
@@ -43,17 +70,14 @@ def start_prime(
     clock: Column | None = None,
     max_age_hours: int = MAX_AGE_HOURS,
     prime_topic: str = PRIME_TOPIC,
+    records: Records = Records(),
 ) -> StreamingQuery:
     """Forward the dispensations that are eligible at ``clock``, by default the wall clock."""
-    classified = _counting_outcomes(classify(dispensations, clock, max_age_hours), DROP_REASONS)
-    return start_delivery(forward_eligible(classified, prime_topic), sink, run, "prime")
-
-
-def start_delivery(deliveries: DataFrame, sink: Sink, run: Run, name: str) -> StreamingQuery:
-    """Append a stream of deliveries to the sink."""
-    if run.number is not None:
-        deliveries = deliveries.withColumn("run_number", F.lit(run.number))
-    return run.start(deliveries.sparkSession, sink.stream_writer(deliveries), name)
+    classified = classify(dispensations, clock, max_age_hours).select(*_JUDGED)
+    handle = _handler(
+        sink, run, records, lambda rows: forward_eligible(rows, prime_topic), dispensation_events
+    )
+    return run.start_batches(_counting_outcomes(classified, DROP_REASONS), handle, "prime")
 
 
 def log_outcomes(progress: StreamingQueryProgress) -> None:
@@ -64,6 +88,27 @@ def log_outcomes(progress: StreamingQueryProgress) -> None:
         logger.info("%s batch %d: %s", progress.name, progress.batchId, summary)
 
 
+def _handler(
+    sink: Sink, run: Run, records: Records, deliveries: Stage, events: Stage
+) -> Callable[[DataFrame, Batch], None]:
+    """Write all outputs of a batch from one reading and one judgement of its messages."""
+
+    def handle(judged: DataFrame, batch: Batch) -> None:
+        if records.trace_dir or records.archive_dir:
+            judged.persist()
+        try:
+            if records.archive_dir:
+                feed_archive(records.archive_dir).append(archived(judged, records.feed_of), batch)
+            if records.trace_dir:
+                service_trace(records.trace_dir).append(events(judged), batch)
+            numbered = deliveries(judged).withColumn("run_number", F.lit(run.number).cast("int"))
+            sink.append(numbered, batch)
+        finally:
+            judged.unpersist()
+
+    return handle
+
+
 def _counting_outcomes(judged: DataFrame, reasons: Iterable[str]) -> DataFrame:
     return judged.observe(
         _OUTCOMES,

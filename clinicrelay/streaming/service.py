@@ -1,17 +1,19 @@
 """The relay service: routing and prime forwarding, side by side in one application."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clinicrelay.functions.columns import look_up
 from clinicrelay.operators.eligibility import arrival_clock, wall_clock
-from clinicrelay.schemas import NUMBERED_DELIVERY
 from clinicrelay.settings import ServiceSettings, SettingsError
 from clinicrelay.sources.feed_files import FeedFiles
 from clinicrelay.sources.folders import TopicFolders
 from clinicrelay.sources.kafka import KafkaBroker
+from clinicrelay.sources.tables import DISPENSATIONS, ROUTED_FEEDS
 from clinicrelay.storage import SHARED_FOLDER_SETTING
 from clinicrelay.streaming.launch import Run, await_all
-from clinicrelay.streaming.relay import start_prime, start_routing
+from clinicrelay.streaming.relay import Records, start_prime, start_routing
 
 
 def start_service(
@@ -26,17 +28,16 @@ def start_service(
     With ``catch_up`` they end once all that has arrived is handled. A ``broker`` takes the place
     of the one that the settings describe.
     """
-    broker = broker or KafkaBroker(
-        settings.bootstrap_servers, settings.jaas_config, options=settings.connector_options()
-    )
+    broker = broker or broker_of(settings)
     source = FeedFiles(settings.source_path) if settings.source_path else broker
-    destinations, prime = _folders(settings.output_dir) if settings.output_dir else (broker, broker)
-    interval = None if catch_up else settings.trigger_interval
+    destinations = TopicFolders(settings.output_dir) if settings.output_dir else broker
+    prime = TopicFolders(settings.output_dir, fans_out=False) if settings.output_dir else broker
+    records = Records(settings.trace_dir, settings.archive_dir, _feed_of_topic(settings))
+    interval = None if catch_up else settings.batch_interval
     run = Run(_progress_dir(spark, settings), interval, run_number)
 
-    routing = start_routing(
-        source.subscribe(spark, settings.routed_topics), destinations, run, settings.dlq_topic
-    )
+    feeds = source.subscribe(spark, settings.routed_topics)
+    routing = start_routing(feeds, destinations, run, settings.dlq_topic, records)
     try:
         forwarding = start_prime(
             source.subscribe(spark, [settings.dispensation_topic]),
@@ -45,6 +46,7 @@ def start_service(
             clock=arrival_clock() if settings.prime_clock == "arrival" else wall_clock(),
             max_age_hours=settings.max_age_hours,
             prime_topic=settings.dispensation_prime_topic,
+            records=records,
         )
     except BaseException:
         routing.stop()
@@ -59,17 +61,20 @@ def catch_up_service(
     await_all(start_service(spark, settings, catch_up=True, run_number=run_number))
 
 
-def read_service_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    """All that the service has written to a folder: routed, dead-lettered and forwarded."""
-    destinations, prime = _folders(output_dir)
-    return destinations.read(spark).unionByName(prime.read(spark))
+def broker_of(settings: ServiceSettings) -> KafkaBroker:
+    """The broker that the settings describe."""
+    return KafkaBroker(
+        settings.bootstrap_servers,
+        settings.jaas_config,
+        options=settings.connector_options(),
+        group_id_prefix=settings.group_id_prefix,
+        time_header=settings.time_header,
+    )
 
 
-def _folders(output_dir: str) -> tuple[TopicFolders, TopicFolders]:
-    return (
-        TopicFolders(f"{output_dir}/destinations", NUMBERED_DELIVERY),
-        TopicFolders(f"{output_dir}/prime", NUMBERED_DELIVERY, fans_out=False),
-    )
+def _feed_of_topic(settings: ServiceSettings) -> Column:
+    feeds = dict(zip(settings.routed_topics, 2 * ROUTED_FEEDS))
+    return look_up({**feeds, settings.dispensation_topic: DISPENSATIONS}, F.col("source_topic"))
 
 
 def _progress_dir(spark: SparkSession, settings: ServiceSettings) -> str:
@@ -78,4 +83,4 @@ def _progress_dir(spark: SparkSession, settings: ServiceSettings) -> str:
     parent = settings.output_dir or spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not parent:
         raise SettingsError(f"set PROGRESS_DIR or {SHARED_FOLDER_SETTING} to a lasting folder")
-    return f"{parent}/service-progress"
+    return f"{parent}/_progress"

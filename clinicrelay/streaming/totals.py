@@ -54,7 +54,7 @@ def start_stock_totals(dispensations: DataFrame, table_dir: str, run: Run) -> St
         .where(F.isnotnull("facility_code"))
     )
     totals = (
-        stock_lines(drop_copies(messages, ["content"]))
+        stock_lines(drop_copies(messages, "content"))
         .groupBy(*_STOCK_KEY)
         .agg(
             F.count("*").alias("drug_lines"),

@@ -37,7 +37,7 @@ def fake_connector():
         def read(self, partition):
             yield from partition.value
 
-    class Producer(datasource.DataSourceStreamWriter):
+    class Producer(datasource.DataSourceWriter):
         def __init__(self, options):
             self.options = options
 
@@ -60,7 +60,7 @@ def fake_connector():
         def streamReader(self, schema):
             return Consumer(dict(self.options))
 
-        def streamWriter(self, schema, overwrite):
+        def writer(self, schema, overwrite):
             return Producer(dict(self.options))
 
     return Connector

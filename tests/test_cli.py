@@ -2,7 +2,7 @@ import pytest
 
 from clinicrelay.cli import main
 from clinicrelay.plans.catalog import all_jobs
-from clinicrelay.streaming.service import read_service_output
+from clinicrelay.sources.folders import TopicFolders
 from tests.support.messages import dispensation, message, record, records
 from tests.support.tables import add_file, write_tables
 
@@ -42,7 +42,7 @@ def test_the_service_takes_arguments_over_the_environment_and_resumes(spark, tmp
 
     def serve():
         main(["serve", "--catch-up", "--output-dir", output, "--dlq-topic", "rejects"], environment)
-        return sorted(read_service_output(spark, output).select("msg_offset", "topic").collect())
+        return sorted(TopicFolders(output).read(spark).select("msg_offset", "topic").collect())
 
     add_file(source, [record(0, message("A"), "dfz-rx"), record(1, message("A"), "RX")])
     assert serve() == [(0, "h-A_m-PR")]
@@ -58,9 +58,10 @@ def test_the_service_takes_arguments_over_the_environment_and_resumes(spark, tmp
     )
     assert serve() == [(0, "h-A_m-PR"), (2, "rejects"), (3, "dispensations-prime")]
 
-    main(["compact", f"{output}/destinations", f"{output}/compacted"])
-    compacted = spark.read.parquet(f"{output}/compacted").select("msg_offset", "topic")
-    assert sorted(compacted.collect()) == [(0, "h-A_m-PR"), (2, "rejects")]
+    main(["compact", output])
+    assert serve() == [(0, "h-A_m-PR"), (2, "rejects"), (3, "dispensations-prime")]
+    main(["expire", output, "--retention-days", "1", "--as-of", "2024-03-01 12:00:01"])
+    assert serve() == []
     assert "routing batch 0: passed=1" in caplog.text
 
 

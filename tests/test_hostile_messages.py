@@ -3,6 +3,7 @@
 import pytest
 
 from clinicrelay.plans.catalog import all_jobs
+from tests.support import plain
 from tests.support.messages import dispensation, drug, letter, records
 from tests.support.tables import write_tables
 
@@ -22,44 +23,68 @@ HOSTILE_VALUES = [
     '"9999-12-31 23:59:59"',
     "{" + ",".join(f'"k{number}":[]' for number in range(5_000)) + "}",
 ]
+PLACES = [
+    dispensation(code="@"),
+    dispensation(time="@"),
+    dispensation(message_id="[1]", unknown="@"),
+    dispensation(patientGuid="@", originalMessageId="@"),
+    dispensation(prescriptionUuid="rx", prescribedDrugs=[drug("@"), "@"]),
+    dispensation(dispensedDrugs=[drug(quantity="@")]),
+    dispensation(dispensedDrugs=[drug(unitQuantityPerDose="@")]),
+    '{"msh":1,' + dispensation(patientGuid="@")[1:],
+    '"@"',
+]
+TEXTS = [place.replace('"@"', value) for place in PLACES for value in HOSTILE_VALUES]
+
+
+def unparsable(decode):
+    return {offset for offset, text in enumerate(TEXTS) if decode(text)[0] == "parse_error"}
 
 
 @pytest.fixture(scope="module")
 def hostile_dir(tmp_path_factory):
-    places = [
-        dispensation(code="@"),
-        dispensation(time="@"),
-        dispensation(message_id="[1]", unknown="@"),
-        dispensation(patientGuid="@", originalMessageId="@"),
-        dispensation(prescriptionUuid="rx", prescribedDrugs=[drug("@"), "@"]),
-        dispensation(dispensedDrugs=[drug(quantity="@")]),
-        dispensation(dispensedDrugs=[drug(unitQuantityPerDose="@")]),
-        '{"msh":1,' + dispensation(patientGuid="@")[1:],
-        '"@"',
-    ]
-    texts = [place.replace('"@"', value) for place in places for value in HOSTILE_VALUES]
     return write_tables(
         tmp_path_factory.mktemp("hostile"),
-        prescriptions=records(texts),
-        patient_profiles=records(texts, topic="patient-profiles"),
-        dispensations=records(texts, topic="dispensations"),
-        dead_letter_backlog=records([letter("Error", text) for text in texts], topic="dead-letter"),
+        prescriptions=records(TEXTS),
+        patient_profiles=records(TEXTS, topic="patient-profiles"),
+        dispensations=records(TEXTS, topic="dispensations"),
+        dead_letter_backlog=records([letter("Error", text) for text in TEXTS], topic="dead-letter"),
     )
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "route_messages",
-        "capture_extra_fields",
-        "classify_dispensations",
-        "decode_drug_lines",
-        "dispensation_type_faults",
-        "arrival_lag_by_facility",
-        "prescription_fulfilment",
-        "profile_at_prescription",
-        "dead_letter_patterns",
-    ],
-)
-def test_the_job_runs_to_its_end(spark, hostile_dir, name):
-    assert all_jobs()[name](spark, hostile_dir).toArrow().num_rows > 0
+@pytest.fixture(scope="module")
+def run(spark, hostile_dir):
+    return lambda name: all_jobs()[name](spark, hostile_dir).collect()
+
+
+def offsets(rows):
+    return {row.msg_offset for row in rows}
+
+
+def test_exactly_the_messages_that_plain_python_refuses_are_parse_errors(run):
+    decoders = {"route_messages": plain.header, "classify_dispensations": plain.dispensation}
+    for name, decode in decoders.items():
+        rows = run(name)
+        assert len(offsets(rows)) == len(TEXTS)
+        assert offsets(row for row in rows if row.reason == "parse_error") == unparsable(decode)
+    diagnosed = run("diagnose_parse_errors")
+    assert len(diagnosed) == 2 * len(unparsable(plain.header)) + len(unparsable(plain.dispensation))
+    assert all(bool(row.field_path) != row.breakage.endswith("_root") for row in diagnosed)
+
+
+def test_every_sound_message_keeps_its_fields_and_drug_lines(run):
+    everything = set(range(len(TEXTS)))
+    assert offsets(run("capture_extra_fields")) == everything - unparsable(plain.header)
+    with_drugs = {offset for offset, text in enumerate(TEXTS) if plain.dispensation(text)[1]}
+    assert offsets(run("decode_drug_lines")) == with_drugs
+
+
+def test_the_reports_account_for_the_messages(run):
+    assert sum(row.letters for row in run("dead_letter_patterns")) == len(TEXTS)
+    faults = {row[:2]: row.messages for row in run("dispensation_type_faults")}
+    assert (faults["msh", "number"], faults["msh.hmisCode", "array"]) == (len(HOSTILE_VALUES), 2)
+    assert "5001" in {row.facility_code for row in run("arrival_lag_by_facility")}
+    assert [(row.prescription_uuid, row.status) for row in run("prescription_fulfilment")] == [
+        ("rx", "unfilled")
+    ]
+    assert [row.profile_state for row in run("profile_at_prescription")] == ["known"] * 4

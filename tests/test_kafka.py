@@ -2,13 +2,15 @@
 
 import json
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
 
 from clinicrelay.settings import ServiceSettings
 from clinicrelay.sources.kafka import KafkaBroker
-from clinicrelay.streaming.service import start_service
+from clinicrelay.sources.tables import service_trace
+from clinicrelay.streaming.service import broker_of, start_service
 from tests.support import fake_broker
 from tests.support.messages import dispensation, message
 
@@ -42,7 +44,6 @@ def folder(spark, tmp_path_factory):
     fake_broker.store(folder, numbered + others)
 
     spark.dataSource.register(fake_broker.fake_connector())
-    broker = KafkaBroker(SERVERS, LOGIN, options={"folder": str(folder)}, connector="fake_broker")
     settings = ServiceSettings(
         "rx",
         "profiles",
@@ -50,7 +51,13 @@ def folder(spark, tmp_path_factory):
         bootstrap_servers=SERVERS,
         jaas_config=LOGIN,
         progress_dir=str(folder / "progress"),
+        kafka_options=json.dumps({"folder": str(folder)}),
+        group_id_prefix="relay-7",
+        time_header="sent",
+        trace_dir=str(folder / "trace"),
+        trigger_interval="100 milliseconds",
     )
+    broker = replace(broker_of(settings), connector="fake_broker")
     for _ in range(2):
         for query in start_service(spark, settings, broker=broker):
             query.processAllAvailable()
@@ -74,7 +81,13 @@ def test_keys_values_and_headers(sent):
     by_topic = {record["topic"]: (record["key"], record["value"].decode()) for record in sent}
     assert by_topic["dispensations-prime"] == (b"site", FRESH)
     assert by_topic["h-B_m-PR"] == (b"h-B_m-PR", '{"msh":{"hmisCode":"B"},"name":"\ufffd"}')
-    assert all(record["headers"] == [{"key": "trace", "value": b"\x00\xff"}] for record in sent)
+    headers = [{"key": "trace", "value": b"\x00\xff"}, {"key": "sent", "value": b"978307200000"}]
+    assert all(record["headers"] == headers for record in sent)
+
+
+def test_what_was_not_sent_on_is_traced(spark, folder):
+    events = service_trace(str(folder / "trace")).read(spark).select("event", "reason")
+    assert sorted(events.collect()) == [("dead_lettered", "empty_message"), ("dropped", "stale")]
 
 
 def test_each_source_partition_is_sent_in_order_by_one_task(folder):
@@ -98,6 +111,7 @@ def test_both_ends_log_in_and_reading_starts_at_the_earliest_message(folder):
     }
     for options in consumers:
         assert (options["startingoffsets"], options["includeheaders"]) == ("earliest", "true")
+        assert options["groupidprefix"] == "relay-7"
     for options in producers:
         assert options["kafka.acks"] == "all" and "topic" not in options
     for options in consumers + producers:
@@ -120,3 +134,9 @@ def test_connector_options_are_passed_on_as_text():
         "startingOffsets": '{"rx": {"0": 7}}',
         "kafka.security.protocol": "SASL_SSL",
     }
+
+
+def test_files_are_written_less_often_than_records_are_sent():
+    to_broker = ServiceSettings("a", "b", "c", bootstrap_servers=SERVERS, jaas_config=LOGIN)
+    assert to_broker.batch_interval == "100 milliseconds"
+    assert replace(to_broker, output_dir="out").batch_interval == "1 minute"

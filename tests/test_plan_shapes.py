@@ -1,39 +1,42 @@
 """What keeps the jobs fast on large input: one parse, no needless shuffle, narrow scans."""
 
-import random
 import re
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from clinicrelay.operators.eligibility import arrival_clock, classify, forward_eligible
-from clinicrelay.operators.ledger import ledger_entries
+from clinicrelay.operators.ledger import late_but_sound, ledger_entries, sound_dispensations
+from clinicrelay.operators.reconciliation import acknowledgements
 from clinicrelay.operators.routing import route, routed_messages
 from clinicrelay.plans.audits import audit_routing
+from clinicrelay.plans.dead_letters import sample_dead_letters
 from clinicrelay.plans.feed_health import partition_health
 from clinicrelay.plans.feeds import scan_routing_feeds
 from clinicrelay.plans.inputs import YEAR_END, dispensation_feed, split_by_arrival
-from clinicrelay.sources.tables import DISPENSATIONS, read_feeds, scan_feeds
+from clinicrelay.plans.models import infer_missing_facility
+from clinicrelay.session import scoped_settings
+from clinicrelay.sources.tables import DISPENSATIONS, PARSE_TASKS_SETTING, read_feeds
 from tests.support.compare import physical_plan
-from tests.support.messages import records
-from tests.support.tables import FEED
 
 
 def forward(messages):
     return forward_eligible(classify(messages, arrival_clock()))
 
 
+def parses(plan):
+    return len(re.findall(r"from_json\([^#]*msg_value#", plan))
+
+
 def scanned_columns(result):
     scan = re.search(r"FileScan parquet \[(.*?)\]", physical_plan(result))[1]
     return set(re.findall(r"(\w+)#", scan))
 
 
-@pytest.mark.parametrize("stage", [route, routed_messages, forward])
+@pytest.mark.parametrize("stage", [route, routed_messages, forward, acknowledgements])
 def test_the_core_stages_parse_once_without_shuffle_or_python(spark, sample_dir, stage):
-    plan = physical_plan(stage(scan_feeds(spark, sample_dir, DISPENSATIONS)))
+    plan = physical_plan(stage(dispensation_feed(spark, sample_dir)))
     assert plan.count("FileScan") == 1
-    assert len(re.findall(r"from_json\([^#]*msg_value#", plan)) == 1
+    assert parses(plan) == 1
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
@@ -49,27 +52,31 @@ def test_topic_and_time_filters_reach_the_scan(spark, sample_dir):
 
 
 def test_the_ledger_drops_copies_before_its_only_shuffle(spark, sample_dir):
-    plan = physical_plan(ledger_entries(scan_feeds(spark, sample_dir, DISPENSATIONS)))
+    plan = physical_plan(ledger_entries(dispensation_feed(spark, sample_dir)))
     assert plan.count("Exchange") == 1
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_only_input_too_small_to_keep_the_cores_busy_is_dealt_out(spark, sample_dir, awkward_dir):
-    assert "Exchange" in physical_plan(read_feeds(spark, sample_dir, DISPENSATIONS))
-    assert "Exchange" not in physical_plan(read_feeds(spark, awkward_dir, DISPENSATIONS))
-
-
-@pytest.mark.parametrize(
-    ("rows_per_group", "copies", "is_dealt_out"), [(100, 0, True), (10, 0, False), (10, 300, True)]
-)
-def test_a_file_that_splits_badly_is_dealt_out(
-    spark, tmp_path, rows_per_group, copies, is_dealt_out
-):
-    noise = random.Random(0)
-    rows = records([noise.randbytes(100_000).hex() for _ in range(100)] + ["copy"] * copies)
-    data_dir = tmp_path / "with space"
-    data_dir.mkdir()
-    table = pa.Table.from_pylist(rows, FEED)
-    pq.write_table(table, data_dir / "dispensations.parquet", row_group_size=rows_per_group)
-    plan = physical_plan(read_feeds(spark, str(data_dir), DISPENSATIONS))
-    assert ("Exchange" in plan) == is_dealt_out
+def test_a_backfill_parses_once_and_shuffles_only_the_first_late_messages(spark, sample_dir):
+    plan = physical_plan(late_but_sound(sound_dispensations(dispensation_feed(spark, sample_dir))))
+    assert parses(plan) == plan.count("Exchange") == 1
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+def test_a_sample_fetches_its_texts_without_parsing_or_shuffling_the_others(spark, sample_dir):
+    plan = physical_plan(sample_dead_letters(spark, sample_dir))
+    below_join = plan.partition("BroadcastHashJoin")[2]
+    assert not parses(plan) and "FileScan" in below_join and " Exchange" not in below_join
+
+
+def test_clues_are_looked_up_and_counted_within_the_row(spark, sample_dir):
+    plan = physical_plan(infer_missing_facility(spark, sample_dir))
+    assert plan.count("BroadcastHashJoin") == 4 and "explode" not in plan
+    assert not re.search("Exchange hashpartitioning.*msg_offset", plan)
+
+
+def test_messages_are_dealt_out_only_on_request(spark, sample_dir):
+    assert "Exchange" not in physical_plan(read_feeds(spark, sample_dir, DISPENSATIONS))
+    with scoped_settings(spark, {PARSE_TASKS_SETTING: "5"}):
+        plan = physical_plan(read_feeds(spark, sample_dir, DISPENSATIONS))
+    assert "RoundRobinPartitioning(5)" in plan

@@ -3,13 +3,14 @@
 import pytest
 
 from clinicrelay.operators.ledger import ledger_entries
+from clinicrelay.plans.catalog import all_jobs
 from clinicrelay.plans.destinations import redirect_closed_facilities
 from clinicrelay.plans.inputs import dispensation_feed
 from clinicrelay.plans.ledger import backfill_stale_dispensations, dispensation_ledger
-from clinicrelay.plans.streams import run_service
+from clinicrelay.plans.service import run_service
 from clinicrelay.sources.folders import TopicFolders
 from clinicrelay.sources.keyed_table import KeyedTable
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, physical_plan
 from tests.support.messages import dispensation, message, record, records
 from tests.support.tables import add_file, write_tables
 
@@ -25,6 +26,19 @@ def test_the_stored_ledger_holds_the_drug_lines_and_ignores_a_repeat(spark, awkw
     stored = KeyedTable(spark, output, ["message_id"]).read()
     assert_same_rows(stored, ledger_entries(dispensation_feed(spark, awkward_dir)))
 
+    for report in map(all_jobs().get, ["monthly_drug_consumption", "patients_in_care"]):
+        from_ledger = report(spark, "no feeds here", ledger_dir=output)
+        assert "from_json" not in physical_plan(from_ledger)
+        assert_same_rows(from_ledger, report(spark, awkward_dir))
+
+
+@pytest.mark.parametrize("files", [1, 4])
+@pytest.mark.parametrize("in_place", [False, True])
+def test_a_replay_resumes_however_its_table_is_stored(spark, tmp_path, output, files, in_place):
+    data_dir = write_tables(tmp_path, files, dispensations=records([dispensation()] * 8))
+    for _ in range(2):
+        assert all_jobs()["stream_eligible"](spark, data_dir, output, in_place).count() == 8
+
 
 def test_a_backfill_adds_each_missing_id_once(spark, tmp_path, output):
     late = "2024-02-27 09:30:00"

@@ -1,19 +1,20 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clinicrelay.operators.routing import route
 from clinicrelay.plans.streams import compact_destination_folders
 from clinicrelay.session import scoped_settings
-from clinicrelay.sources.compaction import compact
-from clinicrelay.sources.files import scanned_bytes
+from clinicrelay.sources import shared_table
+from clinicrelay.sources.files import OwnFolder
 from clinicrelay.sources.folders import TopicFolders
 from clinicrelay.sources.keyed_table import KeyedTable
+from clinicrelay.sources.shared_table import Batch, SegmentsReplacedError, SharedTable
 from clinicrelay.sources.tables import ROUTED_FEEDS, scan_feeds
-from clinicrelay.storage import shared_folder, stored
+from clinicrelay.storage import scratch_tables, shared_folder, stored
 from tests.support.compare import assert_same_rows
 from tests.support.messages import message
 from tests.support.tables import feed
@@ -44,7 +45,16 @@ def test_size_estimates_do_not_pile_up_over_stored_passes(spark):
     rows = spark.range(10)
     for _ in range(4):
         rows = stored(rows.join(rows, "id"))
-    assert rows.count() == 10 and scanned_bytes(rows) < 10_000
+    assert rows.count() == 10
+    assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 10_000
+
+
+def test_scratch_tables_are_removed_but_not_what_was_stored_from_them(spark):
+    with scratch_tables(spark) as keep:
+        passing = keep(spark.range(10))
+        result = stored(passing)
+    assert result.count() == 10
+    assert not any(Path(uri.removeprefix("file:")).exists() for uri in passing.inputFiles())
 
 
 def pairs(spark, *rows):
@@ -61,6 +71,9 @@ def test_upserts_replace_rows_and_survive_folding(spark, tmp_path):
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert table.version() == 5
     assert len(list(tmp_path.glob("*-snapshot-*"))) == 2
+    table.upsert(pairs(spark, ("always", 5)))
+    assert sorted(table.read().collect()) == sorted(expected.items())
+    assert sorted(int(folder.name[:10]) for folder in tmp_path.iterdir()) == [3, 4, 5, 6]
 
 
 def test_a_failed_upsert_changes_nothing_and_can_be_repeated(spark, tmp_path):
@@ -94,25 +107,67 @@ def test_a_busy_destination_is_written_by_several_tasks(spark, tmp_path):
 
 
 def test_compaction_keeps_every_message_in_fewer_files(spark, awkward_dir, tmp_path):
-    def files(folder, topic):
-        return len(list((tmp_path / folder / f"topic={topic}").glob("*.parquet")))
-
-    target_bytes = 40_000
-    report = compact_destination_folders(spark, awkward_dir, str(tmp_path), target_bytes).collect()
     expected = route(scan_feeds(spark, awkward_dir, *ROUTED_FEEDS))
     sizes = expected.groupBy("topic").agg(F.count("*"), F.sum(F.octet_length("msg_value")))
-    assert sorted(row[:3] for row in report) == sorted(sizes.collect())
-    for row in report:
-        assert row.files_before == files("destinations", row.topic)
-        assert 1 <= row.files_after == files("compacted", row.topic) <= row.files_before
-        assert row.files_after == 1 or row.value_bytes > target_bytes
-    assert max(row.files_after for row in report) > 1
-
-    compacted = TopicFolders(str(tmp_path / "compacted"))
-    compact(spark, compacted, str(tmp_path / "again"))
-    for folder in ("destinations", "compacted", "again"):
-        assert_same_rows(TopicFolders(str(tmp_path / folder)).read(spark), expected)
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        compact(spark, compacted, compacted.path)
-    with pytest.raises(ValueError, match="belongs to a stream"):
-        TopicFolders(str(tmp_path / "destinations")).append(expected)
+    most_files = []
+    for target in (15_000, 1 << 20):
+        rows = compact_destination_folders(spark, awkward_dir, str(tmp_path), target).collect()
+        assert sorted(row[:3] for row in rows) == sorted(sizes.collect())
+        for row in rows:
+            on_disk = len(list((tmp_path / f"topic={row.topic}").glob("*.parquet")))
+            assert 1 <= row.files_after == on_disk <= row.files_before
+        most_files.append(max(row.files_after for row in rows))
+        assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
+    assert most_files[0] > most_files[1] == 1
+
+
+@pytest.fixture
+def table(tmp_path):
+    return SharedTable(str(tmp_path), "value int, key string", "key", merge_after=3)
+
+
+def values(spark, table):
+    return sorted(row.value for row in table.read(spark).collect())
+
+
+def test_each_streams_batch_is_added_once_and_small_files_are_merged(spark, table, tmp_path):
+    for number in range(4):
+        for stream in ("one", "other", "one"):
+            table.append(pairs(spark, ("a", number)), Batch(stream, number))
+    assert values(spark, table) == [0, 0, 1, 1, 2, 2, 3, 3]
+    assert len(list(tmp_path.glob("key=a/*.parquet"))) == 4
+
+
+def test_writers_can_work_side_by_side(spark, table):
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda number: table.append(pairs(spark, ("a", number))), range(8)))
+    assert values(spark, table) == list(range(8))
+
+
+def test_an_interrupted_write_or_rewrite_changes_nothing(spark, table, monkeypatch):
+    def crash(*_):
+        raise ConnectionError
+
+    table.write(pairs(spark, ("a", 1), ("b", 2)))
+    with monkeypatch.context() as patched:
+        patched.setattr(OwnFolder, "publish", crash)
+        with pytest.raises(ConnectionError):
+            table.append(pairs(spark, ("a", 3)))
+        with pytest.raises(ConnectionError):
+            table.delete(spark, F.col("value") == 1)
+    assert values(spark, table) == [1, 2] and table.unused_files(spark).count() == 2
+    table.delete(spark, F.col("value") == 1)
+    assert values(spark, table) == [2]
+    with pytest.raises(FileExistsError):
+        table.write(pairs(spark, ("a", 1)))
+
+
+def test_files_of_an_earlier_run_are_retired_but_never_removed(spark, table, tmp_path):
+    table.write(pairs(spark, ("a", 1), ("a", 2)))
+    (old_file,), old_segments = tmp_path.glob("key=a/*.parquet"), table.segments(spark)
+    shared_table._own_segments.pop(table.path)
+    table.delete(spark, F.col("value") == 1)
+    assert [row.path for row in table.unused_files(spark).collect()] == [f"file:{old_file}"]
+    with pytest.raises(SegmentsReplacedError):
+        table.rewrite(spark, old_segments)
+    assert values(spark, table) == [2]

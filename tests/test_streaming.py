@@ -3,16 +3,16 @@ from datetime import timedelta
 import pytest
 
 from clinicrelay.operators.eligibility import arrival_clock
-from clinicrelay.schemas import NUMBERED_DELIVERY
 from clinicrelay.session import scoped_settings
-from clinicrelay.sources.feed_files import FeedFiles, replay_tables
+from clinicrelay.sources.feed_files import FeedFiles, land, tables_in_place
 from clinicrelay.sources.folders import TopicFolders
+from clinicrelay.sources.shared_table import SharedTable
 from clinicrelay.sources.tables import DISPENSATIONS, ROUTED_FEEDS, scan_feeds
 from clinicrelay.streaming import acks, copies, sessions, totals
 from clinicrelay.streaming.launch import Run, await_all
 from clinicrelay.streaming.relay import start_prime, start_routing
 from tests.support.messages import NOON, dispensation, message, record
-from tests.support.tables import add_file, envelopes
+from tests.support.tables import add_file
 
 LONG_AGO = NOON - timedelta(days=300)
 
@@ -57,7 +57,7 @@ def forget_last_batch(tmp_path):
 
 
 def test_routing_resumes_without_losing_or_repeating(spark, inbox, output, tmp_path):
-    folders = TopicFolders(output, NUMBERED_DELIVERY)
+    folders = TopicFolders(output)
 
     def delivered_after_run(number):
         run = Run(str(tmp_path / "progress"), number=number)
@@ -108,20 +108,23 @@ def test_one_failing_stream_stops_the_other(spark, inbox, output, tmp_path):
 
 @pytest.mark.parametrize("tables", [ROUTED_FEEDS, [DISPENSATIONS]])
 def test_stored_tables_replay_whole_in_several_batches(spark, sample_dir, output, run, tables):
-    stream = replay_tables(spark, sample_dir, tables, output)
+    if tables == ROUTED_FEEDS:
+        stream = tables_in_place(spark, sample_dir, tables).stream(spark)
+    else:
+        stream = land(scan_feeds(spark, sample_dir, *tables), output).stream(spark)
     query = run.start(spark, stream.writeStream.format("noop"), "replay")
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 3 and sum(sizes) == scan_feeds(spark, sample_dir, *tables).count()
 
 
-def test_resends_are_remembered_across_a_restart(spark, inbox, output, run):
+def test_resends_are_remembered_across_a_restart(spark, inbox, output, run, tmp_path):
     folders = TopicFolders(f"{output}/delivered")
     first, other = message("A"), message("A", note="same id, other text")
     for values in ([first, first], [first, other, None]):
         inbox.receive(*values)
-        copies.start_first_sends(inbox.stream(), f"{output}/log", run).awaitTermination()
-        copies.start_log_delivery(spark, f"{output}/log", folders, run).awaitTermination()
+        copies.start_first_sends(inbox.stream(), folders, run).awaitTermination()
+        forget_last_batch(tmp_path)
     assert sorted(row.msg_value for row in folders.read(spark).collect()) == sorted([first, other])
 
 
@@ -172,17 +175,27 @@ def test_an_answer_is_matched_however_late_its_dispensation_is_read(
     assert pairs.collect() == [(0, 86_400, "accepted")]
 
 
-def test_splitting_frequent_ids_finds_every_pair_once(spark, inbox, output, run, tmp_path):
-    sent_ids = ["sent often"] * 60 + ["both"] * 25 + ["answered often", "rare"]
-    answered_ids = ["answered often"] * 60 + ["both"] * 35 + ["sent often", "rare"]
-    answers = Inbox(spark, tmp_path / "answers")
-    sent = inbox.receive(*[dispensation(message_id=name) for name in sent_ids])
-    answered = answers.receive(*[message(originalMessageId=name) for name in answered_ids])
+def test_ids_that_turn_hot_after_a_restart_lose_no_pair(spark, inbox, output, run, tmp_path):
+    answers, sent_ids, answered_ids = Inbox(spark, tmp_path / "answers"), [], []
 
-    splits = acks.measure_splits(envelopes(spark, sent), envelopes(spark, answered), 10)
-    assert splits == acks.Splits({"sent often": 6, "both": 3}, {"answered often": 6, "both": 4})
-    query = acks.start_ack_matching(inbox.stream(), answers.stream(), output, run, splits)
-    query.awaitTermination()
+    def arrive(sent, answered):
+        inbox.receive(*[dispensation(message_id=name) for name in sent])
+        answers.receive(*[message(originalMessageId=name) for name in answered])
+        sent_ids.extend(sent)
+        answered_ids.extend(answered)
+        acks.start_ack_matching(inbox.stream(), answers.stream(), output, run).awaitTermination()
+        forget_last_batch(tmp_path)
+
+    small_tasks = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    }
+    with scoped_settings(spark, small_tasks):
+        arrive(["answered often", "both"], ["sent often", "both", "rare"])
+        arrive(["sent often"] * 3000 + ["both"] * 24 + ["rare"], ["answered often", "both"] * 35)
 
     pairs = acks.read_pairs(spark, output)
     assert sorted(pairs.select("msg_offset", "ack_offset").collect()) == [
@@ -193,3 +206,24 @@ def test_splitting_frequent_ids_finds_every_pair_once(spark, inbox, output, run,
     ]
     written_by = pairs.where("message_id = 'sent often'").select("_metadata.file_name")
     assert written_by.distinct().count() > 1
+
+
+def test_a_crash_between_the_two_writes_of_matching_loses_no_pair(
+    spark, inbox, output, run, tmp_path, monkeypatch
+):
+    answers, append = Inbox(spark, tmp_path / "answers"), SharedTable.append
+
+    def answer_and_match():
+        answers.receive(message(originalMessageId="d1"))
+        acks.start_ack_matching(inbox.stream(), answers.stream(), output, run).awaitTermination()
+
+    def append_and_crash(table, rows, batch):
+        append(table, rows, batch)
+        raise ConnectionError("lost")
+
+    inbox.receive(dispensation(message_id="d1"))
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="lost"):
+        patched.setattr(SharedTable, "append", append_and_crash)
+        answer_and_match()
+    answer_and_match()
+    assert sorted(row.ack_offset for row in acks.read_pairs(spark, output).collect()) == [0, 1]
