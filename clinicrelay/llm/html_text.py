@@ -100,10 +100,11 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     core = {lines[number].container for number in members if dense[number] and prose[number]}
     region = [number for number in members if lines[number].container in core] or members
 
-    first, last = region[0], region[-1]
-    while first and lines[first - 1].heading and not lines[first].container.declared:
-        first -= 1
-    article = [line for line in lines[first : last + 1] if not line.furniture]
+    article = [line for line in lines[region[0] : region[-1] + 1] if not line.furniture]
+    # A title often stands just outside the element that holds the paragraphs.
+    before = [line for line in lines[: region[0]] if not line.furniture]
+    if before and before[-1].heading and not article[0].heading:
+        article.insert(0, before[-1])
     return "\n\n".join(line.text for line in _without_menus(article))
 
 
