@@ -4,10 +4,14 @@ A gear rolling hash runs over the bytes of each text. A chunk ends before a word
 lower than before the neighbouring words (a local extremum, as in Bjorner, Blass and Gurevich,
 "Content-dependent chunking for differential compression", 2010). Cuts thus depend on nearby text
 alone: a passage is cut alike wherever it stands, and an insertion changes only the chunks around
-it. Chunks are then deduplicated by their digest.
+it.
+
+Chunks are deduplicated by digest. They are only a few words long, so that they follow a passage's
+ends closely, but in a large corpus any few words have been written before. Each chunk's digest is
+therefore chained with those of the next ones until together they are too long for chance.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +25,7 @@ from clinicrelay.llm.arrays import (
     find,
     from_binary,
     hash_spans,
+    offsets_of,
     random_bits,
     slices,
     tally,
@@ -47,6 +52,23 @@ class Chunks:
     ends: np.ndarray
     words: np.ndarray
 
+    def chained(self, min_words: int) -> "Chunks":
+        """For each chunk, the shortest run from it that has so many words, if its text has one."""
+        words_before = offsets_of(self.words)
+        after = np.searchsorted(words_before, words_before[:-1] + min_words)
+        fits = after <= np.repeat(self.digests.offsets[1:], self.digests.lengths())
+        first, after = np.flatnonzero(fits), after[fits]
+        digests = hash_spans(self.digests.values.view(np.uint8), 8 * first, 8 * after)
+        return Chunks(
+            self.digests.where(fits).holding(digests.view(np.int64)),
+            self.starts[first],
+            self.ends[after - 1],
+            words_before[after] - words_before[first],
+        )
+
+
+Chunker = Callable[[Ragged], Chunks]
+
 
 def remove_repeated_passages(
     docs: DataFrame,
@@ -57,19 +79,23 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut repeated passages out of the texts, and add ``removed_spans`` and ``removed_chars``.
 
-    A chunk is repeated if a document with a lesser id holds it too. Runs of repeated chunks with
-    at least ``min_words`` words are removed, so the first copy stays and common phrases are left
-    alone. Chunks have ``2 * horizon + 1`` words on average. About six words at each end of a
-    passage share a chunk with its surroundings and stay, so the defaults catch passages from about
-    40 words on. Spans count code points of the original text from 0; their end is exclusive.
+    A run of chunks with at least ``min_words`` words is removed if a document with a lesser id
+    holds that very run. The first copy thus stays, and common phrases are left alone. Chunks have
+    ``2 * horizon + 1`` words on average. About six words at each end of a passage share a chunk
+    with its surroundings and stay, so the defaults catch passages from about 40 words on. Spans
+    count code points of the original text from 0; their end is exclusive.
 
     Every input row gives one row, and a text without repeats is unchanged, even if null. Rows that
     share an id do not cut each other. Rows with a null id take no part and stay as they are.
     """
+
+    def runs_of(text: Ragged) -> Chunks:
+        return split_chunks(text, horizon).chained(max(min_words, 1))
+
     owner, repeated, edit = (spare_name(docs, name) for name in ("owner", "repeated", "edit"))
-    found = _repeated_chunks(docs, horizon, id_col, text_col).toDF(owner, repeated)
+    found = _repeated_runs(docs, runs_of, id_col, text_col).toDF(owner, repeated)
     cut = over_texts(
-        lambda texts, digests: _cut_out(texts, digests, min_words, horizon),
+        lambda texts, digests: _cut_out(texts, digests, runs_of),
         f"struct<text: string, spans: {_SPANS}>",
     )
     suspect_text = F.when(F.col(repeated).isNotNull(), F.col(text_col))
@@ -122,14 +148,14 @@ def _gear_hashes(data: np.ndarray, origins: np.ndarray, places: np.ndarray) -> n
     return rolling[places] - (rolling[origins] << since_origin).astype(np.uint16)
 
 
-def _repeated_chunks(docs: DataFrame, horizon: int, id_col: str, text_col: str) -> DataFrame:
-    """Per id, the sorted digests of its chunks that a lesser id holds too."""
+def _repeated_runs(docs: DataFrame, runs_of: Chunker, id_col: str, text_col: str) -> DataFrame:
+    """Per id, the sorted digests of its runs that a lesser id holds too."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"]):
-                chunks = split_chunks(from_binary(batch["text"][rows]), horizon)
-                distinct = tally(chunks.digests)[0].to_lists()
+                runs = runs_of(from_binary(batch["text"][rows]))
+                distinct = tally(runs.digests)[0].to_lists()
                 yield pa.record_batch({"id": batch["id"][rows], "digests": distinct})
 
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
@@ -146,21 +172,23 @@ def _repeated_chunks(docs: DataFrame, horizon: int, id_col: str, text_col: str)
         return stored(later.groupBy("id").agg(F.sort_array(F.collect_set("digest")).alias("found")))
 
 
-def _cut_out(texts: pa.Array, repeated: pa.Array, min_words: int, horizon: int) -> pa.Array:
+def _cut_out(texts: pa.Array, repeated: pa.Array, runs_of: Chunker) -> pa.Array:
     """Per text: what is left and the removed spans, or null if nothing is removed."""
     text = from_binary(texts)
-    chunks = split_chunks(text, horizon)
-    words_before = np.append(0, np.cumsum(chunks.words))
+    runs = runs_of(text)
     edits = [None] * len(texts)
-    for row in np.flatnonzero(chunks.digests.lengths()):
-        is_repeated = find(repeated[row].values.to_numpy(), chunks.digests[row])[0]
-        edges = np.flatnonzero(np.diff(is_repeated, prepend=False, append=False))
-        first, after = (edges + chunks.digests.offsets[row]).reshape(-1, 2).T
-        long = words_before[after] - words_before[first] >= min_words
-        if long.any():
-            cuts = np.column_stack([chunks.starts[first[long]], chunks.ends[after[long] - 1]])
-            parts = np.split(text[row], cuts.ravel() - text.offsets[row])
-            pieces = [part.tobytes().decode() for part in parts]
+    for row in np.flatnonzero(runs.digests.lengths()):
+        is_repeated = find(repeated[row].values.to_numpy(), runs.digests[row])[0]
+        if is_repeated.any():
+            hits = runs.digests.offsets[row] + np.flatnonzero(is_repeated)
+            cuts = _union(runs.starts[hits], runs.ends[hits]) - text.offsets[row]
+            pieces = [part.tobytes().decode() for part in np.split(text[row], cuts)]
             spans = np.cumsum([len(piece) for piece in pieces[:-1]]).reshape(-1, 2)
             edits[row] = ("".join(pieces[::2]), list(map(tuple, spans.tolist())))
     return pa.array(edits, _EDIT)
+
+
+def _union(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Merge ascending spans that touch or overlap, and list each one's start and end in turn."""
+    gaps = starts[1:] > ends[:-1]
+    return np.column_stack([starts[np.append(True, gaps)], ends[np.append(gaps, True)]]).ravel()

@@ -61,6 +61,13 @@ def test_later_copies_of_a_passage_go_and_all_else_stays(spark):
         assert not plain_shingles(row.text, 20) & plain_shingles(passages[row.doc_id % 40], 20)
 
 
+def test_a_text_stays_although_each_of_its_phrases_has_been_written_before(spark):
+    parts = prose(0, 80).split()
+    texts = [" ".join(parts[start : start + 24]) for start in range(60)] + [" ".join(parts)]
+    cut = remove_repeated_passages(documents(spark, texts))
+    assert by_id(cut, "text") == dict(enumerate(texts))
+
+
 def test_whole_copies_and_scripts_without_spaces(spark):
     text, ideographs = prose(0, 60), "".join(chr(0x4E00 + 37 * n) for n in range(90))
     texts = [text, text, f"{text} {text}", ideographs, f"前言{ideographs}"]
