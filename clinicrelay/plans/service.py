@@ -1,6 +1,6 @@
 """Jobs that run the whole service on stored feeds, and look after what it writes.
 
-Each uses ``output_dir`` for its topic folders, and resumes if it is run into that folder again.
+Run into the same ``output_dir`` again, they resume. Only the export needs a new one.
 """
 
 from dataclasses import replace

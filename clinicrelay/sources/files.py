@@ -49,16 +49,13 @@ class OwnFolder:
         for subfolder in self._children(self._place):
             if (name := subfolder.getName()).startswith(("_", ".")):
                 continue
-            # Making a folder is far slower than moving an empty one, so one that is missing is
-            # made of the subfolder itself.
-            parked = [
-                self._move(file, self._place, f"{self.id}-{number}.parquet")
-                for number, file in enumerate(self._children(subfolder))
-            ]
+            files = {f"{self.id}-{n}.parquet": f for n, f in enumerate(self._children(subfolder))}
             home = self._new_path(root, name)
             if not system.exists(home):
+                # Moving the emptied subfolder there is far quicker than making a new folder.
+                files = {new: self._move(file, self._place, new) for new, file in files.items()}
                 system.rename(subfolder, home)
-            self._moved_out += [self._move(file, home, file.getName()) for file in parked]
+            self._moved_out += [self._move(file, home, new) for new, file in files.items()]
         system.delete(self._place, True)
         return len(self._moved_out)
 

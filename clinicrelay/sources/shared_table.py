@@ -73,8 +73,9 @@ class SharedTable:
     splits a busy value over as many tasks as its size calls for. Once ``merge_after`` segments of
     a tier have gathered they are merged, so the number of live files grows only logarithmically.
 
-    Replaced files are removed if this run wrote them. Those of earlier runs are no longer read, and
-    :meth:`unused_files` lists them for whoever administers the storage.
+    Replaced files are removed if this run wrote them, so a read that overlaps a merge can fail and
+    must then be repeated. Those of earlier runs are no longer read, and :meth:`unused_files` lists
+    them for whoever administers the storage.
     """
 
     path: str
