@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,10 @@ _UNSEEN = set(
 _FURNITURE = set("aside dialog footer header menu nav".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _TYPEFACES = set("b em font i strong u".split())
-_CONTAINERS = set("article body center div form html main td".split())
+_CONTAINERS = set("article center div form main section td".split())
 _TEXT_BLOCKS = set(
-    "address blockquote caption dd details dl dt fieldset figcaption figure hgroup hr legend li ol "
-    "p pre section summary table tbody tfoot th thead tr ul".split()
+    "address blockquote body caption dd details dl dt fieldset figcaption figure hgroup hr html "
+    "legend li ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 _BLOCKS = _FURNITURE | _HEADINGS | _CONTAINERS | _TEXT_BLOCKS
 # The open blocks that a start tag ends by implication, beside a paragraph.
@@ -58,10 +59,13 @@ _STORY_WORDS = set("article entry post story".split())
 # Words by which a class name describes a page's layout or topic, such as "has-sidebar".
 _QUALIFIERS = set("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Text counts so many times as much where the markup calls it the article.
-_DECLARED_BONUS = 4
+# A sparse line counts this much of a dense one. A region counts so many times as much if the
+# markup calls it the article, or if it follows the main heading.
+_SPARSE_WEIGHT, _ARTICLE_BONUS = 0.05, 4
 _MENU_LINK_SHARE = 0.7
 # More characters than this under a main heading are an article, not a site's motto.
 _WRAPPED_PROSE = 300
@@ -91,20 +95,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     if not prose.any():
         return ""
     dense = dense_lines(prose / [max(line.tags, 1) for line in lines], sigma)
-
-    votes = Counter()
-    for line, weight in zip(lines, np.where(dense, prose, prose / _DECLARED_BONUS**2).tolist()):
-        votes[line.container.family] += weight * (_DECLARED_BONUS if line.container.declared else 1)
-    family = max(votes, key=votes.get)
-    members = [number for number, line in enumerate(lines) if line.container.family == family]
-    core = {lines[number].container for number in members if dense[number] and prose[number]}
-    region = [number for number in members if lines[number].container in core] or members
-
-    article = [line for line in lines[region[0] : region[-1] + 1] if not line.furniture]
-    # A title often stands just outside the element that holds the paragraphs.
-    before = [line for line in lines[: region[0]] if not line.furniture]
-    if before and before[-1].heading and not article[0].heading:
-        article.insert(0, before[-1])
+    shown = [not line.furniture for line in lines]
+    article = _article(list(compress(lines, shown)), prose[shown], dense[shown])
     return "\n\n".join(line.text for line in _without_menus(article))
 
 
@@ -125,16 +117,21 @@ def dense_lines(ratios: np.ndarray, sigma: float) -> np.ndarray:
 
 @dataclass(eq=False)
 class _Container:
-    """An element that groups blocks. Siblings of one tag and class form a family."""
+    """An element that groups blocks. Siblings of one tag and class form a family.
+
+    The family of the page as a whole is None.
+    """
 
     family: object
     declared: str = ""
+    parent: "_Container | None" = None
 
 
 @dataclass(eq=False)
 class _Element:
     tag: str
     container: _Container
+    style: str = ""
     block_depth: int = 0
     first_line: int = 0
     unseen: bool = False
@@ -157,6 +154,8 @@ class _Line:
     furniture: int = 0
     heading: str = ""
     container: _Container | None = None
+    # The tag and class of a container that holds this line alone, and so acts as a paragraph.
+    box: tuple[str, str] | None = None
 
 
 class _LineReader(HTMLParser):
@@ -166,10 +165,10 @@ class _LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self._stack = [_Element("", _Container(family=None))]
         self._open = Counter()
-        self._lines, self._line = [], _Line()
+        self._lines, self._line, self._after_break = [], _Line(), False
 
     def read(self, html: str) -> list[_Line]:
-        self.feed(html)
+        self.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
         # Markup that the end of the page cuts short would be passed on as text.
         if not re.match("<[a-zA-Z/!?]", self.rawdata):
             self.close()
@@ -188,7 +187,10 @@ class _LineReader(HTMLParser):
             while (block := self._stack[self._stack[-1].block_depth]).tag in ("p", *ended):
                 self._close_from(block.block_depth)
         elif tag == "br":
+            if self._after_break:
+                self._end_line()
             self._line.pieces.append(" ")
+        self._after_break = tag == "br"
         self._line.tags += 1
         if tag not in _VOID:
             self._stack.append(self._element(tag, {key: value or "" for key, value in attributes}))
@@ -213,6 +215,7 @@ class _LineReader(HTMLParser):
         if element.unseen or element.furniture > block.furniture:
             return
         line.pieces.append(data)
+        self._after_break &= data.isspace()
         if element.in_link and block.tag not in _HEADINGS:
             line.linked += len(" ".join(data.split()))
         if line.container is None:
@@ -238,10 +241,11 @@ class _LineReader(HTMLParser):
         if declared and container.declared != "article":
             container = _Container(object(), declared)
         elif tag in _CONTAINERS and not container.declared:
-            container = _Container((parent, tag, attributes.get("class"), attributes.get("id")))
+            container = _Container((parent, tag, attributes.get("class")), parent=container)
         return _Element(
             tag,
             container,
+            style=attributes.get("class", ""),
             block_depth=len(self._stack) if tag in _BLOCKS else parent.block_depth,
             first_line=len(self._lines),
             unseen=parent.unseen or tag in _UNSEEN or _is_hidden(attributes),
@@ -261,6 +265,19 @@ class _LineReader(HTMLParser):
             if element.doubtful and self._wraps_page(element):
                 for line in self._lines[element.first_line :]:
                     line.furniture -= 1
+            if element.tag in _CONTAINERS and not element.container.declared:
+                self._settle(element)
+
+    def _settle(self, element: _Element) -> None:
+        """Decide what a closed container was: a paragraph, a titled whole, or one of several."""
+        if len(self._lines) == element.first_line + 1:
+            line = self._lines[-1]
+            if line.container is element.container:
+                line.container, line.box = self._stack[-1].container, (element.tag, element.style)
+        elif not element.style:
+            opening = self._lines[element.first_line : element.first_line + 2]
+            if any(line.heading == "h1" for line in opening):
+                element.container.family = element
 
     def _wraps_page(self, element: _Element) -> bool:
         """True if the element holds the page's main part, or an article with a main heading."""
@@ -284,6 +301,41 @@ class _LineReader(HTMLParser):
             line.container, line.links = None, 0
 
 
+def _article(lines: list[_Line], prose: np.ndarray, dense: np.ndarray) -> list[_Line]:
+    """The lines from the article's title to its last paragraph."""
+    weights = np.where(dense, prose, prose * _SPARSE_WEIGHT)
+    families = _main_families(lines, weights, dense)
+    is_member = np.array([line.container.family in families for line in lines]) & (prose > 0)
+    if None in families:
+        # No element encloses the article, so it ends where sparse lines of other things begin.
+        stretch = np.cumsum(~dense & ~is_member)
+        is_member &= stretch == np.bincount(stretch, weights * is_member).argmax()
+    heaviest = lines[(weights * is_member).argmax()]
+    filled = {line.container for line in [heaviest, *compress(lines, dense & (prose > 0))]}
+    is_member &= [line.container in filled and line.box in (None, heaviest.box) for line in lines]
+    first, last = np.flatnonzero(is_member)[[0, -1]]
+    # A title often stands just outside the element that holds the paragraphs.
+    if first and lines[first - 1].heading and lines[first].heading != "h1":
+        first -= 1
+    return lines[first : last + 1]
+
+
+def _main_families(lines: list[_Line], weights: np.ndarray, dense: np.ndarray) -> set:
+    """The family of containers with most dense text, and that of a lead which introduces it."""
+    title = max((n for n, line in enumerate(lines) if line.heading == "h1"), default=len(lines))
+    following = (lines[n].container.family for n in range(title + 1, len(lines)) if dense[n])
+    titled, votes, examples = next(following, None), Counter(), {}
+    for container, weight in zip((line.container for line in lines), weights.tolist()):
+        votes[container.family] += weight * (_ARTICLE_BONUS if container.declared else 1)
+        examples[container.family] = container
+    largest = examples[max(votes, key=votes.get)]
+    if titled and largest.parent and largest.parent.family == titled:
+        return {titled, largest.family}
+    if titled:
+        votes[titled] *= _ARTICLE_BONUS
+    return {max(votes, key=votes.get)}
+
+
 def _name_words(attributes: dict[str, str]) -> set[str]:
     found = set()
     for key in attributes.keys() & {"class", "id", "role"}:

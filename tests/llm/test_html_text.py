@@ -7,11 +7,12 @@ from hypothesis import strategies as st
 from clinicrelay.llm.html_text import dense_lines, extract_main_text, main_text
 from tests.llm.support import prose
 
-A, B, C, NOISE = (prose(seed, size) for seed, size in enumerate([70, 40, 25, 30]))
+A, B, C, NOISE = (prose(seed, size) for seed, size in enumerate([40, 70, 25, 30]))
 BODY = f"<p>{A}</p><p>Yes.</p><h2>Next</h2><p>{B}</p><p>End.</p>"
 BLOCKS = [A, "Yes.", "Next", B, "End."]
 MENU = "<ul>" + '<li><a href="/x">Home</a></li>' * 6 + "</ul>"
 COMMENTS = f"<div><b>Reader</b><p>{NOISE}</p></div>" * 12
+SCRAPS = [C, "<a href>", *"< </ > /> <![ <!-- &# &#x9 <p> </p> <div> </div> <form> <h1> x".split()]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><div class=ad>{NOISE}</div>
@@ -26,6 +27,16 @@ LAYOUTS = {
         <div>{MENU}</div><div><span><b>All</b> <i>rights</i> <u>kept</u></span></div>""",
     "blog": f"""<a name=top><div id=header><h1>Site</h1></div><div class=post>
         <div class=post-header><h1>Title</h1>3 May</div><div class=post-body>{BODY}</div></div>""",
+    "prose all around": f"""<div>{NOISE}</div>{MENU}<div><h1>Title</h1>{BODY}</div>
+        <div><h3>About</h3><p>{C}</p></div><div>{COMMENTS}</div><div><p>{NOISE}</p></div>""",
+    "divisions for paragraphs": f"""<div class=k1>{NOISE}</div><div class=k2><h1>Title</h1>
+        {BODY.replace("<p>", "<div class=k3>").replace("</p>", "</div>")}
+        <div class=k4>Print this page</div></div><div class=k5>{COMMENTS}</div>""",
+    "sections": f"""<div><h1>Title</h1><section><p>{A}<p>Yes.</section>
+        <section><h2>Next</h2><p>{B}<p>End.</section></div><section>{COMMENTS}</section>""",
+    "lead": f"<div><h1>Title</h1><p>{A}<div><p>Yes.<h2>Next</h2><p>{B}<p>End.</div></div>{MENU}",
+    "flat": f"<p>Welcome</p>{MENU}<h1>Title</h1>{BODY}{MENU}<p>{C}</p>",
+    "line breaks": f"<div>{MENU}</div><div>Title<br><br>{'<br> <br/>'.join(BLOCKS)}</div>",
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<tr><td>{MENU}<td>Imprint</table>",
     "wrapped in a form": f"<form>{MENU}<div><h1>Title</h1><div>{BODY}</div></div>{MENU}</form>",
     "wrapped by a layout": f"""<div class=sidebar-right><main><h1>Title</h1>{BODY}{MENU}</main>
@@ -49,8 +60,9 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("plain text &amp", "plain text &"),
         ("<nav>only a menu</nav><style>p {}</style>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_text_rules(html, text):
     assert main_text(html) == text
@@ -62,7 +74,7 @@ def test_smoothing_bridges_a_short_line_but_not_a_menu():
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from("< </ > /> <![ <!-- &# &#x9 <a> <p> </p> <form> <h1> x".split())))
+@given(st.lists(st.sampled_from(SCRAPS), max_size=40))
 def test_no_markup_stops_the_extraction(pieces):
     text = main_text("".join(pieces))
     assert text == text.strip()
