@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from clinicrelay.functions.text import digest
 from clinicrelay.operators.eligibility import arrival_clock, classify, forward_eligible
 from clinicrelay.operators.ledger import late_but_sound, ledger_entries, sound_dispensations
 from clinicrelay.operators.reconciliation import acknowledgements
@@ -16,6 +17,7 @@ from clinicrelay.plans.inputs import YEAR_END, dispensation_feed, split_by_arriv
 from clinicrelay.plans.models import infer_missing_facility
 from clinicrelay.session import scoped_settings
 from clinicrelay.sources.tables import DISPENSATIONS, PARSE_TASKS_SETTING, read_feeds
+from clinicrelay.streaming.copies import drop_copies
 from tests.support.compare import physical_plan
 
 
@@ -63,6 +65,13 @@ def test_a_backfill_parses_once_and_shuffles_only_the_first_late_messages(spark,
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_resends_are_thinned_out_by_digest_alone_before_their_only_shuffle(spark, sample_dir):
+    routed = routed_messages(dispensation_feed(spark, sample_dir))
+    plan = physical_plan(drop_copies(routed.withColumn("content", digest("msg_value")), "content"))
+    assert parses(plan) == plan.count("Exchange") == 1
+    assert re.search(r"(?s)Exchange.*ArrowEvalPython \[is_first\(content#\d+\)", plan)
+
+
 def test_a_sample_fetches_its_texts_without_parsing_or_shuffling_the_others(spark, sample_dir):
     plan = physical_plan(sample_dead_letters(spark, sample_dir))
     below_join = plan.partition("BroadcastHashJoin")[2]
