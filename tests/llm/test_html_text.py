@@ -17,7 +17,8 @@ SCRAPS = [C, "<a href>", *"< </ > /> <![ <!-- &# &#x9 <p> </p> <div> </div> <for
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><div class=ad>{NOISE}</div>
         <main><article><header><h1>Title</h1><p>By someone</p></header>{BODY}
-        <footer>{NOISE}</footer><section id=comments>{COMMENTS}</section></article>
+        <footer>{NOISE}</footer><section id=comments>{COMMENTS}</section>
+        <article>{NOISE}</article></article>
         <article><h3>Teaser</h3><p>{C}</p></article></main><aside>{NOISE}</aside>""",
     "named": f"""<div class="page has-sidebar"><div id=topMenu>{MENU}</div>
         <div class=cookie-notice>{NOISE}</div><div class=story><h1>Title</h1>{BODY}
