@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinicrelay.functions.text import digest
+from clinicrelay.operators.decoding import with_computed
 from clinicrelay.operators.routing import routed_messages, to_destination
 from clinicrelay.schemas import DELIVERY_COLUMNS
 from clinicrelay.streaming.launch import Run, Sink
@@ -27,7 +28,8 @@ def drop_copies(stream: DataFrame, identity: str) -> DataFrame:
         first[np.unique(codes, return_index=True)[1]] = True
         return pa.array(first)
 
-    return stream.where(is_first.asNondeterministic()(identity)).dropDuplicates([identity])
+    identified = with_computed(stream, identity, F.col(identity))
+    return identified.where(is_first.asNondeterministic()(identity)).dropDuplicates([identity])
 
 
 def start_first_sends(feeds: DataFrame, sink: Sink, run: Run) -> StreamingQuery:

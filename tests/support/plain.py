@@ -90,7 +90,7 @@ def _number(value, convert, pattern):
         value = None if value.strip(PADDING) in ("", "null") else value.strip(PADDING)
         if value and not re.fullmatch(pattern, value, re.ASCII):
             raise ValueError(value)
-    return None if value is None else convert(value)
+    return None if value is None else convert(str(value) if isinstance(value, int) else value)
 
 
 def _quantity(value):
