@@ -9,7 +9,8 @@ The classes are those that checking every pair of every bucket would give, witho
 
 - Equal texts are one node, however many rows hold them.
 - Only shingles that another document holds can overlap. That bounds a text's similarity to any
-  other from above, and rules most texts and pairs out.
+  other from above, and rules most texts and pairs out. Applied to each of a few dozen hash bins
+  of the shingles, the bound also sees that two texts differ from their group in different places.
 - A bucket's texts are first compared with its hub alone, which joins up a group of near copies in
   linear time. Only those that this leaves outside the hub's class then meet the rest of the bucket.
 """
@@ -36,6 +37,7 @@ Keep = Callable[[DataFrame], DataFrame]
 # Rounding must not lose a pair whose similarity is exactly the threshold.
 _TOLERANCE = 1e-7
 _SHINGLES_AT_ONCE = 256
+_PROFILE_BINS = 64
 
 
 @dataclass(frozen=True)
@@ -128,7 +130,8 @@ def _classify(docs: DataFrame, likeness: Likeness, id_col: str, text_col: str) -
         members = keep(_bucket_members(vectors, keep))
         spokes = members.where(_may_link("text", "hub")).select("text.node", "hub.node")
         hub_links = keep(_verified(spokes, vectors, likeness))
-        others = _open_pairs(members, connected_components(hub_links), likeness, keep)
+        placed = keep(_placed(members, vectors, connected_components(hub_links)))
+        others = _open_pairs(placed, likeness)
         components = connected_components(hub_links.union(_verified(others, vectors, likeness)))
 
     rows = stored(
@@ -144,7 +147,8 @@ def _vectors(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The TF-IDF vector of each distinct text that could be a near copy of another.
 
     ``total`` is its weight, and ``reach`` the greatest total that a near copy of it can have: the
-    overlap is at most the weight of the shingles that it shares with any document.
+    overlap is at most the weight of the shingles that it shares with any document. The ``profile``
+    splits that weight by hash bin.
     """
     corpus = measure(texts)
     documents, threshold = corpus.documents, likeness.threshold - _TOLERANCE
@@ -161,22 +165,34 @@ def _vectors(texts: DataFrame, likeness: Likeness) -> DataFrame:
         floor = likeness.idf_floor * inverse_frequency(1, documents)
         rarities = np.maximum(inverse_frequency(holders, documents), floor)
         weights = keys.holding((counts * rarities).astype(np.float32))
-        total, shared = weights.sums(), weights.where(holders > 1).sums()
+        common = weights.where(holders > 1)
+        total, shared = weights.sums(), common.sums()
         columns = {
             "node": block["node"],
             "total": total,
             "reach": shared / threshold + shared - total,
             "rarity": total / np.maximum(keys.holding(counts).sums(), 1),
+            "profile": _profiles(keys.values[holders > 1], common).to_lists(),
             "keys": keys.to_binary(),
             "weights": weights.to_binary(),
         }
         return pa.table(columns).filter((total > 0) & (shared >= threshold * total))
 
-    schema = "node STRING, total DOUBLE, reach DOUBLE, rarity DOUBLE, keys BINARY, weights BINARY"
+    schema = (
+        "node STRING, total DOUBLE, reach DOUBLE, rarity DOUBLE, profile ARRAY<FLOAT>, "
+        "keys BINARY, weights BINARY"
+    )
     vectors = join_counts(corpus, explode, weigh, schema, block_bytes=likeness.block_bytes)
     return first_row(vectors, ["node"], ["total"])
 
 
+def _profiles(keys: np.ndarray, weights: Ragged) -> Ragged:
+    """Each row's weight per bin of keys, rounded up."""
+    cells = weights.owners() * _PROFILE_BINS + (keys % _PROFILE_BINS).view(np.int64)
+    sums = np.bincount(cells, weights.values, len(weights) * _PROFILE_BINS).astype(np.float32)
+    return Ragged(sums * np.float32(1 + 1e-6), np.arange(len(weights) + 1) * _PROFILE_BINS)
+
+
 def _with_buckets(vectors: DataFrame, likeness: Likeness) -> DataFrame:
     salts = random_bits(5 * likeness.bands * likeness.band_samples, likeness.seed).reshape(5, -1)
 
@@ -194,42 +210,54 @@ def _bucket_members(vectors: DataFrame, keep: Keep) -> DataFrame:
     text = F.struct("rarity", "node", "total", "reach").alias("text")
     members = vectors.select(F.explode("buckets").alias("bucket"), text)
     buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("text").alias("hub"), F.min("text.total").alias("lightest")
+        F.count("*").alias("size"),
+        F.min("text").alias("hub"),
+        F.min("text.total").alias("lightest"),
     )
     shared = keep(buckets.where(F.col("size") > 1))
     within_reach = F.col("text.reach") >= F.col("lightest")
     return members.join(shared, "bucket").where(within_reach).drop("lightest")
 
 
-def _open_pairs(
-    members: DataFrame, components: DataFrame, likeness: Likeness, keep: Keep
-) -> DataFrame:
-    """The pairs of a bucket that could still join two components.
+def _placed(members: DataFrame, vectors: DataFrame, components: DataFrame) -> DataFrame:
+    """Give each member but the hub its class so far and its profile, and mark the ``outside`` ones.
 
-    One text of such a pair is outside the hub's component. A large bucket is cut into tiles, each
-    of which meets these outsiders in a task of its own.
+    Those are in another class than their bucket's hub.
     """
-    for role in ("text", "hub"):
-        known = components.toDF("known", "component")
-        members = (
-            members.join(known, F.col(f"{role}.node") == F.col("known"), "left")
-            .withColumn(f"{role}_class", F.coalesce("component", f"{role}.node"))
-            .drop("known", "component")
-        )
-    members = keep(
-        members.where(F.col("text.node") != F.col("hub.node")).select(
+    hubs = components.toDF("hub_node", "hub_component")
+    texts = vectors.select("node", "profile").join(components, "node", "left")
+    own_class = F.coalesce("component", "node")
+    return (
+        members.where(F.col("text.node") != F.col("hub.node"))
+        .join(hubs, F.col("hub.node") == F.col("hub_node"), "left")
+        .join(texts, F.col("text.node") == F.col("node"))
+        .select(
             "bucket",
-            F.col("text").withField("class", F.col("text_class")).alias("text"),
-            (F.col("text_class") != F.col("hub_class")).alias("outside"),
-            F.ceil(F.col("size") / likeness.tile_size).alias("tiles"),
+            "size",
+            F.struct("text.*", "profile", own_class.alias("class")).alias("text"),
+            (own_class != F.coalesce("hub_component", "hub.node")).alias("outside"),
         )
     )
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
+
+
+def _open_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs of a bucket that could still join two classes.
+
+    One text of such a pair is outside the hub's class. A large bucket is cut into tiles, each of
+    which meets these outsiders under a key of its own.
+    """
+    tiles = F.ceil(F.col("size") / likeness.tile_size)
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
     outsiders = members.where("outside").select("bucket", every_tile, F.col("text").alias("other"))
-    tiled = members.withColumn("tile", F.pmod(F.xxhash64("text.node"), "tiles"))
+    tiled = members.withColumn("tile", F.pmod(F.xxhash64("text.node"), tiles))
+    apart = (F.col("text.class") != F.col("other.class")) & _may_link("text", "other")
+    in_common = F.zip_with("text.profile", "other.profile", lambda a, b: F.least(a, b))
+    overlap = F.aggregate(in_common, F.lit(0.0), lambda total, weight: total + weight)
+    threshold = likeness.threshold - _TOLERANCE
+    needed = threshold / (1 + threshold) * (F.col("text.total") + F.col("other.total"))
     return (
         outsiders.join(tiled, ["bucket", "tile"])
-        .where((F.col("text.class") != F.col("other.class")) & _may_link("text", "other"))
+        .where(apart & (overlap >= needed))
         .select(F.least("text.node", "other.node"), F.greatest("text.node", "other.node"))
     )
 
