@@ -128,6 +128,12 @@ def test_resends_are_remembered_across_a_restart(spark, inbox, output, run, tmp_
     assert sorted(row.msg_value for row in folders.read(spark).collect()) == sorted([first, other])
 
 
+def test_a_stream_with_state_also_writes_one_file_per_destination(inbox, output, run, tmp_path):
+    inbox.receive(*[message("A", f"m{number}") for number in range(30)])
+    copies.start_first_sends(inbox.stream(), TopicFolders(output), run).awaitTermination()
+    assert len(list(tmp_path.glob("output/topic=h-A_m-PR/*.parquet"))) == 1
+
+
 def test_hourly_counts_take_late_rows_and_repeated_batches(spark, inbox, output, run, tmp_path):
     for time in (LONG_AGO, NOON, LONG_AGO):
         inbox.receive(None, at=time)
