@@ -28,14 +28,15 @@ from clinicrelay.llm.arrays import Ragged, from_binary, whole
 # A task needs about 25 times this much memory. Larger blocks pack more n-grams into each row.
 BLOCK_BYTES = 6 << 20
 
-# The high bits of a hash choose the shard. A shard holds about a million n-grams, so with its 40
-# low bits an n-gram is mistaken for another once in a million, however large the corpus is.
-_KEY_BYTES = 5
-_KEY = np.dtype([("low", f"V{_KEY_BYTES}"), ("high", f"V{8 - _KEY_BYTES}")])
+# A shard is a range of hashes, and a key is a hash's place in it to 40 bits. A shard holds about a
+# million n-grams, so one in a million is mistaken for another, however large the corpus is.
+_KEY_BITS = 40
 # A count takes one byte. This value says that the count is in the list of large ones.
 _LARGE = 255
 
 _COUNTS = "block INT, table INT, shard INT, counts BINARY, large_counts ARRAY<BIGINT>"
+# The top bytes of ascending keys are kept apart from the rest, where they compress to very little.
+_RUNS = f"{_COUNTS}, key_tops BINARY, key_rests BINARY"
 
 Explode = Callable[[pa.ChunkedArray], Iterable[np.ndarray]]
 CountOf = Callable[[int, np.ndarray], np.ndarray]
@@ -77,11 +78,10 @@ def join_counts(
         return pa.concat_tables(_partition(number, *table, shards) for table in tables)
 
     blocks = _blocks(corpus, block_bytes)
-    runs = blocks.applyInArrow(partition, f"{_COUNTS}, keys BINARY").withColumns(
-        {"asks": F.lit(True), "adds": F.lit(counted is None)}
-    )
+    asked = blocks.applyInArrow(partition, _RUNS)
+    runs = asked.withColumns({"asks": F.lit(True), "adds": F.lit(counted is None)})
     if counted:
-        added = _blocks(counted, block_bytes).applyInArrow(partition, f"{_COUNTS}, keys BINARY")
+        added = _blocks(counted, block_bytes).applyInArrow(partition, _RUNS)
         runs = runs.unionByName(added.withColumns({"asks": F.lit(False), "adds": F.lit(True)}))
     joined = runs.groupBy("table", "shard").applyInArrow(_count_and_join, _COUNTS)
 
@@ -109,25 +109,27 @@ def _blocks(corpus: Corpus, block_bytes: int) -> GroupedData:
 def _partition(block: int, table: int, hashes: np.ndarray, shards: int) -> pa.Table:
     """One row per shard with the block's distinct hashes for it, ascending, and their counts."""
     distinct, counts = np.unique(hashes, return_counts=True)
-    shard_of = (((distinct >> 32) * shards) >> 32).astype(np.int32)
+    width = 2**63 // shards + 1
+    shard_of, places = np.divmod((distinct >> 1).view(np.int64), width)
+    keys = places >> max(width.bit_length() - _KEY_BITS, 0)
     starts = np.flatnonzero(np.diff(shard_of, prepend=-1))
     runs = Ragged(counts, np.append(starts, len(distinct)))
     return pa.table(
         {
             "block": np.full(len(runs), block, np.int32),
             "table": np.full(len(runs), table, np.int32),
-            "shard": shard_of[starts],
+            "shard": shard_of[starts].astype(np.int32),
             **_pack(runs),
-            "keys": runs.holding(distinct.view(_KEY)["low"]).to_binary(),
+            "key_tops": runs.holding((keys >> 32).astype(np.uint8)).to_binary(),
+            "key_rests": runs.holding(keys.astype(np.uint32)).to_binary(),
         }
     )
 
 
 def _count_and_join(shard: pa.Table) -> pa.Table:
-    runs = from_binary(shard["keys"], _KEY["low"])
-    keys = np.zeros(len(runs.values), _KEY)
-    keys["low"] = runs.values
-    entry = np.unique(keys.view(np.uint64), return_inverse=True)[1]
+    runs = from_binary(shard["key_tops"])
+    keys = runs.values.astype(np.int64) << 32 | from_binary(shard["key_rests"], np.uint32).values
+    entry = np.unique(keys, return_inverse=True)[1]
     added = _unpack(shard) * np.repeat(shard["adds"].to_numpy(), runs.lengths())
     count_table = np.bincount(entry, added).astype(np.int64)
     address = {name: shard[name] for name in ("block", "table", "shard")}
