@@ -5,7 +5,7 @@ draws samples on which two vectors agree with a probability equal to their weigh
 similarity. Texts that agree on a whole band of samples share a bucket, and are linked if their
 exact similarity reaches the threshold. A class is a connected component of these links.
 
-The classes are those that checking every pair of every bucket would give, without listing them:
+No link within a bucket is lost, however large it is, although its pairs are never all listed:
 
 - Equal texts are one node, however many rows hold them.
 - Only shingles that another document holds can overlap. That bounds a text's similarity to any
@@ -13,6 +13,9 @@ The classes are those that checking every pair of every bucket would give, witho
   of the shingles, the bound also sees that two texts differ from their group in different places.
 - A bucket's texts are first compared with its hub alone, which joins up a group of near copies in
   linear time. Only those that this leaves outside the hub's class then meet the rest of the bucket.
+- For that, a crowded bucket is split by shingle. Two texts meet at the rarest shingle that they
+  have in common, and overlap by no more than it and the commoner ones weigh (the positional filter
+  of Xiao and others, "Efficient similarity joins for near duplicate detection", 2008).
 """
 
 from collections.abc import Callable, Iterator
@@ -38,6 +41,7 @@ Keep = Callable[[DataFrame], DataFrame]
 _TOLERANCE = 1e-7
 _SHINGLES_AT_ONCE = 256
 _PROFILE_BINS = 64
+_ROUNDED_UP = np.float32(1 + 1e-6)
 
 
 @dataclass(frozen=True)
@@ -47,8 +51,8 @@ class Likeness:
     A shingle weighs its count in the text times its smoothed inverse document frequency in the
     whole corpus. The latter is at least ``idf_floor`` times that of a unique shingle; otherwise a
     very large group of near copies would hide by making its own shingles common. With 25 bands of
-    5 samples, a pair at 0.8 shares no bucket once in 20,000 times. ``tile_size`` and
-    ``block_bytes`` divide the work and do not change the result.
+    5 samples, a pair at 0.8 shares no bucket once in 20,000 times. A bucket of more than
+    ``crowd_size`` texts is crowded. That, ``tile_size`` and ``block_bytes`` only divide the work.
     """
 
     threshold: float = 0.8
@@ -57,6 +61,7 @@ class Likeness:
     bands: int = 25
     band_samples: int = 5
     seed: int = 0
+    crowd_size: int = 32
     tile_size: int = 1024
     block_bytes: int = BLOCK_BYTES
 
@@ -127,11 +132,12 @@ def _classify(docs: DataFrame, likeness: Likeness, id_col: str, text_col: str) -
     texts = texts.withColumn("node", digest_of("text"))
     with scratch_tables(docs.sparkSession) as keep:
         vectors = keep(_with_buckets(_vectors(texts, likeness), likeness))
-        members = keep(_bucket_members(vectors, keep))
+        buckets = vectors.select(F.explode("buckets").alias("group"), _brief(F.col("node")))
+        members = keep(_grouped(buckets, keep))
         spokes = members.where(_may_link("text", "hub")).select("text.node", "hub.node")
         hub_links = keep(_verified(spokes, vectors, likeness))
-        placed = keep(_placed(members, vectors, connected_components(hub_links)))
-        others = _open_pairs(placed, likeness)
+        meetings = _meetings(members, vectors, connected_components(hub_links), likeness, keep)
+        others = _open_pairs(keep(_grouped(meetings, keep)), likeness)
         components = connected_components(hub_links.union(_verified(others, vectors, likeness)))
 
     rows = stored(
@@ -148,7 +154,8 @@ def _vectors(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     ``total`` is its weight, and ``reach`` the greatest total that a near copy of it can have: the
     overlap is at most the weight of the shingles that it shares with any document. The ``profile``
-    splits that weight by hash bin.
+    splits that weight by hash bin. ``rarest`` lists the shingles that could be the rarest of an
+    overlap that is large enough, each with the reach that would be left.
     """
     corpus = measure(texts)
     documents, threshold = corpus.documents, likeness.threshold - _TOLERANCE
@@ -167,30 +174,50 @@ def _vectors(texts: DataFrame, likeness: Likeness) -> DataFrame:
         weights = keys.holding((counts * rarities).astype(np.float32))
         common = weights.where(holders > 1)
         total, shared = weights.sums(), common.sums()
+        can_link = (total > 0) & (shared >= threshold * total)
         columns = {
             "node": block["node"],
             "total": total,
-            "reach": shared / threshold + shared - total,
+            "reach": _reach(shared, total, threshold),
             "rarity": total / np.maximum(keys.holding(counts).sums(), 1),
             "profile": _profiles(keys.values[holders > 1], common).to_lists(),
             "keys": keys.to_binary(),
             "weights": weights.to_binary(),
+            "rarest": _rarest(keys, weights.values, holders, can_link, threshold),
         }
-        return pa.table(columns).filter((total > 0) & (shared >= threshold * total))
+        return pa.table(columns).filter(can_link)
 
     schema = (
         "node STRING, total DOUBLE, reach DOUBLE, rarity DOUBLE, profile ARRAY<FLOAT>, "
-        "keys BINARY, weights BINARY"
+        "keys BINARY, weights BINARY, rarest ARRAY<STRUCT<group: BIGINT, reach: DOUBLE>>"
     )
     vectors = join_counts(corpus, explode, weigh, schema, block_bytes=likeness.block_bytes)
     return first_row(vectors, ["node"], ["total"])
 
 
+def _reach(overlap: np.ndarray, total: np.ndarray, threshold: float) -> np.ndarray:
+    return overlap / threshold + overlap - total
+
+
+def _rarest(
+    keys: Ragged, weights: np.ndarray, holders: np.ndarray, wanted: np.ndarray, threshold: float
+) -> pa.Array:
+    reaches = np.zeros(len(weights))
+    for row in np.flatnonzero(wanted):
+        order = keys.offsets[row] + keys.holding(holders)[row].argsort(kind="stable")
+        rest = np.cumsum(weights[order[::-1]], dtype=float)[::-1]
+        enough = (holders[order] > 1) & (rest >= threshold * rest[0])
+        reaches[order[enough]] = _reach(rest[enough], rest[0], threshold)
+    chosen = keys.where(reaches > 0)
+    fields = [chosen.values.view(np.int64), reaches[reaches > 0]]
+    return chosen.holding(pa.StructArray.from_arrays(fields, ["group", "reach"])).to_lists()
+
+
 def _profiles(keys: np.ndarray, weights: Ragged) -> Ragged:
     """Each row's weight per bin of keys, rounded up."""
     cells = weights.owners() * _PROFILE_BINS + (keys % _PROFILE_BINS).view(np.int64)
     sums = np.bincount(cells, weights.values, len(weights) * _PROFILE_BINS).astype(np.float32)
-    return Ragged(sums * np.float32(1 + 1e-6), np.arange(len(weights) + 1) * _PROFILE_BINS)
+    return Ragged(sums * _ROUNDED_UP, np.arange(len(weights) + 1) * _PROFILE_BINS)
 
 
 def _with_buckets(vectors: DataFrame, likeness: Likeness) -> DataFrame:
@@ -205,59 +232,64 @@ def _with_buckets(vectors: DataFrame, likeness: Likeness) -> DataFrame:
     return vectors.withColumn("buckets", buckets("keys", "weights"))
 
 
-def _bucket_members(vectors: DataFrame, keep: Keep) -> DataFrame:
-    """(bucket, size, text, hub) for buckets of several texts. The hub is the least unusual one."""
-    text = F.struct("rarity", "node", "total", "reach").alias("text")
-    members = vectors.select(F.explode("buckets").alias("bucket"), text)
-    buckets = members.groupBy("bucket").agg(
+def _brief(class_so_far: Column) -> Column:
+    """What grouping needs to know of a text. The least unusual one compares lowest."""
+    return F.struct("rarity", "node", "total", "reach", class_so_far.alias("class")).alias("text")
+
+
+def _grouped(members: DataFrame, keep: Keep) -> DataFrame:
+    """Add its ``size`` and ``hub`` to each (group, text) row that could still gain a link there."""
+    groups = members.groupBy("group").agg(
         F.count("*").alias("size"),
         F.min("text").alias("hub"),
         F.min("text.total").alias("lightest"),
+        (F.min("text.class") != F.max("text.class")).alias("divided"),
     )
-    shared = keep(buckets.where(F.col("size") > 1))
+    divided = keep(groups.where("divided").drop("divided"))
     within_reach = F.col("text.reach") >= F.col("lightest")
-    return members.join(shared, "bucket").where(within_reach).drop("lightest")
-
+    return members.join(divided, "group").where(within_reach).drop("lightest")
 
-def _placed(members: DataFrame, vectors: DataFrame, components: DataFrame) -> DataFrame:
-    """Give each member but the hub its class so far and its profile, and mark the ``outside`` ones.
 
-    Those are in another class than their bucket's hub.
-    """
-    hubs = components.toDF("hub_node", "hub_component")
-    texts = vectors.select("node", "profile").join(components, "node", "left")
-    own_class = F.coalesce("component", "node")
-    return (
-        members.where(F.col("text.node") != F.col("hub.node"))
-        .join(hubs, F.col("hub.node") == F.col("hub_node"), "left")
-        .join(texts, F.col("text.node") == F.col("node"))
-        .select(
-            "bucket",
-            "size",
-            F.struct("text.*", "profile", own_class.alias("class")).alias("text"),
-            (own_class != F.coalesce("hub_component", "hub.node")).alias("outside"),
-        )
+def _meetings(
+    members: DataFrame, vectors: DataFrame, components: DataFrame, likeness: Likeness, keep: Keep
+) -> DataFrame:
+    """(group, text, profile): a text's small buckets, and its rarest shingles for crowded ones."""
+    is_crowded = F.col("size") > likeness.crowd_size
+    places = members.groupBy("text.node").agg(
+        F.collect_list(F.when(~is_crowded, F.struct("group", "text.reach"))).alias("small"),
+        F.bool_or(is_crowded).alias("crowded"),
+    )
+    groups = F.when(F.col("crowded"), F.concat("small", "rarest")).otherwise(F.col("small"))
+    texts = keep(
+        vectors.join(places, "node")
+        .join(components, "node", "left")
+        .select("node", "total", "rarity", "profile", "component", groups.alias("groups"))
     )
+    spread = texts.select("*", F.inline("groups"))
+    return spread.select("group", _brief(F.coalesce("component", "node")), "profile")
 
 
 def _open_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of a bucket that could still join two classes.
+    """The pairs of a group that could still join two classes.
 
-    One text of such a pair is outside the hub's class. A large bucket is cut into tiles, each of
+    One text of such a pair is outside the hub's class. A large group is cut into tiles, each of
     which meets these outsiders under a key of its own.
     """
     tiles = F.ceil(F.col("size") / likeness.tile_size)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-    outsiders = members.where("outside").select("bucket", every_tile, F.col("text").alias("other"))
+    outsiders = members.where(F.col("text.class") != F.col("hub.class")).select(
+        "group",
+        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
+        F.col("text").alias("other"),
+        F.col("profile").alias("other_profile"),
+    )
     tiled = members.withColumn("tile", F.pmod(F.xxhash64("text.node"), tiles))
-    apart = (F.col("text.class") != F.col("other.class")) & _may_link("text", "other")
-    in_common = F.zip_with("text.profile", "other.profile", lambda a, b: F.least(a, b))
+    in_common = F.zip_with("profile", "other_profile", lambda a, b: F.least(a, b))
     overlap = F.aggregate(in_common, F.lit(0.0), lambda total, weight: total + weight)
     threshold = likeness.threshold - _TOLERANCE
     needed = threshold / (1 + threshold) * (F.col("text.total") + F.col("other.total"))
     return (
-        outsiders.join(tiled, ["bucket", "tile"])
-        .where(apart & (overlap >= needed))
+        outsiders.join(tiled, ["group", "tile"])
+        .where(_may_link("text", "other") & (overlap >= needed))
         .select(F.least("text.node", "other.node"), F.greatest("text.node", "other.node"))
     )
 
@@ -265,7 +297,7 @@ def _open_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
 def _may_link(one: str, other: str) -> Column:
     one, other = F.col(one), F.col(other)
     within_reach = (one["total"] <= other["reach"]) & (other["total"] <= one["reach"])
-    return (one["node"] != other["node"]) & within_reach
+    return (one["class"] != other["class"]) & within_reach
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, likeness: Likeness) -> DataFrame:
