@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from clinicrelay.operators.routing import dead_letter_table, route, routed_messages
 from clinicrelay.plans.routing import route_messages
@@ -20,7 +19,7 @@ DESTINATIONS = {
     '{"msh":{"hmisCode":123}}': "h-123_m-PR",
     '{"msh":{"hmisCode":"A"}} junk': "h-A_m-PR",
     '{"msh":{"hmisCode":"A","hmisCode":"B"}}': "h-B_m-PR",
-    '{"msh":"x","msh":{"hmisCode":"B"}}': "h-B_m-PR",
+    '{"msh":null,"msh":{"hmisCode":"B"}}': "h-B_m-PR",
     '{"msh":{"hmisCode":"{a}"}}': "h-a_m-PR",
     message("A" * 242): f"h-{'A' * 242}_m-PR",
 }
@@ -32,6 +31,7 @@ REJECTS = {
         '[{"msh":{"hmisCode":"A"}}]',
         "{'msh':{'hmisCode':'A'}}",
         '{"msh":"x"}',
+        '{"msh":"x","msh":{"hmisCode":"B"}}',
         '{"msh":{"hmisCode":{"a":1}}}',
         '{"msh":{"hmisCode":"A","messageId":[1]}}',
         '{"msh":{"hmisCode":"A"},"x":NaN}',
@@ -87,5 +87,5 @@ def test_folders_keep_headers_times_and_positions(spark, awkward_dir, tmp_path):
     received = scan_feeds(spark, awkward_dir, *ROUTED_FEEDS).select(*kept)
     assert sorted(map(repr, written.collect())) == sorted(map(repr, received.collect()))
 
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError, match="written to before"):
         route_messages(spark, awkward_dir, output)
