@@ -125,5 +125,7 @@ def _fingerprints(texts: pa.Array, lexicon: np.ndarray, subsets: np.ndarray) ->
         signatures[:, subset] = kept.holding(in_order).sums(np.uint64) >> 32
 
     text, bare = from_binary(texts), np.flatnonzero(terms.lengths() == 0)
-    signatures[bare, 0] = ~hash_spans(text.values, text.offsets[bare], text.offsets[bare + 1]) >> 32
+    signatures[bare, 0] = hash_spans(text.values, text.offsets[bare], text.offsets[bare + 1]) >> 32
+    # The first signature is never taken for an empty one, so there is always one to compare.
+    signatures[:, 0] |= 1
     return pa.array([row.tobytes().hex() for row in signatures], pa.string())
