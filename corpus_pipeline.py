@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder, and works on all that
-the stage before it kept. All but the last return the columns they were given. For nulls, repeated
-rows and empty tables they follow the operators they call (see :mod:`clinicrelay.llm`).
+the stage before it kept. All but the last return the columns they were given. Extra columns pass
+through whatever their names, a null text is read as empty, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +18,27 @@ from clinicrelay.storage import scratch_tables, stored
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose toxicity score reaches the threshold of their language."""
+    """Drop the documents whose toxicity score reaches the threshold of their language.
+
+    The model learns from those of the documents that ``labels`` marks; with none, all stay. Each
+    row is judged on its own. A null or rare language has the default threshold.
+    """
     return drop_toxic(docs, learn_toxicity(docs, sf_dir))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    One row stays even of repeated rows, and null ids come last. Null and empty texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that an earlier document holds, and bring ``n_chars`` up to date.
 
-    A document of which nothing is left goes. One from which nothing is cut stays as it is.
+    A document of which nothing is left goes. One from which nothing is cut stays as it is. Rows
+    that share an id do not cut each other, and those without an id take no part.
     """
     others = [docs[f"`{name}`"] for name in docs.columns if name != "text"]
     cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct(*others).alias("row")))
@@ -43,12 +51,19 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def reject_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each time a document is read in a nearly even mix of the sources."""
+    """One row for each time a document is read in a nearly even mix of the sources.
+
+    Adds or replaces ``n_tokens``, ``exponent``, ``weight``, ``epoch``, ``block`` and ``position``.
+    Null is a source like any other, and a text without tokens is never read.
+    """
     return mix_sources(docs.withColumn("n_tokens", count_tokens("text")))
 
 
