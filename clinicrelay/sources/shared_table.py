@@ -70,8 +70,8 @@ class SharedTable:
 
     ``fans_out`` says that a write has many partition values. Rows are then brought together by
     value first, or every task would leave a file in every folder. The rebalance that does so
-    splits a busy value over as many tasks as its size calls for. Once ``merge_after`` segments of
-    a tier have gathered they are merged, so the number of live files grows only logarithmically.
+    splits a busy value over as many tasks as its size calls for. Once a run has written
+    ``merge_after`` segments of a tier it merges them, so its files grow only logarithmically.
 
     Replaced files are removed if this run wrote them, so a read that overlaps a merge can fail and
     must then be repeated. Those of earlier runs are no longer read, and :meth:`unused_files` lists
@@ -142,7 +142,7 @@ class SharedTable:
         # A row's place in its file spreads even identical rows, and is the same in a retried task.
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
         task = F.hash(self.partition).cast("bigint") + F.pmod("_place", "_pieces")
-        with scratch_tables(spark) as save:
+        with scratch_tables(spark, f"{self.path}/_staging") as save:
             plan = save(files.groupBy(self.partition).agg(wanted.alias("_pieces")))
             most = plan.agg(F.max("_pieces")).first()[0]
             tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), most)
@@ -175,7 +175,8 @@ class SharedTable:
         with _merging[self.path], suppress(SegmentsReplacedError):
             tiers = defaultdict(list)
             for segment, tier in self._manifest(spark).segments.items():
-                tiers[tier].append(segment)
+                if segment in _own_segments[self.path]:
+                    tiers[tier].append(segment)
             for segments in tiers.values():
                 if len(segments) >= self.merge_after:
                     self.rewrite(spark, segments)

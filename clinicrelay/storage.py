@@ -13,6 +13,8 @@ from clinicrelay.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 _INTERMEDIATE_WRITE = {
     # Once a table is written, nothing reads the shuffle files behind it again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -58,12 +60,13 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession, parent: str | None = None) -> Iterator[Keep]:
     """Yield a function like :func:`stored` whose tables are removed when the block ends.
 
-    Whatever leaves the block must therefore be collected, checkpointed or stored first.
+    Whatever leaves the block must therefore be collected, checkpointed or stored first. The tables
+    lie in a new folder under ``parent``, by default under the shared folder.
     """
-    folder = OwnFolder(spark, shared_folder(spark), "pass")
+    folder = OwnFolder(spark, parent or shared_folder(spark), "pass")
     numbers = count()
     try:
         yield lambda rows: _written(rows, f"{folder.path}/{next(numbers)}")
