@@ -18,7 +18,7 @@ No link within a bucket is lost, however large it is, although its pairs are nev
   of Xiao and others, "Efficient similarity joins for near duplicate detection", 2008).
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,9 +33,7 @@ from clinicrelay.llm.arrays import GOLDEN, Ragged, find, from_binary, mix, rando
 from clinicrelay.llm.counts import BLOCK_BYTES, CountOf, join_counts, measure
 from clinicrelay.llm.frames import digest_of, text_of
 from clinicrelay.llm.words import inverse_frequency, shingles, split_words
-from clinicrelay.storage import scratch_tables, stored
-
-Keep = Callable[[DataFrame], DataFrame]
+from clinicrelay.storage import Keep, scratch_tables, stored
 
 # Rounding must not lose a pair whose similarity is exactly the threshold.
 _TOLERANCE = 1e-7
