@@ -1,18 +1,22 @@
 """Remove passages that repeat across documents, by content-defined chunking.
 
 A gear rolling hash runs over the bytes of each text. A chunk ends before a word where that hash is
-lower than before the neighbouring words (a local extremum, as in Bjorner, Blass and Gurevich,
+no higher than before the neighbouring words (a local extremum, as in Bjorner, Blass and Gurevich,
 "Content-dependent chunking for differential compression", 2010). Cuts thus depend on nearby text
 alone: a passage is cut alike wherever it stands, and an insertion changes only the chunks around
-it.
+it. Ties cut too, or a word that is said over and over would make one endless chunk.
 
 Chunks are deduplicated by digest. They are only a few words long, so that they follow a passage's
 ends closely, but in a large corpus any few words have been written before. Each chunk's digest is
 therefore chained with those of the next ones until together they are too long for chance.
+
+A passage's first and last words share a chunk with their surroundings, so digests miss them. Each
+stretch of repeated chunks is widened for as long as it agrees with the text around the first copy.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +32,19 @@ from clinicrelay.llm.arrays import (
     offsets_of,
     random_bits,
     slices,
-    tally,
 )
 from clinicrelay.llm.frames import over_texts, text_of
 from clinicrelay.llm.words import SPACE, UNSPACED, character_kinds, starts_character
-from clinicrelay.storage import scratch_tables, stored
+from clinicrelay.storage import Keep, scratch_tables, stored
 
 # The hash has 16 bits and is shifted by one for each byte, so it remembers 16 bytes.
 GEAR = random_bits(256, seed=0).astype(np.uint16)
 _GEAR_MEMORY = 16
+# The text beside a run that is compared byte by byte: several times what chunking leaves over.
+_MARGIN_BYTES = 256
 
+_MARGINS = "array<struct<digest: bigint, side: int, margin: binary>>"
+_MARGIN = pa.struct([("digest", pa.int64()), ("side", pa.int32()), ("margin", pa.binary())])
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _EDIT = pa.struct([("text", pa.string()), ("spans", pa.list_(_SPAN))])
@@ -80,10 +87,10 @@ def remove_repeated_passages(
     """Cut repeated passages out of the texts, and add ``removed_spans`` and ``removed_chars``.
 
     A run of chunks with at least ``min_words`` words is removed if a document with a lesser id
-    holds that very run. The first copy thus stays, and common phrases are left alone. Chunks have
-    ``2 * horizon + 1`` words on average. About six words at each end of a passage share a chunk
-    with its surroundings and stay, so the defaults catch passages from about 40 words on. Spans
-    count code points of the original text from 0; their end is exclusive.
+    holds that very run, and with it the whole words on either side that the first such document
+    has there too. The first copy thus stays, and common phrases are left alone. Chunks have
+    ``2 * horizon + 1`` words on average, and the defaults catch passages from about 40 words on.
+    Spans count code points of the original text from 0; their end is exclusive.
 
     Every input row gives one row, and a text without repeats is unchanged, even if null. Rows that
     share an id do not cut each other. Rows with a null id take no part and stay as they are.
@@ -92,18 +99,18 @@ def remove_repeated_passages(
     def runs_of(text: Ragged) -> Chunks:
         return split_chunks(text, horizon).chained(max(min_words, 1))
 
-    owner, repeated, edit = (spare_name(docs, name) for name in ("owner", "repeated", "edit"))
-    found = _repeated_runs(docs, runs_of, id_col, text_col).toDF(owner, repeated)
-    cut = over_texts(
-        lambda texts, digests: _cut_out(texts, digests, runs_of),
-        f"struct<text: string, spans: {_SPANS}>",
-    )
+    names = ("owner", "repeated", "margins", "edit")
+    owner, repeated, margins, edit = (spare_name(docs, name) for name in names)
+    found = _repeated_runs(docs, runs_of, id_col, text_col).toDF(owner, repeated, margins)
+    # Repeats compress so well that the table could look small enough to broadcast when it is not.
+    found = found.hint("merge")
+    cut = over_texts(partial(_cut_out, runs_of), f"struct<text: string, spans: {_SPANS}>")
     suspect_text = F.when(F.col(repeated).isNotNull(), F.col(text_col))
     spans = F.coalesce(F.col(edit)["spans"], F.array().cast(_SPANS))
     removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return (
         docs.join(found, F.col(id_col) == F.col(owner), "left")
-        .withColumn(edit, cut(suspect_text, F.col(repeated)))
+        .withColumn(edit, cut(suspect_text, F.col(repeated), F.col(margins)))
         .withColumns(
             {
                 text_col: F.coalesce(F.col(edit)["text"], text_col),
@@ -111,25 +118,21 @@ def remove_repeated_passages(
                 "removed_chars": removed,
             }
         )
-        .drop(owner, repeated, edit)
+        .drop(owner, repeated, margins, edit)
     )
 
 
 def split_chunks(text: Ragged, horizon: int) -> Chunks:
     """Cut UTF-8 texts into chunks that cover them whole. Words here end at white space."""
-    kinds = character_kinds(text.values)
-    begins = (kinds == UNSPACED) & starts_character(text.values)
-    begins[1:] |= (kinds[:-1] == SPACE) & (kinds[1:] != SPACE)
-    begins[text.offsets[:-1][text.lengths() > 0]] = True
-    places = np.flatnonzero(begins)
+    places = np.flatnonzero(_word_edges(text)[0])
     origin = np.repeat(text.offsets[:-1], np.diff(np.searchsorted(places, text.offsets)))
     gear = _gear_hashes(text.values, origin, places)
 
     lowest = np.ones(len(places), bool)
     for step in range(1, horizon + 1):
-        apart, falls = origin[step:] != origin[:-step], gear[step:] < gear[:-step]
-        lowest[step:] &= apart | falls
-        lowest[:-step] &= apart | ~falls
+        apart = origin[step:] != origin[:-step]
+        lowest[step:] &= apart | (gear[step:] <= gear[:-step])
+        lowest[:-step] &= apart | (gear[:-step] <= gear[step:])
     cuts = np.flatnonzero(lowest | (places == origin))
     bounds = np.append(places[cuts], len(text.values))
     starts, ends = bounds[:-1], bounds[1:]
@@ -138,6 +141,15 @@ def split_chunks(text: Ragged, horizon: int) -> Chunks:
     return Chunks(per_text, starts, ends, np.diff(cuts, append=len(places)))
 
 
+def _word_edges(text: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Mark the bytes that begin a word or text, and those that begin either that or white space."""
+    kinds = character_kinds(text.values)
+    changes = np.diff(kinds == SPACE, prepend=True)
+    begins = changes & (kinds != SPACE) | (kinds == UNSPACED) & starts_character(text.values)
+    begins[text.offsets[:-1][text.lengths() > 0]] = True
+    return begins, begins | changes
+
+
 def _gear_hashes(data: np.ndarray, origins: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The value of ``hash = 2 * hash + GEAR[byte]`` from each origin up to its place."""
     rolling = np.zeros(len(data) + 1, np.uint16)
@@ -149,46 +161,116 @@ def _gear_hashes(data: np.ndarray, origins: np.ndarray, places: np.ndarray) -> n
 
 
 def _repeated_runs(docs: DataFrame, runs_of: Chunker, id_col: str, text_col: str) -> DataFrame:
-    """Per id, the sorted digests of its runs that a lesser id holds too."""
+    """Per id, the sorted digests of its runs that a lesser id holds too, and their margins."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"]):
                 runs = runs_of(from_binary(batch["text"][rows]))
-                distinct = tally(runs.digests)[0].to_lists()
-                yield pa.record_batch({"id": batch["id"][rows], "digests": distinct})
+                yield pa.record_batch({"id": batch["id"][rows], "digests": runs.digests.to_lists()})
 
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     schema = f"id {texts.dtypes[0][1]}, digests ARRAY<BIGINT>"
     with scratch_tables(docs.sparkSession) as keep:
         chunked = keep(texts.where(F.col("id").isNotNull()).mapInArrow(explode, schema))
-        chunks = chunked.select("id", F.explode("digests").alias("digest"))
+        chunks = chunked.select("id", F.explode(F.array_distinct("digests")).alias("digest"))
         holders = chunks.groupBy("digest").agg(
             F.min("id").alias("first"), F.max("id").alias("last")
         )
         # Written out, so that both sides come from plain shuffles and Spark can split a hot digest.
         shared = keep(holders.where(F.col("first") < F.col("last")).drop("last"))
         later = chunks.join(shared, "digest").where(F.col("id") > F.col("first"))
-        return stored(later.groupBy("id").agg(F.sort_array(F.collect_set("digest")).alias("found")))
+        found = keep(later.groupBy("id").agg(F.sort_array(F.collect_set("digest")).alias("found")))
+
+        outer = F.arrow_udf(_outer_runs, "array<bigint>")("digests", "found")
+        ends = chunked.join(found, "id").select("id", F.posexplode(outer).alias("side", "digest"))
+        ends = keep(ends.withColumn("side", F.col("side") % 2))
+        return stored(found.join(_first_margins(ends, shared, texts, runs_of, keep), "id"))
+
+
+def _outer_runs(digests: pa.Array, repeated: pa.Array) -> pa.Array:
+    """Per text, the digests of the first and the last run of each repeated stretch, in turn."""
+    outer = []
+    for own, found in zip(digests, repeated):
+        runs = own.values.to_numpy()
+        outer.append(runs[_repeated_stretches(runs, found)].ravel())
+    return pa.array(outer, pa.list_(pa.int64()))
 
 
-def _cut_out(texts: pa.Array, repeated: pa.Array, runs_of: Chunker) -> pa.Array:
+def _first_margins(
+    ends: DataFrame, shared: DataFrame, texts: DataFrame, runs_of: Chunker, keep: Keep
+) -> DataFrame:
+    """For (id, digest, side) rows, list by id the text on that side of the run's first copy.
+
+    Each margin is read once, however many documents ask for it.
+    """
+    end = ["digest", "side"]
+    asked = ends.select(end).distinct().join(shared, "digest")
+    wanted = asked.groupBy("first").agg(F.collect_list(F.struct(end))).toDF("id", "wanted")
+    read = over_texts(partial(_read_margins, runs_of), _MARGINS)
+    margins = texts.join(keep(wanted), "id").select(F.inline(read("text", "wanted")))
+    margins = keep(margins.groupBy(end).agg(F.max("margin").alias("margin")))
+    listed = F.collect_set(F.struct(*end, "margin")).alias("margins")
+    return ends.join(margins, end).groupBy("id").agg(listed)
+
+
+def _read_margins(runs_of: Chunker, texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    """Per text, (digest, side, margin) for those of the wanted (digest, side) that it holds."""
+    text = from_binary(texts)
+    runs = runs_of(text)
+    bounds = np.column_stack([runs.starts, runs.ends])
+    margins = [[] for _ in range(len(texts))]
+    for row, ends in enumerate(wanted.to_pylist()):
+        numbered = list(enumerate(runs.digests[row].tolist(), runs.digests.offsets[row]))
+        # If the text repeats a run, the last one has most of it before and the first most after.
+        numbers = [{digest: n for n, digest in order} for order in (numbered, numbered[::-1])]
+        for digest, side in map(dict.values, ends):
+            if (run := numbers[side].get(digest)) is not None:
+                margins[row].append((digest, side, _margin(text, row, bounds[run, side], side)))
+    return pa.array(margins, pa.list_(_MARGIN))
+
+
+def _cut_out(runs_of: Chunker, texts: pa.Array, repeated: pa.Array, margins: pa.Array) -> pa.Array:
     """Per text: what is left and the removed spans, or null if nothing is removed."""
     text = from_binary(texts)
     runs = runs_of(text)
+    begins, breaks = (np.flatnonzero(np.append(edges, True)) for edges in _word_edges(text))
     edits = [None] * len(texts)
     for row in np.flatnonzero(runs.digests.lengths()):
-        is_repeated = find(repeated[row].values.to_numpy(), runs.digests[row])[0]
-        if is_repeated.any():
-            hits = runs.digests.offsets[row] + np.flatnonzero(is_repeated)
-            cuts = _union(runs.starts[hits], runs.ends[hits]) - text.offsets[row]
-            pieces = [part.tobytes().decode() for part in np.split(text[row], cuts)]
+        beside = {(each["digest"], each["side"]): each["margin"] for each in margins[row].as_py()}
+        removed = np.zeros(len(text[row]), bool)
+        stretches = _repeated_stretches(runs.digests[row], repeated[row])
+        for first, last in runs.digests.offsets[row] + stretches:
+            start, end = runs.starts[first], runs.ends[last]
+            start -= _agreement(_margin(text, row, start, 0), beside[runs.digests.values[first], 0])
+            end += _agreement(_margin(text, row, end, 1), beside[runs.digests.values[last], 1])
+            start = begins[begins.searchsorted(start)]
+            end = breaks[breaks.searchsorted(end, "right") - 1]
+            removed[start - text.offsets[row] : end - text.offsets[row]] = True
+        if len(stretches):
+            pieces = [part.tobytes().decode() for part in np.split(text[row], _borders(removed))]
             spans = np.cumsum([len(piece) for piece in pieces[:-1]]).reshape(-1, 2)
             edits[row] = ("".join(pieces[::2]), list(map(tuple, spans.tolist())))
     return pa.array(edits, _EDIT)
 
 
-def _union(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Merge ascending spans that touch or overlap, and list each one's start and end in turn."""
-    gaps = starts[1:] > ends[:-1]
-    return np.column_stack([starts[np.append(True, gaps)], ends[np.append(gaps, True)]]).ravel()
+def _repeated_stretches(digests: np.ndarray, repeated: pa.ListScalar) -> np.ndarray:
+    """The numbers of the first and the last run of each stretch of repeated ones."""
+    return _borders(find(repeated.values.to_numpy(), digests)[0]).reshape(-1, 2) - (0, 1)
+
+
+def _borders(marked: np.ndarray) -> np.ndarray:
+    """Where each stretch of marked places starts and where it is over, in turn."""
+    return np.flatnonzero(np.diff(marked, prepend=False, append=False))
+
+
+def _margin(text: Ragged, row: int, place: int, side: int) -> bytes:
+    """The bytes of a row before a place (side 0) or from it on (side 1), the nearest first."""
+    data, place = text[row], place - text.offsets[row]
+    return (data[place:] if side else data[:place][::-1])[:_MARGIN_BYTES].tobytes()
+
+
+def _agreement(one: bytes, other: bytes) -> int:
+    """The length of the common prefix."""
+    differences = (place for place, (a, b) in enumerate(zip(one, other)) if a != b)
+    return next(differences, min(len(one), len(other)))

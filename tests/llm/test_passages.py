@@ -10,6 +10,7 @@ from tests.llm.support import (
     awkward_documents,
     by_id,
     documents,
+    edited,
     plain_shingles,
     prose,
 )
@@ -27,9 +28,9 @@ def plain_chunks(text):
     for byte in data:
         hashes.append((2 * hashes[-1] + int(GEAR[byte])) % 2**16)
     places = [match.start() for match in re.finditer(rb"(?s)\A.|(?<=\s)\S", data)]
-    ranked = [(hashes[place], place) for place in places]
-    lowest = [min(ranked[max(n - 2, 0) : n + 3])[1] for n in range(len(places))]
-    cuts = [place for place, best in zip(places, lowest) if place in (0, best)]
+    before_words = [hashes[place] for place in places]
+    lowest = [min(before_words[max(n - 2, 0) : n + 3]) for n in range(len(places))]
+    cuts = [place for place, least in zip(places, lowest) if place == 0 or hashes[place] == least]
     return [data[start:end] for start, end in zip(cuts, [*cuts[1:], None])]
 
 
@@ -61,6 +62,60 @@ def test_later_copies_of_a_passage_go_and_all_else_stays(spark):
         assert not plain_shingles(row.text, 20) & plain_shingles(passages[row.doc_id % 40], 20)
 
 
+def test_a_passage_goes_from_its_first_word_to_its_last(spark):
+    passages = [prose(f"p{n}", 51 + n) for n in range(60)]
+    passages += [" ".join([f"{n}{prose(n, 1 + n % 4)}"] * 60) for n in range(12)]
+    firsts = [f"{prose(n, 9)} x{n} {passage} y{n} z" for n, passage in enumerate(passages)]
+    # The words next to the passage end and begin like those next to its first copy.
+    inside = [f"éx{n} {passage} y{n}é" for n, passage in enumerate(passages)]
+    own_line = [f"head{n}\n{passage}\ntail{n}" for n, passage in enumerate(passages)]
+    docs = documents(spark, firsts + inside + own_line + passages)
+    numbers = range(len(passages))
+    expected = [
+        *firsts,
+        *[f"éx{n} y{n}é" for n in numbers],
+        *[f"head{n}\n\ntail{n}" for n in numbers],
+        *["" for _ in numbers],
+    ]
+    assert by_id(remove_repeated_passages(docs), "text") == dict(enumerate(expected))
+
+
+def test_only_the_changed_word_of_a_copy_stays(spark):
+    thirds = [[prose(f"{part}{n}", 60) for part in "abc"] for n in range(30)]
+    originals = [" ".join(parts) for parts in thirds]
+    copies = [f"{a} {edited(b, n, 1)} {c}" for n, (a, b, c) in enumerate(thirds)]
+    left = by_id(remove_repeated_passages(documents(spark, originals + copies)), "text")
+    assert [left[n] for n in range(30)] == originals
+    assert all(re.fullmatch(rf"x{n}y\d+ ", left[30 + n]) for n in range(30))
+
+
+def test_rows_that_share_an_id_are_each_cut_by_their_own_text(spark):
+    one, other, clean = prose(1, 60), prose(2, 60), prose(3, 60)
+    firsts = [f"a {one} b", f"a {one} b", f"c {other} d", None]
+    laters = [f"e {one} f", f"e {one} f", f"g {other} h", clean, None]
+    docs = documents(spark, [*firsts, *laters, one], [1] * 4 + [2] * 5 + [None])
+    left = Counter(row.text for row in remove_repeated_passages(docs).collect())
+    assert left == Counter([*firsts, "e f", "e f", "g h", clean, None, one])
+
+
+def test_no_long_passage_of_the_sample_stays_twice_and_none_is_lost(spark, sample_dir):
+    def windows(text, size):
+        parts = (text or "").split()
+        return set(map(hash, zip(*(parts[start:] for start in range(size)))))
+
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    before, after = by_id(docs, "text"), by_id(remove_repeated_passages(docs), "text")
+    kept, written = set(), set()
+    for id_ in sorted(before):
+        passages, phrases = windows(after[id_], 50), windows(before[id_], 25)
+        assert kept.isdisjoint(passages)
+        assert after[id_] == before[id_] or not written.isdisjoint(phrases)
+        kept |= passages
+        written |= phrases
+    words = [windows(" ".join(filter(None, texts.values())), 1) for texts in (before, after)]
+    assert words[0] == words[1]
+
+
 def test_a_text_stays_although_each_of_its_phrases_has_been_written_before(spark):
     parts = prose(0, 80).split()
     texts = [" ".join(parts[start : start + 24]) for start in range(60)] + [" ".join(parts)]
