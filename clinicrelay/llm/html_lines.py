@@ -24,6 +24,7 @@ _TEXT_BLOCKS = set(
     "address blockquote body caption dd details dl dt fieldset figcaption figure hgroup hr html "
     "legend li ol p pre summary table tbody tfoot th thead tr ul".split()
 )
+_CELLS_AND_LISTINGS = set("caption pre td th".split())
 _BLOCKS = _FURNITURE | _HEADINGS | _CONTAINERS | _TEXT_BLOCKS
 # Their classes and ids tell what the page is about, and those in code listings only colour them.
 _NAMED_BY_TOPIC = {"html", "body", "main", "h1"}
@@ -67,6 +68,9 @@ class Container:
     family: object
     declared: str = ""
     parent: "Container | None" = None
+    tag: str = ""
+    # The number of the first line after it.
+    end: int = 0
 
 
 @dataclass(eq=False)
@@ -90,6 +94,7 @@ class _Element:
 class Line:
     pieces: list[str] = field(default_factory=list)
     text: str = ""
+    number: int = 0
     tags: int = 0
     links: int = 0
     linked: int = 0
@@ -98,6 +103,8 @@ class Line:
     container: Container | None = None
     # The tag and class of a container that holds this line alone, and so acts as a paragraph.
     box: tuple[str, str] | None = None
+    # Whether it stands in a table, a code listing or a section.
+    inset: bool = False
 
 
 class LineReader(HTMLParser):
@@ -164,6 +171,7 @@ class LineReader(HTMLParser):
             line.container = element.container
             line.heading = block.tag if block.tag in _HEADINGS else ""
             line.furniture = element.furniture + (element.in_byline and not line.heading)
+            line.inset = block.tag in _CELLS_AND_LISTINGS or line.container.tag in ("section", "td")
 
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         parent = self._stack[-1]
@@ -184,7 +192,7 @@ class LineReader(HTMLParser):
         if declared and container.declared != "article":
             container = Container(object(), declared)
         elif tag in _CONTAINERS and not container.declared:
-            container = Container((parent, tag, attributes.get("class")), parent=container)
+            container = Container((parent, tag, attributes.get("class")), parent=container, tag=tag)
         return _Element(
             tag,
             container,
@@ -213,6 +221,7 @@ class LineReader(HTMLParser):
 
     def _settle(self, element: _Element) -> None:
         """Decide what a closed container was: a paragraph, a titled whole, or one of several."""
+        element.container.end = len(self._lines)
         if len(self._lines) == element.first_line + 1:
             line = self._lines[-1]
             if line.container is element.container:
@@ -238,6 +247,7 @@ class LineReader(HTMLParser):
         line = self._line
         line.text, line.pieces = " ".join("".join(line.pieces).split()), []
         if line.text:
+            line.number = len(self._lines)
             self._lines.append(line)
             self._line = Line()
         else:

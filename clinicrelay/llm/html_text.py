@@ -10,7 +10,7 @@ be such page furniture therefore counts as no text, and so does the text of link
 """
 
 from collections import Counter
-from itertools import compress
+from itertools import compress, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +71,7 @@ def dense_lines(ratios: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def _article(lines: list[Line], prose: np.ndarray, dense: np.ndarray) -> list[Line]:
-    """The lines from the article's title to its last paragraph."""
+    """The lines from the article's title to its last block."""
     weights = np.where(dense, prose, prose * _SPARSE_WEIGHT)
     families = _main_families(lines, weights, dense)
     is_member = np.array([line.container.family in families for line in lines]) & (prose > 0)
@@ -86,7 +86,15 @@ def _article(lines: list[Line], prose: np.ndarray, dense: np.ndarray) -> list[Li
     # A title often stands just outside the element that holds the paragraphs.
     if first and lines[first - 1].heading and lines[first].heading != "h1":
         first -= 1
-    return lines[first : last + 1]
+    return lines[first : last + 1] + _closing_insets(lines[last + 1 :], lines[last].container.end)
+
+
+def _closing_insets(following: list[Line], end: int) -> list[Line]:
+    """The tables, listings and sections with which the article's element goes on to its end."""
+    insets = list(takewhile(lambda line: line.inset and line.number < end, following))
+    while insets and (insets[-1].heading or insets[-1].linked >= len(insets[-1].text)):
+        insets.pop()
+    return insets
 
 
 def _main_families(lines: list[Line], weights: np.ndarray, dense: np.ndarray) -> set:

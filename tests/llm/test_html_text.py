@@ -51,6 +51,24 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(head + LAYOUTS[layout]).split("\n\n") == ["Title", *BLOCKS]
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<div class=k1>", "<table><tr><td>"])
+@pytest.mark.parametrize(
+    ("ending", "blocks"),
+    [
+        ("<table><tr><th>Dose<tr><td>12 mg<td><p>daily</table>", ["Dose", "12 mg", "daily"]),
+        ("<div class=k2><pre>a = 1</pre></div><div>Print this page</div>", ["a = 1"]),
+        (f"<section><h2>More</h2><p>{C}</section>", ["More", C]),
+        (f"<section><h2>Voices</h2><div><b>Reader</b><p>{NOISE}</div></section>", []),
+        (f"<section><h2>Read on</h2>{MENU}</section>", []),
+    ],
+    ids=range(5),
+)
+def test_an_article_may_end_in_a_table_listing_or_section(opening, ending, blocks):
+    outside = "<table><tr><td>Imprint</table>"
+    page = f"{MENU}<center>{opening}<h1>Title</h1>{BODY}{ending}</center>{outside}"
+    assert main_text(page).split("\n\n") == ["Title", *BLOCKS, *blocks]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
