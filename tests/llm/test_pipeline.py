@@ -56,9 +56,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, monkeypatc
 
     assert inputs["near_dedup"] == CLEAN | COPIES | QUOTING | LEAKING
     assert inputs["substring_dedup"] == CLEAN | QUOTING | LEAKING
-    cut = {n: inputs["decontamination"][n] for n in (501, 502)}
+    cut = {n: QUOTING[n].replace(f"{PASSAGE} ", "") for n in (501, 502)}
     assert inputs["decontamination"] == CLEAN | QUOTING | LEAKING | cut
-    assert not any(PASSAGE[150:250] in text for text in cut.values())
     assert inputs["mixing"] == CLEAN | QUOTING | cut
     assert all(row.text == inputs["mixing"][row.doc_id] for row in mixed)
     tokens = Counter(row.source for row in mixed for _ in range(row.n_tokens))
