@@ -2,13 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinicrelay.functions.columns import spare_name
 from clinicrelay.storage import checkpointed
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+# Each of Spark's bitmaps has so many bits, and so many of them take 8 MB.
+_BITMAP_BITS = 1 << 15
+_BITMAPS = 2048
+
 
 def join_lookup(
     rows: DataFrame,
@@ -30,3 +35,26 @@ def sized_for_join(lookup: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_B
     """Measure a checkpointed table, and mark it for a broadcast or for a shuffle accordingly."""
     size = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return lookup.hint("broadcast" if size <= max_broadcast_bytes else "merge")
+
+
+def split_by_match(
+    rows: DataFrame, key: str, wanted: DataFrame, bitmaps: int = _BITMAPS
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, part the rows whose key may be wanted from those whose key is not.
+
+    ``wanted`` has one column of the key's type. Its hashes are broadcast as a Bloom filter of fixed
+    size, so the more keys there are, the more other rows are in the first part too.
+    """
+    number, bitmap = spare_name(rows, "number"), spare_name(rows, "bitmap")
+
+    def place(column: str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(column)
+        return F.pmod(F.shiftright(hashed, 32), F.lit(bitmaps)), F.pmod(hashed, F.lit(_BITMAP_BITS))
+
+    which, bit = place("key")
+    marked = wanted.toDF("key").groupBy(which).agg(F.bitmap_construct_agg(bit)).toDF(number, bitmap)
+    which, bit = place(key)
+    byte = F.conv(F.hex(F.substring(bitmap, F.floor(bit / 8) + 1, 1)), 16, 10).cast("int")
+    may_match = F.getbit(byte, bit % 8).eqNullSafe(1)
+    looked_up = rows.join(F.broadcast(marked), which == F.col(number), "left")
+    return tuple(looked_up.where(part).drop(number, bitmap) for part in (may_match, ~may_match))

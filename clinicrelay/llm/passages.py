@@ -12,6 +12,9 @@ therefore chained with those of the next ones until together they are too long f
 
 A passage's first and last words share a chunk with their surroundings, so digests miss them. Each
 stretch of repeated chunks is widened for as long as it agrees with the text around the first copy.
+
+Most runs occur once and most texts lose nothing. The former are sifted out by packed counts before
+a run becomes a Spark row, and the latter go past the joins without being shuffled or sorted.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicrelay.algorithms.lookups import split_by_match
 from clinicrelay.functions.columns import spare_name
 from clinicrelay.llm.arrays import (
     Ragged,
@@ -33,6 +37,7 @@ from clinicrelay.llm.arrays import (
     random_bits,
     slices,
 )
+from clinicrelay.llm.counts import CountOf, join_counts, measure
 from clinicrelay.llm.frames import over_texts, text_of
 from clinicrelay.llm.words import SPACE, UNSPACED, character_kinds, starts_character
 from clinicrelay.storage import Keep, scratch_tables, stored
@@ -102,14 +107,17 @@ def remove_repeated_passages(
     names = ("owner", "repeated", "margins", "edit")
     owner, repeated, margins, edit = (spare_name(docs, name) for name in names)
     found = _repeated_runs(docs, runs_of, id_col, text_col).toDF(owner, repeated, margins)
+    suspects, clean = split_by_match(docs, id_col, found.select(owner))
     # Repeats compress so well that the table could look small enough to broadcast when it is not.
     found = found.hint("merge")
     cut = over_texts(partial(_cut_out, runs_of), f"struct<text: string, spans: {_SPANS}>")
     suspect_text = F.when(F.col(repeated).isNotNull(), F.col(text_col))
-    spans = F.coalesce(F.col(edit)["spans"], F.array().cast(_SPANS))
+    no_spans = F.array().cast(_SPANS)
+    clean = clean.withColumns({"removed_spans": no_spans, "removed_chars": F.lit(0).cast("bigint")})
+    spans = F.coalesce(F.col(edit)["spans"], no_spans)
     removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return (
-        docs.join(found, F.col(id_col) == F.col(owner), "left")
+        suspects.join(found, F.col(id_col) == F.col(owner), "left")
         .withColumn(edit, cut(suspect_text, F.col(repeated), F.col(margins)))
         .withColumns(
             {
@@ -119,6 +127,7 @@ def remove_repeated_passages(
             }
         )
         .drop(owner, repeated, margins, edit)
+        .union(clean)
     )
 
 
@@ -167,12 +176,13 @@ def _repeated_runs(docs: DataFrame, runs_of: Chunker, id_col: str, text_col: str
         for batch in batches:
             for rows in slices(batch["text"]):
                 runs = runs_of(from_binary(batch["text"][rows]))
-                yield pa.record_batch({"id": batch["id"][rows], "digests": runs.digests.to_lists()})
+                yield pa.record_batch({"id": batch["id"][rows], "text": runs.digests.to_binary()})
 
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    schema = f"id {texts.dtypes[0][1]}, digests ARRAY<BIGINT>"
+    schema = f"id {texts.dtypes[0][1]}, text BINARY"
     with scratch_tables(docs.sparkSession) as keep:
-        chunked = keep(texts.where(F.col("id").isNotNull()).mapInArrow(explode, schema))
+        digested = keep(texts.where(F.col("id").isNotNull()).mapInArrow(explode, schema))
+        chunked = keep(_recurring_runs(digested))
         chunks = chunked.select("id", F.explode(F.array_distinct("digests")).alias("digest"))
         holders = chunks.groupBy("digest").agg(
             F.min("id").alias("first"), F.max("id").alias("last")
@@ -188,6 +198,27 @@ def _repeated_runs(docs: DataFrame, runs_of: Chunker, id_col: str, text_col: str
         return stored(found.join(_first_margins(ends, shared, texts, runs_of, keep), "id"))
 
 
+def _recurring_runs(digested: DataFrame) -> DataFrame:
+    """For texts given as the bytes of their digests, list in order those that may occur twice.
+
+    The digest that follows such a stretch stays too, so that stretches do not run together.
+    """
+
+    def explode(column: pa.ChunkedArray) -> Iterator[np.ndarray]:
+        yield from_binary(column, np.uint64).values
+
+    def sift(block: pa.Table, count_of: CountOf) -> pa.Table:
+        runs = from_binary(block["text"], np.int64)
+        recurs = count_of(0, runs.values.view(np.uint64)) > 1
+        follows = np.append(False, recurs)
+        follows[runs.offsets] = False
+        kept = runs.where(recurs | follows[:-1])
+        return pa.table({"id": block["id"], "digests": kept.to_lists()}).filter(kept.lengths() > 0)
+
+    schema = f"id {digested.dtypes[0][1]}, digests ARRAY<BIGINT>"
+    return join_counts(measure(digested), explode, sift, schema)
+
+
 def _outer_runs(digests: pa.Array, repeated: pa.Array) -> pa.Array:
     """Per text, the digests of the first and the last run of each repeated stretch, in turn."""
     outer = []
@@ -206,9 +237,10 @@ def _first_margins(
     """
     end = ["digest", "side"]
     asked = ends.select(end).distinct().join(shared, "digest")
-    wanted = asked.groupBy("first").agg(F.collect_list(F.struct(end))).toDF("id", "wanted")
+    wanted = keep(asked.groupBy("first").agg(F.collect_list(F.struct(end))).toDF("id", "wanted"))
+    firsts = split_by_match(texts, "id", wanted.select("id"))[0]
     read = over_texts(partial(_read_margins, runs_of), _MARGINS)
-    margins = texts.join(keep(wanted), "id").select(F.inline(read("text", "wanted")))
+    margins = firsts.join(wanted, "id").select(F.inline(read("text", "wanted")))
     margins = keep(margins.groupBy(end).agg(F.max("margin").alias("margin")))
     listed = F.collect_set(F.struct(*end, "margin")).alias("margins")
     return ends.join(margins, end).groupBy("id").agg(listed)
@@ -272,5 +304,6 @@ def _margin(text: Ragged, row: int, place: int, side: int) -> bytes:
 
 def _agreement(one: bytes, other: bytes) -> int:
     """The length of the common prefix."""
-    differences = (place for place, (a, b) in enumerate(zip(one, other)) if a != b)
-    return next(differences, min(len(one), len(other)))
+    length = min(len(one), len(other))
+    differences = int.from_bytes(one[:length], "big") ^ int.from_bytes(other[:length], "big")
+    return length - (differences.bit_length() + 7) // 8

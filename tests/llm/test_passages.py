@@ -3,6 +3,7 @@ from collections import Counter
 
 import pyarrow as pa
 
+from clinicrelay.algorithms.lookups import split_by_match
 from clinicrelay.llm.arrays import from_binary
 from clinicrelay.llm.passages import GEAR, remove_repeated_passages, split_chunks
 from tests.llm.support import (
@@ -131,6 +132,32 @@ def test_whole_copies_and_scripts_without_spaces(spark):
     assert len(left[7]) < len(text) / 2 and len(left[9]) < 20
 
 
+def shuffled_rows(plan):
+    """The rows that the shuffles of an executed plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_texts_without_repeats_are_not_shuffled(spark):
+    texts = [prose(n, 60) for n in range(300)]
+    cut = remove_repeated_passages(documents(spark, [*texts, texts[0]]))
+    assert {row.doc_id: row.text for row in cut.collect()} == dict(enumerate([*texts, ""]))
+    assert 0 < shuffled_rows(cut._jdf.queryExecution().executedPlan()) < 10
+
+
+def test_every_row_is_in_one_part_even_if_the_filter_is_crowded(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 1) AS id")
+    wanted = spark.range(0, 20_000, 2)
+    maybe, never = (part.collect() for part in split_by_match(rows, "id", wanted, bitmaps=1))
+    assert Counter(maybe + never) == Counter(rows.collect())
+    assert set(maybe) > set(wanted.collect()) and len(never) > 5_000
+
+
 def test_awkward_rows_are_left_alone(spark):
     docs = awkward_documents(spark)
     cut = remove_repeated_passages(docs)
