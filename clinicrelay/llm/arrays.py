@@ -57,6 +57,14 @@ class Ragged:
         totals[filled] = np.add.reduceat(self.values, self.offsets[filled], dtype=dtype)
         return totals
 
+    def medians(self) -> np.ndarray:
+        """The middle value of each row, the lower of two; 0 for an empty one."""
+        middles = np.zeros(len(self), self.values.dtype)
+        for number, row in enumerate(self):
+            if len(row):
+                middles[number] = np.sort(row)[(len(row) - 1) // 2]
+        return middles
+
     def to_lists(self) -> pa.Array:
         """An Arrow array with one list per row."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)

@@ -47,10 +47,14 @@ class Likeness:
     """When two texts are near copies, and how they are found.
 
     A shingle weighs its count in the text times its smoothed inverse document frequency in the
-    whole corpus. The latter is at least ``idf_floor`` times that of a unique shingle; otherwise a
-    very large group of near copies would hide by making its own shingles common. With 25 bands of
-    5 samples, a pair at 0.8 shares no bucket once in 20,000 times. A bucket of more than
-    ``crowd_size`` texts is crowded. That, ``tile_size`` and ``block_bytes`` only divide the work.
+    whole corpus. The latter is at least ``idf_floor`` times that of a unique shingle, and is taken
+    as a share, at most 1, of that of the text's median shingle. Stock phrases thus weigh less than
+    the body of a text, but an edit never weighs more. Otherwise near copies would seem the less
+    alike the more of them there are, as they make their own shingles common.
+
+    With 25 bands of 5 samples, a pair at 0.8 shares no bucket once in 20,000 times. A bucket of
+    more than ``crowd_size`` texts is crowded. That, ``tile_size`` and ``block_bytes`` only divide
+    the work.
     """
 
     threshold: float = 0.8
@@ -169,7 +173,9 @@ def _vectors(texts: DataFrame, likeness: Likeness) -> DataFrame:
         holders = count_of(0, keys.values)
         floor = likeness.idf_floor * inverse_frequency(1, documents)
         rarities = np.maximum(inverse_frequency(holders, documents), floor)
-        weights = keys.holding((counts * rarities).astype(np.float32))
+        usual = np.repeat(keys.holding(rarities).medians(), keys.lengths())
+        weights = keys.holding((counts * np.minimum(rarities / usual, 1)).astype(np.float32))
+        length = np.maximum(keys.holding(counts).sums(), 1)
         common = weights.where(holders > 1)
         total, shared = weights.sums(), common.sums()
         can_link = (total > 0) & (shared >= threshold * total)
@@ -177,7 +183,7 @@ def _vectors(texts: DataFrame, likeness: Likeness) -> DataFrame:
             "node": block["node"],
             "total": total,
             "reach": _reach(shared, total, threshold),
-            "rarity": total / np.maximum(keys.holding(counts).sums(), 1),
+            "rarity": keys.holding(counts * rarities).sums() / length,
             "profile": _profiles(keys.values[holders > 1], common).to_lists(),
             "keys": keys.to_binary(),
             "weights": weights.to_binary(),
