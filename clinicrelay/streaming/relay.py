@@ -26,6 +26,7 @@ from clinicrelay.operators.tracing import dispensation_events, routing_events
 from clinicrelay.schemas import ENVELOPE_COLUMNS
 from clinicrelay.sources.shared_table import Batch
 from clinicrelay.sources.tables import archived, feed_archive, service_trace
+from clinicrelay.storage import scratch_tables
 from clinicrelay.streaming.launch import Run, Sink
 
 _OUTCOMES = "outcomes"
@@ -91,22 +92,27 @@ def log_outcomes(progress: StreamingQueryProgress) -> None:
 def _handler(
     sink: Sink, run: Run, records: Records, deliveries: Stage, events: Stage
 ) -> Callable[[DataFrame, Batch], None]:
-    """Write all outputs of a batch from one reading and one judgement of its messages."""
+    """Write all outputs of a batch from one reading and one judgement of its messages.
 
-    def handle(judged: DataFrame, batch: Batch) -> None:
-        if records.trace_dir or records.archive_dir:
-            judged.persist()
-        try:
+    For several outputs, the judged batch is staged as Parquet, which is read back in splits of a
+    bounded size. A cache would hold all of a task's messages, uncompressed, in one block.
+    """
+
+    def deliver(judged: DataFrame, batch: Batch) -> None:
+        numbered = deliveries(judged).withColumn("run_number", F.lit(run.number).cast("int"))
+        sink.append(numbered, batch)
+
+    def record_and_deliver(judged: DataFrame, batch: Batch) -> None:
+        staging = f"{records.archive_dir or records.trace_dir}/_staging"
+        with scratch_tables(judged.sparkSession, staging) as keep:
+            judged = keep(judged)
             if records.archive_dir:
                 feed_archive(records.archive_dir).append(archived(judged, records.feed_of), batch)
             if records.trace_dir:
                 service_trace(records.trace_dir).append(events(judged), batch)
-            numbered = deliveries(judged).withColumn("run_number", F.lit(run.number).cast("int"))
-            sink.append(numbered, batch)
-        finally:
-            judged.unpersist()
+            deliver(judged, batch)
 
-    return handle
+    return record_and_deliver if records.archive_dir or records.trace_dir else deliver
 
 
 def _counting_outcomes(judged: DataFrame, reasons: Iterable[str]) -> DataFrame:

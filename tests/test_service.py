@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -79,6 +80,33 @@ def test_the_archive_stands_in_for_each_feed_table(spark, data_dir, output):
         assert_same_rows(archived, scan_feeds(spark, data_dir, table))
 
 
+@pytest.fixture
+def deliveries(monkeypatch):
+    """For each batch that is delivered: whether it comes from a cache, and from which files."""
+    seen, append = [], TopicFolders.append
+
+    def noting(folders, rows, batch=None):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        files = [Path(uri.removeprefix("file:")) for uri in rows.inputFiles()]
+        seen.append(("InMemoryRelation" in plan, files))
+        append(folders, rows, batch)
+
+    monkeypatch.setattr(TopicFolders, "append", noting)
+    return seen
+
+
+def assert_staged_and_cleared(deliveries):
+    assert deliveries
+    for is_cached, files in deliveries:
+        assert not is_cached
+        assert files and not any(file.exists() for file in files)
+
+
+def test_an_archived_batch_is_staged_in_files_not_cached(spark, data_dir, output, deliveries):
+    assert service.stream_feed_archive(spark, data_dir, output).count() == 11
+    assert_staged_and_cleared(deliveries)
+
+
 def test_repairs_deliver_each_record_once_per_topic(spark, data_dir, output):
     for _ in range(2):
         stored = service.repair_live_outputs(spark, data_dir, output)
