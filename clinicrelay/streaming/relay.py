@@ -5,7 +5,8 @@ observed metrics named ``outcomes``.
 """
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ from clinicrelay.operators.eligibility import (
 from clinicrelay.operators.routing import DEAD_LETTER_TOPIC, address, decide_routes
 from clinicrelay.operators.tracing import dispensation_events, routing_events
 from clinicrelay.schemas import ENVELOPE_COLUMNS
-from clinicrelay.sources.shared_table import Batch
+from clinicrelay.sources.shared_table import Batch, SharedTable
 from clinicrelay.sources.tables import archived, feed_archive, service_trace
 from clinicrelay.storage import scratch_tables
 from clinicrelay.streaming.launch import Run, Sink
@@ -92,11 +93,7 @@ def log_outcomes(progress: StreamingQueryProgress) -> None:
 def _handler(
     sink: Sink, run: Run, records: Records, deliveries: Stage, events: Stage
 ) -> Callable[[DataFrame, Batch], None]:
-    """Write all outputs of a batch from one reading and one judgement of its messages.
-
-    For several outputs, the judged batch is staged as Parquet, which is read back in splits of a
-    bounded size. A cache would hold all of a task's messages, uncompressed, in one block.
-    """
+    """Write all outputs of a batch from one reading and one judgement of its messages."""
 
     def deliver(judged: DataFrame, batch: Batch) -> None:
         numbered = deliveries(judged).withColumn("run_number", F.lit(run.number).cast("int"))
@@ -104,8 +101,7 @@ def _handler(
 
     def record_and_deliver(judged: DataFrame, batch: Batch) -> None:
         staging = f"{records.archive_dir or records.trace_dir}/_staging"
-        with scratch_tables(judged.sparkSession, staging) as keep:
-            judged = keep(judged)
+        with _held(judged, sink, staging) as judged:
             if records.archive_dir:
                 feed_archive(records.archive_dir).append(archived(judged, records.feed_of), batch)
             if records.trace_dir:
@@ -115,6 +111,23 @@ def _handler(
     return record_and_deliver if records.archive_dir or records.trace_dir else deliver
 
 
+@contextmanager
+def _held(judged: DataFrame, sink: Sink, staging: str) -> Iterator[DataFrame]:
+    """Keep a batch for several outputs.
+
+    For folders it is staged as Parquet, which is read back in splits of a bounded size. A broker
+    must get each source partition in order from one task, so for that it is cached as it was read.
+    """
+    if isinstance(sink, SharedTable):
+        with scratch_tables(judged.sparkSession, staging) as keep:
+            yield keep(judged)
+    else:
+        try:
+            yield judged.persist()
+        finally:
+            judged.unpersist()
+
+
 def _counting_outcomes(judged: DataFrame, reasons: Iterable[str]) -> DataFrame:
     return judged.observe(
         _OUTCOMES,

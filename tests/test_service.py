@@ -107,6 +107,11 @@ def test_an_archived_batch_is_staged_in_files_not_cached(spark, data_dir, output
     assert_staged_and_cleared(deliveries)
 
 
+def test_a_traced_batch_is_staged_in_files_not_cached(spark, data_dir, output, deliveries):
+    assert service.stream_service_trace(spark, data_dir, output).count() == 8
+    assert_staged_and_cleared(deliveries)
+
+
 def test_repairs_deliver_each_record_once_per_topic(spark, data_dir, output):
     for _ in range(2):
         stored = service.repair_live_outputs(spark, data_dir, output)
