repair_live_outputs: read only the folders that a repair concerns

Symptom: Each repair read every stored delivery four times to add a few, and followed the same facility successors again.
Evidence: At ten times the sample feeds, eight scans of all topic folders made 5.8 M of the 11.8 M rows read and about 3,750 of the 4,662 tasks.
Fix: The search for earlier deliveries is filtered to the topics and source topics being added, the redirect's join prunes to closed facilities' folders, and both repairs share one successor table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1275 -> 1359 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 11.07 -> 7.08 GB, longest task 28 -> 37 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 5574 -> 4085 s, shuffle 13.23 -> 9.35 GB, spill 0.00 -> 0.00 GB, read 62.78 -> 40.83 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 573 -> 319 MB; with hot keys, at 1 GB of input CPU 1517 -> 1349 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 11.07 -> 7.08 GB, longest task 33 -> 39 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -87,7 +87,9 @@ def successions(facilities: DataFrame) -> DataFrame:
 
 def addressed_to_closed(routed: DataFrame, facilities: DataFrame) -> DataFrame:
     """The routed messages whose destination is that of a closed facility."""
-    closed = facilities.where(F.isnotnull("successor_code"))
+    # A blank code has no destination anyway. But Spark skips the folders of other topics (dynamic
+    # partition pruning) only if the list is filtered by more than a null check.
+    closed = facilities.where(F.isnotnull("successor_code") & ~is_blank("hmis_code"))
     topics = closed.select(destination_of("hmis_code").alias("topic"))
     messages = routed.select(*ENVELOPE_COLUMNS, "message_id", "topic")
     return messages.join(topics, "topic", "left_semi")

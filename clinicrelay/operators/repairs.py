@@ -14,21 +14,27 @@ from clinicrelay.sources.folders import TopicFolders
 
 
 def repair(
-    folders: TopicFolders, letters: DataFrame, dispensations: DataFrame, listed: DataFrame
+    folders: TopicFolders,
+    letters: DataFrame,
+    dispensations: DataFrame,
+    listed: DataFrame,
+    succession: DataFrame | None = None,
 ) -> None:
     """Replay dead letters, backfill late dispensations, and then redirect from closed facilities.
 
     The redirect comes last so that it passes on replayed messages too. It copies a record once,
-    however often the service stored it.
+    however often the service stored it. Several repairs with one facility list can share its
+    ``succession``, from :func:`clinicrelay.operators.facilities.successions`.
     """
     replayed = dead_letters.replay(letters, listed)
     folders.append_missing(replayed.where(F.col("topic") != dead_letters.QUARANTINE_TOPIC))
 
     backfill(folders, ledger.sound_dispensations(dispensations))
 
+    succession = facilities.successions(listed) if succession is None else succession
     delivered = folders.read(listed.sparkSession).where(delivered_by() != "redirect")
     stranded = facilities.addressed_to_closed(delivered, listed)
-    passed_on = facilities.redirect(stranded, facilities.successions(listed))
+    passed_on = facilities.redirect(stranded, succession)
     folders.append_missing(first_row(passed_on, ["topic", *POSITION], ["received_at"]))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicrelay.operators.eligibility import arrival_clock, classify, forward_eligible
+from clinicrelay.operators.facilities import successions
 from clinicrelay.operators.repairs import delivered_by, repair
 from clinicrelay.operators.routing import route
 from clinicrelay.plans.feeds import ROUTED_TOPICS
@@ -97,11 +98,13 @@ def repair_live_outputs(
     letters = tables.scan_feeds(spark, data_dir, tables.DEAD_LETTER_BACKLOG)
     feeds = tables.read_feeds(spark, data_dir, *ALL_FEEDS)
     handled = {1: split_by_arrival(feeds, stop_at)[0], 2: feeds}
+    listed = tables.read_facilities(spark, data_dir)
+    succession = successions(listed)
     for run, files in two_runs(spark, data_dir, ALL_FEEDS, folders.path, stop_at):
         settings = _settings(files.path, folders.path)
         catch_up_service(spark, settings, run.number)
         dispensations = _subscribed(handled[run.number], settings.dispensation_topic)
-        repair(folders, letters, dispensations, tables.read_facilities(spark, data_dir))
+        repair(folders, letters, dispensations, listed, succession)
     return folders.read(spark).select(*POSITION, "topic", "msg_key", "msg_value", delivered_by())
 
 

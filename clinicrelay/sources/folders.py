@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clinicrelay.algorithms.lookups import sized_for_join
@@ -25,16 +25,26 @@ class TopicFolders(SharedTable):
     def append_missing(
         self, deliveries: DataFrame, identity: Sequence[str] = ("topic", *POSITION)
     ) -> None:
-        """Add the rows whose identity is not there yet, so that a rerun delivers nothing twice."""
+        """Add the rows whose identity is not there yet, so that a rerun delivers nothing twice.
+
+        Where topic and source topic are part of the identity, only the folders that the rows go to
+        are searched, and in them only the row groups that hold one of their source topics.
+        """
         spark, keys = deliveries.sparkSession, list(identity)
         if self.is_new(spark):
             self.append(deliveries)
             return
+        topics = Observation()
+        names = [F.collect_set(column).alias(column) for column in ("topic", "source_topic")]
         with scratch_tables(spark) as keep:
-            wanted = keep(deliveries)
+            wanted = keep(deliveries.observe(topics, *names))
+            held = self.read(spark).select(*keys)
+            for column, values in topics.get.items():
+                if column in keys:
+                    held = held.where(F.col(column).isin(values))
             # Usually few are wanted. The folders' identities are then scanned but not shuffled.
             among_wanted = sized_for_join(wanted.select(*keys))
-            present = self.read(spark).select(*keys).join(among_wanted, keys, "left_semi")
+            present = held.join(among_wanted, keys, "left_semi")
             self.append(wanted.join(keep(present.distinct()), keys, "left_anti"))
 
     def compact(self, spark: SparkSession, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

@@ -3,9 +3,12 @@
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from clinicrelay.operators import facilities
+from clinicrelay.operators.repairs import repair
 from clinicrelay.plans import (
     audits,
     dead_letters,
@@ -17,7 +20,13 @@ from clinicrelay.plans import (
 )
 from clinicrelay.schemas import POSITION
 from clinicrelay.sources.folders import TopicFolders
-from clinicrelay.sources.tables import ALL_FEEDS, scan_feeds
+from clinicrelay.sources.tables import (
+    ALL_FEEDS,
+    DEAD_LETTER_BACKLOG,
+    DISPENSATIONS,
+    read_facilities,
+    scan_feeds,
+)
 from tests.support.compare import assert_same_rows
 from tests.support.messages import NOON, dispensation, letter, message, record, records
 from tests.support.tables import add_file, write_tables
@@ -126,6 +135,29 @@ def test_repairs_deliver_each_record_once_per_topic(spark, data_dir, output):
     assert stored.count() == 13
 
 
+def test_repairs_open_only_the_folders_that_they_concern(spark, data_dir, output):
+    service.run_service(spark, data_dir, output)
+    unrelated = list(Path(output).glob("topic=dead-letter/*.parquet"))
+    assert unrelated
+    for file in unrelated:
+        # Damage made up for the test: a scan that opens this file fails.
+        file.write_bytes(b"not a Parquet file")
+    folders = TopicFolders(output)
+    letters = scan_feeds(spark, data_dir, DEAD_LETTER_BACKLOG)
+    dispensations = scan_feeds(spark, data_dir, DISPENSATIONS)
+    repair(folders, letters, dispensations, read_facilities(spark, data_dir))
+    added = folders.read(spark).where("topic <> 'dead-letter' AND delivered_by IS NOT NULL")
+    counts = Counter(row.delivered_by for row in added.collect())
+    assert counts == {"replay": 1, "backfill": 1, "redirect": 3}
+
+
+def test_successors_are_followed_once_for_both_repairs(spark, data_dir, output, monkeypatch):
+    follow_links = Mock(wraps=facilities.follow_links)
+    monkeypatch.setattr(facilities, "follow_links", follow_links)
+    assert service.repair_live_outputs(spark, data_dir, output).count() == 13
+    assert follow_links.call_count == 1
+
+
 def test_the_single_repair_jobs_write_into_the_services_folders(spark, data_dir, output, tmp_path):
     service.run_service(spark, data_dir, output)
     for _ in range(2):

@@ -106,6 +106,22 @@ def test_a_busy_destination_is_written_by_several_tasks(spark, tmp_path):
     assert len(list(tmp_path.glob("out/topic=h-hot_m-PR/*.parquet"))) == 4
 
 
+def test_missing_rows_keep_their_repeats_and_a_null_matches_nothing(spark, tmp_path):
+    def deliveries(*rows):
+        columns = "topic string, source_topic string, msg_partition int, msg_offset bigint"
+        return spark.createDataFrame(list(rows), columns)
+
+    folders = TopicFolders(str(tmp_path))
+    known = [("a", "x", 0, 1), ("007", "x", 0, 1)]
+    with_nulls = [(None, "x", 0, 1), ("a", None, 0, 1), ("a", "x", 0, None)]
+    new = [("a", "y", 0, 1), ("b", "x", 0, 1), ("b", "x", 0, 1)]
+    folders.write(deliveries(*known, *with_nulls))
+    folders.append_missing(deliveries())
+    folders.append_missing(deliveries(*new).limit(0))
+    folders.append_missing(deliveries(*known, *known, *with_nulls, *new))
+    assert_same_rows(folders.read(spark), deliveries(*known, *with_nulls, *with_nulls, *new))
+
+
 def test_compaction_keeps_every_message_in_fewer_files(spark, awkward_dir, tmp_path):
     expected = route(scan_feeds(spark, awkward_dir, *ROUTED_FEEDS))
     sizes = expected.groupBy("topic").agg(F.count("*"), F.sum(F.octet_length("msg_value")))
