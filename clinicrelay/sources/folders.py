@@ -65,10 +65,7 @@ class TopicFolders(SharedTable):
     def expire(self, spark: SparkSession, as_of: datetime, retention: timedelta) -> DataFrame:
         """Delete the messages received before ``as_of - retention``: (topic, expired) per topic."""
         is_expired = F.col("received_at") < moment(as_of - retention)
-        counts = self.read(spark).groupBy("topic").agg(F.count_if(is_expired).alias("expired"))
-        counts = stored(counts)
-        self.delete(spark, is_expired)
-        return counts
+        return self.delete(spark, is_expired).withColumnRenamed("deleted", "expired")
 
 
 def traffic() -> list[Column]:

@@ -16,13 +16,13 @@ from dataclasses import dataclass, field
 from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clinicrelay.algorithms.lookups import sized_for_join
 from clinicrelay.session import scoped_settings
 from clinicrelay.sources.files import OwnFolder, paths_from_last, read_text
-from clinicrelay.storage import scratch_tables
+from clinicrelay.storage import scratch_tables, stored
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -35,6 +35,7 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 _MANIFESTS_KEPT = 100
+_FILE = ("_metadata.file_name", "_metadata.file_size")
 
 # What this run has written to each table, and so may remove.
 _own_segments: dict[str, dict[str, OwnFolder]] = defaultdict(dict)
@@ -128,22 +129,26 @@ class SharedTable:
         segments: Collection[str],
         keep: Column | None = None,
         target_file_bytes: int = TARGET_FILE_BYTES,
+        sizes: DataFrame | None = None,
     ) -> None:
         """Replace segments by one that holds their rows, or those to ``keep``, in few files.
 
         A folder gets as many files as its size calls for but never more than it had, and each is
-        written by a different task.
+        written by a different task. The segments are first scanned for their ``files`` and
+        ``bytes`` in every folder, unless a stored table of these ``sizes`` is given.
         """
         if not segments:
             return
         rows = self.read(spark, segments)
-        files = rows.select(self.partition, "_metadata.file_name", "_metadata.file_size").distinct()
-        wanted = F.least(F.ceil(F.sum("file_size") / target_file_bytes), F.count("*"))
+        wanted = F.least(F.ceil(F.col("bytes") / target_file_bytes), "files")
         # A row's place in its file spreads even identical rows, and is the same in a retried task.
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
         task = F.hash(self.partition).cast("bigint") + F.pmod("_place", "_pieces")
         with scratch_tables(spark, f"{self.path}/_staging") as save:
-            plan = save(files.groupBy(self.partition).agg(wanted.alias("_pieces")))
+            if sizes is None:
+                files = rows.select(self.partition, *_FILE).distinct()
+                sizes = save(files.groupBy(self.partition).agg(*_sizes("file_size")))
+            plan = sizes.select(self.partition, wanted.alias("_pieces"))
             most = plan.agg(F.max("_pieces")).first()[0]
             tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), most)
             pieces = (
@@ -154,12 +159,26 @@ class SharedTable:
             )
             self._commit(pieces.select(*rows.columns), replaced=segments)
 
-    def delete(self, spark: SparkSession, condition: Column) -> None:
-        """Take the rows that meet the condition out. Segments without any are left as they are."""
-        if segments := self.segments(spark):
-            segment = F.substring_index("_metadata.file_name", "-", 1)
-            holding = self.read(spark, segments).where(condition).select(F.collect_set(segment))
-            self.rewrite(spark, holding.first()[0], keep=~condition.eqNullSafe(True))
+    def delete(self, spark: SparkSession, condition: Column) -> DataFrame:
+        """Take the rows that meet the condition out. Segments without any are left as they are.
+
+        Returns each partition value that had rows, with how many were ``deleted``. One scan yields
+        these counts, the segments to rewrite and their sizes.
+        """
+        segments = self.segments(spark)
+        rows, deleted = self.read(spark, segments), F.count_if(condition).alias("deleted")
+        if not segments:
+            return rows.groupBy(self.partition).agg(deleted)
+        segment, found = F.substring_index("file_name", "-", 1), Observation()
+        affected = F.collect_set(F.when(F.col("deleted") > 0, segment)).alias("segments")
+        with scratch_tables(spark, f"{self.path}/_staging") as save:
+            files = save(rows.groupBy(self.partition, *_FILE).agg(deleted).observe(found, affected))
+            holding = found.get["segments"]
+            sizes = _sizes(F.when(segment.isin(holding), F.col("file_size")))
+            totals = files.groupBy(self.partition).agg(F.sum("deleted").alias("deleted"), *sizes)
+            totals = stored(totals)
+        self.rewrite(spark, holding, keep=~condition.eqNullSafe(True), sizes=totals)
+        return totals.select(self.partition, "deleted")
 
     def unused_files(self, spark: SparkSession) -> DataFrame:
         """(path, length, modificationTime) of the data files that no reader opens.
@@ -230,3 +249,8 @@ class SharedTable:
         published.append(draft)
         if len(published) > _MANIFESTS_KEPT:
             published.pop(0).remove()
+
+
+def _sizes(file_size: Column | str) -> list[Column]:
+    """Aggregate one row per file. A file whose size is null is left out."""
+    return [F.count(file_size).alias("files"), F.sum(file_size).alias("bytes")]

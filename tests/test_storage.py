@@ -1,4 +1,5 @@
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -187,3 +188,43 @@ def test_files_of_an_earlier_run_are_retired_but_never_removed(spark, table, tmp
     with pytest.raises(SegmentsReplacedError):
         table.rewrite(spark, old_segments)
     assert values(spark, table) == [2]
+
+
+OLD, RECENT = datetime(2023, 1, 1), datetime(2024, 1, 1)
+
+
+def arrivals(spark, *rows):
+    return spark.createDataFrame(list(rows), "topic string, received_at timestamp_ntz")
+
+
+def expire(spark, folders):
+    counts = folders.expire(spark, RECENT, timedelta(days=90))
+    assert counts.dtypes == [("topic", "string"), ("expired", "bigint")]
+    return sorted(counts.collect())
+
+
+def test_expiry_reads_a_message_once_to_count_and_once_to_rewrite(spark, tmp_path, monkeypatch):
+    folders = TopicFolders(str(tmp_path))
+    folders.write(arrivals(spark, ("a", OLD), ("a", RECENT), ("b", OLD)))
+    rows_read, read = spark.sparkContext.accumulator(0), TopicFolders.read
+    counted = F.udf(lambda _: rows_read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(TopicFolders, "read", lambda *of: read(*of).where(counted("received_at")))
+    assert expire(spark, folders) == [("a", 1), ("b", 1)]
+    assert rows_read.value == 2 * 3
+
+
+def test_expiry_counts_repeats_and_spares_null_times_and_recent_segments(spark, tmp_path):
+    folders = TopicFolders(str(tmp_path))
+    assert expire(spark, folders) == []
+    recent, mixed_in = [("a", RECENT), ("c", None)], [("a", None), ("a", RECENT), ("a", RECENT)]
+    folders.append(arrivals(spark, *recent))
+    (spared,) = folders.segments(spark)
+    folders.append(arrivals(spark, ("a", OLD), ("a", OLD), *mixed_in))
+    folders.append(arrivals(spark, ("a", OLD), ("b", OLD)))
+
+    assert expire(spark, folders) == [("a", 3), ("b", 1), ("c", 0)]
+    segments = folders.segments(spark)
+    assert len(segments) == 2 and spared in segments
+    assert expire(spark, folders) == [("a", 0), ("c", 0)]
+    assert folders.segments(spark) == segments
+    assert_same_rows(folders.read(spark), arrivals(spark, *recent, *mixed_in))
