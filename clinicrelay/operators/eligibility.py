repair_live_outputs: parse only the dispensations that may be late

Symptom: Each backfill parsed all dispensations again, although it delivers only those that arrived late.
Evidence: At ten times the sample feeds, the two backfill scans took 66 of the job's 220 executor CPU seconds to select 8,878 and 14,415 rows.
Fix: A text search first drops the messages in which every timestamp is fresh; texts with an unreadable time or an escaped ASCII character are still parsed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1275 -> 1359 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 11.07 -> 7.08 GB, longest task 28 -> 37 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 5574 -> 4085 s, shuffle 13.23 -> 9.35 GB, spill 0.00 -> 0.00 GB, read 62.78 -> 40.83 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 573 -> 319 MB; with hot keys, at 1 GB of input CPU 1517 -> 1349 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 11.07 -> 7.08 GB, longest task 33 -> 39 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -29,6 +29,7 @@ DROP_REASONS = (
 )
 
 _RAW_HEADER_DATE = r'"timestamp"\s*+:\s*+"[^"\d]*+(\d{4}-\d\d-\d\d)'
+_RAW_HEADER_TIME = r'"timestamp"\s*+:\s*+"([^"]*+)'
 _ESCAPED_ASCII = r"\\u00[0-7]"
 
 
@@ -73,6 +74,23 @@ def possibly_fresh(
     return messages.where((F.array_max(dates) >= earliest) | is_obscured)
 
 
+def possibly_stale(
+    messages: DataFrame, clock: Column, max_age_hours: int = MAX_AGE_HOURS
+) -> DataFrame:
+    """Drop, without parsing them, the messages that cannot be stale at ``clock``.
+
+    These are the texts in which every timestamp key, and so the header's, has a time within the
+    limit. As in :func:`possibly_fresh`, texts with an escaped ASCII character are kept.
+    """
+
+    def is_old_or_unreadable(time: Column) -> Column:
+        return F.coalesce(parse_header_time(time) < clock - hours(max_age_hours), F.lit(True))
+
+    times = F.regexp_extract_all("msg_value", F.lit(_RAW_HEADER_TIME))
+    is_obscured = F.col("msg_value").rlike(_ESCAPED_ASCII)
+    return messages.where(F.exists(times, is_old_or_unreadable) | is_obscured)
+
+
 def has_drugs() -> Column:
     """True if the ``drugs`` list is there and has an element, be it null. Never null."""
     return F.zeroifnull(F.array_size("drugs")) > 0

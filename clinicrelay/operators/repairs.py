@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clinicrelay.algorithms.ordering import first_row
 from clinicrelay.operators import dead_letters, facilities, ledger
+from clinicrelay.operators.eligibility import arrival_clock, possibly_stale
 from clinicrelay.schemas import POSITION
 from clinicrelay.sources.folders import TopicFolders
 
@@ -29,7 +30,7 @@ def repair(
     replayed = dead_letters.replay(letters, listed)
     folders.append_missing(replayed.where(F.col("topic") != dead_letters.QUARANTINE_TOPIC))
 
-    backfill(folders, ledger.sound_dispensations(dispensations))
+    backfill(folders, ledger.sound_dispensations(possibly_stale(dispensations, arrival_clock())))
 
     succession = facilities.successions(listed) if succession is None else succession
     delivered = folders.read(listed.sparkSession).where(delivered_by() != "redirect")

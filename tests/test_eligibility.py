@@ -8,8 +8,10 @@ from clinicrelay.operators.eligibility import (
     classify,
     forward_eligible,
     possibly_fresh,
+    possibly_stale,
 )
 from clinicrelay.sources.tables import DISPENSATIONS, scan_feeds
+from tests.support.compare import assert_same_rows
 from tests.support.messages import NOON, dispensation, drug, record
 from tests.support.tables import by_offset, envelopes, feed
 
@@ -91,3 +93,34 @@ def test_skipping_old_messages_unparsed_loses_no_fresh_one(spark):
     old = [dispensation(time="2024-02-27 12:00:00", note="µg"), None]
     kept = possibly_fresh(feed(spark, fresh + old), moment(MIDNIGHT))
     assert reasons(kept, moment(MIDNIGHT)) == [None] * len(fresh)
+
+
+def test_skipping_fresh_messages_unparsed_loses_no_stale_one(spark):
+    # The odd spellings are made up for the test.
+    clock, too_old = moment(NOON + timedelta(days=1)), NOON - timedelta(seconds=1)
+    late = dispensation(time=too_old)
+    stale = [
+        late,
+        late,
+        dispensation(time="2024-02-31 00:00:00"),
+        dispensation(time="2024-02-28 24:00:00"),
+        dispensation(time=f"\t {too_old}"),
+        dispensation(time=f"\x01{too_old}"),
+        dispensation(time=too_old, message_id=None, note={"timestamp": str(NOON)}),
+        late.replace('"timestamp":', f'"timestamp":"{NOON}","timestamp"\n:\t'),
+        late.replace("timestamp", "t\\u0069mestamp"),
+        late.replace("2024-", "2024\\u002D"),
+    ]
+    others = [dispensation(), dispensation(time="2024-02-29 24:00:00"), "{}", "", None]
+    kept = possibly_stale(feed(spark, stale + others), clock)
+    assert reasons(kept, clock) == ["stale"] * len(stale)
+
+
+def test_the_same_messages_are_stale_with_and_without_skipping(spark, awkward_dir):
+    messages = scan_feeds(spark, awkward_dir, DISPENSATIONS)
+    skipping, parsing_all = (
+        classify(rows, arrival_clock()).where("reason = 'stale'").select(*messages.columns)
+        for rows in (possibly_stale(messages, arrival_clock()), messages)
+    )
+    assert not parsing_all.isEmpty()
+    assert_same_rows(skipping, parsing_all)

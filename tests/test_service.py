@@ -8,6 +8,7 @@ from unittest.mock import Mock
 import pytest
 
 from clinicrelay.operators import facilities
+from clinicrelay.operators.ledger import sound_dispensations
 from clinicrelay.operators.repairs import repair
 from clinicrelay.plans import (
     audits,
@@ -158,6 +159,15 @@ def test_successors_are_followed_once_for_both_repairs(spark, data_dir, output,
     assert follow_links.call_count == 1
 
 
+def test_a_repair_parses_no_dispensation_that_came_in_time(spark, data_dir, output, monkeypatch):
+    parse = Mock(wraps=sound_dispensations)
+    monkeypatch.setattr("clinicrelay.operators.ledger.sound_dispensations", parse)
+    letters = scan_feeds(spark, data_dir, DEAD_LETTER_BACKLOG)
+    dispensations = scan_feeds(spark, data_dir, DISPENSATIONS)
+    repair(TopicFolders(output), letters, dispensations, read_facilities(spark, data_dir))
+    assert sorted(row.msg_offset for row in parse.call_args.args[0].collect()) == [0, 12]
+
+
 def test_the_single_repair_jobs_write_into_the_services_folders(spark, data_dir, output, tmp_path):
     service.run_service(spark, data_dir, output)
     for _ in range(2):
